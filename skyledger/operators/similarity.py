@@ -1,0 +1,155 @@
+"""Exact nearest neighbours among vectors, without comparing all pairs.
+
+The space is cut into regions that hold about equally many vectors. Each vector first searches its own
+region, which tells it how far away its neighbours can be at most, and then only the regions within that
+distance. Spark routes and groups the vectors; NumPy compares one bounded tile of them at a time.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from skyledger.operators.nearest import closest_others, contenders
+from skyledger.operators.rows import top_per_key
+from skyledger.operators.tiles import every_tile, own_tile, tile_counts
+from skyledger.storage.scratch import materialize
+
+REGION_ROWS = 1024
+
+# These bound what is collected (2**18 vectors) and broadcast (2**15 boxes). Fuller regions are tiled.
+_MAX_DEPTH = 14
+_SAMPLES_PER_REGION = 16
+_SEEKERS_PER_TILE = 32768
+_SEEKERS_PER_STEP = 512
+
+
+@dataclass(frozen=True)
+class Regions:
+    """Boxes from halving a sample ``depth`` times along its principal axes. Box n splits into 2n and 2n+1."""
+
+    depth: int
+    axes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def of(sample: np.ndarray, depth: int) -> Regions:
+        centred = sample - sample.mean(axis=0)
+        axes = np.linalg.eigh(centred.T @ centred)[1]
+        low, high = (np.full((2 << depth, len(axes)), bound) for bound in (-np.inf, np.inf))
+        held = {1: sample @ axes}
+        for box in range(1, 1 << depth):
+            points = held.pop(box)
+            axis = points.var(axis=0).argmax()
+            lower, upper = np.array_split(points[points[:, axis].argsort()], 2)
+            halves = [2 * box, 2 * box + 1]
+            low[halves], high[halves] = low[box], high[box]
+            high[halves[0], axis] = low[halves[1], axis] = upper[0, axis]
+            held.update(zip(halves, (lower, upper)))
+        return Regions(depth, axes, low, high)
+
+    def near(self, vectors: np.ndarray, radii: np.ndarray) -> list[np.ndarray]:
+        """For each vector, the regions that come within its radius."""
+        points = vectors @ self.axes
+        rows, boxes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
+        for _ in range(self.depth):
+            rows, boxes = rows.repeat(2), np.column_stack([2 * boxes, 2 * boxes + 1]).ravel()
+            closest = points[rows].clip(self.low[boxes], self.high[boxes])
+            within = np.linalg.norm(points[rows] - closest, axis=1) <= radii[rows]
+            rows, boxes = rows[within], boxes[within]
+        return np.split(boxes, np.searchsorted(rows, np.arange(1, len(points))))
+
+
+def nearest_vectors(items: DataFrame, k: int, region_rows: int = REGION_ROWS) -> DataFrame:
+    """Each item's ``k`` nearest others by Euclidean distance: ``name, place, neighbour, distance``.
+
+    ``items`` has a unique ``name`` and a ``vector`` of finite doubles.
+    """
+    items = materialize(items)
+    members = materialize(contenders(items, "vector", k))
+    regions = _fit_regions(members, region_rows)
+    if regions is None:
+        together = members.withColumn("region", F.lit(1))
+        candidates = _compare(together.where(F.col("twin") == 1), together, k, region_rows)
+    else:
+        candidates = _search_regions(members, regions, k, region_rows)
+    return closest_others(items, candidates, "vector", F.col("distance"), k)
+
+
+def _fit_regions(members: DataFrame, region_rows: int) -> Regions | None:
+    """Regions from a sample of bounded size, or None if the members fit into one."""
+    size = members.count()
+    if size <= region_rows:
+        return None
+    depth = min(math.ceil(math.log2(size / region_rows)), _MAX_DEPTH)
+    wanted = _SAMPLES_PER_REGION << depth
+    drawn = members.sample(min(1.0, 2 * wanted / size), seed=0).orderBy(F.xxhash64("name")).limit(wanted)
+    sample = np.stack(drawn.select("vector").toArrow().column(0).to_numpy())
+    return Regions.of(sample, min(depth, int(math.log2(len(sample)))))
+
+
+def _search_regions(members: DataFrame, regions: Regions, k: int, region_rows: int) -> DataFrame:
+    shared = members.sparkSession.sparkContext.broadcast(regions)
+
+    @F.pandas_udf("array<int>")
+    def regions_near(vectors: pd.Series, radii: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.near(np.stack(vectors), radii.to_numpy()))
+
+    placed = materialize(members.withColumn("region", regions_near("vector", F.lit(0.0))[0]))
+    at_home = _compare(placed.where(F.col("twin") == 1), placed, k, region_rows)
+    at_home = materialize(top_per_key(at_home, ["vector"], ["distance", "neighbour"], k + 1).drop("place"))
+
+    radius = F.when(F.count("*") > k, F.max("distance") * (1 + 1e-9) + 1e-9).otherwise(math.inf)
+    bounds = at_home.groupBy("vector", F.col("region").alias("home")).agg(radius.alias("radius"))
+    visits = bounds.select("vector", "home", F.explode(regions_near("vector", "radius")).alias("region"))
+    abroad = _compare(materialize(visits.where(F.col("region") != F.col("home"))), placed, k, region_rows)
+    return at_home.unionByName(abroad)
+
+
+def _compare(seekers: DataFrame, members: DataFrame, k: int, region_rows: int) -> DataFrame:
+    """For each seeking vector, its ``k + 1`` closest members in every tile of the region that it visits."""
+    tiles = tile_counts(seekers, ["region"], _SEEKERS_PER_TILE, "rows").join(
+        tile_counts(members, ["region"], 2 * region_rows, "columns"), "region"
+    )
+    left = seekers.join(tiles, "region").select(
+        "region", own_tile("vector", "rows").alias("row"), every_tile("columns").alias("column"), "vector"
+    )
+    right = members.join(tiles, "region").select(
+        F.col("region").alias("member_region"),
+        every_tile("rows").alias("row"),
+        own_tile("name", "columns").alias("column"),
+        "name",
+        F.col("vector").alias("member"),
+    )
+
+    def closest(seeking: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        if seeking.empty or found.empty:
+            return pd.DataFrame()
+        found = found.sort_values("name")
+        columns, distances = _closest(np.stack(seeking["vector"]), np.stack(found["member"]), k + 1)
+        matches = seeking.loc[seeking.index.repeat(columns.shape[1]), ["region", "vector"]]
+        return matches.assign(neighbour=found["name"].to_numpy()[columns.ravel()], distance=distances.ravel())
+
+    grouped = left.groupBy("region", "row", "column").cogroup(right.groupBy("member_region", "row", "column"))
+    return grouped.applyInPandas(closest, "region int, vector array<double>, neighbour string, distance double")
+
+
+def _closest(seekers: np.ndarray, members: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes and distances of each seeker's ``count`` closest members; ties go to the lower index."""
+    count = min(count, len(members))
+    indexes, distances = np.empty((len(seekers), count), dtype=int), np.empty((len(seekers), count))
+    for start in range(0, len(seekers), _SEEKERS_PER_STEP):
+        step = slice(start, start + _SEEKERS_PER_STEP)
+        squares = sum(np.subtract.outer(a, b) ** 2 for a, b in zip(seekers[step].T, members.T))
+        rows = np.arange(len(squares))
+        for place in range(count):
+            best = squares.argmin(axis=1)
+            indexes[step, place], distances[step, place] = best, np.sqrt(squares[rows, best])
+            squares[rows, best] = np.inf
+    return indexes, distances

@@ -1,0 +1,31 @@
+"""Cutting hot groups into tiles of bounded size, so that the work on one group is shared by many tasks."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def tile_counts(rows: DataFrame, key: Sequence[str], tile_rows: int, name: str) -> DataFrame:
+    """For each key, the number of tiles of about ``tile_rows`` rows that its group needs."""
+    return rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+
+def own_tile(identity: Column | str, tiles: str) -> Column:
+    """The one tile that a row belongs to. It follows from a hash, so a retried task chooses the same."""
+    return F.pmod(F.xxhash64(identity), tiles)
+
+
+def every_tile(tiles: str) -> Column:
+    """A generator of all tiles, for the side that must meet the whole group."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1))
+
+
+def tiled_join(
+    probes: DataFrame, members: DataFrame, key: Sequence[str], identity: str, tile_rows: int = 1024
+) -> DataFrame:
+    """An inner join on ``key`` in which no probe meets more than a tile of a key's members at a time."""
+    counts = tile_counts(members, key, tile_rows, "_tiles")
+    placed = members.join(counts, list(key)).withColumn("_tile", own_tile(identity, "_tiles"))
+    copied = probes.join(counts, list(key)).withColumn("_tile", every_tile("_tiles"))
+    return copied.drop("_tiles").join(placed.drop("_tiles"), [*key, "_tile"]).drop("_tile")

@@ -1,0 +1,50 @@
+"""The daily run: archive history, then current readings, then the star schema."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.operators.rows import spread
+from skyledger.plans.ingest import load_archive, load_current
+from skyledger.plans.observations import cleaned
+from skyledger.plans.star import Star, build_star
+from skyledger.plans.store import history_store
+from skyledger.schemas import TABLES
+from skyledger.sources.responses import reject_table
+
+
+class EmptyHistoryError(RuntimeError):
+    """There is no history to build a star from."""
+
+
+@dataclass(frozen=True)
+class Locations:
+    """Where a run finds its landed responses, keeps the history and the rejects, and exports the star."""
+
+    archive_responses: str
+    current_responses: str
+    store: str
+    rejects: str
+    export: str
+
+
+def refresh(spark: SparkSession, at: Locations, keep_current: bool = False) -> Star:
+    """Run the three stages and return the star as exported.
+
+    A bad response is quarantined and stops no other city. Each stage changes the store in one step and
+    gives the same rows when repeated, so after a stop the run is simply started again. It raises
+    ``BusyError`` while another run holds the store, and never replaces an export with an empty one
+    because the store is missing.
+    """
+    store, rejects = history_store(spark, at.store), reject_table(spark, at.rejects)
+
+    def landed(service: str, path: str) -> DataFrame:
+        return spread(spark.read.schema(TABLES[f"{service}_responses"]).parquet(path))
+
+    with store.exclusive():
+        load_archive(landed("archive", at.archive_responses), store, rejects, keep_current)
+        load_current(landed("current", at.current_responses), store, rejects)
+        if not store.exists():
+            raise EmptyHistoryError(f"The store at {at.store} holds no history")
+        build_star(cleaned(store.read())).export(at.export)
+        return Star.read_export(spark, at.export)

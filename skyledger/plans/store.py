@@ -1,0 +1,34 @@
+"""The history store: every city's days from both sources, unrounded, in hash buckets of the city's slug.
+
+A bucket rather than a folder per city keeps the number of files independent of the number of cities.
+Replacing a history rewrites its bucket and no other.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from skyledger.operators.rows import without_nan
+from skyledger.schemas import DAY_KEY, TABLES
+from skyledger.sources.responses import reject_table
+from skyledger.sources.tables import table_path
+from skyledger.storage.scratch import scratch_path
+from skyledger.storage.table import Table, by_hash
+
+
+def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
+    """The store at ``path``. ``buckets`` only matters for one that has not been written yet."""
+    return Table(spark, path, TABLES["city_history"], by_hash(spark, "city_slug", buckets), order=DAY_KEY)
+
+
+def stored_history(store: Table) -> DataFrame:
+    """Every stored row, with NaN as null."""
+    return without_nan(store.read())
+
+
+def trial_store(spark: SparkSession, data_dir: str) -> Table:
+    """A store in scratch space that starts as a data folder's history, which itself stays untouched."""
+    return history_store(spark, scratch_path(spark, "history")).adopt(table_path(data_dir, "city_history"))
+
+
+def trial_rejects(spark: SparkSession) -> Table:
+    """An empty quarantine for responses in scratch space."""
+    return reject_table(spark, scratch_path(spark, "rejects"))

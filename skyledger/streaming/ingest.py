@@ -1,0 +1,87 @@
+"""Loading responses into the history store as they land."""
+
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from skyledger.functions.names import slug_of
+from skyledger.plans.ingest import add_readings, history_rows, replace_histories, winning_loads
+from skyledger.sources.archive import CALL_COLUMNS, SERIES_COLUMNS, check_archive
+from skyledger.sources.current import check_current
+from skyledger.sources.responses import is_accepted, quarantine
+from skyledger.storage.scratch import materialized
+from skyledger.storage.table import Table
+from skyledger.streaming.sinks import Progress, for_each_batch
+
+ARRIVAL_ORDER = ("landed_at", "request_id")
+
+# For each replaced slug: the two requests that its history comes from, and the last version of the store
+# that held its original history.
+_APPLIED_SCHEMA = "city_slug string, daily bigint, hourly bigint, original_version int"
+
+
+def follow_current(responses: DataFrame, progress: Progress, store: Table, rejects: Table) -> StreamingQuery:
+    """Append the first reading to arrive for each empty day, however late it is.
+
+    The store itself is the state, so days filled by the archive count as well.
+    """
+
+    def apply(checked: DataFrame) -> None:
+        add_readings(checked, store, rejects, first_by=ARRIVAL_ORDER)
+
+    return for_each_batch(check_current(responses), store, progress, apply)
+
+
+def follow_archive(
+    responses: DataFrame, progress: Progress, store: Table, rejects: Table, keep_current: bool = False
+) -> StreamingQuery:
+    """Replace a city's history whenever a newer load of it is complete, in whatever order its parts arrive.
+
+    Accepted responses wait in a table, already parsed. A batch reopens the choice of load only for the
+    cities that it concerns, and touches the store only where that choice changes. Set ``keep_current`` if
+    ``follow_current`` feeds the same store.
+    """
+    spark = store.spark
+    checked_stream = check_archive(responses)
+    known = Table(spark, f"{progress.folder}/responses", checked_stream.select(*CALL_COLUMNS, *SERIES_COLUMNS).schema)
+    applied = Table(spark, f"{progress.folder}/applied", _APPLIED_SCHEMA, store.version().partitioning)
+
+    def apply(batch: DataFrame) -> None:
+        with materialized(batch, spark) as checked:
+            quarantine(checked, rejects)
+            arrived = known.append(checked.where(is_accepted())).rows
+        accepted = known.read()
+        with materialized(_changed_loads(arrived, accepted, applied.read(), store.version().number)) as changes:
+            rows = reduce(DataFrame.unionByName, _original_histories(changes, store), history_rows(accepted, changes))
+            replace_histories(store, changes.select("city_slug"), rows, keep_current)
+            applied.upsert(changes, ["city_slug"])
+
+    return for_each_batch(checked_stream, store, progress, apply)
+
+
+def _changed_loads(arrived: DataFrame, accepted: DataFrame, applied: DataFrame, store_version: int) -> DataFrame:
+    """The slugs whose winning load is no longer the applied one. The request ids are null if none is left."""
+    claims = accepted.where(F.col("feed") == "daily").select("load_id", slug_of("city").alias("city_slug"))
+    slugs = claims.join(arrived, "load_id", "left_semi").select("city_slug").distinct()
+    rivals = accepted.join(claims.join(slugs, "city_slug", "left_semi"), "load_id", "left_semi")
+    before = applied.toDF("city_slug", "applied_daily", "applied_hourly", "original_version")
+    unchanged = F.col("daily").eqNullSafe(F.col("applied_daily")) & F.col("hourly").eqNullSafe(F.col("applied_hourly"))
+    return (
+        slugs.join(winning_loads(rivals), "city_slug", "left")
+        .join(before, "city_slug", "left")
+        .where(~unchanged)
+        .select(*applied.columns)
+        .fillna({"original_version": store_version})
+    )
+
+
+def _original_histories(changes: DataFrame, store: Table) -> list[DataFrame]:
+    """The former rows of slugs that lost their only load, because a retry of it names another city."""
+    orphans = changes.where(F.col("daily").isNull())
+    versions = [version for (version,) in orphans.select("original_version").distinct().collect()]
+    return [
+        store.read(version=version).join(orphans.where(F.col("original_version") == version), "city_slug", "left_semi")
+        for version in versions
+    ]
