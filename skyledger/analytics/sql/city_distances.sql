@@ -1,8 +1,8 @@
+-- uses: located_cities
 -- The great-circle distance between every two cities with usable coordinates.
-WITH located AS (SELECT * FROM cities WHERE abs(latitude) <= 90 AND abs(longitude) <= 180)
 SELECT a.city AS city_a, b.city AS city_b,
        2 * 6371 * asin(least(1, sqrt(
            pow(sin(radians(b.latitude - a.latitude) / 2), 2)
            + cos(radians(a.latitude)) * cos(radians(b.latitude))
              * pow(sin(radians(b.longitude - a.longitude) / 2), 2)))) AS distance_km
-FROM located AS a JOIN located AS b ON a.city <> b.city
+FROM located_cities AS a JOIN located_cities AS b ON a.city <> b.city

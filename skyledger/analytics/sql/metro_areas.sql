@@ -1,6 +1,6 @@
 -- uses: city_distances
 WITH RECURSIVE reachable AS (
-    SELECT city, city AS other FROM cities WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
+    SELECT city, city AS other FROM located_cities
     UNION
     SELECT city, city_b FROM reachable JOIN city_distances ON other = city_a AND distance_km <= 20
 )

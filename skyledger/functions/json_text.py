@@ -24,8 +24,8 @@ def parse_object(text: Column, members: str) -> Column:
     read as the first item of a list whose second item holds its hash: that item is only reached, in that
     place, if the text ends where its object does.
     """
-    seal = F.xxhash64(text)
-    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]}"))
+    seal = F.xxhash64(text).cast("string")
+    envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
 
     def read(fields: str) -> Column:
         return F.from_json(envelope, f"items array<struct<{fields}>>, unreadable string", _STRICT)
@@ -37,10 +37,10 @@ def parse_object(text: Column, members: str) -> Column:
 
     def verdict(parsed: Column) -> Column:
         # A member of the wrong type also counts as unreadable, so those bodies get a syntax-only reading.
-        well_formed = intact(parsed) | bind(read("_seal: bigint"), intact)
+        well_formed = intact(parsed) | bind(read("_seal: string"), intact)
         return F.struct(well_formed.alias("well_formed"), F.get(parsed["items"], 0).alias("members"))
 
-    return bind(read(f"_seal: bigint, {members}"), verdict)
+    return bind(read(f"_seal: string, {members}"), verdict)
 
 
 def is_object(variant: Column) -> Column:

@@ -36,8 +36,10 @@ def _centres(cities: DataFrame, k: int, seed: int) -> list[list[float]]:
     MLlib does the search. It may stop short of that fixed point or with an empty cluster, so its result is
     settled by further steps of Lloyd's algorithm, in which the worst-placed city founds any missing cluster.
     """
-    if cities.isEmpty():
-        return []
+    # One profile more than k is enough to tell whether there is anything to search for.
+    distinct = [profile for (profile,) in cities.select("profile").distinct().take(k + 1)]
+    if len(distinct) <= k:
+        return sorted(distinct, key=sum)
     vectors = cities.select(array_to_vector("profile").alias("features"))
     model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(vectors)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)

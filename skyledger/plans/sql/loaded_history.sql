@@ -7,7 +7,8 @@ WITH means AS (
     GROUP BY ALL
 )
 SELECT city_slug, obs_date, temp_min, temp_max, precipitation, humidity, pressure, wind_speed,
-       city, source, latitude, longitude
+       city, source, if(isnan(latitude), NULL, latitude) AS latitude,
+       if(isnan(longitude), NULL, longitude) AS longitude
 FROM winning_loads
 JOIN decode_archive_daily ON request_id = daily
 LEFT JOIN means USING (hourly, obs_date)

@@ -1,5 +1,5 @@
 WITH versions AS (
-    SELECT city, obs_ts, fetched_at, load_id, measure, nullif(value, 'NaN'::DOUBLE) AS later
+    SELECT city, obs_ts, fetched_at, load_id, measure, if(isnan(value), NULL, value) AS later
     FROM (SELECT DISTINCT * FROM hourly_readings)
     UNPIVOT INCLUDE NULLS (value FOR measure IN (humidity, pressure, wind_speed))
 ), paired AS (

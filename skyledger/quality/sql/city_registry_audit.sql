@@ -1,3 +1,4 @@
+-- uses: located_cities
 WITH spelled AS (
     SELECT *, lower(replace(city, ' ', '_')) AS city_slug, 'meteo_' || city_slug || '.csv' AS file_name,
            replace(replace(replace(file_name, 'meteo_', ''), '.csv', ''), '_', ' ') AS stem
@@ -10,6 +11,6 @@ WITH spelled AS (
 )
 SELECT city, city_slug, file_name, star_name, star_name <> city AS renamed,
        count(*) OVER (PARTITION BY city_slug) AS names_on_file,
-       coalesce(abs(latitude) <= 90 AND abs(longitude) <= 180, false) AS coordinates_ok,
+       city IN (SELECT city FROM located_cities) AS coordinates_ok,
        city_slug IN (SELECT city_slug FROM city_history) AS has_history
 FROM titled

@@ -22,3 +22,8 @@ def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_responses(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
     """The landed ``archive`` or ``current`` responses, on enough partitions to parse them in parallel."""
     return spread(read_table(spark, data_dir, f"{service}_responses"))
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """A list of cities with ``city``, ``latitude`` and ``longitude``, from Parquet or a CSV with a header."""
+    return spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)

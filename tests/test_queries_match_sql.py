@@ -1,0 +1,24 @@
+"""Every query that has a SQL statement gives the same rows as DuckDB does for it."""
+
+import pytest
+
+from skyledger import sql
+from skyledger.catalog import QUERIES
+from tests.building import write_tables
+from tests.comparing import assert_matches_sql
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in sql.names()])
+def test_query_matches_its_sql(spark, data_dir, name):
+    assert_matches_sql(QUERIES[name](spark, data_dir), sql.statement(name), data_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, tmp_path, name):
+    rows = QUERIES[name](spark, write_tables(tmp_path)).collect()
+    assert rows == ([(None, None, 0, 0, 0)] if name == "approx_hourly_coverage" else [])
+
+
+def test_unknown_statement_is_reported():
+    with pytest.raises(KeyError, match="no_such_query"):
+        sql.statement("no_such_query")
