@@ -2,11 +2,12 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import days_with, facts
-from skyledger.functions.numbers import denoised, floor_to, pearson
+from skyledger.functions.arrays import record
+from skyledger.functions.numbers import clamp, denoised, floor_to, varies
 from skyledger.operators.quantiles import frequencies, quantile, standard_deviation
 from skyledger.operators.rows import stacked
 from skyledger.schemas import FACT_MEASURES
@@ -31,14 +32,34 @@ def describe(history: DataFrame) -> DataFrame:
 
 
 def correlations(history: DataFrame) -> DataFrame:
-    """The correlation of each two measures over each city's facts, all from one aggregation."""
+    """The correlation of each two measures over each city's facts; null if one of them is constant.
+
+    One aggregation sums the values and their products in whole hundredths, which is exact and far cheaper
+    than a running covariance for every pair.
+    """
+    whole = facts(history).withColumns({name: F.rint(F.col(name) * 100) for name in FACT_MEASURES})
+
+    def side(name: str) -> Column:
+        squares = F.sum(F.col(name) * F.col(name))
+        return record(name=F.lit(name), total=F.sum(name), squares=squares, varies=varies(name))
+
+    sides = {name: side(name) for name in FACT_MEASURES}
     pairs = (
-        F.struct(F.lit(a).alias("measure_a"), F.lit(b).alias("measure_b"), pearson(a, b).alias("correlation"))
+        record(a=sides[a], b=sides[b], products=F.sum(F.col(a) * F.col(b)))
         for a, b in combinations(FACT_MEASURES, 2)
     )
-    cities = facts(history).groupBy("city_slug").agg(F.count("*").alias("facts"), F.array(*pairs).alias("pairs"))
-    listed = cities.select("city_slug", "facts", F.inline("pairs"))
-    return listed.select("city_slug", "measure_a", "measure_b", "facts", "correlation")
+    cities = whole.groupBy("city_slug").agg(F.count("*").alias("facts"), F.array(*pairs).alias("pairs"))
+
+    a, b, size = F.col("a"), F.col("b"), F.col("facts")
+    scale = F.sqrt(_comoment(a.squares, a.total, a.total, size) * _comoment(b.squares, b.total, b.total, size))
+    coefficient = clamp(F.try_divide(_comoment(F.col("products"), a.total, b.total, size), scale), -1.0, 1.0)
+    return cities.select("city_slug", "facts", F.inline("pairs")).select(
+        "city_slug",
+        a["name"].alias("measure_a"),
+        b["name"].alias("measure_b"),
+        "facts",
+        F.when(a.varies & b.varies, coefficient).alias("correlation"),
+    )
 
 
 def histograms(history: DataFrame, widths: dict[str, float] = BIN_WIDTHS) -> DataFrame:
@@ -64,3 +85,10 @@ def balanced_sample(history: DataFrame, days_per_year: int = 20, seed: int = 0)
         .withColumns({"draw": F.row_number().over(lottery), "days": F.count("*").over(whole_year)})
     )
     return drawn.where(F.col("draw") <= days_per_year).select("city_slug", "year", "draw", "days", "obs_date", "temp")
+
+
+def _comoment(products: Column, total_a: Column, total_b: Column, size: Column) -> Column:
+    """The sum of products about the means. Taking out whole means first keeps the large terms exact."""
+    mean_a, mean_b = F.rint(total_a / size), F.rint(total_b / size)
+    rest_a, rest_b = total_a - size * mean_a, total_b - size * mean_b
+    return products - mean_b * total_a - mean_a * rest_b - rest_a * rest_b / size

@@ -1,4 +1,4 @@
-"""Helpers for expressions over short arrays."""
+"""Helpers for expressions over short arrays and structs."""
 
 from collections.abc import Callable
 
@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def record(**fields: Column) -> Column:
+    """A struct with these fields."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often the body mentions it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

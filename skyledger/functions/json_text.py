@@ -4,6 +4,10 @@ Members are declared as ``variant``, which keeps apart what a typed schema confu
 null, while a JSON null, a number and a text are three different variants.
 """
 
+from collections.abc import Iterable
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,3 +60,18 @@ def is_numeric(variant: Column) -> Column:
 def is_numeric_array(variant: Column) -> Column:
     """Whether a member is an array of nothing but numbers and JSON nulls; null if it is absent."""
     return F.schema_of_variant(variant).rlike(rf"\AARRAY<{_NUMBER_OR_NULL}>\z")
+
+
+def has_length(variant: Column, length: Column) -> Column:
+    """Whether a member is an array of exactly ``length`` elements; null if it is absent."""
+
+    def has_element(index: Column) -> Column:
+        return F.try_variant_get(variant, F.format_string("$[%d]", index), "variant").isNotNull()
+
+    reaches = F.when(length > 0, has_element(length - 1)).otherwise(F.to_json(variant) == "[]")
+    return F.when(variant.isNotNull(), reaches & ~has_element(length))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True if one of the conditions is; a null one, such as a test of an absent member, does not count."""
+    return reduce(or_, conditions)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import record
 from skyledger.functions.numbers import present
 
 
@@ -52,14 +53,8 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 def stacked(label: str, variants: dict[str, dict[str, Column]]) -> Column:
     """A generator of one row per variant: its name in column ``label``, then its named values."""
-    return F.inline(
-        F.array(
-            *(
-                F.struct(F.lit(name).alias(label), *(value.alias(field) for field, value in values.items()))
-                for name, values in variants.items()
-            )
-        )
-    )
+    rows = (record(**{label: F.lit(name)}, **values) for name, values in variants.items())
+    return F.inline(F.array(*rows))
 
 
 def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:

@@ -22,7 +22,7 @@ from skyledger.storage.scratch import materialize
 
 REGION_ROWS = 1024
 
-# These bound what is collected (2**18 vectors) and broadcast (2**15 boxes). Fuller regions are tiled.
+# These bound what is collected (2**18 vectors) and sent to tasks (2**15 boxes). Fuller regions are tiled.
 _MAX_DEPTH = 14
 _SAMPLES_PER_REGION = 16
 _SEEKERS_PER_TILE = 32768
@@ -95,11 +95,9 @@ def _fit_regions(members: DataFrame, region_rows: int) -> Regions | None:
 
 
 def _search_regions(members: DataFrame, regions: Regions, k: int, region_rows: int) -> DataFrame:
-    shared = members.sparkSession.sparkContext.broadcast(regions)
-
     @F.pandas_udf("array<int>")
     def regions_near(vectors: pd.Series, radii: pd.Series) -> pd.Series:
-        return pd.Series(shared.value.near(np.stack(vectors), radii.to_numpy()))
+        return pd.Series(regions.near(np.stack(vectors), radii.to_numpy()))
 
     placed = materialize(members.withColumn("region", regions_near("vector", F.lit(0.0))[0]))
     at_home = _compare(placed.where(F.col("twin") == 1), placed, k, region_rows)

@@ -1,0 +1,14 @@
+"""Running independent Spark jobs side by side, so that a small one does not leave the cluster idle."""
+
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
+
+
+def side_by_side(spark: SparkSession, first: Callable, *others: Callable) -> list:
+    """The results of all steps. The first runs on the calling thread, and so within its table leases."""
+    with ThreadPoolExecutor(len(others)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(step)) for step in others]
+        return [first(), *(step.result() for step in started)]

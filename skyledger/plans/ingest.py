@@ -1,12 +1,14 @@
 """Loading landed responses into the history store. Every job here may be repeated or restarted freely."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import first_per_key, last_per_key
+from skyledger.plans.concurrency import side_by_side
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
 from skyledger.sources.archive import VARIABLES, check_archive, unnest
 from skyledger.sources.current import check_current
@@ -24,12 +26,14 @@ def load_archive(responses: DataFrame, store: Table, rejects: Table, keep_curren
     A replaced city loses its current readings as well, unless ``keep_current`` spares those of days that
     the load lacks. Each body is parsed once.
     """
-    with store.exclusive(), materialized(check_archive(responses)) as checked:
-        quarantine(checked, rejects)
-        accepted = checked.where(is_accepted())
+
+    def replace(accepted: DataFrame) -> None:
         with materialized(winning_loads(accepted)) as loads:
             replace_histories(store, loads.select("city_slug"), history_rows(accepted, loads), keep_current)
 
+    with store.exclusive():
+        sort_out(check_archive(responses), rejects, replace)
+
 
 def load_current(responses: DataFrame, store: Table, rejects: Table) -> None:
     """Append each city's first-fetched reading of a day, unless the store has that day from any source."""
@@ -38,9 +42,15 @@ def load_current(responses: DataFrame, store: Table, rejects: Table) -> None:
 
 def add_readings(checked: DataFrame, store: Table, rejects: Table, first_by: Sequence[str]) -> None:
     """Quarantine the rejected rows of ``check_current`` and append the ``new_days`` among the others."""
-    with store.exclusive(), materialized(checked, store.spark) as polls:
-        quarantine(polls, rejects)
-        store.append(new_days(polls.where(is_accepted()), store.read(), first_by))
+    with store.exclusive():
+        sort_out(checked, rejects, lambda readings: store.append(new_days(readings, store.read(), first_by)))
+
+
+def sort_out(checked: DataFrame, rejects: Table, use_accepted: Callable[[DataFrame], object]) -> None:
+    """Compute checked responses once, then quarantine the rejected ones while the others are put to use."""
+    with materialized(checked, rejects.spark) as responses:
+        accepted = responses.where(is_accepted())
+        side_by_side(rejects.spark, partial(use_accepted, accepted), partial(quarantine, responses, rejects))
 
 
 def winning_loads(accepted: DataFrame) -> DataFrame:

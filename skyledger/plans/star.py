@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from skyledger.functions.names import star_name
 from skyledger.functions.times import year_and_month
 from skyledger.operators.numbering import with_ids
 from skyledger.operators.rows import stacked, with_computed
+from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.observations import usable, with_derived
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES
 from skyledger.sources.star_csv import LAYOUTS, export_table, read_exported_table
@@ -45,8 +47,8 @@ class Star:
 
     def export(self, folder: str) -> None:
         """Overwrite the four CSV tables in ``folder``."""
-        for name, rows in vars(self).items():
-            export_table(rows, folder, name)
+        exports = (partial(export_table, rows, folder, name) for name, rows in vars(self).items())
+        side_by_side(self.fact_weather.sparkSession, *exports)
 
     @staticmethod
     def read_export(spark: SparkSession, folder: str) -> Star:
@@ -60,11 +62,13 @@ def build_star(observations: DataFrame, match_coordinates: bool = False) -> Star
     name alone, so a city with two pairs of coordinates has every fact twice, once under each id. With
     ``match_coordinates`` a row gives one fact, under the id of its own coordinates.
     """
-    dim_date = materialize(date_dimension(observations))
-    places = materialize(named_places(observations))
+    spark = observations.sparkSession
+    dim_date, places = side_by_side(
+        spark, *(partial(materialize, part(observations)) for part in (date_dimension, named_places))
+    )
     dim_city = city_dimension(places)
     facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates))
-    return Star(dim_date, dim_city, source_dimension(observations.sparkSession), facts)
+    return Star(dim_date, dim_city, source_dimension(spark), facts)
 
 
 def date_dimension(observations: DataFrame, after: int = 0) -> DataFrame:

@@ -1,13 +1,9 @@
 """Responses of the archive service: parallel arrays of daily or hourly values for a range of dates."""
 
-from collections.abc import Iterable
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_numeric_array
+from skyledger.functions.json_text import any_of, has_length, is_numeric_array
 from skyledger.functions.times import day_of, parse_date, parse_minute
 from skyledger.operators.rows import with_computed
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, DAILY_MEASURES, HOURLY_MEASURES, MEASURES
@@ -30,11 +26,6 @@ VARIABLES = {
 CALL_COLUMNS = ("request_id", "load_id", "city", *COORDINATES, "feed", "fetched_at")
 SERIES_COLUMNS = ("times", *MEASURES)
 
-_BODY_SCHEMA = ", ".join(
-    f"{feed}: struct<time: variant, {', '.join(f'{name}: variant' for name in variables.values())}>"
-    for feed, variables in VARIABLES.items()
-)
-
 
 def check_archive(responses: DataFrame) -> DataFrame:
     """Judge and parse each landed row, without a shuffle. No body can make the job fail.
@@ -50,37 +41,26 @@ def check_archive(responses: DataFrame) -> DataFrame:
 
     Accepted rows carry ``times`` and one array per measure of their feed, rejected rows their body.
     """
-    feed = F.col("feed")
-
-    def member(of_feed: str, name: str) -> Column:
-        return F.when(feed == of_feed, F.col(f"members.{of_feed}.{name}"))
-
-    raw = {
-        measure: member(of_feed, name)
-        for of_feed, variables in VARIABLES.items()
-        for measure, name in variables.items()
+    shapes = ", ".join(_feed_schema(feed, "variant", "time") for feed in VARIABLES)
+    days = F.transform(_member("daily", "time").try_cast("array<string>"), parse_date)
+    minutes = F.transform(_member("hourly", "time").try_cast("array<string>"), parse_minute)
+    times = F.coalesce(days.cast("array<timestamp_ntz>"), minutes)
+    timed = with_computed(with_document(responses, shapes), times=times)
+    judged = with_computed(timed, reason=F.coalesce("failure", _fault()))
+
+    # Reading a sound body again with its final types is several times faster than casting its variants.
+    typed = {
+        feed: F.when(is_accepted() & _is(feed), F.from_json("body", _feed_schema(feed, "array<double>"))[feed])
+        for feed in VARIABLES
     }
-    days = F.transform(member("daily", "time").try_cast("array<string>"), parse_date)
-    minutes = F.transform(member("hourly", "time").try_cast("array<string>"), parse_minute)
-    parsed = with_computed(
-        with_document(responses, _BODY_SCHEMA),
-        times=F.coalesce(days.cast("array<timestamp_ntz>"), minutes),
-        **{measure: variant.try_cast("array<double>") for measure, variant in raw.items()},
-    )
-
-    def uneven(measure: str) -> Column:
-        return raw[measure].isNotNull() & ~F.array_size(measure).eqNullSafe(F.array_size("times"))
-
-    absent = [F.col("times").isNull(), *(raw[measure].isNull() & (feed == "hourly") for measure in HOURLY_MEASURES)]
-    fault = (
-        F.when(_any(absent), "missing_key")
-        .when(_any(map(uneven, MEASURES)), "length")
-        .when(F.exists("times", lambda time: time.isNull()), "time")
-        .when(_any(~is_numeric_array(variant) for variant in raw.values()), "value")
+    return with_computed(judged, **typed).select(
+        *CALL_COLUMNS,
+        "status",
+        "reason",
+        *evidence(),
+        F.when(is_accepted(), F.col("times")).alias("times"),
+        *(F.col(feed)[name].alias(measure) for feed in VARIABLES for measure, name in VARIABLES[feed].items()),
     )
-    judged = with_computed(parsed, reason=F.coalesce("failure", fault))
-    series = (F.when(is_accepted(), F.col(name)).alias(name) for name in SERIES_COLUMNS)
-    return judged.select(*CALL_COLUMNS, "status", "reason", *evidence(), *series)
 
 
 def unnest(accepted: DataFrame, feed: str, *keep: str) -> DataFrame:
@@ -113,8 +93,30 @@ def decode_hourly(responses: DataFrame) -> DataFrame:
 
 
 def _accepted(responses: DataFrame, feed: str) -> DataFrame:
-    return once_each(check_archive(responses.where(F.col("feed") == feed)).where(is_accepted()))
+    return once_each(check_archive(responses.where(_is(feed))).where(is_accepted()))
+
+
+def _fault() -> Column:
+    arrays = {feed: [_member(feed, name) for name in VARIABLES[feed].values()] for feed in VARIABLES}
+    incomplete = _is("hourly") & any_of(array.isNull() for array in arrays["hourly"])
+    measures = [*arrays["daily"], *arrays["hourly"]]
+    return (
+        F.when(F.col("times").isNull() | incomplete, "missing_key")
+        .when(any_of(~has_length(array, F.array_size("times")) for array in measures), "length")
+        .when(F.exists("times", lambda time: time.isNull()), "time")
+        .when(any_of(~is_numeric_array(array) for array in measures), "value")
+    )
+
+
+def _feed_schema(feed: str, kind: str, *other_members: str) -> str:
+    fields = ", ".join(f"{name} {kind}" for name in (*other_members, *VARIABLES[feed].values()))
+    return f"{feed} struct<{fields}>"
+
+
+def _member(feed: str, name: str) -> Column:
+    """A member of the body's object for ``feed``, in the rows of that feed only."""
+    return F.when(_is(feed), F.col(f"members.{feed}.{name}"))
 
 
-def _any(conditions: Iterable[Column]) -> Column:
-    return reduce(or_, conditions)
+def _is(feed: str) -> Column:
+    return F.col("feed") == feed

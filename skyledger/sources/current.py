@@ -1,12 +1,9 @@
 """Responses of the current-conditions service: one snapshot of a city's weather per poll."""
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import is_numeric, is_object
+from skyledger.functions.json_text import any_of, is_numeric, is_object
 from skyledger.functions.names import slug_of
 from skyledger.functions.times import day_of
 from skyledger.operators.rows import with_computed
@@ -44,9 +41,9 @@ def check_current(responses: DataFrame) -> DataFrame:
     rain = F.col("members.rain")
     last_hour = F.try_variant_get(rain, "$['1h']", "variant")
     fault = (
-        F.when(reduce(or_, (value.isNull() for value in required.values())), "missing_key")
+        F.when(any_of(value.isNull() for value in required.values()), "missing_key")
         .when(~is_object(rain), "rain")
-        .when(reduce(or_, (~is_numeric(value) for value in [*required.values(), last_hour])), "value")
+        .when(any_of(~is_numeric(value) for value in [*required.values(), last_hour]), "value")
     )
     judged = with_computed(with_document(responses, _BODY_SCHEMA), reason=F.coalesce("failure", fault))
     return judged.select(

@@ -30,6 +30,7 @@ HEADERS = {
 
 WHOLE_FILE_BYTES = 16 << 20
 
+_STRETCH_BYTES = 4 << 20
 _NUMBERS = (*MEASURES, *COORDINATES)
 _TEXTS = ("city", "source")
 
@@ -54,8 +55,9 @@ def folder_lines(
         return files.where(F.regexp_count(path, F.lit("/+")) == depth + 1)
 
     whole = scan(wholetext=True).where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
-    split = scan(lineSep="\n").where(size > whole_file_bytes).select(name, position, "value")
+    position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id())
+    large = scan(lineSep="\n").where(size > whole_file_bytes)
+    split = large.select(name, size.alias("size"), position.alias("position"), "value")
     return file_lines(whole).unionByName(_lines_of_splits(split))
 
 
@@ -124,11 +126,16 @@ def read_exported_histories(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _lines_of_splits(splits: DataFrame) -> DataFrame:
-    line = F.regexp_replace("value", r"\r\z", "").alias("line")
-    lines = splits.select("file_name", "position", line).where(F.col("line") != "")
+    """Join lines to their file's header stretch by stretch, so that a huge file is not one hot key."""
+    lines = splits.withColumn("line", F.regexp_replace("value", r"\r\z", "")).where(F.col("line") != "")
     this_line = F.struct("position", "line")
-    first = _with_layout(first_per_key(lines, ["file_name"], ["position"]), F.col("line"))
-    headed = lines.join(first.select("file_name", "layout", this_line.alias("header")), "file_name")
+    first = first_per_key(lines.drop("value"), ["file_name"], ["position"])
+    stretches = F.sequence(F.lit(0), F.floor(F.col("size") / _STRETCH_BYTES))
+    headers = _with_layout(first, F.col("line")).select(
+        "file_name", F.explode(stretches).alias("stretch"), "layout", this_line.alias("header")
+    )
+    placed = lines.withColumn("stretch", F.floor(F.col("position.split") / _STRETCH_BYTES))
+    headed = placed.join(headers, ["file_name", "stretch"])
     return headed.where(this_line != F.col("header")).select("file_name", "layout", "line")
 
 

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.names import slug_of
-from skyledger.plans.ingest import add_readings, history_rows, replace_histories, winning_loads
+from skyledger.plans.ingest import add_readings, history_rows, replace_histories, sort_out, winning_loads
 from skyledger.sources.archive import CALL_COLUMNS, SERIES_COLUMNS, check_archive
 from skyledger.sources.current import check_current
-from skyledger.sources.responses import is_accepted, quarantine
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table
 from skyledger.streaming.sinks import Progress, for_each_batch
@@ -43,22 +42,20 @@ def follow_archive(
     cities that it concerns, and touches the store only where that choice changes. Set ``keep_current`` if
     ``follow_current`` feeds the same store.
     """
-    spark = store.spark
-    checked_stream = check_archive(responses)
-    known = Table(spark, f"{progress.folder}/responses", checked_stream.select(*CALL_COLUMNS, *SERIES_COLUMNS).schema)
-    applied = Table(spark, f"{progress.folder}/applied", _APPLIED_SCHEMA, store.version().partitioning)
-
-    def apply(batch: DataFrame) -> None:
-        with materialized(batch, spark) as checked:
-            quarantine(checked, rejects)
-            arrived = known.append(checked.where(is_accepted())).rows
+    checked = check_archive(responses)
+    parsed_schema = checked.select(*CALL_COLUMNS, *SERIES_COLUMNS).schema
+    known = Table(store.spark, f"{progress.folder}/responses", parsed_schema)
+    applied = Table(store.spark, f"{progress.folder}/applied", _APPLIED_SCHEMA, store.version().partitioning)
+
+    def apply(arrived: DataFrame) -> None:
+        known.append(arrived)
         accepted = known.read()
         with materialized(_changed_loads(arrived, accepted, applied.read(), store.version().number)) as changes:
-            rows = reduce(DataFrame.unionByName, _original_histories(changes, store), history_rows(accepted, changes))
+            rows = reduce(DataFrame.union, _original_histories(changes, store), history_rows(accepted, changes))
             replace_histories(store, changes.select("city_slug"), rows, keep_current)
             applied.upsert(changes, ["city_slug"])
 
-    return for_each_batch(checked_stream, store, progress, apply)
+    return for_each_batch(checked, store, progress, lambda batch: sort_out(batch, rejects, apply))
 
 
 def _changed_loads(arrived: DataFrame, accepted: DataFrame, applied: DataFrame, store_version: int) -> DataFrame:
