@@ -63,12 +63,12 @@ def broken_records(history: DataFrame, min_predecessors: int = 60) -> DataFrame:
         return {"value": value, "record": record, "broke": broke}
 
     attempts = {"high": attempt("high", -1), "low": attempt("low", 1)}
-    judged = days(history).withColumn("month", F.month("obs_date")).select(
+    compared = days(history).withColumn("month", F.month("obs_date")).select(
         *DAY_KEY, *(value.alias(f"{kind}_{name}") for kind in attempts for name, value in attempts[kind].items())
     )
     kinds = {kind: {name: F.col(f"{kind}_{name}") for name in attempts[kind]} for kind in attempts}
     return (
-        judged.select(*DAY_KEY, stacked("kind", kinds))
+        compared.select(*DAY_KEY, stacked("kind", kinds))
         .where("broke")
         .select(
             *DAY_KEY,

@@ -4,8 +4,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import days_with, timeline
-from skyledger.functions.arrays import array_sum, bind
-from skyledger.functions.numbers import NOISE, denoised, sample_sd
+from skyledger.functions.arrays import array_sum, bind, record
+from skyledger.functions.numbers import NOISE, denoised
 from skyledger.schemas import DAY_KEY
 
 # No temperature comes near this, but some fill values are far beyond it.
@@ -80,8 +80,7 @@ def outlier_free_normals(history: DataFrame, deviations: float = 3.0) -> DataFra
             def within(sd: Column) -> Column:
                 limit = deviations * F.coalesce(sd, F.lit(0.0)) + NOISE
                 kept = F.filter(temps, lambda temp: F.abs(temp - mean) <= limit)
-                fields = {"size": size, "mean": mean, "sd": sd, "passes": passes, "kept": kept}
-                return F.struct(*(value.alias(name) for name, value in fields.items()))
+                return record(size=size, mean=mean, sd=sd, passes=passes, kept=kept)
 
             squares = array_sum(temps, lambda temp: (temp - mean) * (temp - mean))
             return bind(F.sqrt(F.try_divide(squares, size - 1)), within)

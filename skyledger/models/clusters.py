@@ -46,7 +46,8 @@ def _centres(cities: DataFrame, k: int, seed: int) -> list[list[float]]:
     mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(MONTHS))).alias("mean")
     outlier = F.max(F.struct("nearest.distance", "profile")).alias("outlier")
     for _ in range(_MAX_ITERATIONS):
-        clusters = cities.withColumn("nearest", _nearest(centres)).groupBy("nearest.cluster").agg(mean, outlier).collect()
+        assigned = cities.withColumn("nearest", _nearest(centres))
+        clusters = assigned.groupBy("nearest.cluster").agg(mean, outlier).collect()
         previous, centres = centres, sorted((cluster["mean"] for cluster in clusters), key=sum)
         worst = max(cluster["outlier"] for cluster in clusters)
         if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=NOISE):

@@ -29,7 +29,8 @@ def principal_components(history: DataFrame) -> DataFrame:
     Each vector's largest loading is positive. If a measure is constant, there are no components.
     """
     complete = dated(history).where(F.col("source") == ARCHIVE_SOURCE).dropna(subset=MEASURES)
-    row_count, *correlations = complete.agg(F.count("*"), *(pearson(a, b) for a, b in combinations(MEASURES, 2))).first()
+    pairwise = (pearson(a, b) for a, b in combinations(MEASURES, 2))
+    row_count, *correlations = complete.agg(F.count("*"), *pairwise).first()
     rows = []
     if None not in correlations:
         matrix = np.eye(len(MEASURES))

@@ -18,9 +18,8 @@ def heat_levels(cities: DataFrame, history: DataFrame, penalty: float = 1.0) ->
     is one system per band with an unknown per month, whatever the number of cities. Spark sums up each
     system, and a task solves it exactly.
     """
-    months = materialize(
-        covered_months(history).join(latitude_bands(cities), "city_slug").select("city_slug", "band", month_number(), "temp")
-    )
+    banded = covered_months(history).join(latitude_bands(cities), "city_slug")
+    months = materialize(banded.select("city_slug", "band", month_number(), "temp"))
     departure = F.col("temp") - F.avg("temp").over(Window.partitionBy("city_slug"))
     periods = months.withColumn("departure", departure).groupBy("band", "period").agg(
         (F.count("*") + penalty).alias("diagonal"), F.sum("departure").alias("departure")

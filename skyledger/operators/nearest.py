@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.rows import top_per_key
+from skyledger.operators.skew import splittable_join
 
 
 def contenders(items: DataFrame, position: str, k: int) -> DataFrame:
@@ -28,5 +29,5 @@ def closest_others(items: DataFrame, candidates: DataFrame, position: str, order
         F.sort_array(F.collect_list(F.struct("place", "neighbour", "distance"))).alias("best")
     )
     others = F.slice(F.filter("best", lambda entry: entry["neighbour"] != F.col("name")), 1, k)
-    listed = items.join(lists, position).select("name", F.posexplode(others).alias("index", "entry"))
+    listed = splittable_join(items, lists, [position]).select("name", F.posexplode(others).alias("index", "entry"))
     return listed.select("name", (F.col("index") + 1).alias("place"), "entry.neighbour", "entry.distance")

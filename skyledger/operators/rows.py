@@ -64,7 +64,8 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     even a mass of copies is cut into several ranges.
     """
     sizing = [count] if count else []
-    return rows.withColumn("_origin", F.spark_partition_id()).repartitionByRange(*sizing, *order, "_origin").drop("_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
 def spread(scan: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from skyledger.operators.nearest import closest_others, contenders
 from skyledger.operators.rows import top_per_key
-from skyledger.operators.tiles import every_tile, own_tile, tile_counts
+from skyledger.operators.skew import every_tile, own_tile, splittable_join, tile_counts
 from skyledger.storage.scratch import materialize
 
 REGION_ROWS = 1024
@@ -115,10 +115,10 @@ def _compare(seekers: DataFrame, members: DataFrame, k: int, region_rows: int) -
     tiles = tile_counts(seekers, ["region"], _SEEKERS_PER_TILE, "rows").join(
         tile_counts(members, ["region"], 2 * region_rows, "columns"), "region"
     )
-    left = seekers.join(tiles, "region").select(
+    left = splittable_join(seekers, tiles, ["region"]).select(
         "region", own_tile("vector", "rows").alias("row"), every_tile("columns").alias("column"), "vector"
     )
-    right = members.join(tiles, "region").select(
+    right = splittable_join(members, tiles, ["region"]).select(
         F.col("region").alias("member_region"),
         every_tile("rows").alias("row"),
         own_tile("name", "columns").alias("column"),

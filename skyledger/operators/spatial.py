@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.geo import cartesian, chord_km, distance_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import closest_others, contenders
-from skyledger.operators.tiles import tiled_join
+from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.storage.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -91,7 +91,8 @@ def _with_reach(members: DataFrame, k: int) -> DataFrame:
         F.greatest(F.col(axis) - F.col(f"box.low.{axis}"), F.col(f"box.high.{axis}") - F.col(axis))
         for axis in AXES
     )
-    around = on_levels.where(F.col("twin") == 1).join(crowded, ["level", "cell"])
+    # Size estimates overlook that a generator multiplies rows, so the hint rules out a broadcast.
+    around = splittable_join(on_levels.where(F.col("twin") == 1), crowded.hint("merge"), ["level", "cell"])
     return around.groupBy("site", *AXES).agg((F.min(far_corner) + _SLACK_KM).alias("reach"))
 
 
@@ -110,7 +111,7 @@ def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: in
     pairs = (
         boxes.select(F.col("cell").alias("a"), *_side("a"), F.explode(offsets).alias("offset"))
         .withColumn("b", shifted)
-        .join(boxes.select(F.col("cell").alias("b"), *_side("b")), "b")
+        .join(boxes.select(F.col("cell").alias("b"), *_side("b")).hint("merge"), "b")
     )
     while True:
         gap = _length(

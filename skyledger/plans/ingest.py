@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import first_per_key, last_per_key
+from skyledger.operators.skew import splittable_join
 from skyledger.plans.concurrency import side_by_side
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
 from skyledger.sources.archive import VARIABLES, check_archive, unnest
@@ -83,7 +84,7 @@ def history_rows(accepted: DataFrame, loads: DataFrame) -> DataFrame:
     def points(feed: str, *keep: str) -> DataFrame:
         chosen = loads.select("city_slug", F.col(feed).alias("request_id"))
         series = accepted.where(F.col("feed") == feed).select("request_id", *keep, "times", *VARIABLES[feed])
-        return unnest(once_each(series.join(chosen, "request_id")), feed, "city_slug", *keep)
+        return unnest(once_each(splittable_join(series, chosen, ["request_id"])), feed, "city_slug", *keep)
 
     means = points("hourly").groupBy(*DAY_KEY).agg(*hourly_means())
     days = points("daily", "city", *COORDINATES).join(means, list(DAY_KEY), "left")
@@ -94,8 +95,9 @@ def replace_histories(store: Table, slugs: DataFrame, rows: DataFrame, keep_curr
     """Swap the histories of ``slugs`` for ``rows`` in one step, optionally sparing current readings."""
     if keep_current:
         readings = store.read().where((F.col("source") == CURRENT_SOURCE) & F.col("obs_date").isNotNull())
-        spared = readings.join(slugs, "city_slug", "left_semi").join(rows, list(DAY_KEY), "left_anti")
-        rows = rows.unionByName(spared)
+        at_stake = readings.join(slugs, "city_slug", "left_semi")
+        loaded_days = rows.select(*DAY_KEY).distinct()
+        rows = rows.unionByName(splittable_join(at_stake, loaded_days, DAY_KEY, "left_anti"))
     store.replace(slugs, rows)
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import last_per_key
+from skyledger.operators.skew import splittable_join
 from skyledger.plans.store import stored_history
 from skyledger.schemas import (
     ARCHIVE_SOURCE,
@@ -58,7 +59,7 @@ def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
         occupied = store.read().select(*key).distinct().withColumn("action", F.lit("updated"))
         store.upsert(newest, key)
         actions = newest.select(*key).join(occupied, key, "left").fillna({"action": "inserted"})
-        return stored_history(store).join(actions, key, "left").fillna({"action": "kept"})
+        return splittable_join(stored_history(store), actions, key, "left").fillna({"action": "kept"})
 
 
 def compact(store: Table, discards: Table) -> DataFrame:
@@ -74,8 +75,9 @@ def compact(store: Table, discards: Table) -> DataFrame:
         days = history.where(F.col("obs_date").isNotNull()).groupBy(*key)
         chosen = days.agg(F.min_by(values, _preference()).alias("row"), F.count("*").alias("copies"))
         kept = materialize(chosen.select(*key, "row.*", "copies"))
-        removed = _surplus(history, kept).withColumn("store_version", F.lit(store.version().number))
-        discards.insert_missing(removed, ["store_version"])
+        version = store.version().number
+        if discards.read().where(F.col("store_version") == version).isEmpty():
+            discards.append(_surplus(history, kept).withColumn("store_version", F.lit(version)))
         store.overwrite(kept)
     return kept
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, present
+from skyledger.operators.skew import splittable_join
 from skyledger.plans.observations import dated
 from skyledger.schemas import ARCHIVE_END, ARCHIVE_SOURCE, ARCHIVE_START, DAY_KEY
 
@@ -33,7 +34,7 @@ def missing_ranges(
         F.date_sub("obs_date", 1).alias("end_date"),
     ).where(F.col("start_date") <= F.col("end_date"))
     length = (F.datediff("end_date", "start_date") + 1).alias("days")
-    return slugs.join(holes, "city_slug").select("city", "start_date", "end_date", length)
+    return splittable_join(slugs, holes, ["city_slug"]).select("city", "start_date", "end_date", length)
 
 
 def interpolated(history: DataFrame, max_gap_days: int = 7) -> DataFrame:

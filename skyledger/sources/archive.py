@@ -28,7 +28,7 @@ SERIES_COLUMNS = ("times", *MEASURES)
 
 
 def check_archive(responses: DataFrame) -> DataFrame:
-    """Judge and parse each landed row, without a shuffle. No body can make the job fail.
+    """Validate and parse each landed row, without a shuffle. No body can make the job fail.
 
     ``reason`` is the first fault found, or null for an accepted response:
 
@@ -46,14 +46,14 @@ def check_archive(responses: DataFrame) -> DataFrame:
     minutes = F.transform(_member("hourly", "time").try_cast("array<string>"), parse_minute)
     times = F.coalesce(days.cast("array<timestamp_ntz>"), minutes)
     timed = with_computed(with_document(responses, shapes), times=times)
-    judged = with_computed(timed, reason=F.coalesce("failure", _fault()))
+    validated = with_computed(timed, reason=F.coalesce("failure", _fault()))
 
     # Reading a sound body again with its final types is several times faster than casting its variants.
     typed = {
         feed: F.when(is_accepted() & _is(feed), F.from_json("body", _feed_schema(feed, "array<double>"))[feed])
         for feed in VARIABLES
     }
-    return with_computed(judged, **typed).select(
+    return with_computed(validated, **typed).select(
         *CALL_COLUMNS,
         "status",
         "reason",

@@ -25,7 +25,7 @@ _BODY_SCHEMA = (
 
 
 def check_current(responses: DataFrame) -> DataFrame:
-    """Judge and flatten each landed row, without a shuffle. No body can make the job fail.
+    """Validate and flatten each landed row, without a shuffle. No body can make the job fail.
 
     ``reason`` is the first fault found, or null for an accepted response:
 
@@ -45,8 +45,8 @@ def check_current(responses: DataFrame) -> DataFrame:
         .when(~is_object(rain), "rain")
         .when(any_of(~is_numeric(value) for value in [*required.values(), last_hour]), "value")
     )
-    judged = with_computed(with_document(responses, _BODY_SCHEMA), reason=F.coalesce("failure", fault))
-    return judged.select(
+    validated = with_computed(with_document(responses, _BODY_SCHEMA), reason=F.coalesce("failure", fault))
+    return validated.select(
         *("request_id", "city", *COORDINATES, "fetched_at", "landed_at", "status", "reason"),
         *evidence(),
         F.lit("current").alias("feed"),

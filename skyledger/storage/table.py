@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from skyledger.operators.skew import splittable_join
 from skyledger.storage.files import Location
 from skyledger.storage.lease import lease
 
@@ -179,7 +180,8 @@ class Table:
                 version.rewritten = sorted({*version.rewritten, *partitions})
             for part, folder in written.items():
                 version.folders.setdefault(part, []).append(folder)
-            self._publish(version)
+            if written or partitions is None or partitions:
+                self._publish(version)
         return Written(self, written)
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> None:
@@ -187,7 +189,7 @@ class Table:
         with self.exclusive():
             partitions = self.partitions_of(keys)
             if partitions:
-                kept = self.read(partitions).join(keys, keys.columns, "left_anti")
+                kept = splittable_join(self.read(partitions), keys, keys.columns, "left_anti")
                 self.overwrite(kept.unionByName(rows.select(*self.schema.names)), partitions)
 
     def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:

@@ -21,7 +21,8 @@ def hourly_means_table(spark: SparkSession, path: str, buckets: int | None = Non
 
 
 def polled_days_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
-    schema = f"city_slug string, obs_date date, readings bigint, temp_min double, temp_max double, max_rain_1h double, {_MEANS}"
+    extremes = "temp_min double, temp_max double, max_rain_1h double"
+    schema = f"city_slug string, obs_date date, readings bigint, {extremes}, {_MEANS}"
     return Table(spark, path, schema, by_month_and_hash(spark, "obs_date", "city_slug", buckets))
 
 

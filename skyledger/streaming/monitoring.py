@@ -20,7 +20,8 @@ ALERT_SCHEMA = "request_id bigint, kind string, city_slug string, fetched_at tim
 
 def conditions_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     measures = ", ".join(f"{measure} double" for measure in MEASURES)
-    schema = f"city string, last_polled_at timestamp_ntz, request_id bigint, fetched_at timestamp_ntz, {measures}, stale boolean"
+    reading = f"request_id bigint, fetched_at timestamp_ntz, {measures}"
+    schema = f"city string, last_polled_at timestamp_ntz, {reading}, stale boolean"
     return Table(spark, path, schema, by_hash(spark, "city", buckets))
 
 

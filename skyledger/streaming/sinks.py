@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.operators.skew import splittable_join
 from skyledger.storage.table import Table
 
 # How long a batch waits for another job that is writing the same table.
@@ -56,6 +57,6 @@ def recompute_touched(
     def apply(batch: DataFrame) -> None:
         arrived = log.append(batch)
         keys = arrived.rows.select(*key).distinct()
-        result.replace(keys, compute(log.read(arrived.partitions).join(keys, list(key), "left_semi")))
+        result.replace(keys, compute(splittable_join(log.read(arrived.partitions), keys, key, "left_semi")))
 
     return for_each_batch(stream, result, progress, apply)

@@ -73,8 +73,19 @@ def _mostly(value: float, dice: random.Random) -> float | None:
     return dice.choice([None, NAN]) if dice.random() < 0.04 else value
 
 
+def _fetch_time(load_id: int) -> datetime:
+    """Three loads share each time, and higher ids were fetched earlier."""
+    return NOON - timedelta(days=load_id // 3)
+
+
 def _history(dice: random.Random) -> Iterator[dict]:
-    spans = {"alpha": (1, 1900), "meteo_alpha": (367, 1461), "beta_town": (2, 1890), "gamma": (700, 1870), "fill": (1, 800)}
+    spans = {
+        "alpha": (1, 1900),
+        "meteo_alpha": (367, 1461),
+        "beta_town": (2, 1890),
+        "gamma": (700, 1870),
+        "fill": (1, 800),
+    }
     for level, (slug, (first, last)) in enumerate(spans.items()):
         for number in range(first, last + 1):
             temp = round(4 * level - 9 * math.cos(number / 58.1) + dice.gauss(0, 3), 3)
@@ -147,7 +158,7 @@ def _daily_readings(dice: random.Random) -> Iterator[dict]:
     for load_id, name in enumerate(["Alpha", "Alpha", "ALPHA", "Alpha", "Beta Town", "Stranger"]):
         for offset in range(-20, 20):
             values = {name: _mostly(dice.randrange(80) / 4, dice) for name in ("temp_min", "temp_max", "precipitation")}
-            when = {"fetched_at": NOON - timedelta(days=load_id // 3), "obs_date": CLOCK_CHANGE.date() + timedelta(offset)}
+            when = {"fetched_at": _fetch_time(load_id), "obs_date": CLOCK_CHANGE.date() + timedelta(offset)}
             if dice.random() < 0.8:
                 yield city(name, NAN if load_id == 2 else 10.0) | {"load_id": load_id} | when | values
 
@@ -162,5 +173,5 @@ def _hourly_readings(dice: random.Random) -> Iterator[dict]:
                 "wind_speed": _mostly(dice.randrange(40) / 4, dice),
             }
             if dice.random() < (0.25 if name == "Flat" else 0.85):
-                yield hour(name, start + timedelta(hours=offset), load_id, NOON - timedelta(days=load_id // 3), **values)
+                yield hour(name, start + timedelta(hours=offset), load_id, _fetch_time(load_id), **values)
     yield hour("Alpha", datetime(1969, 12, 31, 22, 45), 0, humidity=50.0)

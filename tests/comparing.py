@@ -44,8 +44,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
 
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, "" if isinstance(value, float) else str(value)) for value in row]
-    floats = [math.inf if math.isnan(value) else round(value + 1e-7 / 3, 6) for value in row if isinstance(value, float)]
-    return exact, floats
+    # The nudge keeps decimal values away from the ties at which noise could change their order.
+    floats = (value + 1e-7 / 3 for value in row if isinstance(value, float))
+    return exact, [math.inf if math.isnan(value) else round(value, 6) for value in floats]
 
 
 def _same(a, b) -> bool:

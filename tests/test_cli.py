@@ -36,7 +36,8 @@ def test_batch_commands(spark, tmp_path, capsys):
     run("superseded", store=store)
 
     assert spark.read.csv(str(tmp_path / "star" / "fact_weather.csv"), header=True).count() == 3
-    assert {path.name for path in (tmp_path / "out").glob("file*")} == {"file_name=meteo_a.csv", "file_name=meteo_old.csv"}
+    exported = {path.name for path in (tmp_path / "out").glob("file*")}
+    assert exported == {"file_name=meteo_a.csv", "file_name=meteo_old.csv"}
     assert capsys.readouterr().out.startswith(str(store))
 
 

@@ -87,7 +87,8 @@ def test_landed_responses_feed_the_daily_run(spark, fetch, tmp_path):
     fetch(CITIES)
     landed = (landed_path(str(tmp_path / "landing"), service) for service in ("archive", "current"))
     star = refresh(spark, Locations(*landed, *(str(tmp_path / name) for name in ("store", "rejects", "export"))))
-    assert_same_rows(star.described_facts().select("city", "source_id", "temp_mean"), [("Fine", 1, 3.0), ("Fine", 2, 3.0)])
+    facts = star.described_facts().select("city", "source_id", "temp_mean")
+    assert_same_rows(facts, [("Fine", 1, 3.0), ("Fine", 2, 3.0)])
 
 
 def test_a_hanging_call_is_given_up():

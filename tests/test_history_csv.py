@@ -84,7 +84,12 @@ def test_cleaning_fills_only_the_columns_that_a_file_has(spark, folder, bad_line
     cleaned = cleaned_lines(readable_lines(folder_lines(spark, folder), bad_lines))
     assert_same_rows(
         cleaned.select("city", "temp_min", "humidity", "latitude").distinct(),
-        [("New York", 1.0, 0.0, 40.711), ("New York", 2.0, 0.0, 0.0), ("São Paulo+100%", 1.0, 4.0, -23.5), ("Other", None, 0.0, None)],
+        [
+            ("New York", 1.0, 0.0, 40.711),
+            ("New York", 2.0, 0.0, 0.0),
+            ("São Paulo+100%", 1.0, 4.0, -23.5),
+            ("Other", None, 0.0, None),
+        ],
     )
     # The short line's filled coordinates give New York a second city row, which doubles its one fact.
     facts = build_star(cleaned).described_facts().select("city", "temp_mean")

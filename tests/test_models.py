@@ -70,7 +70,8 @@ def test_heat_levels_equal_the_dense_ridge_solution(spark, data_dir):
 
 
 def test_every_city_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
-    result = queries.climate_clusters(spark, data_dir).toPandas().merge(table("climate_profiles", data_dir), how="outer")
+    result = queries.climate_clusters(spark, data_dir).toPandas()
+    result = result.merge(table("climate_profiles", data_dir), how="outer")
     profiles = np.stack(result.profile)
     assert set(result.cluster) == {1, 2, 3, 4, 5}
     means = np.stack([profiles[result.cluster == number].mean(axis=0) for number in range(1, 6)])
@@ -80,9 +81,11 @@ def test_every_city_is_in_the_cluster_with_the_nearest_mean(spark, data_dir):
     np.testing.assert_allclose(result[["distance", "mean_temp", "seasonal_range"]], described, atol=1e-9)
 
 
-@pytest.mark.parametrize(("temps", "count"), [([0.1] * 7, 1), ([0.1] * 30 + [0.2, 9.0], 3), ([0.1] * 60 + [1, 2, 3, 4, 5], 5)])
+@pytest.mark.parametrize(
+    ("temps", "count"), [([0.1] * 7, 1), ([0.1] * 30 + [0.2, 9.0], 3), ([0.1] * 60 + [1.0, 2.0, 3.0, 4.0, 5.0], 5)]
+)
 def test_clusters_are_as_many_as_distinct_profiles_allow(spark, temps, count):
-    rows = (stored(f"c{n}", date(2020, month, 1), float(temp)) for n, temp in enumerate(temps) for month in range(1, 13))
+    rows = (stored(f"c{n}", date(2020, month, 1), temp) for n, temp in enumerate(temps) for month in range(1, 13))
     found = clusters.climate_types(frame(spark, "city_history", rows)).collect()
     assert len(found) == len(temps) and {row.cluster for row in found} == set(range(1, count + 1))
 
@@ -121,7 +124,8 @@ def test_humidity_estimates_fill_every_gap_and_beat_the_overall_mean(spark, samp
     key = ["city_slug", "obs_date", "humidity"]
     assert_same_rows(rows[key].to_numpy(), days.loc[~training, key].to_numpy())
     assert rows.estimate.between(0, 100).all() and list(rows.role == "gap") == list(rows.humidity.isna())
-    assert (rows.estimate - rows.humidity).abs().mean() <= 0.75 * (days.humidity[training].mean() - rows.humidity).abs().mean()
+    baseline = (days.humidity[training].mean() - rows.humidity).abs().mean()
+    assert (rows.estimate - rows.humidity).abs().mean() <= 0.75 * baseline
 
 
 @pytest.mark.parametrize(
@@ -156,7 +160,12 @@ def test_planted_jumps_are_found_and_blamed_on_the_right_city(spark):
     dice = np.random.default_rng(8)
     numbers = np.arange(1, 2193)
     weather = -8 * np.cos(numbers / 58.13) + np.repeat(dice.normal(0, 2, 274), 8)
-    jumps = {("c0", date(2022, 5, 1)): 2.0, ("c1", date(2021, 7, 1)): -1.5, ("c1", date(2024, 3, 1)): 1.0, ("far", date(2023, 1, 1)): 3.0}
+    jumps = {
+        ("c0", date(2022, 5, 1)): 2.0,
+        ("c1", date(2021, 7, 1)): -1.5,
+        ("c1", date(2024, 3, 1)): 1.0,
+        ("far", date(2023, 1, 1)): 3.0,
+    }
     registry = [*(city(f"C{n}", 45 + n / 10) for n in range(6)), city("Far", -45.0)]
     rows = []
     for offset, slug in enumerate(entry["city"].lower() for entry in registry):

@@ -17,8 +17,8 @@ from skyledger.operators.components import connected_components
 from skyledger.operators.numbering import with_ids, with_ranks
 from skyledger.operators.rows import in_ranges
 from skyledger.operators.similarity import nearest_vectors
+from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
-from skyledger.operators.tiles import tiled_join
 from tests.building import city, frame
 from tests.comparing import assert_same_rows
 
@@ -66,10 +66,11 @@ def test_statistics_from_frequencies_equal_numpy(spark):
     dice = random.Random(4)
     groups = {size: [float(dice.randrange(-5, 9)) for _ in range(size)] for size in (2, 3, 4, 5, 100)}
     rows = spark.createDataFrame([(key, value) for key in groups for value in groups[key]], "key int, value double")
+    shares = (0.0, 0.25, 0.9, 1.0)
     summary = quantiles.frequencies(rows, ["key"]).groupBy("key").agg(
-        quantiles.standard_deviation(), *map(quantiles.quantile, (0.0, 0.25, 0.9, 1.0))
+        quantiles.standard_deviation(), *map(quantiles.quantile, shares)
     )
-    expected = [(key, np.std(values, ddof=1), *np.quantile(values, [0, 0.25, 0.9, 1])) for key, values in groups.items()]
+    expected = [(key, np.std(values, ddof=1), *np.quantile(values, shares)) for key, values in groups.items()]
     assert_same_rows(summary, expected)
 
 
@@ -79,6 +80,22 @@ def test_tiled_join_equals_a_plain_join(spark):
     assert_same_rows(tiled_join(probes, members, ["key"], "member", tile_rows=7), probes.join(members, "key"))
 
 
+def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
+    rows = session.range(0, 80_000, 1, 8).withColumn("key", F.greatest(F.col("id") % 100, F.lit(90)))
+
+    def fullest_task(joined) -> int:
+        return joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows")).agg(F.max("rows")).first()[0]
+
+    counts = rows.groupBy("key").count()
+    assert fullest_task(rows.join(counts, "key")) > 70_000
+    assert fullest_task(splittable_join(rows, counts, ["key"])) < 20_000
+
+
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
     dice = random.Random(5)
     edges = [(n, n + 1) for n in range(500)] + [(1000, n) for n in range(1001, 1300)]

@@ -39,7 +39,7 @@ def test_archive_reasons(spark):
         *(("daily", f'{{"daily": {member}}}', "missing_key") for member in ("null", "5", '""', "{}", '[{"time": []}]')),
         *(("daily", daily_body(one, time=time), "missing_key") for time in (None, "2020-01-01", '["2020-01-01"]', {})),
         ("hourly", hourly_body(MIDNIGHT).replace("pressure_msl", "pressure"), "missing_key"),
-        *(("daily", daily_body(one, precipitation_sum=array), "length") for array in (None, 1, "[1]", {}, [], [1, "x"])),
+        *(("daily", daily_body(one, precipitation_sum=bad), "length") for bad in (None, 1, "[1]", {}, [], [1, "x"])),
         ("hourly", hourly_body(["never"], pressure_msl=None), "length"),
         *(("daily", daily_body(one, time=[time]), "time") for time in (None, 20200101, "2021-02-29", MIDNIGHT[0], [])),
         ("hourly", hourly_body(["2020-01-01"], pressure_msl=["x"]), "time"),
@@ -73,7 +73,8 @@ def test_current_reasons(spark):
 
 
 def test_call_failures_come_before_the_body(spark):
-    outcomes = [{"error": ""}, {"status": None}, {"status": 500, "error": "lost"}, {"status": 400, "body": "x"}, {"status": 399}]
+    outcomes = [{"error": ""}, {"status": None}, {"status": 500, "error": "lost"}]
+    outcomes += [{"status": 400, "body": "x"}, {"status": 399}]
     polls = frame(spark, "current_responses", (poll(number, "A") | outcome for number, outcome in enumerate(outcomes)))
     assert reasons(check_current(polls)) == ["transport", "transport", "transport", "http", None]
 
@@ -95,7 +96,8 @@ def test_numbers_are_decoded_to_the_last_bit(spark):
 @pytest.mark.parametrize(("members", "rain"), [({}, 0.0), ({"rain": {"3h": 2}}, 0.0), ({"rain": {"1h": 0.3}}, 0.3)])
 def test_a_reading_is_dated_by_its_fetch(spark, members, rain):
     late = datetime(2020, 1, 1, 23, 59)
-    polls = frame(spark, "current_responses", [poll(1, "New York", late, landed_at=NOON, body=current_body(dt=0, **members))] * 2)
+    response = poll(1, "New York", late, landed_at=NOON, body=current_body(dt=0, **members))
+    polls = frame(spark, "current_responses", [response] * 2)
     reading = (1, late, "new_york", day(1), 3.0, 3.0, rain, 70.0, 1015.0, 2.5, "New York", "openweather", 10.0, 20.0)
     assert_same_rows(decode_readings(polls), [reading])
 
@@ -111,5 +113,8 @@ def test_rejects_are_kept_once_and_without_the_key(spark, tmp_path):
         quarantine(check_current(frame(spark, "current_responses", polls * 2)), rejects)
     assert_same_rows(
         rejects.read().select("request_id", "reason", "message", "body"),
-        [(1, "transport", "GET /now?AppId=***&q=1 failed, appid=***\tagain appid=***", None), (2, "http", None, "bad appid=***")],
+        [
+            (1, "transport", "GET /now?AppId=***&q=1 failed, appid=***\tagain appid=***", None),
+            (2, "http", None, "bad appid=***"),
+        ],
     )
