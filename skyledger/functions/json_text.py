@@ -1,12 +1,8 @@
-"""Strict reading of JSON response bodies.
-
-Members are declared as ``variant``, which keeps apart what a typed schema confuses: an absent key is SQL
-null, while a JSON null, a number and a text are three different variants.
-"""
+"""Strict reading of JSON response bodies."""
 
 from collections.abc import Iterable
 from functools import reduce
-from operator import or_
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -18,11 +14,10 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
-_NUMBER_OR_NULL = r"(VOID|BIGINT|DOUBLE|DECIMAL\(\d+,\d+\))"
 
 
-def parse_object(text: Column, members: str) -> Column:
-    """A struct of ``well_formed``, true for exactly one JSON object, and ``members``, given as DDL.
+def parse_object(text: Column | str, *members: str) -> Column:
+    """The ``members``, given as DDL, of a JSON object; null for any other text, or if one has another type.
 
     Spark stops reading after the first JSON value and overlooks whatever follows. The text is therefore
     read as the first item of a list whose second item holds its hash: that item is only reached, in that
@@ -30,48 +25,26 @@ def parse_object(text: Column, members: str) -> Column:
     """
     seal = F.xxhash64(text).cast("string")
     envelope = F.concat(F.lit('{"items":['), text, F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
+    fields = ", ".join([*members, "_seal string"])
 
-    def read(fields: str) -> Column:
-        return F.from_json(envelope, f"items array<struct<{fields}>>, unreadable string", _STRICT)
-
-    def intact(parsed: Column) -> Column:
+    def if_intact(parsed: Column) -> Column:
         items = parsed["items"]
         sealed = (F.array_size(items) == 2) & (F.get(items, 1)["_seal"] == seal)
-        return parsed["unreadable"].isNull() & F.get(items, 0).isNotNull() & sealed.eqNullSafe(True)
-
-    def verdict(parsed: Column) -> Column:
-        # A member of the wrong type also counts as unreadable, so those bodies get a syntax-only reading.
-        well_formed = intact(parsed) | bind(read("_seal: string"), intact)
-        return F.struct(well_formed.alias("well_formed"), F.get(parsed["items"], 0).alias("members"))
-
-    return bind(read(f"_seal: string, {members}"), verdict)
-
-
-def is_object(variant: Column) -> Column:
-    """Whether a member is a JSON object; null if it is absent."""
-    return F.schema_of_variant(variant).startswith("OBJECT")
-
-
-def is_numeric(variant: Column) -> Column:
-    """Whether a member is a number or a JSON null; null if it is absent."""
-    return F.schema_of_variant(variant).rlike(rf"\A{_NUMBER_OR_NULL}\z")
-
+        return F.when(parsed["unreadable"].isNull() & sealed, F.get(items, 0))
 
-def is_numeric_array(variant: Column) -> Column:
-    """Whether a member is an array of nothing but numbers and JSON nulls; null if it is absent."""
-    return F.schema_of_variant(variant).rlike(rf"\AARRAY<{_NUMBER_OR_NULL}>\z")
+    return bind(F.from_json(envelope, f"items array<struct<{fields}>>, unreadable string", _STRICT), if_intact)
 
 
-def has_length(variant: Column, length: Column) -> Column:
-    """Whether a member is an array of exactly ``length`` elements; null if it is absent."""
+def keys_of(text: Column | str, member: str) -> Column:
+    """The keys of an object's ``member``, those that hold null included; null unless it is an object too."""
+    return F.map_keys(parse_object(text, f"{member} map<string, string>")[member])
 
-    def has_element(index: Column) -> Column:
-        return F.try_variant_get(variant, F.format_string("$[%d]", index), "variant").isNotNull()
 
-    reaches = F.when(length > 0, has_element(length - 1)).otherwise(F.to_json(variant) == "[]")
-    return F.when(variant.isNotNull(), reaches & ~has_element(length))
+def has_keys(keys: Column, wanted: Iterable[str]) -> Column:
+    """Whether all ``wanted`` keys are among the result of ``keys_of``."""
+    return F.array_size(F.array_except(F.lit(list(wanted)), keys)).eqNullSafe(0)
 
 
-def any_of(conditions: Iterable[Column]) -> Column:
-    """True if one of the conditions is; a null one, such as a test of an absent member, does not count."""
-    return reduce(or_, conditions)
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True if all conditions are, and false if one is false or null."""
+    return reduce(and_, conditions).eqNullSafe(True)

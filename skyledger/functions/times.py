@@ -3,20 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import bind
+
 MINUTE = 60_000_000
 HOUR = 60 * MINUTE
 
-_DATE = r"\A(?!0000)\d{4}-\d{2}-\d{2}"
+# The only accepted spellings. A plain cast would also take ``2020`` or ``2020-1-1 x``.
+DAY_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
+MINUTE_PATTERN = DAY_PATTERN + r"T\d{2}:\d{2}"
 
 
 def parse_date(text: Column) -> Column:
-    """A real ``yyyy-MM-dd`` date, or null. A plain cast would also take ``2020`` or ``2020-1-1 x``."""
-    return F.when(text.rlike(rf"{_DATE}\z"), text.try_cast("date"))
+    """A real ``yyyy-MM-dd`` date, or null."""
+    return F.when(text.rlike(rf"\A{DAY_PATTERN}\z"), text.try_cast("date"))
 
 
-def parse_minute(text: Column) -> Column:
-    """A real ``yyyy-MM-ddTHH:mm`` time, or null."""
-    return F.when(text.rlike(rf"{_DATE}T\d{{2}}:\d{{2}}\z"), text.try_cast("timestamp_ntz"))
+def parse_times(texts: Column, pattern: str) -> Column:
+    """An array of texts as timestamps; null unless every one of them is a real time spelt as ``pattern``."""
+    # One match over the joined texts is several times cheaper than one for each of them.
+    spelt = F.array_join(texts, ",", "?").rlike(rf"\A(?:{pattern},?)*+\z")
+    times = F.when(spelt, texts.try_cast("array<timestamp_ntz>"))
+    return bind(times, lambda cast: F.when(F.forall(cast, F.isnotnull), cast))
 
 
 def day_of(timestamp: str) -> Column:

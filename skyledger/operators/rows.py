@@ -1,6 +1,6 @@
 """Small reshaping steps that many jobs share."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,20 +9,21 @@ from skyledger.functions.arrays import record
 from skyledger.functions.numbers import present
 
 
-def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The whole row that sorts first for each key."""
-    return _one_per_key(rows, key, F.min_by, order)
+def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The whole row that sorts first for each key. Ties go by the other columns, so no retry changes it."""
+    return _one_per_key(rows, key, order, F.min)
 
 
-def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts last for each key."""
-    return _one_per_key(rows, key, F.max_by, order)
+    return _one_per_key(rows, key, order, F.max)
 
 
-def _one_per_key(rows: DataFrame, key: Sequence[str], pick, order: Sequence[Column | str]) -> DataFrame:
+def _one_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], pick: Callable) -> DataFrame:
     # An aggregate leaves one row per key in each task before the shuffle, however hot the key is.
-    values = F.struct(*(name for name in rows.columns if name not in key))
-    return rows.groupBy(*key).agg(pick(values, F.struct(*order)).alias("row")).select(*key, "row.*")
+    others = (name for name in rows.columns if name not in (*key, *order))
+    picked = rows.groupBy(*key).agg(pick(F.struct(*order, *others)).alias("row"))
+    return picked.select(*(name if name in key else f"row.{name}" for name in rows.columns))
 
 
 def top_per_key(
@@ -57,6 +58,12 @@ def stacked(label: str, variants: dict[str, dict[str, Column]]) -> Column:
     return F.inline(F.array(*rows))
 
 
+def in_date_range(rows: DataFrame) -> Column:
+    """A filter for the span of ``obs_date`` in ``rows``. Its ends are looked up now, so a scan can use them."""
+    ends = rows.agg(F.min(F.unix_date("obs_date")), F.max(F.unix_date("obs_date"))).first()
+    return F.col("obs_date").between(*(F.date_from_unix_date(F.lit(day)) for day in ends))
+
+
 def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -> DataFrame:
     """The rows in partitions that follow each other in ``order``.
 
@@ -69,6 +76,12 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """A file scan dealt out over all cores if it has fewer splits than that; a large scan is left alone."""
+    """A file scan dealt out over all cores if it would leave most of them idle; a large scan is left alone."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+
+
+def packed(scan: DataFrame, splits_per_task: int = 8) -> DataFrame:
+    """A scan of very many small files in fewer tasks. Spark reckons 4 MB for each, however small it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // splits_per_task))

@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
-from skyledger.operators.rows import first_per_key, last_per_key
+from skyledger.operators.rows import first_per_key, in_date_range, last_per_key
 from skyledger.operators.skew import splittable_join
 from skyledger.plans.concurrency import side_by_side
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
-from skyledger.sources.archive import VARIABLES, check_archive, unnest
+from skyledger.sources.archive import SERIES_COLUMNS, check_archive, unnest
 from skyledger.sources.current import check_current
 from skyledger.sources.readings import LOAD_ORDER, hourly_means
 from skyledger.sources.responses import is_accepted, once_each, quarantine
@@ -54,25 +54,30 @@ def sort_out(checked: DataFrame, rejects: Table, use_accepted: Callable[[DataFra
         side_by_side(rejects.spark, partial(use_accepted, accepted), partial(quarantine, responses, rejects))
 
 
-def winning_loads(accepted: DataFrame) -> DataFrame:
-    """Per slug, the ``daily`` and ``hourly`` request ids of the complete load that was fetched last.
+def complete_loads(accepted: DataFrame, *within: str) -> DataFrame:
+    """The loads with an accepted response for both feeds, and their ``daily`` and ``hourly`` request ids.
 
-    A load is complete once both feeds have an accepted response. Of several for one feed the highest
-    request counts, and the daily one says whose load it is and when it was fetched.
+    Of several responses for one feed the highest request counts, and the daily one says whose load it is
+    and when it was fetched. Responses that differ in a ``within`` column are never paired.
     """
     feed = F.col("feed")
-    loads = accepted.groupBy("load_id").agg(
+    loads = accepted.groupBy("load_id", *within).agg(
         F.max(F.when(feed == "daily", F.struct("request_id", "city", "fetched_at"))).alias("call"),
         F.max(F.when(feed == "hourly", F.col("request_id"))).alias("hourly"),
     )
-    complete = loads.dropna().select(
+    return loads.dropna().select(
+        *within,
         slug_of("call.city").alias("city_slug"),
         "call.fetched_at",
         "load_id",
         F.col("call.request_id").alias("daily"),
         "hourly",
     )
-    return last_per_key(complete, ["city_slug"], LOAD_ORDER).select("city_slug", "daily", "hourly")
+
+
+def winning_loads(accepted: DataFrame) -> DataFrame:
+    """Each slug's complete load that was fetched last."""
+    return last_per_key(complete_loads(accepted), ["city_slug"], LOAD_ORDER)
 
 
 def history_rows(accepted: DataFrame, loads: DataFrame) -> DataFrame:
@@ -83,7 +88,7 @@ def history_rows(accepted: DataFrame, loads: DataFrame) -> DataFrame:
 
     def points(feed: str, *keep: str) -> DataFrame:
         chosen = loads.select("city_slug", F.col(feed).alias("request_id"))
-        series = accepted.where(F.col("feed") == feed).select("request_id", *keep, "times", *VARIABLES[feed])
+        series = accepted.where(F.col("feed") == feed).select("request_id", *keep, *SERIES_COLUMNS)
         return unnest(once_each(splittable_join(series, chosen, ["request_id"])), feed, "city_slug", *keep)
 
     means = points("hourly").groupBy(*DAY_KEY).agg(*hourly_means())
@@ -107,8 +112,6 @@ def new_days(readings: DataFrame, history: DataFrame, first_by: Sequence[str] =
     The readings' range of dates is looked up first and pushed into the scan, so that a day's polls are
     compared with a few days of the history and not with all of it.
     """
-    earliest, latest = readings.agg(F.min(F.unix_date("obs_date")), F.max(F.unix_date("obs_date"))).first()
-    in_range = F.col("obs_date").between(*(F.date_from_unix_date(F.lit(day)) for day in (earliest, latest)))
-    taken = history.where(in_range).select(*DAY_KEY).distinct()
+    taken = history.where(in_date_range(readings)).select(*DAY_KEY).distinct()
     firsts = first_per_key(readings.select(*HISTORY_COLUMNS, *first_by), DAY_KEY, first_by)
     return firsts.join(taken, list(DAY_KEY), "left_anti").select(*HISTORY_COLUMNS)

@@ -1,10 +1,12 @@
 """Tending the history store: importing CSV files, merging loads day by day, and removing surplus rows."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
-from skyledger.operators.rows import last_per_key
+from skyledger.operators.rows import last_per_key, top_per_key
 from skyledger.operators.skew import splittable_join
 from skyledger.plans.store import stored_history
 from skyledger.schemas import (
@@ -29,15 +31,15 @@ def bad_line_table(spark: SparkSession, path: str) -> Table:
 
 def discard_table(spark: SparkSession, path: str) -> Table:
     """The quarantine for rows that compaction takes out of a version of the store."""
-    return Table(spark, path, f"{TABLES['city_history']}, reason string, copies bigint, store_version int")
+    schema = f"{TABLES['city_history']}, reason string, copies bigint, store_version int"
+    return Table(spark, path, schema, "store_version")
 
 
 def readable_lines(lines: DataFrame, bad_lines: Table) -> DataFrame:
     """Parse CSV lines once, quarantine the unreadable ones and return the others."""
     parsed = materialize(parse_lines(lines))
     unreadable = F.col("reason").isNotNull()
-    counted = parsed.where(unreadable).groupBy("file_name", "line", "reason").agg(F.count("*").alias("copies"))
-    bad_lines.insert_missing(counted, ["file_name", "line"])
+    bad_lines.insert_missing(_counted(parsed.where(unreadable), ["file_name", "line", "reason"]), ["file_name", "line"])
     return parsed.where(~unreadable).drop("reason", "line")
 
 
@@ -56,51 +58,54 @@ def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
     key = list(DAY_KEY)
     with store.exclusive():
         newest = materialize(last_per_key(incoming.withColumn("city_slug", slug_of("city")), key, LOAD_ORDER))
-        occupied = store.read().select(*key).distinct().withColumn("action", F.lit("updated"))
+        keys = newest.select(*key)
+        occupied = splittable_join(store.read().select(*key), keys, key, "left_semi").distinct()
         store.upsert(newest, key)
-        actions = newest.select(*key).join(occupied, key, "left").fillna({"action": "inserted"})
-        return splittable_join(stored_history(store), actions, key, "left").fillna({"action": "kept"})
+        actions = keys.join(occupied.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
+        return splittable_join(stored_history(store), materialize(actions), key, "left").fillna({"action": "kept"})
 
 
 def compact(store: Table, discards: Table) -> DataFrame:
-    """Rewrite the store with one whole row per city and day, and return those rows with their ``copies``.
+    """Leave one whole row per city and day in the store, and return those rows with their ``copies``.
 
     The archive beats the current feed, which beats any other source; then the fuller row wins, then the
     smaller. All other rows are quarantined before the store changes, undated ones included.
+
+    Few days have a second row. They are found from the two key columns alone, and only their rows are ranked.
+    Their buckets are rewritten, and so are those that daily appends have left in many small files.
     """
-    key = list(DAY_KEY)
-    values = F.struct(*(name for name in HISTORY_COLUMNS if name not in key))
+    key, undated = list(DAY_KEY), F.col("obs_date").isNull()
     with store.exclusive():
-        history = stored_history(store)
-        days = history.where(F.col("obs_date").isNotNull()).groupBy(*key)
-        chosen = days.agg(F.min_by(values, _preference()).alias("row"), F.count("*").alias("copies"))
-        kept = materialize(chosen.select(*key, "row.*", "copies"))
-        version = store.version().number
-        if discards.read().where(F.col("store_version") == version).isEmpty():
-            discards.append(_surplus(history, kept).withColumn("store_version", F.lit(version)))
-        store.overwrite(kept)
-    return kept
-
-
-def _preference() -> Column:
+        history, version = stored_history(store), store.version().number
+        crowded = materialize(_counted(history, key).where((F.col("copies") > 1) | undated))
+        suspects = splittable_join(history, crowded, key, "left_semi").unionByName(history.where(undated))
+        variants = materialize(_counted(suspects, HISTORY_COLUMNS))
+        winners = top_per_key(variants.where(~undated), key, _preference(), 1).select(*HISTORY_COLUMNS)
+        buckets = {*store.partitions_of(crowded), *store.fragmented()}
+        if buckets:
+            discards.overwrite(_surplus(variants, winners).withColumn("store_version", F.lit(version)), [version])
+            unrivalled = splittable_join(store.read(buckets).where(~undated), crowded, key, "left_anti")
+            store.overwrite(unrivalled.unionByName(winners), buckets)
+        return splittable_join(stored_history(store), crowded, key, "left").fillna({"copies": 1})
+
+
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
+def _preference() -> list[Column]:
     source = F.col("source")
     source_rank = F.when(source == ARCHIVE_SOURCE, 0).when(source == CURRENT_SOURCE, 1).otherwise(2)
     gaps = sum(F.col(measure).isNull().cast("int") for measure in MEASURES)
-    # NaN sorts above every number, which puts missing values last.
-    numbers = (F.coalesce(name, F.lit(float("nan"))) for name in (*MEASURES, *COORDINATES))
-    texts = (part for name in ("city", "source") for part in (F.col(name).isNull(), F.col(name)))
-    return F.struct(source_rank, gaps, *numbers, *texts)
-
-
-def _surplus(history: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``history`` beyond ``kept``, each distinct one with the number of its removed copies."""
-    winners = kept.where(F.col("copies") > 1).withColumn("copies", F.lit(-1))
-    undated = F.col("obs_date").isNull()
-    suspects = history.join(winners, list(DAY_KEY), "left_semi").unionByName(history.where(undated))
-    balance = suspects.withColumn("copies", F.lit(1)).unionByName(winners)
+    return [source_rank, gaps, *map(F.asc_nulls_last, (*MEASURES, *COORDINATES, "city", "source"))]
+
+
+def _surplus(variants: DataFrame, winners: DataFrame) -> DataFrame:
+    """The ``variants`` less one copy of each winner, with the ``reason`` for discarding them."""
+    balance = variants.unionByName(winners.withColumn("copies", F.lit(-1)))
     return (
         balance.groupBy(*HISTORY_COLUMNS)
         .agg(F.sum("copies").alias("copies"))
         .where(F.col("copies") > 0)
-        .withColumn("reason", F.when(undated, "undated").otherwise("surplus"))
+        .withColumn("reason", F.when(F.col("obs_date").isNull(), "undated").otherwise("surplus"))
     )

@@ -14,7 +14,7 @@ from skyledger.operators.numbering import with_ids
 from skyledger.operators.rows import stacked, with_computed
 from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.observations import usable, with_derived
-from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES
+from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES, MEASURES
 from skyledger.sources.star_csv import LAYOUTS, export_table, read_exported_table
 from skyledger.storage.scratch import materialize
 
@@ -24,6 +24,7 @@ SOURCES = {ARCHIVE_SOURCE: (1, "API historique"), CURRENT_SOURCE: (2, "API temps
 CITY_KEY = ("city", *COORDINATES)
 FACT_KEYS = ("date_id", "city_id", "source_id")
 FACT_VALUES = (*FACT_MEASURES, "rainy_day")
+FACT_COLUMNS = (*FACT_KEYS, *FACT_VALUES, "id", "city_slug")
 
 
 @dataclass(frozen=True)
@@ -108,16 +109,17 @@ def city_ids(places: DataFrame, dim_city: DataFrame, match_coordinates: bool) ->
 def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame, after: int = 0) -> DataFrame:
     """Keyed and numbered facts, given a lookup from ``city_ids``. Each keeps the slug that it stems from.
 
-    The lookup grows with the data, so it carries no broadcast hint; Spark decides by its measured size.
+    The lookup grows with the data, so it carries no broadcast hint. It is written first, which lets Spark
+    choose the join by its measured size. Derived values are added after the sort that numbers the facts.
     """
     keyed = (
-        with_derived(usable(observations))
+        usable(observations)
         .withColumn("source_id", _source_id())
         .join(dim_date.select("obs_date", "date_id"), "obs_date")
-        .join(cities, [name for name in cities.columns if name != "city_id"])
+        .join(materialize(cities), [name for name in cities.columns if name != "city_id"])
     )
-    order = ("city_id", "date_id", "source_id", *FACT_VALUES, "city_slug")
-    return with_ids(keyed.select(*order), "id", order, after)
+    order = ("city_id", "date_id", "source_id", *MEASURES, "city_slug")
+    return with_derived(with_ids(keyed.select(*order), "id", order, after)).select(*FACT_COLUMNS)
 
 
 def _source_id() -> Column:

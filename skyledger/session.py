@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit these jobs. The jobs give the same results on any other."""
+"""Spark sessions with the settings that suit these jobs. The jobs give the same results on any other."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,11 +15,45 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording a Python call site for every column makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "8g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-Xms3g -Xmn1500m -XX:MetaspaceSize=512m -XX:ReservedCodeCacheSize=512m"
+    ),
+    # With this heap, every sort and aggregation of every task would start by clearing a page of 64 MB.
+    "spark.buffer.pageSize": "2m",
+    # Opening a local file is cheap, so many small ones can share a task and a modest one is worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
+
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
     """The session for a job. The master and the cluster's resources come from ``spark-submit``."""
     return SparkSession.builder.appName("skyledger").config(map=SETTINGS | (settings or {})).getOrCreate()
+
+
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """A session on this machine alone, for trials, tests and data of up to a few gigabytes."""
+    machine = {"spark.master": f"local[{cores}]", "spark.sql.shuffle.partitions": str(cores)}
+    return build_session(LOCAL_SETTINGS | machine | (settings or {}))
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
+    """Change one of the session's settings for a block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

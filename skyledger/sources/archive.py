@@ -1,13 +1,16 @@
 """Responses of the archive service: parallel arrays of daily or hourly values for a range of dates."""
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import any_of, has_length, is_numeric_array
-from skyledger.functions.times import day_of, parse_date, parse_minute
+from skyledger.functions.arrays import bind, record
+from skyledger.functions.json_text import all_of, has_keys, keys_of, parse_object
+from skyledger.functions.times import DAY_PATTERN, MINUTE_PATTERN, day_of, parse_times
 from skyledger.operators.rows import with_computed
-from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, DAILY_MEASURES, HOURLY_MEASURES, MEASURES
-from skyledger.sources.responses import evidence, is_accepted, once_each, with_document
+from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, DAILY_MEASURES, HOURLY_MEASURES
+from skyledger.sources.responses import evidence, is_accepted, once_each, with_reason
 
 # What the archive service calls each measure, by feed.
 VARIABLES = {
@@ -22,12 +25,13 @@ VARIABLES = {
         "wind_speed": "windspeed_10m",
     },
 }
+_TIME_PATTERNS = {"daily": DAY_PATTERN, "hourly": MINUTE_PATTERN}
 
 CALL_COLUMNS = ("request_id", "load_id", "city", *COORDINATES, "feed", "fetched_at")
-SERIES_COLUMNS = ("times", *MEASURES)
+SERIES_COLUMNS = ("times", "measures")
 
 
-def check_archive(responses: DataFrame) -> DataFrame:
+def check_archive(responses: DataFrame, feeds: Sequence[str] = tuple(VARIABLES)) -> DataFrame:
     """Validate and parse each landed row, without a shuffle. No body can make the job fail.
 
     ``reason`` is the first fault found, or null for an accepted response:
@@ -39,27 +43,24 @@ def check_archive(responses: DataFrame) -> DataFrame:
     - ``time``: an element of ``time`` is not a real date or minute;
     - ``value``: an element of a measure is neither a number nor null.
 
-    Accepted rows carry ``times`` and one array per measure of their feed, rejected rows their body.
+    Accepted rows carry ``times`` and ``measures``, one array for each in the order of ``VARIABLES``.
+    Rejected rows carry their body. A response of none of the ``feeds`` is rejected.
     """
-    shapes = ", ".join(_feed_schema(feed, "variant", "time") for feed in VARIABLES)
-    days = F.transform(_member("daily", "time").try_cast("array<string>"), parse_date)
-    minutes = F.transform(_member("hourly", "time").try_cast("array<string>"), parse_minute)
-    times = F.coalesce(days.cast("array<timestamp_ntz>"), minutes)
-    timed = with_computed(with_document(responses, shapes), times=times)
-    validated = with_computed(timed, reason=F.coalesce("failure", _fault()))
-
-    # Reading a sound body again with its final types is several times faster than casting its variants.
-    typed = {
-        feed: F.when(is_accepted() & _is(feed), F.from_json("body", _feed_schema(feed, "array<double>"))[feed])
-        for feed in VARIABLES
-    }
-    return with_computed(validated, **typed).select(
+
+    def by_feed(expression: Callable[[str], Column], otherwise: Column) -> Column:
+        for feed in feeds:
+            otherwise = F.when(F.col("feed") == feed, expression(feed)).otherwise(otherwise)
+        return otherwise
+
+    parsed = with_computed(responses, series=by_feed(_series, F.lit(None)))
+    length = F.array_size("series.times")
+    sound = F.forall("series.measures", lambda values: F.array_size(values) == length)
+    return with_reason(parsed, sound, by_feed(_fault, F.lit("missing_key"))).select(
         *CALL_COLUMNS,
         "status",
         "reason",
         *evidence(),
-        F.when(is_accepted(), F.col("times")).alias("times"),
-        *(F.col(feed)[name].alias(measure) for feed in VARIABLES for measure, name in VARIABLES[feed].items()),
+        *(F.when(is_accepted(), F.col("series")[name]).alias(name) for name in SERIES_COLUMNS),
     )
 
 
@@ -67,7 +68,7 @@ def unnest(accepted: DataFrame, feed: str, *keep: str) -> DataFrame:
     """One row per array element: ``keep``, ``element`` from 1, ``obs_ts``, ``obs_date`` and the measures."""
     measures = VARIABLES[feed]
     # Zipping with a null array gives no rows at all, whereas an empty one is padded with nulls.
-    arrays = (F.coalesce(measure, F.array()).alias(measure) for measure in measures)
+    arrays = (F.coalesce(F.col("measures")[i], F.array()).alias(measure) for i, measure in enumerate(measures))
     points = accepted.select(*keep, F.posexplode(F.arrays_zip("times", *arrays)).alias("index", "point"))
     return points.select(
         *keep,
@@ -93,30 +94,40 @@ def decode_hourly(responses: DataFrame) -> DataFrame:
 
 
 def _accepted(responses: DataFrame, feed: str) -> DataFrame:
-    return once_each(check_archive(responses.where(_is(feed))).where(is_accepted()))
-
-
-def _fault() -> Column:
-    arrays = {feed: [_member(feed, name) for name in VARIABLES[feed].values()] for feed in VARIABLES}
-    incomplete = _is("hourly") & any_of(array.isNull() for array in arrays["hourly"])
-    measures = [*arrays["daily"], *arrays["hourly"]]
-    return (
-        F.when(F.col("times").isNull() | incomplete, "missing_key")
-        .when(any_of(~has_length(array, F.array_size("times")) for array in measures), "length")
-        .when(F.exists("times", lambda time: time.isNull()), "time")
-        .when(any_of(~is_numeric_array(array) for array in measures), "value")
-    )
+    # The shuffle that drops repeats comes first, so that it also deals the long bodies out over the tasks.
+    return check_archive(once_each(responses.where(F.col("feed") == feed)), [feed]).where(is_accepted())
+
+
+def _series(feed: str) -> Column:
+    """The ``times`` and ``measures`` of a body, with null for whatever is absent or cannot be read."""
+
+    def typed(arrays: Column) -> Column:
+        measures = F.array(*(arrays[name] for name in VARIABLES[feed].values()))
+        return record(times=parse_times(arrays["time"], _TIME_PATTERNS[feed]), measures=measures)
+
+    return bind(_arrays(feed, "double"), typed)
 
 
-def _feed_schema(feed: str, kind: str, *other_members: str) -> str:
-    fields = ", ".join(f"{name} {kind}" for name in (*other_members, *VARIABLES[feed].values()))
-    return f"{feed} struct<{fields}>"
+def _fault(feed: str) -> Column:
+    """What is wrong with a well-formed body. Read as text, the elements of its arrays can be anything."""
+    names = VARIABLES[feed].values()
 
+    def first_fault(found: Column) -> Column:
+        keys, texts = found["keys"], found["texts"]
+        complete = _arrays(feed)["time"].isNotNull() & has_keys(keys, names if feed == "hourly" else ["time"])
+        length = F.array_size(texts["time"])
+        aligned = all_of(~F.array_contains(keys, name) | (F.array_size(texts[name]) == length) for name in names)
+        return (
+            F.when(~complete, "missing_key")
+            .when(~aligned, "length")
+            .when(parse_times(texts["time"], _TIME_PATTERNS[feed]).isNull(), "time")
+            .when(F.col("series.times").isNull(), "value")
+        )
 
-def _member(feed: str, name: str) -> Column:
-    """A member of the body's object for ``feed``, in the rows of that feed only."""
-    return F.when(_is(feed), F.col(f"members.{feed}.{name}"))
+    return bind(record(keys=keys_of("body", feed), texts=_arrays(feed, "string")), first_fault)
 
 
-def _is(feed: str) -> Column:
-    return F.col("feed") == feed
+def _arrays(feed: str, element_type: str | None = None) -> Column:
+    """The body's ``time`` array for a feed and, given the type of their elements, its measures' arrays."""
+    measures = (f"{name} array<{element_type}>" for name in VARIABLES[feed].values() if element_type)
+    return parse_object("body", f"{feed} struct<{', '.join(['time array<string>', *measures])}>")[feed]

@@ -1,26 +1,24 @@
 """Responses of the current-conditions service: one snapshot of a city's weather per poll."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.json_text import any_of, is_numeric, is_object
+from skyledger.functions.json_text import all_of, has_keys, keys_of, parse_object
 from skyledger.functions.names import slug_of
 from skyledger.functions.times import day_of
 from skyledger.operators.rows import with_computed
 from skyledger.schemas import COORDINATES, CURRENT_SOURCE, HISTORY_COLUMNS
-from skyledger.sources.responses import evidence, is_accepted, once_each, with_document
+from skyledger.sources.responses import evidence, is_accepted, once_each, with_reason
 
-# Where a body holds each measure. These keys are required, though their values may be null.
+# The key of each measure, by the member of the body that holds it. They are required, but may hold null.
 _REQUIRED = {
-    "temp_min": "main.temp_min",
-    "temp_max": "main.temp_max",
-    "humidity": "main.humidity",
-    "pressure": "main.pressure",
-    "wind_speed": "wind.speed",
+    "main": {"temp_min": "temp_min", "temp_max": "temp_max", "humidity": "humidity", "pressure": "pressure"},
+    "wind": {"wind_speed": "speed"},
 }
 _BODY_SCHEMA = (
-    "main: struct<temp_min: variant, temp_max: variant, humidity: variant, pressure: variant>, "
-    "wind: struct<speed: variant>, rain: variant"
+    "main struct<temp_min double, temp_max double, humidity double, pressure double>",
+    "wind struct<speed double>",
+    "rain struct<`1h` double>",
 )
 
 
@@ -37,15 +35,13 @@ def check_current(responses: DataFrame) -> DataFrame:
     The other columns make an accepted row a history row, dated by the UTC day of its fetch. Its
     precipitation is the rain of the last hour, which the service leaves out when there was none.
     """
-    required = {measure: F.col(f"members.{path}") for measure, path in _REQUIRED.items()}
-    rain = F.col("members.rain")
-    last_hour = F.try_variant_get(rain, "$['1h']", "variant")
-    fault = (
-        F.when(any_of(value.isNull() for value in required.values()), "missing_key")
-        .when(~is_object(rain), "rain")
-        .when(any_of(~is_numeric(value) for value in [*required.values(), last_hour]), "value")
-    )
-    validated = with_computed(with_document(responses, _BODY_SCHEMA), reason=F.coalesce("failure", fault))
+    required = {
+        measure: F.col(f"members.{member}.{key}") for member in _REQUIRED for measure, key in _REQUIRED[member].items()
+    }
+    # An absent member reads like one that holds null, but a body without that word has none of the latter.
+    rain_settled = F.col("members.rain").isNotNull() | ~F.col("body").contains("null")
+    sound = all_of([*(value.isNotNull() for value in required.values()), rain_settled])
+    validated = with_reason(with_computed(responses, members=parse_object("body", *_BODY_SCHEMA)), sound, _fault())
     return validated.select(
         *("request_id", "city", *COORDINATES, "fetched_at", "landed_at", "status", "reason"),
         *evidence(),
@@ -53,8 +49,8 @@ def check_current(responses: DataFrame) -> DataFrame:
         F.lit(CURRENT_SOURCE).alias("source"),
         slug_of("city").alias("city_slug"),
         day_of("fetched_at").alias("obs_date"),
-        *(value.try_cast("double").alias(measure) for measure, value in required.items()),
-        F.coalesce(last_hour.try_cast("double"), F.lit(0.0)).alias("precipitation"),
+        *(value.alias(measure) for measure, value in required.items()),
+        F.coalesce("members.rain.1h", F.lit(0.0)).alias("precipitation"),
     )
 
 
@@ -66,3 +62,13 @@ def delivered_readings(responses: DataFrame) -> DataFrame:
 def decode_readings(responses: DataFrame) -> DataFrame:
     """One reading per accepted request, neither rounded nor converted."""
     return once_each(delivered_readings(responses))
+
+
+def _fault() -> Column:
+    complete = all_of(has_keys(keys_of("body", member), keys.values()) for member, keys in _REQUIRED.items())
+    has_rain = F.array_contains(F.json_object_keys("body"), "rain")
+    return (
+        F.when(~complete, "missing_key")
+        .when(has_rain & keys_of("body", "rain").isNull(), "rain")
+        .when(F.col("members").isNull(), "value")
+    )

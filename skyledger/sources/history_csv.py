@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from skyledger.functions.csv_text import parse_number, split_cells
 from skyledger.functions.names import FILE_SUFFIX, file_name_of, slug_of_file, star_name
 from skyledger.functions.times import parse_date
-from skyledger.operators.rows import first_per_key, with_computed, without_nan
+from skyledger.operators.rows import first_per_key, packed, with_computed, without_nan
 from skyledger.schemas import COORDINATES, MEASURES
+from skyledger.session import setting
 from skyledger.sources.csv_format import csv_reader, csv_writer
 from skyledger.storage.files import Location
 
@@ -31,6 +32,7 @@ HEADERS = {
 WHOLE_FILE_BYTES = 16 << 20
 
 _STRETCH_BYTES = 4 << 20
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBERS = (*MEASURES, *COORDINATES)
 _TEXTS = ("city", "source")
 
@@ -54,11 +56,14 @@ def folder_lines(
         files = spark.read.text(folder, pathGlobFilter=f"*{FILE_SUFFIX}", recursiveFileLookup=True, **options)
         return files.where(F.regexp_count(path, F.lit("/+")) == depth + 1)
 
-    whole = scan(wholetext=True).where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
+    files = scan(wholetext=True)
+    lines = file_lines(packed(files.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))))
+    if not files.where(size > whole_file_bytes).rdd.getNumPartitions():
+        return lines
     position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id())
     large = scan(lineSep="\n").where(size > whole_file_bytes)
-    split = large.select(name, size.alias("size"), position.alias("position"), "value")
-    return file_lines(whole).unionByName(_lines_of_splits(split))
+    splits = large.select(name, size.alias("size"), position.alias("position"), "value")
+    return lines.unionByName(_lines_of_splits(splits))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
@@ -121,7 +126,9 @@ def read_exported_histories(spark: SparkSession, folder: str) -> DataFrame:
     """What ``export_histories`` wrote, under the store's column names."""
     types = {"obs_date": "date"} | dict.fromkeys(_NUMBERS, "double") | dict.fromkeys(_TEXTS, "string")
     schema = ", ".join(f"{header} {types[column]}" for column, header in HEADERS.items())
-    files = csv_reader(spark, f"{schema}, file_name string", free_text=True).csv(folder)
+    # Spark would otherwise start a task for each city just to list its folder.
+    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
+        files = packed(csv_reader(spark, f"{schema}, file_name string", free_text=True).csv(folder))
     return files.select("file_name", *(F.col(header).alias(column) for column, header in HEADERS.items()))
 
 

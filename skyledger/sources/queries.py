@@ -29,12 +29,12 @@ def validate_current_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_archive_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per day of each accepted daily response."""
-    return archive.decode_daily(read_responses(spark, data_dir, "archive"))
+    return archive.decode_daily(read_table(spark, data_dir, "archive_responses"))
 
 
 def decode_archive_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed row per hour of each accepted hourly response."""
-    return archive.decode_hourly(read_responses(spark, data_dir, "archive"))
+    return archive.decode_hourly(read_table(spark, data_dir, "archive_responses"))
 
 
 def decode_current(spark: SparkSession, data_dir: str) -> DataFrame:

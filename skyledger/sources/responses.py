@@ -14,15 +14,20 @@ REJECT_SCHEMA = (
 )
 
 
-def with_document(responses: DataFrame, members: str) -> DataFrame:
-    """Add the body's declared ``members``, and the ``failure`` of a call that gave no JSON object."""
-    parsed = with_computed(responses, document=parse_object(F.col("body"), members))
-    failure = (
+def with_reason(responses: DataFrame, sound: Column, fault: Column) -> DataFrame:
+    """Add the ``reason`` for rejecting each response, or null.
+
+    Most bodies are plainly ``sound`` after one typed reading. Only the others are read again, to tell
+    broken JSON from the ``fault`` in a well-formed object, which may turn out to have none.
+    """
+    reason = (
         F.when(F.col("error").isNotNull() | F.col("status").isNull(), "transport")
         .when(F.col("status") >= 400, "http")
-        .when(~F.col("document.well_formed"), "json")
+        .when(sound, None)
+        .when(parse_object("body").isNull(), "json")
+        .otherwise(fault)
     )
-    return parsed.withColumns({"failure": failure, "members": F.col("document.members")})
+    return with_computed(responses, reason=reason)
 
 
 def without_api_key(text: Column | str) -> Column:

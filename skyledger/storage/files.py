@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 from functools import cached_property
 
 from pyspark.sql import SparkSession
@@ -65,6 +66,12 @@ class Location:
         finally:
             stream.close()
 
+    def publish_text(self, text: str) -> None:
+        """Write a new file that readers see whole or not at all."""
+        draft = Location(self._spark, f"{self._address}.{uuid.uuid4().hex}.draft")
+        draft.write_text(text)
+        draft.move_to(self)
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 

@@ -24,9 +24,12 @@ from skyledger.operators.skew import splittable_join
 from skyledger.storage.files import Location
 from skyledger.storage.lease import lease
 
-_PART = "part"
 UNPARTITIONED = "0"
-_CORES_PER_BUCKET_OF_MONTHS = 64
+
+_PART = "part"
+_CORES_PER_BUCKET_OF_YEARS = 64
+# Hashing a few partitions to as few tasks would give some tasks several and others none.
+_MIN_WRITE_TASKS = 128
 
 
 def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> str:
@@ -39,10 +42,10 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
-def by_month_and_hash(spark: SparkSession, day: str, column: str, buckets: int | None = None) -> str:
+def by_year_and_hash(spark: SparkSession, day: str, column: str, buckets: int | None = None) -> str:
     """Partitioning that confines both a day of all cities and all days of a few cities to a small part."""
-    buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET_OF_MONTHS)
-    return f"cast({by_month(day)} as bigint) * {buckets} + {by_hash(spark, column, buckets)}"
+    buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET_OF_YEARS)
+    return f"cast(year({day}) as bigint) * {buckets} + {by_hash(spark, column, buckets)}"
 
 
 @dataclass(frozen=True)
@@ -50,10 +53,10 @@ class Written:
     """The rows that one write added, and the partitions that they fell in."""
 
     table: Table
-    folders: dict[str, str]
+    folders: dict[int, str]
 
     @property
-    def partitions(self) -> list[str]:
+    def partitions(self) -> list[int]:
         return list(self.folders)
 
     @property
@@ -67,13 +70,16 @@ class Version:
 
     partitioning: str
     number: int = 0
-    folders: dict[str, list[str]] = field(default_factory=dict)
+    folders: dict[int, list[str]] = field(default_factory=dict)
     adopted: str | None = None
-    rewritten: list[str] = field(default_factory=list)
+    rewritten: list[int] = field(default_factory=list)
+
+    def __post_init__(self):
+        self.folders = {int(part): folders for part, folders in self.folders.items()}
 
     @property
     def partition(self) -> Column:
-        return F.expr(self.partitioning).cast("string")
+        return F.expr(self.partitioning).cast("bigint")
 
 
 class Table:
@@ -115,7 +121,7 @@ class Table:
         version = self.version()
         return bool(version.folders or version.adopted)
 
-    def read(self, partitions: Collection[str] | None = None, version: int | None = None) -> DataFrame:
+    def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all partitions. Later writes do not change what the result holds."""
         current = self.version(version)
         wanted = current.folders if partitions is None else partitions
@@ -128,10 +134,14 @@ class Table:
             rows = rows.unionByName(self.scan([current.adopted]).where(live))
         return rows
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
+    def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows or keys fall in."""
         return [part for (part,) in rows.select(self.version().partition).distinct().collect()]
 
+    def fragmented(self) -> list[int]:
+        """The partitions that are spread over the folders of several writes."""
+        return [part for part, folders in self.version().folders.items() if len(folders) > 1]
+
     def superseded(self) -> list[str]:
         """The data folders that the latest version no longer uses."""
         with self.exclusive():
@@ -167,7 +177,7 @@ class Table:
     def append(self, rows: DataFrame) -> Written:
         return self.overwrite(rows, partitions=())
 
-    def overwrite(self, rows: DataFrame, partitions: Collection[str] | None = None) -> Written:
+    def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Drop some or all partitions and add ``rows``, in one step."""
         with self.exclusive():
             version = self.version()
@@ -184,10 +194,11 @@ class Table:
                 self._publish(version)
         return Written(self, written)
 
-    def replace(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match one of ``keys`` for ``rows``, rewriting only their partitions."""
+    def replace(self, keys: DataFrame, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
+        """Swap the stored rows that match one of ``keys`` for ``rows``, rewriting only the keys' ``partitions``."""
         with self.exclusive():
-            partitions = self.partitions_of(keys)
+            if partitions is None:
+                partitions = self.partitions_of(keys)
             if partitions:
                 kept = splittable_join(self.read(partitions), keys, keys.columns, "left_anti")
                 self.overwrite(kept.unionByName(rows.select(*self.schema.names)), partitions)
@@ -208,21 +219,20 @@ class Table:
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, version: Version) -> dict[str, str]:
+    def _write(self, rows: DataFrame, version: Version) -> dict[int, str]:
         name = f"write-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, version.partition.alias(_PART))
         if version.partitioning != UNPARTITIONED:
             # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", _PART).sortWithinPartitions(_PART, *self._order)
+            tasks = max(_MIN_WRITE_TASKS, self.spark.sparkContext.defaultParallelism)
+            rows = rows.hint("rebalance", tasks, _PART).sortWithinPartitions(_PART, *self._order)
         rows.write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
-        return {folder.removeprefix(f"{_PART}="): f"{name}/{folder}" for folder in folders}
+        return {int(folder.removeprefix(f"{_PART}=")): f"{name}/{folder}" for folder in folders}
 
     def _publish(self, version: Version) -> None:
         version.number += 1
-        draft = self._root / "_versions" / f"{uuid.uuid4().hex}.draft"
-        draft.write_text(json.dumps(asdict(version)))
-        draft.move_to(self._version_file(version.number))
+        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
 
     def _version_file(self, number: int) -> Location:
         return self._root / "_versions" / f"{number:012d}.json"

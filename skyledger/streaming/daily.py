@@ -9,7 +9,7 @@ from skyledger.schemas import DAY_KEY, MEASURES
 from skyledger.sources.current import delivered_readings
 from skyledger.sources.readings import daily_means, hourly_means
 from skyledger.sources.responses import once_each
-from skyledger.storage.table import Table, by_month_and_hash
+from skyledger.storage.table import Table, by_year_and_hash
 from skyledger.streaming.sinks import Progress, recompute_touched
 
 _MEANS = "humidity double, pressure double, wind_speed double"
@@ -17,13 +17,13 @@ _MEANS = "humidity double, pressure double, wind_speed double"
 
 def hourly_means_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     schema = f"city string, obs_date date, hours bigint, {_MEANS}"
-    return Table(spark, path, schema, by_month_and_hash(spark, "obs_date", "city", buckets))
+    return Table(spark, path, schema, by_year_and_hash(spark, "obs_date", "city", buckets))
 
 
 def polled_days_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     extremes = "temp_min double, temp_max double, max_rain_1h double"
     schema = f"city_slug string, obs_date date, readings bigint, {extremes}, {_MEANS}"
-    return Table(spark, path, schema, by_month_and_hash(spark, "obs_date", "city_slug", buckets))
+    return Table(spark, path, schema, by_year_and_hash(spark, "obs_date", "city_slug", buckets))
 
 
 def follow_hourly_means(hourly: DataFrame, progress: Progress, result: Table) -> StreamingQuery:

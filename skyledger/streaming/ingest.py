@@ -1,25 +1,25 @@
 """Loading responses into the history store as they land."""
 
-from functools import reduce
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.names import slug_of
-from skyledger.plans.ingest import add_readings, history_rows, replace_histories, sort_out, winning_loads
-from skyledger.sources.archive import CALL_COLUMNS, SERIES_COLUMNS, check_archive
+from skyledger.plans.concurrency import side_by_side
+from skyledger.plans.ingest import add_readings, complete_loads, history_rows, replace_histories
+from skyledger.sources.archive import check_archive
 from skyledger.sources.current import check_current
+from skyledger.sources.readings import LOAD_ORDER
+from skyledger.sources.responses import is_accepted, quarantine
+from skyledger.storage.files import Location
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table
 from skyledger.streaming.sinks import Progress, for_each_batch
 
 ARRIVAL_ORDER = ("landed_at", "request_id")
 
-# For each replaced slug: the two requests that its history comes from, and the last version of the store
-# that held its original history.
-_APPLIED_SCHEMA = "city_slug string, daily bigint, hourly bigint, original_version int"
-
 
 def follow_current(responses: DataFrame, progress: Progress, store: Table, rejects: Table) -> StreamingQuery:
     """Append the first reading to arrive for each empty day, however late it is.
@@ -27,7 +27,7 @@ def follow_current(responses: DataFrame, progress: Progress, store: Table, rejec
     The store itself is the state, so days filled by the archive count as well.
     """
 
-    def apply(checked: DataFrame) -> None:
+    def apply(checked: DataFrame, _: int) -> None:
         add_readings(checked, store, rejects, first_by=ARRIVAL_ORDER)
 
     return for_each_batch(check_current(responses), store, progress, apply)
@@ -38,47 +38,55 @@ def follow_archive(
 ) -> StreamingQuery:
     """Replace a city's history whenever a newer load of it is complete, in whatever order its parts arrive.
 
-    Accepted responses wait in a table, already parsed. A batch reopens the choice of load only for the
-    cities that it concerns, and touches the store only where that choice changes. Set ``keep_current`` if
-    ``follow_current`` feeds the same store.
+    Responses wait in a table, already parsed, with one partition per batch. A batch reopens the choice of
+    load only for the cities that it concerns, touches the store only where that choice changes, and reads
+    values only from the batches that brought the chosen loads. Set ``keep_current`` if ``follow_current``
+    feeds the same store.
     """
     checked = check_archive(responses)
-    parsed_schema = checked.select(*CALL_COLUMNS, *SERIES_COLUMNS).schema
-    known = Table(store.spark, f"{progress.folder}/responses", parsed_schema)
-    applied = Table(store.spark, f"{progress.folder}/applied", _APPLIED_SCHEMA, store.version().partitioning)
-
-    def apply(arrived: DataFrame) -> None:
-        known.append(arrived)
-        accepted = known.read()
-        with materialized(_changed_loads(arrived, accepted, applied.read(), store.version().number)) as changes:
-            rows = reduce(DataFrame.union, _original_histories(changes, store), history_rows(accepted, changes))
+    waiting = Table(store.spark, f"{progress.folder}/responses", _numbered(checked, 0).schema, "batch")
+    original = _starting_version(store, progress)
+
+    def replace_changed(number: int) -> None:
+        accepted = waiting.read().where(is_accepted())
+        with materialized(_changed_loads(accepted, number)) as changes:
+            batches = waiting.partitions_of(accepted.join(changes, "load_id", "left_semi"))
+            rows = history_rows(waiting.read(batches).where(is_accepted()), changes)
+            # A city loses its only load if a retry of that load names another city. Its old history returns.
+            orphans = changes.where(F.col("load_id").isNull())
+            if not orphans.isEmpty():
+                rows = rows.unionByName(store.read(version=original).join(orphans, "city_slug", "left_semi"))
             replace_histories(store, changes.select("city_slug"), rows, keep_current)
-            applied.upsert(changes, ["city_slug"])
 
-    return for_each_batch(checked, store, progress, lambda batch: sort_out(batch, rejects, apply))
+    def apply(batch: DataFrame, number: int) -> None:
+        arrived = waiting.overwrite(_numbered(batch, number), [number])
+        side_by_side(store.spark, partial(replace_changed, number), partial(quarantine, arrived.rows, rejects))
+
+    return for_each_batch(checked, store, progress, apply)
+
+
+def _numbered(checked: DataFrame, number: int) -> DataFrame:
+    return checked.withColumn("batch", F.lit(number).cast("bigint"))
 
 
-def _changed_loads(arrived: DataFrame, accepted: DataFrame, applied: DataFrame, store_version: int) -> DataFrame:
-    """The slugs whose winning load is no longer the applied one. The request ids are null if none is left."""
+def _starting_version(store: Table, progress: Progress) -> int:
+    """The version that the store had when this stream was first started."""
+    note = Location(store.spark, progress.folder) / "starting-version"
+    if not note.exists():
+        note.publish_text(str(store.version().number))
+    return int(note.read_text())
+
+
+def _changed_loads(accepted: DataFrame, batch: int) -> DataFrame:
+    """The slugs whose winning load is another with this batch than without it; null if none is left."""
     claims = accepted.where(F.col("feed") == "daily").select("load_id", slug_of("city").alias("city_slug"))
-    slugs = claims.join(arrived, "load_id", "left_semi").select("city_slug").distinct()
-    rivals = accepted.join(claims.join(slugs, "city_slug", "left_semi"), "load_id", "left_semi")
-    before = applied.toDF("city_slug", "applied_daily", "applied_hourly", "original_version")
-    unchanged = F.col("daily").eqNullSafe(F.col("applied_daily")) & F.col("hourly").eqNullSafe(F.col("applied_hourly"))
-    return (
-        slugs.join(winning_loads(rivals), "city_slug", "left")
-        .join(before, "city_slug", "left")
-        .where(~unchanged)
-        .select(*applied.columns)
-        .fillna({"original_version": store_version})
-    )
-
-
-def _original_histories(changes: DataFrame, store: Table) -> list[DataFrame]:
-    """The former rows of slugs that lost their only load, because a retry of it names another city."""
-    orphans = changes.where(F.col("daily").isNull())
-    versions = [version for (version,) in orphans.select("original_version").distinct().collect()]
-    return [
-        store.read(version=version).join(orphans.where(F.col("original_version") == version), "city_slug", "left_semi")
-        for version in versions
-    ]
+    concerned = claims.join(accepted.where(F.col("batch") == batch), "load_id", "left_semi")
+    rival_loads = claims.join(concerned.select("city_slug").distinct(), "city_slug", "left_semi")
+    moments = F.when(F.col("batch") < batch, F.lit(["before", "after"])).otherwise(F.lit(["after"]))
+    rivals = accepted.join(rival_loads, "load_id", "left_semi").withColumn("moment", F.explode(moments))
+
+    def winner(moment: str) -> Column:
+        return F.max(F.when(F.col("moment") == moment, F.struct(*LOAD_ORDER, "daily", "hourly"))).alias(moment)
+
+    slugs = complete_loads(rivals, "moment").groupBy("city_slug").agg(winner("before"), winner("after"))
+    return slugs.where(~F.col("before").eqNullSafe(F.col("after"))).select("city_slug", "after.*")

@@ -42,7 +42,7 @@ def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -
     stale = ~F.col("reading.fetched_at").eqNullSafe(F.col("last_polled_at"))
     conditions = cities.select("city", "last_polled_at", "reading.*", stale.alias("stale"))
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         with materialized(batch, result.spark) as changed:
             result.upsert(changed, ["city"])
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from skyledger.operators.rows import in_date_range
 from skyledger.operators.skew import splittable_join
 from skyledger.storage.table import Table
 
@@ -29,13 +30,13 @@ class Progress:
 
 
 def for_each_batch(
-    stream: DataFrame, target: Table, progress: Progress, apply: Callable[[DataFrame], None], mode: str = "append"
+    stream: DataFrame, target: Table, progress: Progress, apply: Callable[[DataFrame, int], None], mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``apply`` on each batch while no other job writes ``target``."""
+    """Call ``apply`` with each batch and its number while no other job writes ``target``."""
 
-    def exclusively(batch: DataFrame, _: int) -> None:
+    def exclusively(batch: DataFrame, number: int) -> None:
         with target.exclusive(WAIT_SECONDS):
-            apply(batch)
+            apply(batch, number)
 
     return progress.writer(stream).outputMode(mode).foreachBatch(exclusively).start()
 
@@ -50,13 +51,17 @@ def recompute_touched(
     """Keep ``result`` equal to ``compute`` of all rows so far, redoing only the keys that a batch touches.
 
     ``compute`` must treat each key on its own and ignore repeated rows. The rows are appended to a log that
-    is partitioned like ``result``, so a batch reads and rewrites only the partitions that it falls in.
+    is partitioned like ``result``, so a batch reads and rewrites only the partitions that it falls in. If
+    ``obs_date`` is part of the key, it also skips the parts of the log outside its own range of dates.
     """
-    log = Table(result.spark, f"{progress.folder}/log", stream.schema, result.version().partitioning)
+    by_date = [name for name in key if name == "obs_date"]
+    log = Table(result.spark, f"{progress.folder}/log", stream.schema, result.version().partitioning, by_date)
 
-    def apply(batch: DataFrame) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         arrived = log.append(batch)
-        keys = arrived.rows.select(*key).distinct()
-        result.replace(keys, compute(splittable_join(log.read(arrived.partitions), keys, key, "left_semi")))
+        keys, logged = arrived.rows.select(*key).distinct(), log.read(arrived.partitions)
+        if by_date:
+            logged = logged.where(in_date_range(arrived.rows))
+        result.replace(keys, compute(splittable_join(logged, keys, key, "left_semi")), arrived.partitions)
 
     return for_each_batch(stream, result, progress, apply)

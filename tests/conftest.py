@@ -3,7 +3,7 @@ from pathlib import Path
 
 import pytest
 
-from skyledger.session import build_session
+from skyledger.session import local_session
 from tests.awkward_tables import write_awkward_tables
 
 
@@ -11,18 +11,12 @@ from tests.awkward_tables import write_awkward_tables
 def spark(tmp_path_factory):
     root = str(Path(__file__).resolve().parent.parent)
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, [root, os.environ.get("PYTHONPATH")]))
-    session = build_session(
-        {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.driver.memory": "4g",
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            # A zone with daylight saving, on which no result may depend.
-            "spark.sql.session.timeZone": "America/New_York",
-        }
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # A zone with daylight saving, on which no result may depend.
+        "spark.sql.session.timeZone": "America/New_York",
+    }
+    session = local_session(4, settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

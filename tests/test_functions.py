@@ -4,6 +4,7 @@ import csv
 import math
 import random
 from datetime import date, datetime
+from functools import partial
 
 import numpy as np
 import pytest
@@ -67,7 +68,17 @@ def test_only_real_dates_and_minutes_parse(spark):
     wrong = ["2021-02-29", "2020-1-1", "2020", "2020-01-01 ", "2020-01-01\n", "0000-01-01", "", None]
     assert evaluate(spark, "string", ["2020-02-29", *wrong], times.parse_date) == [date(2020, 2, 29), *[None] * 8]
     minutes = ["2025-03-09T02:30", "2025-03-09T24:00", "2025-03-09T02:60", "2025-03-09T02:30:00", "2025-03-09"]
-    assert evaluate(spark, "string", minutes, times.parse_minute) == [datetime(2025, 3, 9, 2, 30), *[None] * 4]
+    parse_minutes = partial(times.parse_times, pattern=times.MINUTE_PATTERN)
+    found = evaluate(spark, "array<string>", [[minute] for minute in minutes], parse_minutes)
+    assert found == [[datetime(2025, 3, 9, 2, 30)], *[None] * 4]
+
+
+def test_one_wrong_time_spoils_its_array(spark):
+    good = "2020-02-29"
+    wrong = ["2021-02-29", "2020-1-1", "2020", f"{good} ", f"{good},", f"{good},{good}", good * 2, "", None]
+    arrays = [[], [good, good], *([good, text] for text in wrong), *([text] for text in wrong)]
+    found = evaluate(spark, "array<string>", arrays, partial(times.parse_times, pattern=times.DAY_PATTERN))
+    assert found == [[], [datetime(2020, 2, 29)] * 2, *[None] * (2 * len(wrong))]
 
 
 def test_micros_ignore_the_session_zone(spark):

@@ -41,7 +41,7 @@ def test_an_absent_table_is_empty(spark, tmp_path):
 def test_upsert_replaces_and_adds(table, rows):
     table.upsert(rows((1, "new"), (7, "added")), ["key"])
     assert_same_rows(table.read(), [(1, "new"), (2, "b"), (3, "c"), (4, "d"), (7, "added")])
-    assert_same_rows(table.read(["1", "0"]), [(1, "new"), (3, "c"), (4, "d"), (7, "added")])
+    assert_same_rows(table.read([1, 0]), [(1, "new"), (3, "c"), (4, "d"), (7, "added")])
 
 
 def test_a_change_writes_only_its_partitions(table, rows):
@@ -90,7 +90,7 @@ def test_superseded_folders_are_listed_and_kept(spark, tmp_path, rows):
     table = Table(spark, tmp_path, SCHEMA, "key % 3")
     first = table.append(rows((1, "a"), (2, "b")))
     table.upsert(rows((1, "new")), ["key"])
-    assert table.superseded() == [str(tmp_path / first.folders["1"])]
+    assert table.superseded() == [str(tmp_path / first.folders[1])]
     assert os.path.isdir(table.superseded()[0])
 
 
