@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import WET_ABOVE_MM, days, days_with, timeline
+from skyledger.functions.numbers import present
+from skyledger.operators.date_sets import date_block, date_mask, date_runs, days_spanned
 from skyledger.operators.rows import stacked
-from skyledger.operators.runs import date_run
+from skyledger.plans.observations import dated
 from skyledger.schemas import DAY_KEY
 
 FROST_BELOW = 0.0
@@ -25,7 +27,9 @@ def hot_runs(history: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
         .withColumn("threshold", F.min(F.when(F.col("reached"), F.col("high"))).over(city))
         .where(F.col("high") > F.col("threshold"))
     )
-    runs = hot.withColumn("run", date_run(["city_slug"])).groupBy("city_slug", "run").agg(
+    # Along a run of consecutive dates, the date and the row number go up together.
+    run = F.unix_date("obs_date") - F.row_number().over(timeline())
+    runs = hot.withColumn("run", run).groupBy("city_slug", "run").agg(
         F.min("obs_date").alias("start_date"),
         F.max("obs_date").alias("end_date"),
         F.count("*").alias("days"),
@@ -37,16 +41,18 @@ def hot_runs(history: DataFrame, percentile: int = 90, min_days: int = 3) -> Dat
 
 def dry_and_wet_spells(history: DataFrame) -> DataFrame:
     """The number and mean length of each city's dry and wet spells, and the earliest of the longest."""
-    series = ["city_slug", "kind"]
-    kinds = days_with(history, "rain").withColumn("kind", F.when(F.col("rain") > WET_ABOVE_MM, "wet").otherwise("dry"))
-    spells = kinds.withColumn("run", date_run(series)).groupBy(*series, "run").agg(
-        F.min("obs_date").alias("start"), F.count("*").alias("days")
+    series, rain = ["city_slug", "kind"], present("precipitation")
+    blocks = dated(history).groupBy("city_slug", date_block()).agg(
+        date_mask(rain.isNotNull()).alias("known"), date_mask(rain > WET_ABOVE_MM).alias("wet")
     )
+    kinds = {"wet": {"mask": F.col("wet")}, "dry": {"mask": F.col("known").bitwiseXOR(F.col("wet"))}}
+    runs = date_runs(blocks.select("city_slug", "block", stacked("kind", kinds)), series)
+    spells = runs.withColumn("days", days_spanned().cast("bigint"))
     return spells.groupBy(*series).agg(
         F.count("*").alias("spells"),
         F.avg("days").alias("mean_days"),
         F.max("days").alias("longest_days"),
-        F.min_by("start", F.struct(-F.col("days"), "start")).alias("longest_start"),
+        F.min_by("start_date", F.struct(-F.col("days"), "start_date")).alias("longest_start"),
     )
 
 
@@ -80,6 +86,18 @@ def broken_records(history: DataFrame, min_predecessors: int = 60) -> DataFrame:
     )
 
 
+def monthly_records(history: DataFrame, min_days: int = 10) -> DataFrame:
+    """Each city's ``high`` and ``low`` for each calendar month, null unless ``min_days`` days have one."""
+    extremes = {"high": (F.max, present("temp_max")), "low": (F.min, present("temp_min"))}
+    blocks = dated(history).groupBy("city_slug", F.month("obs_date").alias("month"), date_block()).agg(
+        *(pick(value).alias(kind) for kind, (pick, value) in extremes.items()),
+        *(F.bit_count(date_mask(value.isNotNull())).alias(f"{kind}_days") for kind, (_, value) in extremes.items()),
+    )
+    return blocks.groupBy("city_slug", "month").agg(
+        *(F.when(F.sum(f"{kind}_days") >= min_days, pick(kind)).alias(kind) for kind, (pick, _) in extremes.items())
+    )
+
+
 def extremes_by_year(history: DataFrame) -> DataFrame:
     """Each city's yearly counts of frost, heat and heavy rain, and its wettest day and five days."""
     five_days = timeline().rangeBetween(-4, 0)

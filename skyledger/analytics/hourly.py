@@ -4,12 +4,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import HOUR, micros
-from skyledger.operators.rows import stacked
 from skyledger.operators.runs import run_number
 from skyledger.schemas import HOURLY_MEASURES
 from skyledger.sources.readings import hourly_means, newest_hours
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
+# A KLL sketch of this size misses a rank by less than 0.15% in 99 cases of 100, and is exact for fewer values.
+_SKETCH_SIZE = 2000
 
 
 def by_hour_of_day(hourly: DataFrame) -> DataFrame:
@@ -43,19 +44,19 @@ def falling_pressure(hourly: DataFrame, min_fall: float = 10.0) -> DataFrame:
     return episodes.drop("episode")
 
 
-def estimated_quantiles(hourly: DataFrame, rank_error: float = 0.002) -> DataFrame:
+def estimated_quantiles(hourly: DataFrame) -> DataFrame:
     """Quantiles of each hourly measure per city, and for all cities together under a null ``city``.
 
-    Each is an observed value whose rank is off by at most ``rank_error``. Only mergeable summaries of
-    bounded size are shuffled, so the all-city group costs no more than any other.
+    Each is an observed value of very nearly the right rank. Every city is summarized once, in a sketch of
+    bounded size, and the all-city figures come from merging those sketches.
     """
-    shares, accuracy = list(QUANTILES.values()), round(1 / rank_error)
-    summaries = newest_hours(hourly).rollup("city").agg(
-        *(F.count(measure).alias(f"{measure}_hours") for measure in HOURLY_MEASURES),
-        *(F.percentile_approx(measure, shares, accuracy).alias(measure) for measure in HOURLY_MEASURES),
+    cities = newest_hours(hourly).groupBy("city").agg(
+        *(F.kll_sketch_agg_double(measure, _SKETCH_SIZE).alias(measure) for measure in HOURLY_MEASURES)
     )
-    measures = {
-        measure: {"hours": F.col(f"{measure}_hours")} | {name: F.col(measure)[i] for i, name in enumerate(QUANTILES)}
-        for measure in HOURLY_MEASURES
-    }
-    return summaries.select("city", stacked("measure", measures)).where(F.col("hours") > 0)
+    sketches = cities.unpivot("city", list(HOURLY_MEASURES), "measure", "sketch")
+    merged = sketches.groupingSets([["city", "measure"], ["measure"]], "city", "measure").agg(
+        F.kll_merge_agg_double("sketch", _SKETCH_SIZE).alias("sketch")
+    )
+    filled = merged.withColumn("hours", F.kll_sketch_get_n_double("sketch")).where(F.col("hours") > 0)
+    estimates = F.kll_sketch_get_quantile_double("sketch", F.lit(list(QUANTILES.values())))
+    return filled.select("city", "measure", "hours", *(estimates[i].alias(name) for i, name in enumerate(QUANTILES)))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import days_with, timeline
+from skyledger.analytics.series import days_with, span_total, timeline
 from skyledger.functions.arrays import array_sum, bind, record
 from skyledger.functions.numbers import NOISE, denoised
 from skyledger.schemas import DAY_KEY
@@ -106,16 +106,7 @@ def outlier_free_normals(history: DataFrame, deviations: float = 3.0) -> DataFra
 
 
 def _long_mean(value: Column, length: int) -> Column:
-    """The mean over the past ``length`` days from running totals; a sliding frame re-adds them for each day.
-
-    Huge values have a total of their own, or one of them would drown the digits of every later day.
-    """
-
-    def span_total(term: Column) -> Column:
-        now, before = (
-            F.sum(term).over(timeline().rangeBetween(Window.unboundedPreceding, end)) for end in (0, -length)
-        )
-        return F.zeroifnull(now) - F.zeroifnull(before)
-
+    """Huge values have a running total of their own, or one would drown the digits of every later day."""
     ordinary = F.abs(value) < _ORDINARY_MAGNITUDE
-    return (span_total(F.when(ordinary, value)) + span_total(F.when(~ordinary, value))) / span_total(F.lit(1))
+    total = span_total(F.when(ordinary, value), length) + span_total(F.when(~ordinary, value), length)
+    return total / span_total(F.lit(1), length)

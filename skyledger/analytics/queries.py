@@ -2,16 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.analytics import (
-    comparisons,
-    dashboard,
-    exploration,
-    extremes,
-    geography,
-    hourly,
-    normals,
-    trends,
-)
+from skyledger.analytics import comparisons, dashboard, exploration, extremes, geography, hourly, normals, trends
 from skyledger.analytics.series import covered_months
 from skyledger.sources.tables import read_history, read_table
 from skyledger.storage.scratch import scratch_path

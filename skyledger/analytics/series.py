@@ -75,3 +75,14 @@ def day_before(value: Column | str, order: WindowSpec) -> Column:
     """The value on the calendar date before; null if the series has no such day."""
     consecutive = F.datediff("obs_date", F.lag("obs_date").over(order)) == 1
     return F.when(consecutive, F.lag(value).over(order))
+
+
+def span_total(value: Column, length: int, ending: int = 0) -> Column:
+    """A city's total over ``length`` calendar days, the last of them ``ending`` days from each row's date.
+
+    It is the difference of two running totals; a sliding frame would add its days up again for every row.
+    """
+    until_end, before = (
+        F.sum(value).over(timeline().rangeBetween(Window.unboundedPreceding, end)) for end in (ending, ending - length)
+    )
+    return F.zeroifnull(until_end) - F.zeroifnull(before)

@@ -1,8 +1,8 @@
 """All queries by name. Each takes a session and a data folder and returns a DataFrame."""
 
 from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
+from inspect import isfunction
+from types import ModuleType
 
 from skyledger.analytics import queries as analytics
 from skyledger.models import queries as models
@@ -11,9 +11,15 @@ from skyledger.quality import queries as quality
 from skyledger.sources import queries as sources
 from skyledger.streaming import queries as streaming
 
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: query
-    for module in (sources, plans, quality, analytics, models, streaming)
-    for name, query in vars(module).items()
-    if not name.startswith("_") and getattr(query, "__module__", None) == module.__name__
-}
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that these modules define, by name and in the order of their definition."""
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = public_functions(sources, plans, quality, analytics, models, streaming)

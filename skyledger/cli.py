@@ -1,175 +1,71 @@
-"""The command line: one subcommand for each job that a scheduler would start."""
+"""The command line: one subcommand for each function of ``commands``."""
 
 import argparse
-import os
-from collections.abc import Callable, Sequence
+import inspect
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
 
-from skyledger.catalog import QUERIES
-from skyledger.plans import maintenance
-from skyledger.plans.refresh import Locations, refresh
-from skyledger.plans.store import history_store
-from skyledger.schemas import ARCHIVE_END, ARCHIVE_START, TABLES
+from skyledger import commands
+from skyledger.catalog import QUERIES, public_functions
 from skyledger.session import build_session
-from skyledger.sources.fetch import fetch_and_land
-from skyledger.sources.history_csv import export_histories, folder_lines
-from skyledger.sources.responses import reject_table
-from skyledger.sources.services import Services
-from skyledger.sources.tables import read_registry
-from skyledger.storage.scratch import materialize
-from skyledger.streaming import daily, ingest, monitoring
-from skyledger.streaming.landing import landed_stream
-from skyledger.streaming.sinks import Progress
 
-API_KEY_VARIABLE = "SKYLEDGER_API_KEY"
-
-_STORE = "folder of the history store"
-_REJECTS = "folder of the quarantine"
-_LANDED = "folder in which the Parquet files land"
-_PROGRESS = "folder for the checkpoint and working tables"
-
-# Streams that keep a result table: the table that they read, their result, and the job.
-_LIVE_TABLES = {
-    "hourly-means": ("hourly_readings", daily.hourly_means_table, daily.follow_hourly_means),
-    "polled-days": ("current_responses", daily.polled_days_table, daily.follow_polled_days),
-    "conditions": ("current_responses", monitoring.conditions_table, monitoring.follow_conditions),
-    "outages": ("current_responses", monitoring.outage_table, monitoring.follow_outages),
+# How each parameter of a command is given.
+_ARGUMENTS = {
+    "alerts": {"help": "folder for the alerts"},
+    "archive": {"help": "landed archive responses"},
+    "buckets": {"type": int, "help": "buckets of a new store; by default one per core"},
+    "cities": {"help": "the registry, as CSV or Parquet"},
+    "current": {"help": "landed current responses"},
+    "data": {"help": "folder with the input tables, or the root folder of the daily run"},
+    "end": {"type": date.fromisoformat, "help": "last day to fetch; by default %(default)s"},
+    "every": {"help": 'keep running at an interval such as "5 minutes"'},
+    "export": {"help": "folder for the four CSV tables"},
+    "folder": {"help": "folder of history CSV files"},
+    "harmonize": {"action": "store_true", "help": "fill in no zeros, double no facts and convert wind to km/h"},
+    "history": {"help": "Parquet table of history rows"},
+    "keep_current": {"action": "store_true", "help": "spare current readings on days that the archive lacks"},
+    "landed": {"help": "folder in which the Parquet files land"},
+    "landing": {"help": "folder for the responses"},
+    "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
+    "output": {"help": "a new folder for the whole result"},
+    "progress": {"help": "folder for the checkpoint and working tables"},
+    "rejects": {"help": "folder of the quarantine"},
+    "result": {"help": "folder of the result table"},
+    "root": {"help": "folder for the landed responses, the store, the quarantine and the export"},
+    "run": {"help": "label of this attempt; by default today's UTC date"},
+    "service": {"choices": ["archive", "current"]},
+    "start": {"type": date.fromisoformat, "help": "first day to fetch; by default %(default)s"},
+    "store": {"help": "folder of the history store"},
+    "table": {"choices": commands.LIVE_TABLES},
+    "tasks": {"type": int, "help": "tasks that make calls at the same time; by default one per core"},
+    "warehouse": {"help": "folder of the published star"},
 }
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    options = _parser().parse_args(arguments)
-    options.job(SparkSession.getActiveSession() or build_session(), options)
-
-
-def _fetch(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Call both services for every registered city and land the answers."""
-    if not os.environ.get(API_KEY_VARIABLE):
-        raise SystemExit(f"Set {API_KEY_VARIABLE} to the key for the current-conditions service")
-    cities, services = read_registry(spark, options.cities), Services(os.environ[API_KEY_VARIABLE])
-    landed = fetch_and_land(
-        cities, services, options.landing, options.run, options.start, options.end, options.tasks
-    )
-    landed.groupBy("feed", "status").count().orderBy("feed", "status").show()
-
-
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load the landed responses into the store, then rebuild and export the star schema."""
-    locations = Locations(options.archive, options.current, options.store, options.rejects, options.export)
-    refresh(spark, locations, options.keep_current)
-
-
-def _adopt(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Start a store from an existing Parquet table of history rows, without copying it."""
-    history_store(spark, options.store, options.buckets).adopt(options.history)
-
-
-def _import_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load a folder of history CSV files into the store."""
-    store = history_store(spark, options.store, options.buckets)
-    bad_lines = maintenance.bad_line_table(spark, options.rejects)
-    maintenance.import_lines(folder_lines(spark, options.folder), store, bad_lines)
-
-
-def _export_csv(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Write the store as one CSV per city."""
-    export_histories(history_store(spark, options.store).read(), options.folder)
-
-
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite the store with one row per city and day."""
-    maintenance.compact(history_store(spark, options.store), maintenance.discard_table(spark, options.rejects))
-
-
-def _superseded(spark: SparkSession, options: argparse.Namespace) -> None:
-    """List the store's data folders that its latest version no longer uses."""
-    print(*history_store(spark, options.store).superseded(), sep="\n")
-
-
-def _stream_ingest(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load one service's responses into the store as they land."""
-    responses = landed_stream(spark, options.landed, TABLES[f"{options.service}_responses"])
-    progress = Progress(options.progress, options.every)
-    tables = history_store(spark, options.store), reject_table(spark, options.rejects)
-    if options.service == "archive":
-        ingest.follow_archive(responses, progress, *tables, options.keep_current).awaitTermination()
-    else:
-        ingest.follow_current(responses, progress, *tables).awaitTermination()
-
-
-def _stream_table(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Keep a result table up to date as its input lands."""
-    source, open_result, follow = _LIVE_TABLES[options.table]
-    rows = landed_stream(spark, options.landed, TABLES[source])
-    follow(rows, Progress(options.progress, options.every), open_result(spark, options.result)).awaitTermination()
-
-
-def _stream_alerts(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Raise an alert for each live reading beyond the monthly records in the store."""
-    responses = landed_stream(spark, options.landed, TABLES["current_responses"])
-    records = materialize(monitoring.monthly_records(history_store(spark, options.store).read()))
-    progress = Progress(options.progress, options.every)
-    monitoring.follow_records(responses, progress, records, options.alerts).awaitTermination()
-
-
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Run a query on a data folder, and show its first rows or write it as Parquet."""
-    result = QUERIES[options.name](spark, options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=False)
+    options = vars(_parser().parse_args(arguments))
+    options.pop("job")(SparkSession.getActiveSession() or build_session(), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="City weather on Spark.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-
-    def command(job: Callable, **locations: str) -> argparse.ArgumentParser:
-        name = job.__name__.strip("_").replace("_", "-")
-        subparser = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    for name, job in public_functions(commands).items():
+        subparser = subparsers.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)
         subparser.set_defaults(job=job)
-        for location, meaning in locations.items():
-            subparser.add_argument(f"--{location}", required=True, metavar="PATH", help=meaning)
-        return subparser
-
-    fetching = command(_fetch, cities="the registry, as CSV or Parquet", landing="folder for the responses")
-    fetching.add_argument("--run", help="label of this attempt; by default today's UTC date")
-    fetching.add_argument("--start", type=date.fromisoformat, default=ARCHIVE_START, help="first day to fetch")
-    fetching.add_argument("--end", type=date.fromisoformat, default=ARCHIVE_END, help="last day to fetch")
-    fetching.add_argument("--tasks", type=int, help="tasks that make calls at the same time")
-
-    refreshing = command(
-        _refresh,
-        archive="landed archive responses",
-        current="landed current responses",
-        store=_STORE,
-        rejects=_REJECTS,
-        export="folder for the four CSV tables",
-    )
-    adopting = command(_adopt, history="the Parquet table", store=_STORE)
-    importing = command(_import_csv, folder="folder of CSV files", store=_STORE, rejects=_REJECTS)
-    command(_export_csv, store=_STORE, folder="folder for the CSV files")
-    command(_compact, store=_STORE, rejects=_REJECTS)
-    command(_superseded, store=_STORE)
-
-    ingesting = command(_stream_ingest, landed=_LANDED, progress=_PROGRESS, store=_STORE, rejects=_REJECTS)
-    ingesting.add_argument("service", choices=["archive", "current"])
-    tabulating = command(_stream_table, landed=_LANDED, progress=_PROGRESS, result="folder of the result")
-    tabulating.add_argument("table", choices=_LIVE_TABLES)
-    alerting = command(_stream_alerts, landed=_LANDED, progress=_PROGRESS, store=_STORE, alerts="alert folder")
+        _, *parameters = inspect.signature(job).parameters.values()
+        for parameter in parameters:
+            _add_argument(subparser, parameter)
+    return parser
 
-    querying = command(_query, data="folder with the input tables")
-    querying.add_argument("name", choices=sorted(QUERIES), metavar="name", help="one of %(choices)s")
-    querying.add_argument("--output", metavar="PATH", help="a new folder for the whole result")
 
-    for subparser in (adopting, importing):
-        subparser.add_argument("--buckets", type=int, help="buckets of a new store; by default one per core")
-    for subparser in (refreshing, ingesting):
-        meaning = "spare current readings on days that the archive lacks"
-        subparser.add_argument("--keep-current", action="store_true", help=meaning)
-    for subparser in (ingesting, tabulating, alerting):
-        subparser.add_argument("--every", help='keep running at an interval such as "5 minutes"')
-    return parser
+def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    details, option = _ARGUMENTS[parameter.name], "--" + parameter.name.replace("_", "-")
+    if parameter.kind != parameter.KEYWORD_ONLY:
+        parser.add_argument(parameter.name, **details)
+    elif parameter.default is parameter.empty:
+        parser.add_argument(option, required=True, **details)
+    else:
+        parser.add_argument(option, default=parameter.default, **details)

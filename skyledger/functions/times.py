@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import bind
 
-MINUTE = 60_000_000
+SECOND = 1_000_000
+MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 
 # The only accepted spellings. A plain cast would also take ``2020`` or ``2020-1-1 x``.
@@ -37,7 +38,9 @@ def micros(timestamp: str) -> Column:
     ``unix_micros`` would pass through the session's zone and stumble on its daylight-saving changes.
     """
     elapsed = F.col(timestamp) - F.lit("1970-01-01").cast("timestamp_ntz")
-    return (elapsed.cast("decimal(18, 6)") * 1_000_000).cast("bigint")
+    # An interval casts to whole seconds. Going through a decimal would keep the rest, but is far slower.
+    seconds = elapsed.cast("bigint")
+    return seconds * SECOND + ((elapsed - seconds.cast("interval second")) * SECOND).cast("bigint")
 
 
 def year_and_month(day: str = "obs_date") -> list[Column]:

@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import WET_ABOVE_MM, day_before, days_with, timeline
+from skyledger.analytics.series import WET_ABOVE_MM, day_before, days_with, span_total, timeline
 from skyledger.models.regression import fit_linear, fit_logistic
 from skyledger.quality.history import if_plausible, plausible_temp
 from skyledger.schemas import DAY_KEY
@@ -97,4 +97,4 @@ def temperature_skill(forecasts: DataFrame) -> DataFrame:
 
 
 def _past_mean(value: Column, length: int) -> Column:
-    return F.avg(value).over(timeline().rangeBetween(-length, -1))
+    return F.try_divide(*(span_total(term, length, ending=-1) for term in (value, value.isNotNull().cast("int"))))

@@ -1,15 +1,14 @@
-"""Linear models trained by MLlib and returned as plain column expressions, so scoring needs no UDF."""
+"""Linear models, returned as plain column expressions so that scoring needs no UDF."""
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.numbers import varies
-
 # With fewer examples than this, a model would learn noise; their mean label is the better answer.
 MIN_EXAMPLES = 100
 # A slight penalty keeps constant or collinear features harmless.
@@ -17,34 +16,32 @@ _PENALTY = 1e-3
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, default: float) -> Column:
-    """A ridge estimate of ``label`` from non-null ``features``; ``default`` if there are no examples."""
-    constant = _constant_answer(examples, label, default)
-    if constant is not None:
-        return F.lit(constant)
-    estimator = LinearRegression(solver="normal", regParam=_PENALTY)
-    return _linear_term(estimator.fit(_vectorized(examples, features, label)), features)
+    """A ridge estimate of ``label`` from non-null ``features``; ``default`` if there are no examples.
+
+    One aggregation reduces the examples to their means and mean products, from which the weights follow.
+    """
+    names = [*features, label]
+    products = (F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(names, 2))
+    size, means, products = examples.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*products)).first()
+    if size < MIN_EXAMPLES:
+        return F.lit(means[-1] if size else default)
+    moments = np.zeros((len(names), len(names)))
+    rows, columns = np.triu_indices(len(names))
+    moments[rows, columns] = moments[columns, rows] = products
+    covariances = moments - np.outer(means, means)
+    weights = np.linalg.solve(covariances[:-1, :-1] + _PENALTY * np.eye(len(features)), covariances[:-1, -1])
+    return _linear_term(features, weights, intercept=means[-1] - weights @ means[:-1])
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
-    """The estimated probability that the 0/1 ``label`` is 1, from non-null ``features``."""
-    constant = _constant_answer(examples, label, default=0.5)
-    if constant is not None:
-        return F.lit(constant)
-    estimator = LogisticRegression(regParam=_PENALTY, tol=1e-4)
-    return 1 / (1 + F.exp(-_linear_term(estimator.fit(_vectorized(examples, features, label)), features)))
-
-
-def _constant_answer(examples: DataFrame, label: str, default: float) -> float | None:
-    size, mean, varied = examples.agg(F.count("*"), F.avg(label), varies(label)).first()
-    if size >= MIN_EXAMPLES and varied:
-        return None
-    return mean if size else default
-
-
-def _vectorized(examples: DataFrame, features: Sequence[str], label: str) -> DataFrame:
-    return examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).alias("label"))
+    """The probability that the 0/1 ``label`` is 1, estimated by MLlib from non-null ``features``."""
+    size, share = examples.agg(F.count("*"), F.avg(label)).first()
+    if size < MIN_EXAMPLES or share in (0, 1):
+        return F.lit(share if size else 0.5)
+    vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).alias("label"))
+    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(vectors)
+    return 1 / (1 + F.exp(-_linear_term(features, model.coefficients.toArray(), model.intercept)))
 
 
-def _linear_term(model, features: Sequence[str]) -> Column:
-    terms = (F.col(name) * float(weight) for name, weight in zip(features, model.coefficients.toArray()))
-    return sum(terms, F.lit(model.intercept))
+def _linear_term(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
+    return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(float(intercept)))

@@ -75,10 +75,10 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
-def spread(scan: DataFrame) -> DataFrame:
-    """A file scan dealt out over all cores if it would leave most of them idle; a large scan is left alone."""
+def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
+    """A file scan dealt out evenly over all cores, unless it has enough splits to keep them busy as it is."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan
 
 
 def packed(scan: DataFrame, splits_per_task: int = 8) -> DataFrame:

@@ -1,16 +1,9 @@
 """Runs of consecutive rows in a series."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
-def date_run(series: Sequence[str], day: str = "obs_date") -> Column:
-    """A number shared by the consecutive calendar dates of a series that has one row per date."""
-    return F.unix_date(day) - F.row_number().over(Window.partitionBy(*series).orderBy(day))
-
-
 def run_number(continues: Column, order: WindowSpec) -> Column:
     """A number that goes up at every row of ``order`` where ``continues`` is not true."""
     starts = F.when(continues, 0).otherwise(1)

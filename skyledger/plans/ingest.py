@@ -3,19 +3,21 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
+from skyledger.operators.date_sets import date_block, date_mask
 from skyledger.operators.rows import first_per_key, in_date_range, last_per_key
 from skyledger.operators.skew import splittable_join
 from skyledger.plans.concurrency import side_by_side
+from skyledger.plans.observations import dated
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
 from skyledger.sources.archive import SERIES_COLUMNS, check_archive, unnest
 from skyledger.sources.current import check_current
 from skyledger.sources.readings import LOAD_ORDER, hourly_means
 from skyledger.sources.responses import is_accepted, once_each, quarantine
-from skyledger.storage.scratch import materialized
+from skyledger.storage.scratch import materialize, materialized
 from skyledger.storage.table import Table
 
 FETCH_ORDER = ("fetched_at", "request_id")
@@ -30,12 +32,50 @@ def load_archive(responses: DataFrame, store: Table, rejects: Table, keep_curren
 
     def replace(accepted: DataFrame) -> None:
         with materialized(winning_loads(accepted)) as loads:
-            replace_histories(store, loads.select("city_slug"), history_rows(accepted, loads), keep_current)
+            replace_histories(store, loads.select("city_slug"), load_days(accepted, loads), keep_current)
 
     with store.exclusive():
         sort_out(check_archive(responses), rejects, replace)
 
 
+def merge_archive(responses: DataFrame, store: Table, rejects: Table) -> None:
+    """Merge all complete loads into the store day by day, so that a short load erases no other day.
+
+    A day's row comes from the last-fetched load that has it, and takes the place of all stored ones.
+    """
+
+    def merge(accepted: DataFrame) -> None:
+        with (
+            materialized(complete_loads(accepted)) as loads,
+            materialized(last_per_key(load_days(accepted, loads), DAY_KEY, [*LOAD_ORDER, "element"])) as newest,
+        ):
+            store.upsert(newest, DAY_KEY)
+
+    with store.exclusive():
+        sort_out(check_archive(responses), rejects, merge)
+
+
+def replacement_balance(responses: DataFrame, history: DataFrame) -> DataFrame:
+    """For each history that ``load_archive`` would replace: the days that it would keep, gain and lose."""
+    accepted = materialize(check_archive(responses).where(is_accepted()))
+    loads = materialize(winning_loads(accepted))
+
+    def blocks(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("city_slug", date_block()).agg(date_mask().alias(name))
+
+    def days(mask: Column) -> Column:
+        return F.zeroifnull(F.sum(F.bit_count(mask)))
+
+    loaded = blocks(_points(accepted, loads, "daily"), "loaded")
+    masks = blocks(dated(history), "stored").join(loaded, ["city_slug", "block"], "full")
+    common = days(F.col("stored").bitwiseAND(F.col("loaded")))
+    return loads.join(masks, "city_slug", "left").groupBy("city_slug", "load_id").agg(
+        common.alias("days_replaced"),
+        (days(F.col("loaded")) - common).alias("days_gained"),
+        (days(F.col("stored")) - common).alias("days_lost"),
+    )
+
+
 def load_current(responses: DataFrame, store: Table, rejects: Table) -> None:
     """Append each city's first-fetched reading of a day, unless the store has that day from any source."""
     add_readings(check_current(responses), store, rejects, first_by=FETCH_ORDER)
@@ -80,24 +120,20 @@ def winning_loads(accepted: DataFrame) -> DataFrame:
     return last_per_key(complete_loads(accepted), ["city_slug"], LOAD_ORDER)
 
 
-def history_rows(accepted: DataFrame, loads: DataFrame) -> DataFrame:
-    """One row per day of each load's daily response, with the means of its hourly response for that day.
+def load_days(accepted: DataFrame, loads: DataFrame) -> DataFrame:
+    """A history row per ``element`` of each load's daily response, with that day's means from its hourly one.
 
     Only these loads' arrays are unnested, and hours are averaged in the task that unnests them.
     """
-
-    def points(feed: str, *keep: str) -> DataFrame:
-        chosen = loads.select("city_slug", F.col(feed).alias("request_id"))
-        series = accepted.where(F.col("feed") == feed).select("request_id", *keep, *SERIES_COLUMNS)
-        return unnest(once_each(splittable_join(series, chosen, ["request_id"])), feed, "city_slug", *keep)
-
-    means = points("hourly").groupBy(*DAY_KEY).agg(*hourly_means())
-    days = points("daily", "city", *COORDINATES).join(means, list(DAY_KEY), "left")
-    return days.withColumn("source", F.lit(ARCHIVE_SOURCE)).select(*HISTORY_COLUMNS)
+    key = ["load_id", "obs_date"]
+    means = _points(accepted, loads, "hourly").groupBy(*key).agg(*hourly_means())
+    days = _points(accepted, loads, "daily").join(means, key, "left").withColumn("source", F.lit(ARCHIVE_SOURCE))
+    return days.select(*HISTORY_COLUMNS, *LOAD_ORDER, "element")
 
 
 def replace_histories(store: Table, slugs: DataFrame, rows: DataFrame, keep_current: bool = False) -> None:
     """Swap the histories of ``slugs`` for ``rows`` in one step, optionally sparing current readings."""
+    rows = rows.select(*HISTORY_COLUMNS)
     if keep_current:
         readings = store.read().where((F.col("source") == CURRENT_SOURCE) & F.col("obs_date").isNotNull())
         at_stake = readings.join(slugs, "city_slug", "left_semi")
@@ -115,3 +151,11 @@ def new_days(readings: DataFrame, history: DataFrame, first_by: Sequence[str] =
     taken = history.where(in_date_range(readings)).select(*DAY_KEY).distinct()
     firsts = first_per_key(readings.select(*HISTORY_COLUMNS, *first_by), DAY_KEY, first_by)
     return firsts.join(taken, list(DAY_KEY), "left_anti").select(*HISTORY_COLUMNS)
+
+
+def _points(accepted: DataFrame, loads: DataFrame, feed: str) -> DataFrame:
+    """The unnested response of each load for one feed."""
+    provenance = ("city", *COORDINATES, *LOAD_ORDER)
+    chosen = loads.select("city_slug", F.col(feed).alias("request_id"))
+    series = accepted.where(F.col("feed") == feed).select("request_id", *provenance, *SERIES_COLUMNS)
+    return unnest(once_each(splittable_join(series, chosen, ["request_id"])), feed, "city_slug", *provenance)

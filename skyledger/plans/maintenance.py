@@ -8,18 +8,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import last_per_key, top_per_key
 from skyledger.operators.skew import splittable_join
-from skyledger.plans.store import stored_history
-from skyledger.schemas import (
-    ARCHIVE_SOURCE,
-    COORDINATES,
-    CURRENT_SOURCE,
-    DAY_KEY,
-    HISTORY_COLUMNS,
-    MEASURES,
-    TABLES,
-)
+from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS, MEASURES, TABLES
 from skyledger.sources.history_csv import parse_lines
 from skyledger.sources.readings import LOAD_ORDER
+from skyledger.sources.tables import stored_history
 from skyledger.storage.scratch import materialize
 from skyledger.storage.table import Table
 
@@ -80,7 +72,7 @@ def compact(store: Table, discards: Table) -> DataFrame:
         crowded = materialize(_counted(history, key).where((F.col("copies") > 1) | undated))
         suspects = splittable_join(history, crowded, key, "left_semi").unionByName(history.where(undated))
         variants = materialize(_counted(suspects, HISTORY_COLUMNS))
-        winners = top_per_key(variants.where(~undated), key, _preference(), 1).select(*HISTORY_COLUMNS)
+        winners = materialize(top_per_key(variants.where(~undated), key, _preference(), 1).select(*HISTORY_COLUMNS))
         buckets = {*store.partitions_of(crowded), *store.fragmented()}
         if buckets:
             discards.overwrite(_surplus(variants, winners).withColumn("store_version", F.lit(version)), [version])
@@ -102,10 +94,10 @@ def _preference() -> list[Column]:
 
 def _surplus(variants: DataFrame, winners: DataFrame) -> DataFrame:
     """The ``variants`` less one copy of each winner, with the ``reason`` for discarding them."""
-    balance = variants.unionByName(winners.withColumn("copies", F.lit(-1)))
+    whole_row = F.struct(*HISTORY_COLUMNS)
     return (
-        balance.groupBy(*HISTORY_COLUMNS)
-        .agg(F.sum("copies").alias("copies"))
+        splittable_join(variants, winners.select(*DAY_KEY, whole_row.alias("winner")), DAY_KEY, "left")
+        .withColumn("copies", F.col("copies") - whole_row.eqNullSafe(F.col("winner")).cast("int"))
         .where(F.col("copies") > 0)
         .withColumn("reason", F.when(F.col("obs_date").isNull(), "undated").otherwise("surplus"))
     )

@@ -40,7 +40,7 @@ def cleaned_lines(lines: DataFrame) -> DataFrame:
     """
     filled = {name: F.when(file_has(name), zero_filled(name)) for name in (*MEASURES, *COORDINATES)}
     measures = {name: to_hundredths(filled[name]) for name in MEASURES}
-    return lines.withColumns(filled | measures | {"city": F.col("layout.title")}).select(*HISTORY_COLUMNS)
+    return lines.withColumns(filled | measures | {"city": F.col("title")}).select(*HISTORY_COLUMNS)
 
 
 def with_derived(observations: DataFrame) -> DataFrame:

@@ -2,22 +2,25 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.operators.rows import spread
 from skyledger.plans import ingest, maintenance, star
-from skyledger.plans.observations import cleaned, harmonized
-from skyledger.plans.refresh import Locations, refresh
-from skyledger.plans.store import stored_history, trial_rejects, trial_store
+from skyledger.plans.concurrency import side_by_side
+from skyledger.plans.daily_run import Locations, refresh
+from skyledger.plans.observations import cleaned, cleaned_lines, harmonized
+from skyledger.plans.trials import trial_rejects, trial_store
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.current import delivered_readings
+from skyledger.sources.history_csv import file_lines
 from skyledger.sources.queries import join_daily_hourly
-from skyledger.sources.tables import read_history, read_responses, table_path
+from skyledger.sources.tables import read_history, read_responses, read_table, responses_path, stored_history
 from skyledger.storage.scratch import materialize, scratch_path
 
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a whole daily run exports, with their dimension values."""
     locations = Locations(
-        archive_responses=table_path(data_dir, "archive_responses"),
-        current_responses=table_path(data_dir, "current_responses"),
+        archive_responses=responses_path(spark, data_dir, "archive"),
+        current_responses=responses_path(spark, data_dir, "current"),
         store=str(trial_store(spark, data_dir)),
         rejects=scratch_path(spark, "rejects"),
         export=scratch_path(spark, "star-csv"),
@@ -40,6 +43,18 @@ def ingest_history_keep_current(spark: SparkSession, data_dir: str) -> DataFrame
     return stored_history(store)
 
 
+def ingest_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store after merging the complete archive loads day by day, which loses no day that they lack."""
+    store = trial_store(spark, data_dir)
+    ingest.merge_archive(read_responses(spark, data_dir, "archive"), store, trial_rejects(spark))
+    return stored_history(store)
+
+
+def replacement_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of ``ingest_history``: how many days each replaced city would keep, gain and lose."""
+    return ingest.replacement_balance(read_responses(spark, data_dir, "archive"), read_history(spark, data_dir))
+
+
 def ingest_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after each empty day has received its first current reading."""
     store = trial_store(spark, data_dir)
@@ -82,11 +97,22 @@ def fact_weather(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_weather_harmonized(spark: SparkSession, data_dir: str) -> DataFrame:
     """Corrected facts: missing stays missing, a move doubles nothing, and wind has one unit."""
     observations = harmonized(read_history(spark, data_dir))
-    return star.build_star(observations, match_coordinates=True).described_facts()
+    return star.build_star(observations, corrected=True).described_facts()
+
+
+def star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star from the history files, export its four CSV tables, and return the facts that they hold."""
+    bad_lines = maintenance.bad_line_table(spark, scratch_path(spark, "bad-lines"))
+    lines = maintenance.readable_lines(file_lines(spread(read_table(spark, data_dir, "history_files"))), bad_lines)
+    return star.build_star(cleaned_lines(lines)).export(scratch_path(spark, "star-csv")).described_facts()
 
 
 def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the star of the history, extend it with the new current readings, and return the added facts."""
     warehouse = Warehouse(spark, scratch_path(spark, "warehouse"))
-    warehouse.publish(star.build_star(cleaned(read_history(spark, data_dir))))
-    return warehouse.extend(cleaned(new_days_only(spark, data_dir))).described_facts()
+    _, new_days = side_by_side(
+        spark,
+        lambda: warehouse.publish(star.build_star(cleaned(read_history(spark, data_dir)))),
+        lambda: new_days_only(spark, data_dir),
+    )
+    return warehouse.extend(cleaned(new_days)).described_facts()

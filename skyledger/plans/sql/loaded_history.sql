@@ -1,14 +1,3 @@
--- uses: winning_loads, decode_archive_daily, decode_archive_hourly
+-- uses: load_days, winning_loads
 -- The history rows of the winning loads.
-WITH means AS (
-    SELECT request_id AS hourly, obs_date,
-           avg(humidity) AS humidity, avg(pressure) AS pressure, avg(wind_speed) AS wind_speed
-    FROM decode_archive_hourly
-    GROUP BY ALL
-)
-SELECT city_slug, obs_date, temp_min, temp_max, precipitation, humidity, pressure, wind_speed,
-       city, source, if(isnan(latitude), NULL, latitude) AS latitude,
-       if(isnan(longitude), NULL, longitude) AS longitude
-FROM winning_loads
-JOIN decode_archive_daily ON request_id = daily
-LEFT JOIN means USING (hourly, obs_date)
+SELECT * EXCLUDE (fetched_at, load_id, element) FROM load_days SEMI JOIN winning_loads USING (load_id)

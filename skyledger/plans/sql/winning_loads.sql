@@ -1,9 +1,4 @@
--- uses: checked_archive
--- Per slug, the two requests of the complete load that was fetched last.
-WITH calls AS (
-    SELECT * FROM checked_archive WHERE reason IS NULL
-    QUALIFY request_id = max(request_id) OVER (PARTITION BY load_id, feed)
-)
-SELECT lower(replace(d.city, ' ', '_')) AS city_slug, d.request_id AS daily, h.request_id AS hourly
-FROM calls AS d JOIN calls AS h ON d.load_id = h.load_id AND d.feed = 'daily' AND h.feed = 'hourly'
-QUALIFY row_number() OVER (PARTITION BY city_slug ORDER BY d.fetched_at DESC, d.load_id DESC) = 1
+-- uses: complete_loads
+-- Per slug, the complete load that was fetched last.
+SELECT * FROM complete_loads
+QUALIFY row_number() OVER (PARTITION BY city_slug ORDER BY fetched_at DESC, load_id DESC) = 1

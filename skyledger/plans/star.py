@@ -15,7 +15,7 @@ from skyledger.operators.rows import stacked, with_computed
 from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.observations import usable, with_derived
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES, MEASURES
-from skyledger.sources.star_csv import LAYOUTS, export_table, read_exported_table
+from skyledger.sources.star_csv import export_table, read_exported_table
 from skyledger.storage.scratch import materialize
 
 # The rows of the source dimension: id and description by label.
@@ -46,30 +46,30 @@ class Star:
         for name, rows in vars(self).items():
             rows.createOrReplaceTempView(name)
 
-    def export(self, folder: str) -> None:
-        """Overwrite the four CSV tables in ``folder``."""
-        exports = (partial(export_table, rows, folder, name) for name, rows in vars(self).items())
-        side_by_side(self.fact_weather.sparkSession, *exports)
+    def export(self, folder: str) -> Star:
+        """Overwrite the four CSV tables in ``folder``, and return the star that those files hold."""
+        spark = self.fact_weather.sparkSession
+        side_by_side(spark, *(partial(export_table, rows, folder, name) for name, rows in vars(self).items()))
+        return Star(**{name: read_exported_table(spark, folder, name) for name in vars(self)})
 
-    @staticmethod
-    def read_export(spark: SparkSession, folder: str) -> Star:
-        return Star(**{name: read_exported_table(spark, folder, name) for name in LAYOUTS})
 
-
-def build_star(observations: DataFrame, match_coordinates: bool = False) -> Star:
-    """The star of ``cleaned`` or ``harmonized`` observations, with ids that no partitioning can change.
+def build_star(observations: DataFrame, corrected: bool = False) -> Star:
+    """The star of ``cleaned`` observations, with ids that no partitioning can change.
 
     Rows of unknown sources reach the date and city dimensions but give no fact. Facts find their city by
-    name alone, so a city with two pairs of coordinates has every fact twice, once under each id. With
-    ``match_coordinates`` a row gives one fact, under the id of its own coordinates.
+    name alone, so a city with two pairs of coordinates has every fact twice, once under each id. A day of
+    unknown rain is not rainy.
+
+    In a ``corrected`` star, meant for ``harmonized`` observations, a row gives one fact, under the id of
+    its own coordinates, and unknown rain stays unknown.
     """
     spark = observations.sparkSession
     dim_date, places = side_by_side(
         spark, *(partial(materialize, part(observations)) for part in (date_dimension, named_places))
     )
     dim_city = city_dimension(places)
-    facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates))
-    return Star(dim_date, dim_city, source_dimension(spark), facts)
+    facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates=corrected))
+    return Star(dim_date, dim_city, source_dimension(spark), facts if corrected else facts.fillna({"rainy_day": 0}))
 
 
 def date_dimension(observations: DataFrame, after: int = 0) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.operators.rows import in_date_range
 from skyledger.plans import star
+from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.star import CITY_KEY, Star
-from skyledger.schemas import FACT_MEASURES
+from skyledger.schemas import DAY_KEY, FACT_MEASURES
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table
 
@@ -34,8 +36,9 @@ class Warehouse:
         with self.facts.exclusive():
             if self.facts.exists():
                 raise FileExistsError(f"A star has already been published at {self.facts}")
-            self.dates.overwrite(built.dim_date)
-            self.cities.overwrite(built.dim_city)
+            side_by_side(
+                self._spark, lambda: self.dates.overwrite(built.dim_date), lambda: self.cities.overwrite(built.dim_city)
+            )
             self.facts.overwrite(built.fact_weather)
 
     def extend(self, observations: DataFrame) -> Star:
@@ -44,27 +47,33 @@ class Warehouse:
         New dates, places and facts take the next free ids. Each step adds only what is missing, so a run
         that stopped halfway is finished by the next one.
         """
-        with self.facts.exclusive(), materialized(observations) as arrived:
-            unknown_dates = arrived.join(self.dates.read(), "obs_date", "left_anti")
-            self.dates.append(star.date_dimension(unknown_dates, _highest(self.dates, "date_id")))
-            dim_date = self.dates.read()
-
+        with self.facts.exclusive(), materialized(self._unpublished(observations)) as arrived:
             places = star.named_places(arrived)
-            unknown_places = places.join(self.cities.read(), list(CITY_KEY), "left_anti")
-            self.cities.append(star.city_dimension(unknown_places, _highest(self.cities, "city_id")))
-            dim_city = self.cities.read()
-
-            lookup = star.city_ids(places, dim_city, match_coordinates=True)
-            added = star.fact_table(self._unpublished(arrived, dim_date), dim_date, lookup, _highest(self.facts, "id"))
+            dim_date, dim_city, last_id = side_by_side(
+                self._spark,
+                lambda: self._extended_dates(arrived),
+                lambda: self._extended_cities(places),
+                lambda: _highest(self.facts, "id"),
+            )
+            added = star.fact_table(arrived, dim_date, star.city_ids(places, dim_city, match_coordinates=True), last_id)
             self.facts.append(added)
         return Star(dim_date, dim_city, star.source_dimension(self._spark), added)
 
-    def _unpublished(self, observations: DataFrame, dim_date: DataFrame) -> DataFrame:
-        keyed = observations.join(dim_date.select("obs_date", "date_id"), "obs_date")
+    def _unpublished(self, observations: DataFrame) -> DataFrame:
+        dates = self.dates.read().where(in_date_range(observations))
         # New readings have recent dates, so the lowest of their ids rules out most facts during the scan.
-        lowest = keyed.agg(F.min("date_id")).first()[0]
-        published = self.facts.read().where(F.col("date_id") >= lowest).select("city_slug", "date_id").distinct()
-        return keyed.join(published, published.columns, "left_anti").drop("date_id")
+        recent = self.facts.read().where(F.col("date_id") >= dates.agg(F.min("date_id")).first()[0])
+        return observations.join(recent.join(dates, "date_id").select(*DAY_KEY).distinct(), list(DAY_KEY), "left_anti")
+
+    def _extended_dates(self, arrived: DataFrame) -> DataFrame:
+        unknown = arrived.select("obs_date").distinct().join(self.dates.read(), "obs_date", "left_anti")
+        self.dates.append(star.date_dimension(unknown, _highest(self.dates, "date_id")))
+        return self.dates.read()
+
+    def _extended_cities(self, places: DataFrame) -> DataFrame:
+        unknown = places.join(self.cities.read(), list(CITY_KEY), "left_anti")
+        self.cities.append(star.city_dimension(unknown, _highest(self.cities, "city_id")))
+        return self.cities.read()
 
 
 def _highest(table: Table, key: str) -> int:

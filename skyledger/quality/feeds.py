@@ -3,13 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import varies
 from skyledger.functions.times import day_of, year_and_month
 from skyledger.operators.rows import without_nan
+from skyledger.operators.skew import splittable_join
 from skyledger.schemas import HOURLY_MEASURES
 from skyledger.sources.archive import check_archive
 from skyledger.sources.current import check_current
 from skyledger.sources.readings import LOAD_ORDER
 from skyledger.sources.responses import is_accepted
+from skyledger.storage.scratch import materialize
 
 # 2**14 registers give a HyperLogLog sketch a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -61,10 +64,13 @@ def estimated_coverage(hourly: DataFrame) -> DataFrame:
 def revisions(hourly: DataFrame) -> DataFrame:
     """Per city and measure, how often and how much an hour's value differs from one load to the next.
 
-    Copies are removed before the shuffle, and a much-fetched city is spread over its hours.
+    Days that only one load covers are set aside first. Copies are removed before the hours are sorted, and
+    a much-fetched city is spread over its hours.
     """
     loads = Window.partitionBy("obs_ts", "city").orderBy(*LOAD_ORDER)
-    versions = without_nan(hourly).distinct()
+    day, dated = ["city", "obs_date"], hourly.withColumn("obs_date", day_of("obs_ts"))
+    refetched = dated.groupBy(*day).agg(varies("load_id").alias("refetched")).where("refetched").select(*day)
+    versions = without_nan(splittable_join(dated, materialize(refetched), day, "left_semi")).drop("obs_date").distinct()
     pairs = versions.withColumns(
         {f"old_{name}": F.lag(name).over(loads) for name in ("load_id", *HOURLY_MEASURES)}
     ).where(F.col("old_load_id").isNotNull())

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, present
+from skyledger.operators.date_sets import date_block, date_mask, date_runs, days_spanned
 from skyledger.operators.skew import splittable_join
 from skyledger.plans.observations import dated
 from skyledger.schemas import ARCHIVE_END, ARCHIVE_SOURCE, ARCHIVE_START, DAY_KEY
@@ -26,15 +27,15 @@ def missing_ranges(
     archived = history.where((F.col("source") == ARCHIVE_SOURCE) & F.col("obs_date").between(start, end))
     # A fence just after the span closes each city's last hole, even if the city has no history at all.
     fences = slugs.select("city_slug", F.lit(end + timedelta(days=1)).alias("obs_date"))
-    known = archived.select(*DAY_KEY).unionByName(fences).distinct()
-    previous = F.lag("obs_date").over(Window.partitionBy("city_slug").orderBy("obs_date"))
-    holes = known.select(
+    blocks = archived.select(*DAY_KEY).unionByName(fences).groupBy("city_slug", date_block())
+    previous_end = F.lag("end_date").over(Window.partitionBy("city_slug").orderBy("start_date"))
+    holes = date_runs(blocks.agg(date_mask().alias("mask")), ["city_slug"]).select(
         "city_slug",
-        F.coalesce(F.date_add(previous, 1), F.lit(start)).alias("start_date"),
-        F.date_sub("obs_date", 1).alias("end_date"),
-    ).where(F.col("start_date") <= F.col("end_date"))
-    length = (F.datediff("end_date", "start_date") + 1).alias("days")
-    return splittable_join(slugs, holes, ["city_slug"]).select("city", "start_date", "end_date", length)
+        F.coalesce(F.date_add(previous_end, 1), F.lit(start)).alias("hole_start"),
+        F.date_sub("start_date", 1).alias("hole_end"),
+    )
+    ranges = holes.toDF("city_slug", "start_date", "end_date").withColumn("days", days_spanned())
+    return splittable_join(slugs, ranges.where(F.col("days") > 0), ["city_slug"]).drop("city_slug")
 
 
 def interpolated(history: DataFrame, max_gap_days: int = 7) -> DataFrame:

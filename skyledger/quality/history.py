@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import star_name
 from skyledger.functions.numbers import present, zero_filled
+from skyledger.operators.date_sets import date_block, date_mask
 from skyledger.operators.rows import stacked, with_computed, without_nan
 from skyledger.operators.runs import run_number
 from skyledger.plans.observations import cleaned, dated, usable
@@ -81,16 +82,15 @@ def location_periods(history: DataFrame) -> DataFrame:
 
 def reconcile_with_star(history: DataFrame) -> DataFrame:
     """Per slug, how many stored rows the star drops, repeats or multiplies, without building it."""
-    is_dated = F.col("obs_date").isNotNull()
-    dates = history.groupBy(*DAY_KEY).agg(
-        F.count("*").alias("stored"), F.count_if(is_dated & F.col("source").isin(*KNOWN_SOURCES)).alias("usable")
-    )
-    slugs = dates.groupBy("city_slug").agg(
-        F.sum("stored").alias("stored_rows"),
-        F.sum(F.when(is_dated, 0).otherwise(F.col("stored"))).alias("undated_rows"),
-        F.sum("usable").alias("usable_rows"),
-        F.count_if(F.col("usable") > 0).alias("usable_dates"),
-    )
+    is_usable = F.col("obs_date").isNotNull() & F.col("source").isin(*KNOWN_SOURCES)
+    counts = {
+        "stored_rows": F.count("*"),
+        "undated_rows": F.count_if(F.col("obs_date").isNull()),
+        "usable_rows": F.count_if(is_usable),
+        "usable_dates": F.bit_count(date_mask(is_usable)),
+    }
+    blocks = history.groupBy("city_slug", date_block()).agg(*(count.alias(name) for name, count in counts.items()))
+    slugs = blocks.groupBy("city_slug").agg(*(F.sum(name).alias(name) for name in counts))
     city_rows = named_places(cleaned(history)).select(*CITY_KEY).distinct().groupBy("city").count()
     named = with_computed(slugs, city=star_name("city_slug")).join(city_rows, "city", "left").fillna({"count": 0})
     return named.select(

@@ -8,7 +8,7 @@ from skyledger.functions.times import HOUR, micros
 from skyledger.operators.rows import first_per_key, last_per_key, stacked
 from skyledger.plans.ingest import FETCH_ORDER
 from skyledger.schemas import DAILY_MEASURES, HOURLY_MEASURES, KMH_PER_MS
-from skyledger.sources.current import decode_readings, delivered_readings
+from skyledger.sources.current import delivered_readings
 from skyledger.sources.readings import newest_days, newest_hours
 
 
@@ -29,24 +29,29 @@ def against_days(responses: DataFrame, daily: DataFrame) -> DataFrame:
 def against_hours(responses: DataFrame, hourly: DataFrame, max_age_hours: int = 3) -> DataFrame:
     """Each reading minus the archive's latest hour at most ``max_age_hours`` before it, wind in km/h.
 
-    This as-of join is an equi-join on city and clock hour, so a much-polled city is spread over its hours.
-    Archive rows outside the period of the polls are dropped in the scan.
+    This as-of join is an equi-join on the city and a slot of time of that length, so a much-polled city is
+    spread over its slots. An hour can only serve its own slot and the next. Archive rows outside the period
+    of the polls are dropped in the scan.
     """
+
+    def slot(timestamp: str) -> Column:
+        return F.floor(micros(timestamp) / (max_age_hours * HOUR))
+
     max_age = F.expr(f"INTERVAL {max_age_hours} HOURS")
     first_poll, last_poll = (responses.select(pick("fetched_at")).scalar() for pick in (F.min, F.max))
     hours = newest_hours(hourly.where(F.col("obs_ts").between(first_poll - max_age, last_poll)))
     offers = hours.select(
         F.col("city").alias("archive_city"),
-        F.explode(F.sequence(_clock_hour("obs_ts"), _clock_hour("obs_ts") + max_age_hours)).alias("serves"),
+        F.explode(F.array(slot("obs_ts"), slot("obs_ts") + 1)).alias("serves"),
         "obs_ts",
         F.struct(*HOURLY_MEASURES).alias("archive"),
     )
     matches = (
         (F.col("city") == F.col("archive_city"))
-        & (_clock_hour("fetched_at") == F.col("serves"))
+        & (slot("fetched_at") == F.col("serves"))
         & F.col("obs_ts").between(F.col("fetched_at") - max_age, F.col("fetched_at"))
     )
-    candidates = decode_readings(responses).join(offers, matches, "left").select(
+    candidates = delivered_readings(responses).join(offers, matches, "left").select(
         "request_id",
         "city",
         "fetched_at",
@@ -56,7 +61,3 @@ def against_hours(responses: DataFrame, hourly: DataFrame, max_age_hours: int =
         denoised(F.col("wind_speed") * KMH_PER_MS - F.col("archive.wind_speed")).alias("wind_diff"),
     )
     return last_per_key(candidates, ["request_id"], ["obs_ts"])
-
-
-def _clock_hour(timestamp: str) -> Column:
-    return F.floor(micros(timestamp) / HOUR)

@@ -10,11 +10,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Streaming state grows with the number of cities, so it is kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every batch of a stream runs the same plans. These two let it reuse their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -49,11 +44,16 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
 
 
 @contextmanager
-def setting(spark: SparkSession, name: str, value: object) -> Iterator[None]:
-    """Change one of the session's settings for a block."""
-    before = spark.conf.get(name)
-    spark.conf.set(name, str(value))
+def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
+    """Change some of the session's settings for a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, str(value))
         yield
     finally:
-        spark.conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

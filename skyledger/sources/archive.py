@@ -4,12 +4,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.arrays import bind, record
 from skyledger.functions.json_text import all_of, has_keys, keys_of, parse_object
 from skyledger.functions.times import DAY_PATTERN, MINUTE_PATTERN, day_of, parse_times
-from skyledger.operators.rows import with_computed
-from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, DAILY_MEASURES, HOURLY_MEASURES
+from skyledger.operators.rows import last_per_key, with_computed
+from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, DAILY_MEASURES, HOURLY_MEASURES, TABLES
 from skyledger.sources.responses import evidence, is_accepted, once_each, with_reason
 
 # What the archive service calls each measure, by feed.
@@ -93,6 +94,13 @@ def decode_hourly(responses: DataFrame) -> DataFrame:
     return hours.select("request_id", "element", "load_id", "city", "obs_ts", "obs_date", *HOURLY_MEASURES)
 
 
+def load_readings(responses: DataFrame, feed: str) -> DataFrame:
+    """The table of ``daily`` or ``hourly`` readings: one row per load and time, the last that it gave."""
+    points = unnest(_accepted(responses, feed), feed, *CALL_COLUMNS)
+    columns = StructType.fromDDL(TABLES[f"{feed}_readings"]).names
+    return last_per_key(points, ["load_id", "obs_ts"], ["request_id", "element"]).select(*columns)
+
+
 def _accepted(responses: DataFrame, feed: str) -> DataFrame:
     # The shuffle that drops repeats comes first, so that it also deals the long bodies out over the tasks.
     return check_archive(once_each(responses.where(F.col("feed") == feed)), [feed]).where(is_accepted())

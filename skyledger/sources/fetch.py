@@ -1,5 +1,6 @@
 """From the city registry to landed responses: plan the requests, make them in parallel, keep the answers."""
 
+import re
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -37,7 +38,7 @@ _CALLS_PER_THREAD_AND_BATCH = 4
 
 def plan_requests(cities: DataFrame, start: date = ARCHIVE_START, end: date = ARCHIVE_END) -> DataFrame:
     """One row per city and feed, with the parameters that the feed takes and null for the others."""
-    requests = cities.select("city", *_coordinates(), F.inline(_requests(ALL_FEEDS, start, end)))
+    requests = cities.select("city", *typed_coordinates(), F.inline(_requests(ALL_FEEDS, F.lit(start), F.lit(end))))
     return requests.select("city", "feed", *COORDINATES, *_PARAMETER_TYPES)
 
 
@@ -48,31 +49,31 @@ def fetch_and_land(
     run: str | None = None,
     start: date = ARCHIVE_START,
     end: date = ARCHIVE_END,
-    tasks: int | None = None,
-    threads: int = 4,
 ) -> DataFrame:
     """Call both services for every city, append each answer or failure to ``landing``, return the run's rows.
 
     A city's hourly call is only made once its daily call has answered 200. ``run`` labels the attempt, by
     default with today's UTC date; repeating a label only calls for what that run has not landed yet. Ids
-    continue after the highest ones landed. At most ``tasks * threads`` calls are open at a time.
+    continue after the highest ones landed.
     """
-    spark = cities.sparkSession
-    run = run or utc_now().date().isoformat()
-    with lease(Location(spark, landing) / "_leases"):
-        landed = read_landed(spark, landing)
-        visits = {service: {"requests": _requests(feeds, start, end)} for service, feeds in FEEDS.items()}
-        due = cities.select("city", *_coordinates(), stacked("service", visits)).join(
-            landed.where(F.col("run") == run), ["city", "service"], "left_anti"
-        )
-        last_load = landed.agg(F.max("load_id")).first()[0] or 0
-        numbered = with_ids(due, "load_id", ["city", "service"], after=last_load)
-        arrow_schema = to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA))
-        responses = numbered.repartition(tasks or spark.sparkContext.defaultParallelism, "load_id").mapInArrow(
-            partial(_call_all, services=services, threads=threads, schema=arrow_schema), _RESPONSE_SCHEMA
-        )
-        responses.withColumn("run", F.lit(run)).write.mode("append").partitionBy("service", "run").parquet(landing)
-    return read_landed(spark, landing).where(F.col("run") == run)
+    calls = {service: {"requests": _requests(feeds, F.lit(start), F.lit(end))} for service, feeds in FEEDS.items()}
+    visits = cities.select("city", *typed_coordinates(), stacked("service", calls))
+    return _land(visits, services, landing, run or todays_label())
+
+
+def fetch_ranges(ranges: DataFrame, services: Services, landing: str, run: str) -> DataFrame:
+    """Like ``fetch_and_land``, for the archive alone and each row's own ``start_date`` and ``end_date``."""
+    calls = {"archive": {"requests": _requests(FEEDS["archive"], F.col("start_date"), F.col("end_date"))}}
+    return _land(ranges.select("city", *typed_coordinates(), stacked("service", calls)), services, landing, run)
+
+
+def typed_coordinates() -> list[Column]:
+    """The coordinates as doubles; a hand-kept registry may hold them as text."""
+    return [F.col(name).try_cast("double").alias(name) for name in COORDINATES]
+
+
+def todays_label() -> str:
+    return utc_now().date().isoformat()
 
 
 def read_landed(spark: SparkSession, landing: str) -> DataFrame:
@@ -80,35 +81,49 @@ def read_landed(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.schema(f"{_RESPONSE_SCHEMA}, run string").parquet(landing)
 
 
-def landed_path(landing: str, service: str) -> str:
-    """The folder with one service's responses, which the ingest jobs take as their input."""
-    return f"{landing}/service={service}"
+def landed_path(landing: str, service: str, run: str | None = None) -> str:
+    """The folder with one service's responses of one or all runs, which the ingest jobs take as input."""
+    return f"{landing}/service={service}" + (f"/run={run}" if run else "")
 
 
-def _coordinates() -> list[Column]:
-    # A hand-kept registry may hold its coordinates as text.
-    return [F.col(name).try_cast("double").alias(name) for name in COORDINATES]
+def _land(visits: DataFrame, services: Services, landing: str, run: str) -> DataFrame:
+    """Make and land the ``visits``, each a city's ``requests`` to one ``service``, that the run still lacks."""
+    if not re.fullmatch(r"[\w.-]+", run):
+        raise ValueError(f"A run's label names a folder, so it cannot be {run!r}")
+    spark = visits.sparkSession
+
+    def identified(rows: DataFrame, start: Column) -> DataFrame:
+        return rows.withColumn("visit", F.struct("city", "service", start.alias("start_date")))
+
+    with lease(Location(spark, landing) / "_leases"):
+        landed = read_landed(spark, landing)
+        made = identified(landed.where(F.col("run") == run), F.col("start_date"))
+        due = identified(visits, F.col("requests")[0]["start_date"]).join(made, "visit", "left_anti")
+        numbered = with_ids(due, "load_id", ["visit"], after=landed.agg(F.max("load_id")).first()[0] or 0)
+        dealt = numbered.drop("visit").repartition(services.tasks or spark.sparkContext.defaultParallelism, "load_id")
+        call_all = partial(_call_all, services=services, schema=to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA)))
+        responses = dealt.mapInArrow(call_all, _RESPONSE_SCHEMA).withColumn("run", F.lit(run))
+        responses.write.mode("append").partitionBy("service", "run").parquet(landing)
+    return read_landed(spark, landing).where(F.col("run") == run)
 
 
-def _requests(feeds: tuple[str, ...], start: date, end: date) -> Column:
+def _requests(feeds: tuple[str, ...], start: Column, end: Column) -> Column:
     def request(feed: str) -> Column:
         if feed == "current":
             values = {"units": "metric", "lang": "fr"}
         else:
             variables = ",".join(VARIABLES[feed].values())
-            values = {"start_date": str(start), "end_date": str(end), "variables": variables, "timezone": "UTC"}
+            values = {"start_date": start, "end_date": end, "variables": variables, "timezone": "UTC"}
         parameters = (F.lit(values.get(name)).cast(kind).alias(name) for name, kind in _PARAMETER_TYPES.items())
         return F.struct(F.lit(feed).alias("feed"), *parameters)
 
     return F.array(*map(request, feeds))
 
 
-def _call_all(
-    batches: Iterator[pa.RecordBatch], services: Services, threads: int, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
+def _call_all(batches: Iterator[pa.RecordBatch], services: Services, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     # Bodies run to megabytes, so answers are handed on in small batches.
-    step = threads * _CALLS_PER_THREAD_AND_BATCH
-    with ThreadPoolExecutor(threads) as pool:
+    step = services.threads * _CALLS_PER_THREAD_AND_BATCH
+    with ThreadPoolExecutor(services.threads) as pool:
         for batch in batches:
             for offset in range(0, batch.num_rows, step):
                 answers = pool.map(partial(_visit, services), batch.slice(offset, step).to_pylist())

@@ -5,12 +5,13 @@ import re
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import record
 from skyledger.functions.csv_text import parse_number, split_cells
 from skyledger.functions.names import FILE_SUFFIX, file_name_of, slug_of_file, star_name
 from skyledger.functions.times import parse_date
-from skyledger.operators.rows import first_per_key, packed, with_computed, without_nan
+from skyledger.operators.rows import first_per_key, packed, spread, with_computed, without_nan
 from skyledger.schemas import COORDINATES, MEASURES
-from skyledger.session import setting
+from skyledger.session import changed_settings
 from skyledger.sources.csv_format import csv_reader, csv_writer
 from skyledger.storage.files import Location
 
@@ -57,7 +58,9 @@ def folder_lines(
         return files.where(F.regexp_count(path, F.lit("/+")) == depth + 1)
 
     files = scan(wholetext=True)
-    lines = file_lines(packed(files.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))))
+    ordinary = files.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
+    # Spark puts the largest files into the first splits, which only evens out over many waves of tasks.
+    lines = file_lines(spread(packed(ordinary), splits_per_core=16))
     if not files.where(size > whole_file_bytes).rdd.getNumPartitions():
         return lines
     position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id())
@@ -87,7 +90,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """
 
     def cell(column: str) -> Column:
-        return F.get("cells", F.col(f"layout.{column}") - 1)
+        return F.get("cells", F.col(f"layout.places.{column}") - 1)
 
     split = with_computed(lines, cells=split_cells(F.col("line")))
     dated = with_computed(split, obs_date=parse_date(cell("obs_date")))
@@ -95,10 +98,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     reason = F.when(too_wide, "too_many_cells").when(F.col("obs_date").isNull(), "bad_date")
     return dated.select(
         "file_name",
-        "layout",
         reason.alias("reason"),
         F.when(reason.isNotNull(), F.col("line")).alias("line"),
-        slug_of_file("file_name").alias("city_slug"),
+        *("layout.city_slug", "layout.title", "layout.lacks"),
         "obs_date",
         *(parse_number(cell(column)).alias(column) for column in _NUMBERS),
         *(F.nullif(cell(column), F.lit("")).alias(column) for column in _TEXTS),
@@ -107,7 +109,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
 def file_has(column: str) -> Column:
     """Whether a parsed line comes from a file with this column in its header."""
-    return F.col(f"layout.{column}") > 0
+    return ~F.array_contains("lacks", column)
 
 
 def export_histories(history: DataFrame, folder: str) -> None:
@@ -127,8 +129,8 @@ def read_exported_histories(spark: SparkSession, folder: str) -> DataFrame:
     types = {"obs_date": "date"} | dict.fromkeys(_NUMBERS, "double") | dict.fromkeys(_TEXTS, "string")
     schema = ", ".join(f"{header} {types[column]}" for column, header in HEADERS.items())
     # Spark would otherwise start a task for each city just to list its folder.
-    with setting(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism):
-        files = packed(csv_reader(spark, f"{schema}, file_name string", free_text=True).csv(folder))
+    with changed_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
+        files = csv_reader(spark, f"{schema}, file_name string", free_text=True).csv(folder)
     return files.select("file_name", *(F.col(header).alias(column) for column, header in HEADERS.items()))
 
 
@@ -149,12 +151,18 @@ def _lines_of_splits(splits: DataFrame) -> DataFrame:
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
     """Add ``layout``, which is worked out once per file.
 
-    It has the ``title`` that the file's name gives, the header's ``width``, and each column's place in the
-    header, counted from 1, or 0 if it is absent.
+    It has the ``city_slug`` and ``title`` that the file's name gives, the header's ``width``, the columns
+    that it ``lacks``, and the ``places`` of the columns in it, counted from 1.
     """
-    places = (F.array_position("names", name).cast("int").alias(column) for column, name in HEADERS.items())
-    layout = F.struct(star_name("file_name").alias("title"), F.array_size("names").alias("width"), *places)
-    return with_computed(files, names=split_cells(header)).withColumn("layout", layout)
+    places = {column: F.array_position("names", name).cast("int") for column, name in HEADERS.items()}
+    layout = record(
+        city_slug=slug_of_file("file_name"),
+        title=star_name("file_name"),
+        width=F.array_size("names"),
+        lacks=F.array_compact(F.array(*(F.when(place == 0, column) for column, place in places.items()))),
+        places=record(**places),
+    )
+    return with_computed(with_computed(files, names=split_cells(header)), layout=layout)
 
 
 def _percent_decoded(text: Column) -> Column:

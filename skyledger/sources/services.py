@@ -38,13 +38,19 @@ def http_get(url: str, parameters: Mapping[str, object], timeout: float) -> tupl
 
 @dataclass(frozen=True)
 class Services:
-    """How to reach the services. The API key is added here, so it is never part of a table or a plan."""
+    """How to reach the services. The API key is added here, so it is never part of a table or a plan.
 
-    api_key: str = field(repr=False)
+    Only the current-conditions service needs a key. At most ``tasks * threads`` calls are open at a time;
+    by default there is a task for each core of the cluster.
+    """
+
+    api_key: str = field(default="", repr=False)
     transport: Transport = http_get
     archive_url: str = ARCHIVE_URL
     current_url: str = CURRENT_URL
     timeout: float = TIMEOUT_SECONDS
+    tasks: int | None = None
+    threads: int = 4
 
     def call(self, request: Mapping[str, object]) -> dict[str, object]:
         """The ``status``, ``body``, ``error`` and ``fetched_at`` for one row of ``plan_requests``."""

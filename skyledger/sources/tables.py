@@ -1,29 +1,79 @@
-"""The input tables of a data folder, each kept as ``<name>.parquet``."""
+"""The input tables of a data folder, and the history store.
+
+A data folder keeps each table as ``<name>.parquet``. The root folder of the daily run is one too: its store
+serves as ``city_history``, and what it has landed as the two tables of responses.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from skyledger.functions.names import slug_of
+from skyledger.operators.rows import spread, without_nan
+from skyledger.schemas import DAY_KEY, TABLES
+from skyledger.sources.fetch import landed_path, typed_coordinates
+from skyledger.storage.files import Location
+from skyledger.storage.table import Table
 
-from skyledger.operators.rows import spread
-from skyledger.schemas import TABLES
+# Within the root folder of the daily run.
+STORE_FOLDER = "history"
+LANDING_FOLDER = "landing"
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def responses_path(spark: SparkSession, data_dir: str, service: str) -> str:
+    """Where a folder has the responses of the ``archive`` or ``current`` service."""
+    landed = landed_path(f"{data_dir}/{LANDING_FOLDER}", service)
+    return landed if Location(spark, landed).exists() else table_path(data_dir, f"{service}_responses")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, which spares Spark a look at the files."""
-    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
+    service, _, kind = name.partition("_")
+    path = responses_path(spark, data_dir, service) if kind == "responses" else table_path(data_dir, name)
+    return spark.read.schema(TABLES[name]).parquet(path)
+
+
+def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
+    """The store at ``path``: every city's days from both sources, unrounded, in hash buckets of its slug.
+
+    A bucket rather than a folder per city keeps the number of files independent of the number of cities.
+    Replacing a history rewrites its bucket and no other. ``buckets`` only matters for a new store.
+    """
+    return Table.bucketed(spark, path, TABLES["city_history"], DAY_KEY, buckets)
+
+
+def stored_history(store: Table) -> DataFrame:
+    """Every stored row, with NaN as null."""
+    return without_nan(store.read())
+
+
+def history_of(store: Table, city: str) -> DataFrame:
+    """One city's stored rows, read from its bucket alone; none if it has no history."""
+    slug = slug_of(F.lit(city))
+    buckets = store.partitions_of(store.spark.range(1).select(slug.alias("city_slug")))
+    return without_nan(store.read(buckets).where(F.col("city_slug") == slug))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "city_history")
+    """A folder's history: its store if the daily run keeps one there, else the table ``city_history``."""
+    store = history_store(spark, f"{data_dir}/{STORE_FOLDER}")
+    return store.read() if store.exists() else read_table(spark, data_dir, "city_history")
 
 
 def read_responses(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    """The landed ``archive`` or ``current`` responses, on enough partitions to parse them in parallel."""
-    return spread(read_table(spark, data_dir, f"{service}_responses"))
+    """A folder's landed ``archive`` or ``current`` responses."""
+    return responses_at(spark, responses_path(spark, data_dir, service), service)
+
+
+def responses_at(spark: SparkSession, path: str, service: str) -> DataFrame:
+    """Landed responses of one service, on enough partitions to parse them in parallel."""
+    return spread(spark.read.schema(TABLES[f"{service}_responses"]).parquet(path))
 
 
 def read_registry(spark: SparkSession, path: str) -> DataFrame:
     """A list of cities with ``city``, ``latitude`` and ``longitude``, from Parquet or a CSV with a header."""
-    return spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    cities = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    return cities.select("city", *typed_coordinates())

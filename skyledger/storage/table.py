@@ -27,27 +27,15 @@ from skyledger.storage.lease import lease
 UNPARTITIONED = "0"
 
 _PART = "part"
-_CORES_PER_BUCKET_OF_YEARS = 64
-# Hashing a few partitions to as few tasks would give some tasks several and others none.
+# Hashing a few buckets to as few tasks would give some tasks several and others none.
 _MIN_WRITE_TASKS = 128
 
 
-def by_hash(spark: SparkSession, column: str, buckets: int | None = None) -> str:
-    """Partitioning into hash buckets of a column, by default one for each core of the cluster."""
-    return f"pmod(xxhash64({column}), {buckets or spark.sparkContext.defaultParallelism})"
-
-
 def by_month(column: str) -> str:
     """Partitioning by the calendar month of a date or timestamp that is never null."""
     return f"year({column}) * 100 + month({column})"
 
 
-def by_year_and_hash(spark: SparkSession, day: str, column: str, buckets: int | None = None) -> str:
-    """Partitioning that confines both a day of all cities and all days of a few cities to a small part."""
-    buckets = buckets or max(1, spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET_OF_YEARS)
-    return f"cast(year({day}) as bigint) * {buckets} + {by_hash(spark, column, buckets)}"
-
-
 @dataclass(frozen=True)
 class Written:
     """The rows that one write added, and the partitions that they fell in."""
@@ -66,9 +54,14 @@ class Written:
 
 @dataclass
 class Version:
-    """What a table consists of after ``number`` writes."""
+    """What a table consists of after ``number`` writes.
+
+    That is the ``folders`` of each partition, and the rows of an ``adopted`` Parquet table outside the
+    partitions that have been ``rewritten`` since.
+    """
 
     partitioning: str
+    buckets: int | None = None
     number: int = 0
     folders: dict[int, list[str]] = field(default_factory=dict)
     adopted: str | None = None
@@ -81,12 +74,21 @@ class Version:
     def partition(self) -> Column:
         return F.expr(self.partitioning).cast("bigint")
 
+    def drop(self, partitions: Collection[int] | None) -> None:
+        """Forget the rows of some or all partitions."""
+        for part in list(self.folders) if partitions is None else partitions:
+            self.folders.pop(part, None)
+        if self.adopted and partitions:
+            self.rewritten = sorted({*self.rewritten, *partitions})
+        if partitions is None or len(self.rewritten) == self.buckets:
+            self.adopted, self.rewritten = None, []
+
 
 class Table:
     """The table at ``path``, which counts as empty until it is first written.
 
-    ``partitioning`` is a SQL expression with a bounded number of integer values. The first write fixes it
-    for the life of the table. Rows are sorted by ``order`` within each file.
+    ``partitioning`` is a SQL expression with integer values, of which one write should meet only a few; for
+    many, see ``bucketed``. The first write fixes it for the life of the table.
     """
 
     def __init__(
@@ -95,15 +97,29 @@ class Table:
         path: str | os.PathLike,
         schema: StructType | str,
         partitioning: str = UNPARTITIONED,
+        buckets: int | None = None,
         order: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        self._partitioning = partitioning
+        self._layout = (partitioning, buckets)
         self._order = order
         self._holder: int | None = None
 
+    @staticmethod
+    def bucketed(
+        spark: SparkSession, path: str | os.PathLike, schema: str, order: Sequence[str], buckets: int | None = None
+    ) -> Table:
+        """A table sorted by ``order`` within hash buckets of its first column, by default one per core."""
+        buckets = buckets or spark.sparkContext.defaultParallelism
+        return Table(spark, path, schema, f"pmod(xxhash64({order[0]}), {buckets})", buckets, order)
+
+    def partitioned_alike(self, path: str | os.PathLike, schema: StructType | str) -> Table:
+        """Another table whose rows fall in the same partitions as those of this one."""
+        version = self.version()
+        return Table(self.spark, path, schema, version.partitioning, version.buckets, self._order)
+
     def __str__(self) -> str:
         return str(self._root)
 
@@ -113,7 +129,7 @@ class Table:
             latest = (self._root / "_versions").last_name("*.json")
             number = int(latest.removesuffix(".json")) if latest else 0
         if number == 0:
-            return Version(self._partitioning)
+            return Version(*self._layout)
         return Version(**json.loads(self._version_file(number).read_text()))
 
     def exists(self) -> bool:
@@ -171,7 +187,7 @@ class Table:
         with self.exclusive():
             if self.version().number:
                 raise FileExistsError(f"The table at {self} has already been written")
-            self._publish(Version(self._partitioning, adopted=Location(self.spark, parquet_path).qualified()))
+            self._publish(Version(*self._layout, adopted=Location(self.spark, parquet_path).qualified()))
         return self
 
     def append(self, rows: DataFrame) -> Written:
@@ -182,12 +198,7 @@ class Table:
         with self.exclusive():
             version = self.version()
             written = self._write(rows, version)
-            if partitions is None:
-                version = Version(version.partitioning, version.number)
-            for part in partitions or ():
-                version.folders.pop(part, None)
-            if version.adopted:
-                version.rewritten = sorted({*version.rewritten, *partitions})
+            version.drop(partitions)
             for part, folder in written.items():
                 version.folders.setdefault(part, []).append(folder)
             if written or partitions is None or partitions:
@@ -222,9 +233,9 @@ class Table:
     def _write(self, rows: DataFrame, version: Version) -> dict[int, str]:
         name = f"write-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, version.partition.alias(_PART))
-        if version.partitioning != UNPARTITIONED:
-            # Rebalancing gathers a small partition in one file and spreads a large one over many tasks.
-            tasks = max(_MIN_WRITE_TASKS, self.spark.sparkContext.defaultParallelism)
+        if version.buckets:
+            # Rebalancing gathers a small bucket in one file and spreads a large one over many tasks.
+            tasks = max(_MIN_WRITE_TASKS, version.buckets)
             rows = rows.hint("rebalance", tasks, _PART).sortWithinPartitions(_PART, *self._order)
         rows.write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")

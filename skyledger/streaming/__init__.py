@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables up to date as responses and readings land.
 
-No row is ever too late for these jobs, so none has a watermark. What they must remember in proportion to
-their input is kept in partitioned tables rather than in the state store. Every batch is applied in a way
-that a repeat cannot change, which is what lets a job resume from its checkpoint after any stop.
+No row is ever too late for these jobs, so none has a watermark. What they must remember is kept in RocksDB
+state or in partitioned tables, never on the heap. Every batch is applied in a way that a repeat cannot
+change, which is what lets a job resume from its checkpoint after any stop.
 """

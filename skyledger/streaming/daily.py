@@ -1,35 +1,59 @@
 """Daily summaries that follow their input as it arrives late, twice or revised."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.functions.times import day_of
-from skyledger.schemas import DAY_KEY, MEASURES
+from skyledger.functions.arrays import array_sum
+from skyledger.functions.times import HOUR, day_of, micros
+from skyledger.operators.rows import last_per_key, without_nan
+from skyledger.schemas import DAY_KEY, HOURLY_MEASURES, MEASURES
 from skyledger.sources.current import delivered_readings
-from skyledger.sources.readings import daily_means, hourly_means
+from skyledger.sources.readings import LOAD_ORDER, hourly_means
 from skyledger.sources.responses import once_each
-from skyledger.storage.table import Table, by_year_and_hash
+from skyledger.storage.table import Table, by_month
 from skyledger.streaming.sinks import Progress, recompute_touched
 
 _MEANS = "humidity double, pressure double, wind_speed double"
+_CITY_DAY = ("city", "obs_date")
+_HOURS_PER_DAY = 24
 
 
-def hourly_means_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
-    schema = f"city string, obs_date date, hours bigint, {_MEANS}"
-    return Table(spark, path, schema, by_year_and_hash(spark, "obs_date", "city", buckets))
+def hourly_means_table(spark: SparkSession, path: str) -> Table:
+    """Partitioned by year, as a single load may reach back over many months."""
+    return Table(spark, path, f"city string, obs_date date, hours bigint, {_MEANS}", "year(obs_date)")
 
 
-def polled_days_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
+def polled_days_table(spark: SparkSession, path: str) -> Table:
+    """Partitioned by month, as polls arrive within days."""
     extremes = "temp_min double, temp_max double, max_rain_1h double"
     schema = f"city_slug string, obs_date date, readings bigint, {extremes}, {_MEANS}"
-    return Table(spark, path, schema, by_year_and_hash(spark, "obs_date", "city_slug", buckets))
+    return Table(spark, path, schema, by_month("obs_date"))
 
 
 def follow_hourly_means(hourly: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
-    """Keep ``daily_means`` up to date: a newer version of an hour replaces its share, an older one does not."""
-    dated = hourly.withColumn("obs_date", day_of("obs_ts"))
-    return recompute_touched(dated, ("city", "obs_date"), daily_means, result, progress)
+    """Keep ``daily_means`` up to date: a newer version of an hour replaces its share, an older one does not.
+
+    The state has one row per city and day, with a slot for the newest version of each hour. It does not
+    grow when hours are fetched again, and a batch never reads the hours of an earlier one. Times that are
+    not on the hour get a row for their ``offset`` from it, and a day's rows are added up in the end.
+    """
+    version = F.struct(*LOAD_ORDER, *HOURLY_MEASURES)
+    slots = F.array(*(F.max(F.when(F.col("hour") == hour, version)) for hour in range(_HOURS_PER_DAY)))
+    timing = {"obs_date": day_of("obs_ts"), "hour": F.hour("obs_ts"), "offset": F.pmod(micros("obs_ts"), F.lit(HOUR))}
+    days = without_nan(hourly).withColumns(timing).groupBy(*_CITY_DAY, "offset").agg(slots.alias("slots"))
+
+    def filled(field: str) -> Column:
+        return F.array_compact(F.col("slots")[field])
+
+    totals = days.select(
+        *_CITY_DAY,
+        "offset",
+        F.array_size(filled("load_id")).alias("hours"),
+        *(F.array_size(filled(measure)).alias(f"{measure}_hours") for measure in HOURLY_MEASURES),
+        *(array_sum(filled(measure)).alias(f"{measure}_total") for measure in HOURLY_MEASURES),
+    )
+    return recompute_touched(totals, _CITY_DAY, _means_of_totals, result, progress, mode="update")
 
 
 def follow_polled_days(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
@@ -47,3 +71,9 @@ def summarize_polls(readings: DataFrame) -> DataFrame:
         F.max("precipitation").alias("max_rain_1h"),
         *hourly_means(),
     )
+
+
+def _means_of_totals(totals: DataFrame) -> DataFrame:
+    means = (F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_hours")).alias(name) for name in HOURLY_MEASURES)
+    latest = last_per_key(totals, [*_CITY_DAY, "offset"], ["batch"])
+    return latest.groupBy(*_CITY_DAY).agg(F.sum("hours").alias("hours"), *means)

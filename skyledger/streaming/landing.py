@@ -1,13 +1,12 @@
 """Folders of landed rows as streams."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skyledger.operators.rows import in_ranges
 from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_path
 from skyledger.streaming.sinks import Progress
@@ -22,23 +21,20 @@ def landed_stream(spark: SparkSession, folder: str, schema: StructType | str) ->
 
 
 def replay(
-    rows: DataFrame,
-    arrival: Sequence[str],
-    job: Callable[[DataFrame, Progress], StreamingQuery],
-    deliveries: int = 3,
+    rows: DataFrame, arrival: Column, job: Callable[[DataFrame, Progress], StreamingQuery], deliveries: int = 3
 ) -> None:
     """Put a table through a streaming ``job``, as a backfill or a rehearsal.
 
-    The rows land in ``deliveries`` of similar size, in ``arrival`` order. After each one the job is started
-    again from its checkpoint and runs until it has caught up.
+    ``arrival`` is a number that grows with time. Its range is cut into equal periods, and the rows of each
+    land together, unchanged. After each of these ``deliveries`` the job is started again from its
+    checkpoint and runs until it has caught up.
     """
     spark = rows.sparkSession
     root = Location(spark, scratch_path(spark, "replay"))
     waiting, landed = root / "waiting", root / "landed"
-    files = spark.sparkContext.defaultParallelism
-    in_order = in_ranges(rows, arrival, deliveries * files)
-    numbered = in_order.withColumn("delivery", F.floor(F.spark_partition_id() / files))
-    numbered.write.partitionBy("delivery").parquet(str(waiting))
+    first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+    period = F.least(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
+    rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(str(waiting))
 
     landed.make_folder()
     stream, progress = landed_stream(spark, str(landed), rows.schema), Progress(str(root / "progress"))

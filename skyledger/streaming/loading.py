@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.names import slug_of
 from skyledger.plans.concurrency import side_by_side
-from skyledger.plans.ingest import add_readings, complete_loads, history_rows, replace_histories
+from skyledger.plans.ingest import add_readings, complete_loads, load_days, replace_histories
+from skyledger.schemas import HISTORY_COLUMNS
 from skyledger.sources.archive import check_archive
 from skyledger.sources.current import check_current
 from skyledger.sources.readings import LOAD_ORDER
@@ -16,7 +17,7 @@ from skyledger.sources.responses import is_accepted, quarantine
 from skyledger.storage.files import Location
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table
-from skyledger.streaming.sinks import Progress, for_each_batch
+from skyledger.streaming.sinks import Progress, for_each_batch, with_batch
 
 ARRIVAL_ORDER = ("landed_at", "request_id")
 
@@ -44,14 +45,14 @@ def follow_archive(
     feeds the same store.
     """
     checked = check_archive(responses)
-    waiting = Table(store.spark, f"{progress.folder}/responses", _numbered(checked, 0).schema, "batch")
+    waiting = Table(store.spark, f"{progress.folder}/responses", with_batch(checked).schema, "batch")
     original = _starting_version(store, progress)
 
     def replace_changed(number: int) -> None:
         accepted = waiting.read().where(is_accepted())
         with materialized(_changed_loads(accepted, number)) as changes:
             batches = waiting.partitions_of(accepted.join(changes, "load_id", "left_semi"))
-            rows = history_rows(waiting.read(batches).where(is_accepted()), changes)
+            rows = load_days(waiting.read(batches).where(is_accepted()), changes).select(*HISTORY_COLUMNS)
             # A city loses its only load if a retry of that load names another city. Its old history returns.
             orphans = changes.where(F.col("load_id").isNull())
             if not orphans.isEmpty():
@@ -59,16 +60,12 @@ def follow_archive(
             replace_histories(store, changes.select("city_slug"), rows, keep_current)
 
     def apply(batch: DataFrame, number: int) -> None:
-        arrived = waiting.overwrite(_numbered(batch, number), [number])
+        arrived = waiting.overwrite(with_batch(batch, number), [number])
         side_by_side(store.spark, partial(replace_changed, number), partial(quarantine, arrived.rows, rejects))
 
     return for_each_batch(checked, store, progress, apply)
 
 
-def _numbered(checked: DataFrame, number: int) -> DataFrame:
-    return checked.withColumn("batch", F.lit(number).cast("bigint"))
-
-
 def _starting_version(store: Table, progress: Progress) -> int:
     """The version that the store had when this stream was first started."""
     note = Location(store.spark, progress.folder) / "starting-version"

@@ -4,30 +4,32 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from skyledger.analytics.series import days
 from skyledger.functions.times import MINUTE, micros
 from skyledger.operators.rows import stacked
 from skyledger.operators.runs import run_number
 from skyledger.schemas import MEASURES
+from skyledger.session import changed_settings
 from skyledger.sources.current import check_current, delivered_readings
 from skyledger.sources.responses import is_accepted
 from skyledger.storage.scratch import materialized
-from skyledger.storage.table import Table, by_hash
-from skyledger.streaming.sinks import Progress, for_each_batch, recompute_touched
+from skyledger.storage.table import Table
+from skyledger.streaming.sinks import STATE_SETTINGS, Progress, for_each_batch, recompute_touched
 
 ALERT_SCHEMA = "request_id bigint, kind string, city_slug string, fetched_at timestamp_ntz, value double, record double"
 
+_FAILURE = ("request_id", "city", "fetched_at")
+
 
 def conditions_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     measures = ", ".join(f"{measure} double" for measure in MEASURES)
     reading = f"request_id bigint, fetched_at timestamp_ntz, {measures}"
     schema = f"city string, last_polled_at timestamp_ntz, {reading}, stale boolean"
-    return Table(spark, path, schema, by_hash(spark, "city", buckets))
+    return Table.bucketed(spark, path, schema, ["city"], buckets)
 
 
 def outage_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     schema = "city string, start_at timestamp_ntz, end_at timestamp_ntz, failures bigint"
-    return Table(spark, path, schema, by_hash(spark, "city", buckets))
+    return Table.bucketed(spark, path, schema, ["city"], buckets)
 
 
 def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
@@ -49,13 +51,6 @@ def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -
     return for_each_batch(conditions, result, progress, apply, mode="update")
 
 
-def monthly_records(history: DataFrame, min_days: int = 10) -> DataFrame:
-    """Each city's ``high`` and ``low`` for each calendar month, null unless ``min_days`` days have one."""
-    months = days(history).groupBy("city_slug", F.month("obs_date").alias("month"))
-    extremes = {"high": F.max, "low": F.min}
-    return months.agg(*(F.when(F.count(kind) >= min_days, pick(kind)).alias(kind) for kind, pick in extremes.items()))
-
-
 def follow_records(responses: DataFrame, progress: Progress, records: DataFrame, alerts: str) -> StreamingQuery:
     """Append an alert to the Parquet folder ``alerts`` for each reading beyond its ``monthly_records``.
 
@@ -73,12 +68,13 @@ def follow_records(responses: DataFrame, progress: Progress, records: DataFrame,
         .select("request_id", "kind", "city_slug", "fetched_at", "value", "record")
         .dropDuplicates(["request_id", "kind"])
     )
-    return progress.writer(raised).format("parquet").start(alerts)
+    with changed_settings(raised.sparkSession, STATE_SETTINGS):
+        return progress.writer(raised).format("parquet").start(alerts)
 
 
 def follow_outages(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
     """Keep ``outages`` up to date. A late failure may join two outages, so a city's are replaced together."""
-    failures = check_current(responses).where(~is_accepted()).select("request_id", "city", "fetched_at")
+    failures = check_current(responses).where(~is_accepted()).select(*_FAILURE)
     return recompute_touched(failures, ["city"], outages, result, progress)
 
 
@@ -89,7 +85,7 @@ def outages(failures: DataFrame, max_gap_minutes: int = 30, min_failures: int =
     slots are sorted, so a city that fails without pause does not flood one task.
     """
     max_gap = max_gap_minutes * MINUTE
-    slots = failures.distinct().groupBy("city", F.floor(micros("fetched_at") / max_gap)).agg(
+    slots = failures.select(*_FAILURE).distinct().groupBy("city", F.floor(micros("fetched_at") / max_gap)).agg(
         F.min("fetched_at").alias("start_at"), F.max("fetched_at").alias("end_at"), F.count("*").alias("failures")
     )
     clock = Window.partitionBy("city").orderBy("start_at")

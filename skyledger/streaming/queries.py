@@ -5,27 +5,27 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.ingest import FETCH_ORDER
-from skyledger.plans.store import stored_history, trial_rejects, trial_store
-from skyledger.sources.readings import LOAD_ORDER
-from skyledger.sources.tables import read_history, read_table
+from skyledger.analytics.extremes import monthly_records
+from skyledger.functions.times import micros
+from skyledger.plans.trials import trial_rejects, trial_store
+from skyledger.sources.tables import read_history, read_table, stored_history
 from skyledger.storage.scratch import materialize, scratch_path
-from skyledger.streaming import daily, ingest, monitoring
+from skyledger.streaming import daily, loading, monitoring
 from skyledger.streaming.landing import replay
 
 
 def stream_current_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after each empty day has received the first current reading to arrive for it."""
     store = trial_store(spark, data_dir)
-    _replay_polls(spark, data_dir, ingest.follow_current, store=store, rejects=trial_rejects(spark))
+    _replay_polls(spark, data_dir, loading.follow_current, store=store, rejects=trial_rejects(spark))
     return stored_history(store)
 
 
 def stream_archive_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after histories have been replaced by archive loads as they became complete."""
     store = trial_store(spark, data_dir)
-    job = partial(ingest.follow_archive, store=store, rejects=trial_rejects(spark))
-    replay(read_table(spark, data_dir, "archive_responses"), FETCH_ORDER, job)
+    job = partial(loading.follow_archive, store=store, rejects=trial_rejects(spark))
+    replay(read_table(spark, data_dir, "archive_responses"), micros("fetched_at"), job)
     return stored_history(store)
 
 
@@ -33,7 +33,7 @@ def stream_hourly_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily means of the hourly measures, kept up to date load by load."""
     result = daily.hourly_means_table(spark, scratch_path(spark, "hourly-means"))
     job = partial(daily.follow_hourly_means, result=result)
-    replay(read_table(spark, data_dir, "hourly_readings"), LOAD_ORDER, job)
+    replay(read_table(spark, data_dir, "hourly_readings"), micros("fetched_at"), job)
     return result.read()
 
 
@@ -53,7 +53,7 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings that went beyond anything in their city's history for that calendar month."""
-    records = materialize(monitoring.monthly_records(read_history(spark, data_dir)))
+    records = materialize(monthly_records(read_history(spark, data_dir)))
     alerts = scratch_path(spark, "alerts")
     _replay_polls(spark, data_dir, monitoring.follow_records, records=records, alerts=alerts)
     return spark.read.schema(monitoring.ALERT_SCHEMA).parquet(alerts)
@@ -67,4 +67,4 @@ def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replay_polls(spark: SparkSession, data_dir: str, job: Callable, **targets) -> None:
-    replay(read_table(spark, data_dir, "current_responses"), ingest.ARRIVAL_ORDER, partial(job, **targets))
+    replay(read_table(spark, data_dir, "current_responses"), micros("landed_at"), partial(job, **targets))

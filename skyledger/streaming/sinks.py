@@ -4,15 +4,24 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.operators.rows import in_date_range
 from skyledger.operators.skew import splittable_join
+from skyledger.session import changed_settings
 from skyledger.storage.table import Table
 
 # How long a batch waits for another job that is writing the same table.
 WAIT_SECONDS = 3600.0
 
+# State grows with the number of cities, so it is kept off the heap and only its changes are checkpointed.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -38,7 +47,13 @@ def for_each_batch(
         with target.exclusive(WAIT_SECONDS):
             apply(batch, number)
 
-    return progress.writer(stream).outputMode(mode).foreachBatch(exclusively).start()
+    with changed_settings(stream.sparkSession, STATE_SETTINGS):
+        return progress.writer(stream).outputMode(mode).foreachBatch(exclusively).start()
+
+
+def with_batch(rows: DataFrame, number: int = 0) -> DataFrame:
+    """The rows marked with the number of the ``batch`` that brought them."""
+    return rows.withColumn("batch", F.lit(number).cast("bigint"))
 
 
 def recompute_touched(
@@ -47,21 +62,20 @@ def recompute_touched(
     compute: Callable[[DataFrame], DataFrame],
     result: Table,
     progress: Progress,
+    mode: str = "append",
 ) -> StreamingQuery:
     """Keep ``result`` equal to ``compute`` of all rows so far, redoing only the keys that a batch touches.
 
-    ``compute`` must treat each key on its own and ignore repeated rows. The rows are appended to a log that
-    is partitioned like ``result``, so a batch reads and rewrites only the partitions that it falls in. If
-    ``obs_date`` is part of the key, it also skips the parts of the log outside its own range of dates.
+    ``compute`` gets the rows ``with_batch``. It must treat each key on its own and ignore repeated rows.
+    The rows are appended to a log that is partitioned like ``result``, so a batch reads and rewrites only
+    the partitions that it falls in.
     """
-    by_date = [name for name in key if name == "obs_date"]
-    log = Table(result.spark, f"{progress.folder}/log", stream.schema, result.version().partitioning, by_date)
+    log = result.partitioned_alike(f"{progress.folder}/log", with_batch(stream).schema)
 
-    def apply(batch: DataFrame, _: int) -> None:
-        arrived = log.append(batch)
-        keys, logged = arrived.rows.select(*key).distinct(), log.read(arrived.partitions)
-        if by_date:
-            logged = logged.where(in_date_range(arrived.rows))
-        result.replace(keys, compute(splittable_join(logged, keys, key, "left_semi")), arrived.partitions)
+    def apply(batch: DataFrame, number: int) -> None:
+        arrived = log.append(with_batch(batch, number))
+        keys = arrived.rows.select(*key).distinct()
+        touched = splittable_join(log.read(arrived.partitions), keys, key, "left_semi")
+        result.replace(keys, compute(touched), arrived.partitions)
 
-    return for_each_batch(stream, result, progress, apply)
+    return for_each_batch(stream, result, progress, apply, mode)

@@ -5,11 +5,13 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from skyledger.cli import API_KEY_VARIABLE, main
-from skyledger.plans.store import history_store
-from skyledger.sources.tables import read_registry, table_path
+from skyledger.cli import main
+from skyledger.commands import API_KEY_VARIABLE
+from skyledger.plans.daily_run import EmptyHistoryError
+from skyledger.sources.tables import history_store, read_registry, table_path
 from skyledger.streaming.monitoring import conditions_table
 from tests.building import arrow_table, day, load, poll, stored, write_tables
+from tests.comparing import assert_same_rows
 
 
 def run(*words: str, **options) -> None:
@@ -41,6 +43,41 @@ def test_batch_commands(spark, tmp_path, capsys):
     assert capsys.readouterr().out.startswith(str(store))
 
 
+def exported_facts(spark, folder: Path, *columns: str):
+    return spark.read.csv(str(folder / "fact_weather.csv"), header=True, inferSchema=True).select(*columns)
+
+
+def test_the_stages_can_run_one_by_one(spark, tmp_path):
+    whole = land(tmp_path / "whole", "archive_responses", load(1, "A", [day(2), day(3)], 1.0))
+    short = land(tmp_path / "short", "archive_responses", load(2, "A", [day(1), day(3)], 2.0))
+    polls = land(tmp_path / "polls", "current_responses", [poll(1, "A")])
+    store, warehouse = tmp_path / "store", tmp_path / "warehouse"
+
+    run("load-archive", archive=whole, store=store, rejects=tmp_path / "rejects")
+    run("extend-star", store=store, warehouse=warehouse)
+    run("merge-archive", archive=short, store=store, rejects=tmp_path / "rejects")
+    run("load-current", current=polls, store=store, rejects=tmp_path / "rejects")
+    run("extend-star", store=store, warehouse=warehouse, export=tmp_path / "grown")
+    run("export-star", "--harmonize", store=store, export=tmp_path / "rebuilt")
+
+    grown = exported_facts(spark, tmp_path / "grown", "id", "date_id", "temperature_2m_min")
+    assert_same_rows(grown, [(1, 1, 1.0), (2, 2, 1.0), (3, 3, 2.0), (4, 4, 3.0)])
+    rebuilt = exported_facts(spark, tmp_path / "rebuilt", "date_id", "temperature_2m_min", "wind_speed")
+    assert_same_rows(rebuilt, [(1, 2.0, 9.0), (2, 1.0, 9.0), (3, 2.0, 9.0), (4, 3.0, 9.0)])
+
+
+def test_a_star_straight_from_files_is_never_replaced_by_an_empty_one(spark, tmp_path):
+    for name in ("files", "empty"):
+        (tmp_path / name).mkdir()
+    (tmp_path / "files" / "meteo_a.csv").write_text("time,source,humidity\n2020-01-01,open-meteo,\n")
+    targets = {"rejects": tmp_path / "lines", "export": tmp_path / "star"}
+    run("star-from-csv", folder=tmp_path / "files", **targets)
+    with pytest.raises(EmptyHistoryError):
+        run("star-from-csv", folder=tmp_path / "empty", **targets)
+    facts = exported_facts(spark, tmp_path / "star", "humidity", "precipitation_sum", "rainy_day")
+    assert_same_rows(facts, [(0.0, None, 0)])
+
+
 def test_streaming_commands(spark, tmp_path):
     july = [stored("b", day(183 + number), 0.0) for number in range(10)]
     polls = land(tmp_path / "polls", "current_responses", [poll(1, "A"), poll(2, "B")])

@@ -11,10 +11,12 @@ from urllib.parse import urlencode
 
 import pytest
 
-from skyledger.plans.refresh import Locations, refresh
+from skyledger.catalog import QUERIES
+from skyledger.plans.daily_run import Locations, backfill, fetch_and_refresh, refresh, write_report_inputs
 from skyledger.sources.fetch import fetch_and_land, landed_path, plan_requests, read_landed
 from skyledger.sources.services import Services, http_get
-from tests.building import NAN, city, current_body, daily_body, day, frame, hourly_body
+from skyledger.sources.tables import history_store
+from tests.building import NAN, city, current_body, daily_body, day, frame, hourly_body, stored
 from tests.comparing import assert_same_rows
 
 KEY = "made up/key"
@@ -91,6 +93,37 @@ def test_landed_responses_feed_the_daily_run(spark, fetch, tmp_path):
     assert_same_rows(facts, [("Fine", 1, 3.0), ("Fine", 2, 3.0)])
 
 
+def test_the_whole_daily_run_leaves_a_folder_that_the_queries_can_read(spark, call_log, tmp_path):
+    cities, root = frame(spark, "cities", CITIES), str(tmp_path / "root")
+    for _ in range(2):
+        star = fetch_and_refresh(cities, Services(KEY, partial(weather, call_log)), root, "first")
+    assert (star.fact_weather.count(), len(list(call_log.iterdir()))) == (2, 9)
+
+    write_report_inputs(cities, root)
+    assert_same_rows(QUERIES["city_heat"](spark, root), [("fine", 2, 3.0, 5.0, 1)])
+    assert_same_rows(QUERIES["join_daily_hourly"](spark, root).select("city", "obs_date"), [("Fine", day(1))])
+    assert QUERIES["city_registry_audit"](spark, root).where("has_history").first().city == "Fine"
+    assert sum(row.requests for row in QUERIES["feed_health"](spark, root).collect()) == 9
+    assert QUERIES["ingest_current"](spark, root).count() == 2
+
+
+def test_a_backfill_asks_only_for_missing_days_and_keeps_the_others(spark, call_log, tmp_path):
+    root = str(tmp_path / "root")
+    store = history_store(spark, Locations.under(root, "any").store)
+    store.append(frame(spark, "city_history", [stored("a", day(2), 0.0), stored("b", day(9), 0.0)]))
+    cities, services = frame(spark, "cities", [city("A")]), Services(transport=partial(weather, call_log))
+    for label in ("first", "first", "second"):
+        backfill(cities, services, root, label, day(1), day(3))
+    assert len(list(call_log.iterdir())) == 4
+    expected = [("a", day(1), 1.0), ("a", day(2), 0.0), ("a", day(3), 1.0), ("b", day(9), 0.0)]
+    assert_same_rows(store.read().select("city_slug", "obs_date", "temp_min"), expected)
+
+
+def test_a_label_must_be_fit_to_name_a_folder(fetch):
+    with pytest.raises(ValueError, match="label"):
+        fetch(CITIES, "../elsewhere")
+
+
 def test_a_hanging_call_is_given_up():
     started = time.monotonic()
     answer = Services(KEY, lambda *_: time.sleep(30), timeout=0.2).call(CURRENT_REQUEST)

@@ -9,9 +9,8 @@ from skyledger import sql
 from skyledger.plans.maintenance import bad_line_table, import_lines, readable_lines
 from skyledger.plans.observations import cleaned_lines
 from skyledger.plans.star import build_star
-from skyledger.plans.store import history_store
 from skyledger.sources.history_csv import HEADERS, export_histories, file_lines, folder_lines
-from skyledger.sources.tables import read_table
+from skyledger.sources.tables import history_store, read_table
 from tests.building import NAN, day, frame, stored
 from tests.comparing import assert_matches_sql, assert_same_rows
 

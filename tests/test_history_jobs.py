@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 import pytest
 
 from skyledger.plans import ingest, maintenance
-from skyledger.plans.store import history_store
 from skyledger.sources.readings import combine_feeds
 from skyledger.sources.responses import reject_table
+from skyledger.sources.tables import history_of, history_store
 from tests.building import NAN, NOON, archive_call, city, day, frame, hour, load, poll, stored
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_every_commit
@@ -52,6 +52,21 @@ def test_only_complete_loads_replace_a_history(spark, store, rejects, keep_curre
     assert_same_rows(rejects.read().select("request_id", "reason", "body"), [(31, "http", "{}")])
 
 
+def test_a_merged_load_changes_only_its_own_days(spark, store, rejects):
+    calls = [*load(1, "A", [day(3), day(4)], 1.0), *load(2, "a", [day(4), day(5)], 2.0, fetched_at=NOON - timedelta(1))]
+    stopped_at_every_commit(lambda: ingest.merge_archive(frame(spark, "archive_responses", calls), store, rejects))
+    merged = [("a", day(number), temp) for number, temp in enumerate([0.0, 0.0, 1.0, 1.0, 2.0], start=1)]
+    assert_same_rows(contents(store), [*merged, ("a", None, 0.0), ("b", day(1), 0.0)])
+
+
+def test_one_history_is_read_from_its_bucket_alone(spark, tmp_path):
+    store = history_store(spark, str(tmp_path), buckets=4)
+    store.append(frame(spark, "city_history", (stored(f"town_{number}", day(1)) for number in range(20))))
+    history = history_of(store, "Town 7")
+    assert [row.city_slug for row in history.collect()] == ["town_7"] and len(history.inputFiles()) == 1
+    assert history_of(store, "Nowhere").isEmpty()
+
+
 def test_an_empty_load_empties_the_history(spark, store, rejects):
     ingest.load_archive(frame(spark, "archive_responses", load(1, "A", [])), store, rejects)
     assert_same_rows(contents(store), [("b", day(1), 0.0)])
@@ -103,3 +118,13 @@ def test_compaction_accounts_for_every_row(spark, store, tmp_path):
             *(("b", day(1), temp, "surplus", 1) for temp in (0.0, -1.0)),
         ],
     )
+
+
+def test_compaction_merges_appended_files_and_then_has_nothing_to_do(spark, tmp_path):
+    store = history_store(spark, str(tmp_path / "store"))
+    discards = maintenance.discard_table(spark, str(tmp_path / "discards"))
+    for number in (1, 2):
+        store.append(frame(spark, "city_history", [stored("a", day(number))]))
+    for _ in range(2):
+        assert maintenance.compact(store, discards).count() == 2
+    assert (len(store.read().inputFiles()), store.version().number) == (1, 3)

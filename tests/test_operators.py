@@ -14,6 +14,7 @@ from skyledger.analytics.geography import located
 from skyledger.functions.geo import EARTH_RADIUS_KM
 from skyledger.operators import quantiles
 from skyledger.operators.components import connected_components
+from skyledger.operators.date_sets import date_block, date_mask, date_runs
 from skyledger.operators.numbering import with_ids, with_ranks
 from skyledger.operators.rows import in_ranges
 from skyledger.operators.similarity import nearest_vectors
@@ -74,6 +75,19 @@ def test_statistics_from_frequencies_equal_numpy(spark):
     assert_same_rows(summary, expected)
 
 
+def test_runs_of_dates_cross_blocks_and_the_epoch(spark):
+    dice = random.Random(8)
+    series = {share: [n for n in range(-200, 200) if dice.random() < share] for share in (0.1, 0.9, 1.0)}
+    expected = []
+    for share, numbers in series.items():
+        starts, ends = ([n for n in numbers if n + step not in numbers] for step in (-1, 1))
+        expected += [(share, start, end) for start, end in zip(starts, ends)]
+    rows = spark.createDataFrame([(share, n) for share in series for n in series[share] * 2], "share double, n int")
+    blocks = rows.withColumn("obs_date", F.date_from_unix_date("n")).groupBy("share", date_block())
+    runs = date_runs(blocks.agg(date_mask().alias("mask")), ["share"])
+    assert_same_rows(runs.select("share", F.unix_date("start_date"), F.unix_date("end_date")), expected)
+
+
 def test_tiled_join_equals_a_plain_join(spark):
     members = spark.range(90).select(F.least(F.col("id") % 9, F.lit(3)).alias("key"), F.col("id").alias("member"))
     probes = spark.range(12).select((F.col("id") % 6).alias("key"), F.col("id").alias("probe"))

@@ -6,12 +6,11 @@ from pathlib import Path
 
 import pytest
 
+from skyledger.plans.daily_run import EmptyHistoryError, Locations, refresh
 from skyledger.plans.observations import cleaned, harmonized
-from skyledger.plans.refresh import EmptyHistoryError, Locations, refresh
 from skyledger.plans.star import build_star
-from skyledger.plans.store import history_store
 from skyledger.plans.warehouse import Warehouse
-from skyledger.sources.tables import read_history, table_path
+from skyledger.sources.tables import history_store, read_history, table_path
 from skyledger.storage.lease import BusyError
 from tests.building import archive_call, city, daily_body, day, frame, hourly_body, load, poll, stored, write_tables
 from tests.comparing import assert_same_rows
@@ -43,7 +42,11 @@ EXPORT = {
         "2020-01-05,4,2020,1,5",
     ],
     "dim_ville.csv": ["nom,latitude,longitude,ville_id", "New York,40.71,-74.0,1"],
-    "dim_source.csv": ["source_id,nom_source,description", "1,open-meteo,API historique", "2,openweather,API temps réel"],
+    "dim_source.csv": [
+        "source_id,nom_source,description",
+        "1,open-meteo,API historique",
+        "2,openweather,API temps réel",
+    ],
     "fact_weather.csv": [
         "date_id,ville_id,source_id,temperature_2m_min,temperature_2m_max,temp_mean,precipitation_sum,"
         "humidity,pressure,wind_speed,rainy_day,id",
@@ -103,7 +106,7 @@ def test_a_move_doubles_facts_unless_coordinates_are_matched(spark):
     keys = ["id", "city_id", "date_id", "temp_mean"]
     doubled = [(1, 1, 1, 0.0), (2, 1, 2, 0.0), (3, 2, 1, 0.0), (4, 2, 2, 0.0)]
     assert_same_rows(build_star(cleaned(history)).fact_weather.select(keys), doubled)
-    matched = build_star(harmonized(history), match_coordinates=True)
+    matched = build_star(harmonized(history), corrected=True)
     assert_same_rows(matched.fact_weather.select(keys), [(1, 1, 1, None), (2, 2, 2, None)])
 
 

@@ -81,6 +81,16 @@ def test_the_first_write_fixes_the_partitioning(spark, table, rows):
     assert_same_rows(reopened.read(), [(1, "a"), (2, "b"), (3, "c"), (4, "new")])
 
 
+def test_an_adopted_table_is_no_longer_read_once_every_bucket_is_rewritten(spark, tmp_path, rows):
+    rows((1, "a"), (2, "b")).write.parquet(str(tmp_path / "existing"))
+    table = Table.bucketed(spark, tmp_path / "t", SCHEMA, ["key"], buckets=2).adopt(tmp_path / "existing")
+    for bucket in (0, 1):
+        assert any("/existing/" in file for file in table.read().inputFiles())
+        table.overwrite(table.read([bucket]), [bucket])
+    assert not any("/existing/" in file for file in table.read().inputFiles())
+    assert_same_rows(table.read(), [(1, "a"), (2, "b")])
+
+
 def test_a_written_table_cannot_adopt(table, tmp_path):
     with pytest.raises(FileExistsError):
         table.adopt(tmp_path / "other")

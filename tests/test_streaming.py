@@ -6,11 +6,13 @@ from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from skyledger.plans.store import history_store
+from skyledger.analytics.extremes import monthly_records
 from skyledger.schemas import TABLES
 from skyledger.sources.responses import reject_table
-from skyledger.streaming import daily, ingest, monitoring
+from skyledger.sources.tables import history_store
+from skyledger.streaming import daily, loading, monitoring
 from skyledger.streaming.landing import landed_stream, replay
 from skyledger.streaming.sinks import Progress
 from tests.building import NOON, archive_call, arrow_table, daily_body, day, frame, hour, load, poll, stored
@@ -60,13 +62,13 @@ def test_replay_delivers_every_row_in_order_over_several_batches(spark):
         record = progress.writer(stream).foreachBatch(lambda rows, _: batches.append(sorted(rows.collect())))
         return record.start()
 
-    replay(spark.range(600).repartition(5), ["id"], job)
+    replay(spark.range(600).repartition(5), F.col("id"), job)
     assert len(batches) == 3
     assert [row.id for batch in batches for row in batch] == list(range(600))
 
 
 def test_the_first_reading_to_arrive_stays(feed, tables):
-    deliver = feed("current_responses", ingest.follow_current, **tables)
+    deliver = feed("current_responses", loading.follow_current, **tables)
     first = poll(2, "A", later(10), 2.0)
     deliver(first, poll(1, "A", later(0), 1.0, landed_at=later(20)), poll(3, "A", status=500), with_stops=True)
     deliver(first, poll(4, "A", later(-10), 4.0), poll(5, "A", later(-24 * 60), 5.0))
@@ -76,7 +78,7 @@ def test_the_first_reading_to_arrive_stays(feed, tables):
 
 
 def test_a_load_waits_for_its_other_feed_and_an_older_one_cannot_undo_it(spark, feed, tables):
-    deliver = feed("archive_responses", ingest.follow_archive, **tables)
+    deliver = feed("archive_responses", loading.follow_archive, **tables)
     old_daily, old_hourly = load(2, "A", [day(2)], 2.0, fetched_at=later(-5))
     new_daily, new_hourly = load(1, "A", [day(3)], 3.0)
     deliver(old_daily, new_hourly)
@@ -90,14 +92,14 @@ def test_a_load_waits_for_its_other_feed_and_an_older_one_cannot_undo_it(spark,
 
 
 def test_a_history_comes_back_when_its_load_turns_out_to_be_another_citys(feed, tables):
-    deliver = feed("archive_responses", ingest.follow_archive, **tables)
+    deliver = feed("archive_responses", loading.follow_archive, **tables)
     deliver(*load(1, "A", [day(3)], 3.0))
     deliver(archive_call(12, 1, "B", "daily", daily_body([day(5)])), with_stops=True)
     assert_same_rows(contents(tables), [("a", day(1), 0.0), ("b", day(5), 1.0)])
 
 
 def test_only_a_newer_version_changes_an_hour(spark, tmp_path, feed):
-    result = daily.hourly_means_table(spark, str(tmp_path / "result"), buckets=3)
+    result = daily.hourly_means_table(spark, str(tmp_path / "result"))
     deliver = feed("hourly_readings", daily.follow_hourly_means, result=result)
     long_ago = later(-900 * 24 * 60)
     deliver(hour("A", later(0), 5, humidity=10.0), hour("A", later(60), 5, humidity=20.0), hour("A", long_ago))
@@ -127,7 +129,7 @@ def test_a_late_reading_never_replaces_a_newer_one(spark, tmp_path, feed):
 
 def test_each_alert_is_raised_once(spark, tmp_path, feed):
     july = [stored(slug, day(183 + n), float(n)) for slug, days in {"a": 10, "b": 9}.items() for n in range(days)]
-    records = monitoring.monthly_records(frame(spark, "city_history", july * 2))
+    records = monthly_records(frame(spark, "city_history", july * 2))
     deliver = feed("current_responses", monitoring.follow_records, records=records, alerts=str(tmp_path / "alerts"))
     deliver(poll(1, "A", temp=9.5), poll(2, "A", temp=9.0), poll(3, "B", temp=50.0))
     deliver(poll(1, "A", temp=9.5), poll(4, "A", temp=-1.0))
