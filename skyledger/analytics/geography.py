@@ -7,7 +7,7 @@ from skyledger.analytics.series import days_with, profiles
 from skyledger.functions.geo import site_of, valid_coordinates, valid_latitude
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, floor_to, pearson
-from skyledger.operators.similarity import nearest_vectors
+from skyledger.operators.nearest import nearest_vectors
 from skyledger.operators.skew import splittable_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
 from skyledger.storage.scratch import materialize

@@ -199,7 +199,8 @@ def stream_alerts(
     """Raise an alert for each live reading beyond the monthly records in the store."""
     responses = landed_stream(spark, landed, TABLES["current_responses"])
     records = materialize(monthly_records(history_store(spark, store).read()))
-    monitoring.follow_records(responses, Progress(progress, every), records, alerts).awaitTermination()
+    raised = monitoring.alert_table(spark, alerts)
+    monitoring.follow_records(responses, Progress(progress, every), records, raised).awaitTermination()
 
 
 def prepare_reports(spark: SparkSession, *, cities: str, root: str) -> None:

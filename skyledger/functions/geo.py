@@ -31,8 +31,7 @@ def distance_km(a: Column, b: Column) -> Column:
         return F.pow(F.sin(F.radians(b[coordinate] - a[coordinate]) / 2), 2)
 
     narrowing = F.cos(F.radians(a["latitude"])) * F.cos(F.radians(b["latitude"]))
-    half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
-    return 2 * EARTH_RADIUS_KM * F.asin(F.least(half_chord, F.lit(1.0)))
+    return arc_km(2 * EARTH_RADIUS_KM * F.sqrt(haversine("latitude") + narrowing * haversine("longitude")))
 
 
 def cartesian(site: Column) -> dict[str, Column]:
@@ -49,6 +48,11 @@ def cartesian(site: Column) -> dict[str, Column]:
     return {axis: (component + 1) * EARTH_RADIUS_KM for axis, component in direction.items()}
 
 
-def chord_km(arc_km: float) -> float:
-    """The straight line through the Earth between two sites that are ``arc_km`` apart."""
-    return 2 * EARTH_RADIUS_KM * math.sin(min(arc_km / EARTH_RADIUS_KM, math.pi) / 2)
+def chord_km(arc: float) -> float:
+    """The straight line through the Earth between two sites that are ``arc`` kilometres apart."""
+    return 2 * EARTH_RADIUS_KM * math.sin(min(arc / EARTH_RADIUS_KM, math.pi) / 2)
+
+
+def arc_km(chord: Column) -> Column:
+    """The inverse of ``chord_km``."""
+    return 2 * EARTH_RADIUS_KM * F.asin(F.least(chord / (2 * EARTH_RADIUS_KM), F.lit(1.0)))

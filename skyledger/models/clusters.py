@@ -7,11 +7,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import MONTHS, profiles
-from skyledger.functions.arrays import array_sum
+from skyledger.functions.arrays import array_sum, record
 from skyledger.functions.numbers import NOISE, denoised
 from skyledger.storage.scratch import materialize
 
-_MAX_ITERATIONS = 200
+Centres = list[list[float]]
+
+# The clustering is final once at most this share of the cities is nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.002
+
+_SUBTYPES_PER_TYPE = 10
+_SUBTYPE_ITERATIONS = 5
+_STARTS = 100
+_STEPS_PER_START = 15
 
 
 def climate_types(history: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
@@ -20,46 +28,78 @@ def climate_types(history: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     There are fewer clusters only if there are fewer distinct profiles.
     """
     cities = materialize(profiles(history))
-    nearest = _nearest(_centres(cities, k, seed))
-    return cities.withColumn("nearest", nearest).select(
+    # One profile more than k is enough to tell whether there is anything to search for.
+    anchors = means = sorted((profile for (profile,) in cities.select("profile").distinct().take(k + 1)), key=sum)
+    if len(anchors) > k:
+        anchors, means = _settled(cities, _starting_centres(cities, k, seed), k)
+    return cities.select(
         "city_slug",
         (array_sum(F.col("profile")) / MONTHS).alias("mean_temp"),
         (F.array_max("profile") - F.array_min("profile")).alias("seasonal_range"),
-        "nearest.cluster",
-        denoised(F.col("nearest.distance")).alias("distance"),
+        _nearest(anchors)["cluster"].alias("cluster"),
+        denoised(_from_own_mean(anchors, means)).alias("distance"),
     )
 
 
-def _centres(cities: DataFrame, k: int, seed: int) -> list[list[float]]:
-    """Centres, coldest first, each of which is exactly the mean of the profiles nearest to it.
+def _starting_centres(cities: DataFrame, k: int, seed: int) -> Centres:
+    """Nearly the best centres, coldest first.
 
-    MLlib does the search. It may stop short of that fixed point or with an empty cluster, so its result is
-    settled by further steps of Lloyd's algorithm, in which the worst-placed city founds any missing cluster.
+    One run of k-means often ends a tenth above the best sum of squares. So MLlib reduces the cities to a
+    few dozen subtypes, on which many starts cost next to nothing.
     """
-    # One profile more than k is enough to tell whether there is anything to search for.
-    distinct = [profile for (profile,) in cities.select("profile").distinct().take(k + 1)]
-    if len(distinct) <= k:
-        return sorted(distinct, key=sum)
-    vectors = cities.select(array_to_vector("profile").alias("features"))
-    model = KMeans(k=k, seed=seed, maxIter=_MAX_ITERATIONS).fit(vectors)
-    centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
-    mean = F.array(*(F.avg(F.col("profile")[month]) for month in range(MONTHS))).alias("mean")
-    outlier = F.max(F.struct("nearest.distance", "profile")).alias("outlier")
-    for _ in range(_MAX_ITERATIONS):
-        assigned = cities.withColumn("nearest", _nearest(centres))
-        clusters = assigned.groupBy("nearest.cluster").agg(mean, outlier).collect()
-        previous, centres = centres, sorted((cluster["mean"] for cluster in clusters), key=sum)
-        worst = max(cluster["outlier"] for cluster in clusters)
-        if len(centres) == len(previous) and np.allclose(centres, previous, rtol=0, atol=NOISE):
-            if len(centres) == k or worst["distance"] <= NOISE:
-                break
-            centres = sorted([*centres, worst["profile"]], key=sum)
-    return centres
-
-
-def _nearest(centres: list[list[float]]) -> Column:
-    def candidate(centre: Column, index: Column) -> Column:
-        squares = F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))
-        return F.struct(F.sqrt(array_sum(squares)).alias("distance"), (index + 1).alias("cluster"))
-
-    return F.array_min(F.transform(F.lit(centres).cast("array<array<double>>"), candidate))
+    # The default solver fails if there are fewer distinct profiles than subtypes.
+    estimator = KMeans(k=k * _SUBTYPES_PER_TYPE, seed=seed, maxIter=_SUBTYPE_ITERATIONS, solver="row")
+    model = estimator.fit(cities.select(array_to_vector("profile").alias("features")))
+    subtypes = np.array(model.clusterCenters())
+    sizes, dice = np.array(model.summary.clusterSizes[: len(subtypes)]), np.random.default_rng(seed)
+
+    def attempt() -> tuple[float, Centres]:
+        centres = dice.permutation(subtypes)[:k]
+        for _ in range(_STEPS_PER_START):
+            squares = ((subtypes[:, None] - centres) ** 2).sum(axis=2)
+            weights = sizes * (squares.argmin(axis=1) == np.arange(len(centres))[:, None])
+            weights = weights[weights.any(axis=1)]
+            centres = weights @ subtypes / weights.sum(axis=1, keepdims=True)
+        return sizes @ squares.min(axis=1), sorted(centres.tolist(), key=sum)
+
+    return min(attempt() for _ in range(_STARTS))[1]
+
+
+def _settled(cities: DataFrame, centres: Centres, k: int) -> tuple[Centres, Centres]:
+    """The anchors that divide the cities, and each cluster's mean, by Lloyd's algorithm over all of them.
+
+    The worst-placed city founds any cluster that is missing.
+    """
+    anchors, profile, nearest = None, F.col("profile"), F.col("nearest")
+    while True:
+        moved = _from_own_mean(anchors, centres) > nearest["distance"] + NOISE if anchors else F.lit(True)
+        summaries = cities.withColumn("nearest", _nearest(centres)).groupBy(nearest["cluster"]).agg(
+            F.array(*(F.avg(profile[month]) for month in range(MONTHS))),
+            F.count("*"),
+            F.count_if(moved),
+            F.max(record(distance=nearest["distance"], profile=profile)),
+        )
+        numbers, means, sizes, movers, outliers = map(list, zip(*sorted(summaries.collect())))
+        if sum(movers) <= UNSETTLED_SHARE * sum(sizes):
+            return anchors, centres
+        if len(means) < k and max(outliers).distance > NOISE:
+            anchors, centres = None, [*means, max(outliers).profile]
+        else:
+            anchors, centres = [centres[number - 1] for number in numbers], means
+
+
+def _nearest(centres: Centres) -> Column:
+    """The ``distance`` of the nearest centre, and its number as ``cluster``."""
+    return F.array_min(F.transform(_literal(centres), lambda at, i: record(distance=_distance(at), cluster=i + 1)))
+
+
+def _from_own_mean(anchors: Centres, means: Centres) -> Column:
+    return _distance(F.element_at(_literal(means), _nearest(anchors)["cluster"]))
+
+
+def _distance(centre: Column) -> Column:
+    return F.sqrt(array_sum(F.zip_with("profile", centre, lambda a, b: (a - b) * (a - b))))
+
+
+def _literal(centres: Centres) -> Column:
+    return F.lit(centres).cast("array<array<double>>")

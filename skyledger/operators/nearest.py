@@ -1,33 +1,203 @@
-"""The first and last step of a nearest-neighbour search over named items, whatever the space.
+"""Exact nearest neighbours among vectors, without comparing all pairs.
 
-Many items may share one position. A search therefore starts from each distinct position once, and looks
-among only as many of a position's items as could ever be returned.
+The space is cut into regions that hold about equally many vectors. Each vector first searches its own
+region, which tells it how far away its neighbours can be at most, and then only the regions within that
+distance. Spark routes and groups the vectors; NumPy compares one bounded tile of them at a time.
+
+Many items may share one position. The search starts from each position once, and looks among only as many
+of a position's items as could ever be returned.
 """
 
-from pyspark.sql import Column, DataFrame
+from __future__ import annotations
+
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.functions.numbers import NOISE
 from skyledger.operators.rows import top_per_key
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import every_tile, own_tile, splittable_join, tile_counts
+from skyledger.storage.scratch import materialize
 
+REGION_ROWS = 512
 
-def contenders(items: DataFrame, position: str, k: int) -> DataFrame:
-    """The first ``k + 1`` items by ``name`` at each position, numbered by ``twin``.
+# These bound what is collected (2**19 vectors) and sent to tasks (2**16 boxes). Fuller regions are tiled.
+_MAX_DEPTH = 15
+_SAMPLES_PER_REGION = 16
+_SEEKERS_PER_TILE = 32768
+_SEEKERS_PER_STEP = 256
+# The rounding error of a matrix product stays far below this share of its terms.
+_PRODUCT_ERROR = 1e-12
 
-    Ties go by name, so any later item there is beaten by ``k`` others, from every point of view.
-    """
-    return top_per_key(items, [position], ["name"], k + 1, place="twin")
+_SEEKER = ("position", "vector", "radius")
+_MATCHES = pa.schema({"position": pa.binary(), "rank": pa.float64(), "name": pa.string(), "distance": pa.float64()})
+
+
+@dataclass(frozen=True)
+class Ties:
+    """Which distances count as equal: those of the same ``rank``. They differ by at most ``width``."""
+
+    rank: Callable[[np.ndarray], np.ndarray] = np.asarray
+    width: float = 0.0
 
 
-def closest_others(items: DataFrame, candidates: DataFrame, position: str, order: Column, k: int) -> DataFrame:
-    """Each item's ``k`` best candidates other than itself: ``name, place, neighbour, distance``.
+@dataclass(frozen=True)
+class Regions:
+    """Boxes from halving a sample ``depth`` times along its principal axes. Box n splits into 2n and 2n+1."""
 
-    ``candidates`` holds a ``neighbour`` and its ``distance`` for each position.
+    depth: int
+    axes: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+
+    @staticmethod
+    def of(sample: np.ndarray, depth: int) -> Regions:
+        centred = sample - sample.mean(axis=0)
+        axes = np.linalg.eigh(centred.T @ centred)[1]
+        low, high = (np.full((2 << depth, len(axes)), bound) for bound in (-np.inf, np.inf))
+        held = {1: sample @ axes}
+        for box in range(1, 1 << depth):
+            points = held.pop(box)
+            axis = points.var(axis=0).argmax()
+            lower, upper = np.array_split(points[points[:, axis].argsort()], 2)
+            halves = [2 * box, 2 * box + 1]
+            low[halves], high[halves] = low[box], high[box]
+            high[halves[0], axis] = low[halves[1], axis] = upper[0, axis]
+            held.update(zip(halves, (lower, upper)))
+        return Regions(depth, axes, low, high)
+
+    def near(self, vectors: np.ndarray, radii: np.ndarray) -> pa.ListArray:
+        """For each vector, the regions that come within its radius."""
+        points = vectors @ self.axes
+        rows, boxes = np.arange(len(points)), np.ones(len(points), dtype=np.int32)
+        for _ in range(self.depth):
+            rows, boxes = rows.repeat(2), np.column_stack([2 * boxes, 2 * boxes + 1]).ravel()
+            closest = points[rows].clip(self.low[boxes], self.high[boxes])
+            within = np.linalg.norm(points[rows] - closest, axis=1) <= radii[rows]
+            rows, boxes = rows[within], boxes[within]
+        return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(points) + 1)), boxes)
+
+
+def nearest_vectors(items: DataFrame, k: int, region_rows: int = REGION_ROWS, ties: Ties = Ties()) -> DataFrame:
+    """Each item's ``k`` nearest others by Euclidean distance: ``name, place, neighbour, distance``.
+
+    ``items`` has a unique ``name`` and a ``vector`` of finite doubles. Ties go by name.
     """
-    best = top_per_key(candidates, [position], [order, "neighbour"], k + 1)
-    lists = best.groupBy(position).agg(
-        F.sort_array(F.collect_list(F.struct("place", "neighbour", "distance"))).alias("best")
+    # A digest of the vector is far cheaper to sort and join on than the vector itself.
+    items = materialize(items.withColumn("position", F.unhex(F.md5(F.col("vector").cast("string")))))
+    # A position's list has one entry to spare, for the item that finds itself in it.
+    search = _Search(k + 1, region_rows, ties)
+    members = materialize(top_per_key(items, ["position"], ["name"], search.count, place="twin"))
+    lists = search.best_matches(members).groupBy("position").agg(
+        F.sort_array(F.collect_list(F.struct("place", "name", "distance"))).alias("best")
     )
-    others = F.slice(F.filter("best", lambda entry: entry["neighbour"] != F.col("name")), 1, k)
-    listed = splittable_join(items, lists, [position]).select("name", F.posexplode(others).alias("index", "entry"))
-    return listed.select("name", (F.col("index") + 1).alias("place"), "entry.neighbour", "entry.distance")
+    others = F.slice(F.filter("best", lambda entry: entry["name"] != F.col("name")), 1, k)
+    listed = splittable_join(items, lists, ["position"]).select("name", F.posexplode(others).alias("index", "entry"))
+    places = listed.select("name", F.col("index") + 1, "entry.name", "entry.distance")
+    return places.toDF("name", "place", "neighbour", "distance")
+
+
+@dataclass(frozen=True)
+class _Search:
+    """A search from every position for the ``count`` closest members."""
+
+    count: int
+    region_rows: int
+    ties: Ties
+
+    def best_matches(self, members: DataFrame) -> DataFrame:
+        regions = self._regions(members)
+        if regions is None:
+            return self._at_home(members.withColumn("region", F.lit(1)))
+
+        @F.arrow_udf("array<int>")
+        def regions_near(vectors: pa.Array, radii: pa.Array) -> pa.Array:
+            return regions.near(_matrix(vectors), radii.to_numpy())
+
+        placed = materialize(members.withColumn("region", regions_near("vector", F.lit(0.0))[0]))
+        at_home = materialize(self._at_home(placed))
+        bounds = at_home.where(F.col("place") == self.count).select("position", "distance")
+        radius = F.coalesce(F.col("distance") * (1 + NOISE) + NOISE + self.ties.width, F.lit(math.inf))
+        visits = (
+            placed.where(F.col("twin") == 1)
+            .join(bounds, "position", "left")
+            .withColumn("radius", radius)
+            .withColumn("region", F.explode(F.array_remove(regions_near("vector", "radius"), F.col("region"))))
+        )
+        abroad = self._compare(materialize(visits.select("region", *_SEEKER)), placed)
+        return self._best(at_home.drop("place").unionByName(abroad))
+
+    def _regions(self, members: DataFrame) -> Regions | None:
+        """Regions from a sample of bounded size, or None if the members fit into one."""
+        size = members.count()
+        if size <= self.region_rows:
+            return None
+        depth = min(math.ceil(math.log2(size / self.region_rows)), _MAX_DEPTH)
+        wanted = _SAMPLES_PER_REGION << depth
+        drawn = members.sample(min(1.0, 2 * wanted / size), seed=0).orderBy(F.xxhash64("name")).limit(wanted)
+        sample = _matrix(drawn.select("vector").toArrow()["vector"])
+        return Regions.of(sample, min(depth, int(math.log2(len(sample)))))
+
+    def _at_home(self, placed: DataFrame) -> DataFrame:
+        return self._best(self._compare(placed.where(F.col("twin") == 1).withColumn("radius", F.lit(math.inf)), placed))
+
+    def _best(self, matches: DataFrame) -> DataFrame:
+        return top_per_key(matches, ["position"], ["rank", "name"], self.count)
+
+    def _compare(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
+        """For each seeker, the closest members within its radius in every tile of the region that it visits."""
+        tiles = tile_counts(seekers, ["region"], _SEEKERS_PER_TILE, "rows").join(
+            tile_counts(members, ["region"], 2 * self.region_rows, "columns"), "region"
+        )
+        left = splittable_join(seekers, tiles, ["region"]).select(
+            "region", own_tile("position", "rows").alias("row"), every_tile("columns").alias("column"), *_SEEKER
+        )
+        right = splittable_join(members, tiles, ["region"]).select(
+            F.col("region").alias("member_region"),
+            every_tile("rows").alias("row"),
+            own_tile("name", "columns").alias("column"),
+            "name",
+            F.col("vector").alias("member"),
+        )
+        grouped = left.groupBy("region", "row", "column").cogroup(right.groupBy("member_region", "row", "column"))
+        schema = "position binary, rank double, name string, distance double"
+        return grouped.applyInArrow(lambda seeking, found: self._compare_tile(seeking, found), schema)
+
+    def _compare_tile(self, seekers: pa.Table, members: pa.Table) -> pa.Table:
+        if not (len(seekers) and len(members)):
+            return _MATCHES.empty_table()
+        members, matches = members.sort_by("name"), []
+        names, vectors = members["name"].combine_chunks(), _matrix(members["member"])
+        for step in seekers.to_batches(_SEEKERS_PER_STEP):
+            rows, columns, distances = self._closest(_matrix(step["vector"]), step["radius"].to_numpy(), vectors)
+            found = [step["position"].take(rows), self.ties.rank(distances), names.take(columns), distances]
+            matches.append(pa.record_batch(found, _MATCHES))
+        return pa.Table.from_batches(matches, _MATCHES)
+
+    def _closest(self, seekers: np.ndarray, radii: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Seeker, member and distance for each seeker's closest members; ties go to the earlier member.
+
+        One matrix product gives all distances up to a small error. Only those that may count are measured.
+        """
+        centre = members.mean(axis=0)
+        a, b = seekers - centre, members - centre
+        squares_a, squares_b = (a * a).sum(axis=1), (b * b).sum(axis=1)
+        rough, error = squares_a[:, None] - 2 * a @ b.T + squares_b, _PRODUCT_ERROR * (squares_a + squares_b.max())
+        if np.isinf(radii).any() and len(members) > self.count:
+            last_needed = np.partition(rough, self.count - 1, axis=1)[:, self.count - 1]
+            radii = np.minimum(radii, np.sqrt(last_needed + error) + self.ties.width)
+        rows, columns = np.nonzero(rough <= (radii**2 + error)[:, None])
+        distances = np.linalg.norm(seekers[rows] - members[columns], axis=1)
+        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
+        best = np.lexsort((self.ties.rank(distances), rows))[place < self.count]
+        return rows[best], columns[best], distances[best]
+
+
+def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(vectors).to_numpy().reshape(len(vectors), -1)

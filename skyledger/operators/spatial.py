@@ -1,4 +1,4 @@
-"""Exact proximity searches on the sphere, as equi-joins on the cells of a three-dimensional grid.
+"""Exact proximity searches on the sphere. Those with a radius are equi-joins on the cells of a grid.
 
 Every function takes ``places``: a unique ``name`` and a ``site`` from ``site_of``.
 """
@@ -9,21 +9,20 @@ from functools import reduce
 from itertools import product
 from operator import add
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.geo import cartesian, chord_km, distance_km
+from skyledger.functions.arrays import record
+from skyledger.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian, chord_km, distance_km
 from skyledger.operators.components import connected_components
-from skyledger.operators.nearest import closest_others, contenders
-from skyledger.operators.skew import splittable_join, tiled_join
+from skyledger.operators.nearest import REGION_ROWS, Ties, nearest_vectors
+from skyledger.operators.skew import tiled_join
 from skyledger.storage.scratch import materialize
 
 AXES = ("x", "y", "z")
 DISTANCE_DECIMALS = 6
 
-# A cell of level n is 2**n km wide: from about a millimetre up to one that holds the whole Earth.
-_FINEST_LEVEL = -20
-_TOP_LEVEL = 14
 # Searches reach this much further than needed, to cover ties and floating-point error.
 _SLACK_KM = 2 * 10.0**-DISTANCE_DECIMALS
 # Two cells with at most this many pairs of sites are compared site by site; fuller ones are subdivided.
@@ -33,35 +32,28 @@ _SUBDIVISION = 4
 
 def pairs_within(places: DataFrame, radius_km: float) -> DataFrame:
     """``name_a``, ``name_b`` and ``distance_km`` of all places at most ``radius_km`` apart, a before b."""
-    reach = F.lit(chord_km(radius_km) + _SLACK_KM)
-    points = _with_axes(places)
-    members = points.select(F.col("name").alias("name_b"), F.col("site").alias("site_b"), _cell(reach))
-    probes = _with_cells_in_reach(points, reach, reach).select(F.col("name").alias("name_a"), "site", "cell")
+    points = _with_axes(places).select("name", "site", _cell(chord_km(radius_km) + _SLACK_KM))
+    probes = _with_cells_around(points, "cell", _offsets(1), "cell").toDF("name_a", "site", "cell")
+    members = points.toDF("name_b", "site_b", "cell")
     met = tiled_join(probes, members, ["cell"], "name_b").where(F.col("name_a") < F.col("name_b"))
     pairs = met.select("name_a", "name_b", distance_km(F.col("site"), F.col("site_b")).alias("distance_km"))
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
-def nearest_places(places: DataFrame, k: int) -> DataFrame:
+def nearest_places(places: DataFrame, k: int, region_rows: int = REGION_ROWS) -> DataFrame:
     """Each place's ``k`` nearest others, however far away: ``name, place, neighbour, distance``.
 
-    Distances that are equal at ``DISTANCE_DECIMALS`` are ordered by name. Each site searches on the grid
-    level that suits the density around it. A cell can hold only a few sites that need its level, so the
-    candidates grow linearly with the places, in dense clusters and in deserts alike.
+    The straight line through the Earth grows with the way over it, so this is a search among vectors.
+    Distances that are equal at ``DISTANCE_DECIMALS`` are ordered by name.
     """
-    members = materialize(_with_axes(contenders(places, "site", k)))
-    level = F.greatest(F.ceil(F.log2("reach")), F.lit(_FINEST_LEVEL)).cast("int")
-    searches = materialize(_with_reach(members, k).withColumn("level", F.least(level, F.lit(_TOP_LEVEL))))
-    levels = [level for (level,) in searches.select("level").distinct().collect()]
 
-    probes = _with_cells_in_reach(searches, F.col("reach"), _width()).select("site", "level", "cell")
-    indexed = _on_levels(members, levels).select(
-        F.col("name").alias("neighbour"), F.col("site").alias("other"), "level", "cell"
-    )
-    candidates = tiled_join(probes, indexed, ["level", "cell"], "neighbour").select(
-        "site", "neighbour", distance_km(F.col("site"), F.col("other")).alias("distance")
-    )
-    return closest_others(places, candidates, "site", F.round("distance", DISTANCE_DECIMALS), k)
+    def rounded_km(chords: np.ndarray) -> np.ndarray:
+        diameter = 2 * EARTH_RADIUS_KM
+        return (diameter * np.arcsin(np.minimum(chords / diameter, 1))).round(DISTANCE_DECIMALS)
+
+    points = _with_axes(places).select("name", F.array(*AXES).alias("vector"))
+    nearest = nearest_vectors(points, k, region_rows, Ties(rounded_km, _SLACK_KM))
+    return nearest.withColumn("distance", arc_km(F.col("distance")))
 
 
 def linked_groups(places: DataFrame, radius_km: float, direct_pairs: int = _DIRECT_PAIRS) -> DataFrame:
@@ -75,27 +67,10 @@ def linked_groups(places: DataFrame, radius_km: float, direct_pairs: int = _DIRE
     points = _with_axes(places)
     sites = materialize(points.select(*AXES).distinct())
     labels = connected_components(_linked_cells(sites, width, reach, direct_pairs))
-    located = points.select("name", _cell(F.lit(width))).join(labels.toDF("cell", "group"), "cell", "left")
+    located = points.select("name", _cell(width)).join(labels.toDF("cell", "group"), "cell", "left")
     return located.select("name", F.coalesce("group", "cell").alias("group"))
 
 
-def _with_reach(members: DataFrame, k: int) -> DataFrame:
-    """Each distinct site with a ``reach`` that is sure to hold ``k`` other members.
-
-    That is the distance to the far corner of the members of the smallest cell around it with enough of them.
-    """
-    on_levels = _on_levels(members, range(_FINEST_LEVEL, _TOP_LEVEL + 1))
-    boxes = on_levels.groupBy("level", "cell").agg(_box().alias("box"))
-    crowded = boxes.where((F.col("box.size") > k) | (F.col("level") == _TOP_LEVEL))
-    far_corner = _length(
-        F.greatest(F.col(axis) - F.col(f"box.low.{axis}"), F.col(f"box.high.{axis}") - F.col(axis))
-        for axis in AXES
-    )
-    # Size estimates overlook that a generator multiplies rows, so the hint rules out a broadcast.
-    around = splittable_join(on_levels.where(F.col("twin") == 1), crowded.hint("merge"), ["level", "cell"])
-    return around.groupBy("site", *AXES).agg((F.min(far_corner) + _SLACK_KM).alias("reach"))
-
-
 def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: int) -> DataFrame:
     """The pairs ``a``, ``b`` of cells that have two sites within ``reach`` of each other.
 
@@ -104,15 +79,10 @@ def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: in
     """
     links = []
     boxes = _boxes(sites, width)
-    steps = range(-math.ceil(reach / width), math.ceil(reach / width) + 1)
-    ahead = [offset for offset in product(steps, repeat=len(AXES)) if offset > (0, 0, 0)]
-    offsets = F.expr(f"array({', '.join(f'array{offset}' for offset in ahead)})")
-    shifted = F.struct(*((F.col(f"a.{axis}") + F.col("offset")[i]).alias(axis) for i, axis in enumerate(AXES)))
-    pairs = (
-        boxes.select(F.col("cell").alias("a"), *_side("a"), F.explode(offsets).alias("offset"))
-        .withColumn("b", shifted)
-        .join(boxes.select(F.col("cell").alias("b"), *_side("b")).hint("merge"), "b")
-    )
+    ahead = [offset for offset in _offsets(math.ceil(reach / width)) if offset > (0, 0, 0)]
+    first, second = (boxes.select(F.col("cell").alias(side), *_side(side)) for side in "ab")
+    # Size estimates overlook that a generator multiplies rows, so the hint rules out a broadcast.
+    pairs = _with_cells_around(first, "a", ahead, "b").join(second.hint("merge"), "b")
     while True:
         gap = _length(
             F.greatest(
@@ -130,7 +100,7 @@ def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: in
         examined = materialize(pairs.where(gap <= reach).select("a", "b", "cell_a", "cell_b", state.alias("state")))
         linked, sparse, dense = (examined.where(F.col("state") == name) for name in ("linked", "sparse", "dense"))
 
-        located = sites.select(_cell(F.lit(width)), F.struct(*AXES))
+        located = sites.select(_cell(width), F.struct(*AXES))
         for side in "ab":
             sparse = sparse.join(located.toDF(f"cell_{side}", f"point_{side}"), f"cell_{side}")
         close = sparse.where(_between(F.col("point_a"), F.col("point_b")) <= reach)
@@ -148,14 +118,10 @@ def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: in
 
 
 def _boxes(sites: DataFrame, width: float) -> DataFrame:
-    sample = F.min_by(F.struct(*AXES), F.xxhash64(*AXES))
-    return sites.groupBy(_cell(F.lit(width))).agg(_box().withField("sample", sample).alias("box"))
-
-
-def _box() -> Column:
-    """An aggregate: the number of points and the corners of their bounding box."""
+    """Each occupied cell's ``box``: the number of its sites, the corners around them, and a sample of one."""
     low, high = (F.struct(*(pick(axis).alias(axis) for axis in AXES)) for pick in (F.min, F.max))
-    return F.struct(F.count("*").alias("size"), low.alias("low"), high.alias("high"))
+    sample = F.struct(*(F.min_by(axis, F.xxhash64(*AXES)).alias(axis) for axis in AXES))
+    return sites.groupBy(_cell(width)).agg(record(size=F.count("*"), low=low, high=high, sample=sample).alias("box"))
 
 
 def _side(side: str) -> list[Column]:
@@ -166,26 +132,20 @@ def _with_axes(places: DataFrame) -> DataFrame:
     return places.withColumns(cartesian(F.col("site")))
 
 
-def _width() -> Column:
-    return F.pow(2.0, "level")
-
-
-def _cell(width: Column) -> Column:
+def _cell(width: float) -> Column:
     return F.struct(*(F.floor(F.col(axis) / width).alias(axis) for axis in AXES)).alias("cell")
 
 
-def _on_levels(points: DataFrame, levels: Iterable[int]) -> DataFrame:
-    """Each point with its ``cell`` on each ``level``."""
-    level = F.explode(F.lit(list(levels)).cast("array<int>"))
-    return points.withColumn("level", level).withColumn("cell", _cell(_width()))
+def _offsets(steps: int) -> list[tuple[int, ...]]:
+    """The moves from a cell to those at most ``steps`` away along each axis."""
+    return list(product(range(-steps, steps + 1), repeat=len(AXES)))
 
 
-def _with_cells_in_reach(points: DataFrame, reach: Column, width: Column) -> DataFrame:
-    """Each point with every ``cell`` that may hold something within ``reach`` of it."""
-    for axis in AXES:
-        span = F.sequence(F.floor((F.col(axis) - reach) / width), F.floor((F.col(axis) + reach) / width))
-        points = points.withColumn(f"cell_{axis}", F.explode(span))
-    return points.withColumn("cell", F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in AXES)))
+def _with_cells_around(rows: DataFrame, cell: str, offsets: list[tuple[int, ...]], name: str) -> DataFrame:
+    """Each row once per offset, with the cell that it leads to from ``cell`` in column ``name``."""
+    offset = F.explode(F.expr(f"array({', '.join(f'array{move}' for move in offsets)})"))
+    moved = F.struct(*((F.col(cell)[axis] + F.col("offset")[i]).alias(axis) for i, axis in enumerate(AXES)))
+    return rows.withColumn("offset", offset).withColumn(name, moved).drop("offset")
 
 
 def _length(components: Iterable[Column]) -> Column:

@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.functions.names import slug_of
 from skyledger.operators.date_sets import date_block, date_mask
 from skyledger.operators.rows import first_per_key, in_date_range, last_per_key
 from skyledger.operators.skew import splittable_join
-from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.observations import dated
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
 from skyledger.sources.archive import SERIES_COLUMNS, check_archive, unnest

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.concurrency import side_by_side
 from skyledger.operators.rows import spread
 from skyledger.plans import ingest, maintenance, star
-from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.daily_run import Locations, refresh
 from skyledger.plans.observations import cleaned, cleaned_lines, harmonized
 from skyledger.plans.trials import trial_rejects, trial_store

@@ -8,11 +8,11 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.functions.names import star_name
 from skyledger.functions.times import year_and_month
 from skyledger.operators.numbering import with_ids
 from skyledger.operators.rows import stacked, with_computed
-from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.observations import usable, with_derived
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES, MEASURES
 from skyledger.sources.star_csv import export_table, read_exported_table

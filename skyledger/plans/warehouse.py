@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.concurrency import side_by_side
 from skyledger.operators.rows import in_date_range
 from skyledger.plans import star
-from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.star import CITY_KEY, Star
 from skyledger.schemas import DAY_KEY, FACT_MEASURES
 from skyledger.storage.scratch import materialized

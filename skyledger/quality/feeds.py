@@ -53,10 +53,13 @@ def estimated_coverage(hourly: DataFrame) -> DataFrame:
         F.count("*").alias("row_count"),
         *(F.hll_sketch_agg(identity, _SKETCH_BITS).alias(name) for name, identity in distinct.items()),
     )
-    merged = [
-        F.zeroifnull(F.sum("row_count")).alias("row_count"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in distinct),
-    ]
+
+    def estimate(name: str) -> Column:
+        # A sketch that was never merged with another also uses the order of its rows. Merging it with itself ends that.
+        sketch = F.hll_union_agg(name)
+        return F.hll_sketch_estimate(F.hll_union(sketch, sketch)).alias(name)
+
+    merged = [F.zeroifnull(F.sum("row_count")).alias("row_count"), *map(estimate, distinct)]
     periods = months.groupingSets([["year", "month"], ["year"]], "year", "month").agg(*merged)
     return periods.unionByName(months.agg(*merged), allowMissingColumns=True)
 

@@ -1,6 +1,7 @@
 """From the city registry to landed responses: plan the requests, make them in parallel, keep the answers."""
 
 import re
+import secrets
 from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
@@ -103,7 +104,9 @@ def _land(visits: DataFrame, services: Services, landing: str, run: str) -> Data
         dealt = numbered.drop("visit").repartition(services.tasks or spark.sparkContext.defaultParallelism, "load_id")
         call_all = partial(_call_all, services=services, schema=to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA)))
         responses = dealt.mapInArrow(call_all, _RESPONSE_SCHEMA).withColumn("run", F.lit(run))
-        responses.write.mode("append").partitionBy("service", "run").parquet(landing)
+        # Under the same attempt number, Hadoop would also commit the files that a killed run left behind.
+        writer = responses.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+        writer.mode("append").partitionBy("service", "run").parquet(landing)
     return read_landed(spark, landing).where(F.col("run") == run)
 
 

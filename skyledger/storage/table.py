@@ -221,14 +221,15 @@ class Table:
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
         with self.exclusive():
-            self.append(rows.join(self.read().select(*key), list(key), "left_anti"))
+            stored = self.read(self.partitions_of(rows) if len(self.version().folders) > 1 else None)
+            self.append(rows.join(stored.select(*key), list(key), "left_anti"))
 
     def scan(self, paths: list[str]) -> DataFrame:
         """Parquet folders read with the schema of this table."""
         if not paths:
             nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, version: Version) -> dict[int, str]:
         name = f"write-{uuid.uuid4().hex}"

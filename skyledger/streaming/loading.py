@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from skyledger.concurrency import side_by_side
 from skyledger.functions.names import slug_of
-from skyledger.plans.concurrency import side_by_side
 from skyledger.plans.ingest import add_readings, complete_loads, load_days, replace_histories
 from skyledger.schemas import HISTORY_COLUMNS
 from skyledger.sources.archive import check_archive

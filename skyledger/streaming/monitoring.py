@@ -8,14 +8,11 @@ from skyledger.functions.times import MINUTE, micros
 from skyledger.operators.rows import stacked
 from skyledger.operators.runs import run_number
 from skyledger.schemas import MEASURES
-from skyledger.session import changed_settings
 from skyledger.sources.current import check_current, delivered_readings
 from skyledger.sources.responses import is_accepted
 from skyledger.storage.scratch import materialized
-from skyledger.storage.table import Table
-from skyledger.streaming.sinks import STATE_SETTINGS, Progress, for_each_batch, recompute_touched
-
-ALERT_SCHEMA = "request_id bigint, kind string, city_slug string, fetched_at timestamp_ntz, value double, record double"
+from skyledger.storage.table import Table, by_month
+from skyledger.streaming.sinks import Progress, for_each_batch, recompute_touched
 
 _FAILURE = ("request_id", "city", "fetched_at")
 
@@ -27,6 +24,11 @@ def conditions_table(spark: SparkSession, path: str, buckets: int | None = None)
     return Table.bucketed(spark, path, schema, ["city"], buckets)
 
 
+def alert_table(spark: SparkSession, path: str) -> Table:
+    schema = "request_id bigint, kind string, city_slug string, fetched_at timestamp_ntz, value double, record double"
+    return Table(spark, path, schema, by_month("fetched_at"))
+
+
 def outage_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
     schema = "city string, start_at timestamp_ntz, end_at timestamp_ntz, failures bigint"
     return Table.bucketed(spark, path, schema, ["city"], buckets)
@@ -51,25 +53,29 @@ def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -
     return for_each_batch(conditions, result, progress, apply, mode="update")
 
 
-def follow_records(responses: DataFrame, progress: Progress, records: DataFrame, alerts: str) -> StreamingQuery:
-    """Append an alert to the Parquet folder ``alerts`` for each reading beyond its ``monthly_records``.
+def follow_records(responses: DataFrame, progress: Progress, records: DataFrame, alerts: Table) -> StreamingQuery:
+    """Append each of the ``record_breakers`` to ``alerts`` once. Every batch reads ``records``, so write it first.
 
-    Every batch reads ``records``, so pass a written table. Only alerts are remembered, to raise each once.
+    The alerts themselves are the state. With a stateful operator in the stream, Spark would no longer
+    split a much-polled city when it joins the records.
     """
-    readings = delivered_readings(responses).withColumn("month", F.month("obs_date"))
+
+    def apply(readings: DataFrame, _: int) -> None:
+        with materialized(record_breakers(readings, records), alerts.spark) as raised:
+            alerts.insert_missing(raised, ["request_id", "kind"])
+
+    return for_each_batch(delivered_readings(responses), alerts, progress, apply)
+
+
+def record_breakers(readings: DataFrame, records: DataFrame) -> DataFrame:
+    """The readings above the high or below the low of their city's ``monthly_records``."""
     kinds = {
         "high": {"value": F.col("temp_max"), "record": F.col("high"), "beyond": F.col("temp_max") > F.col("high")},
         "low": {"value": F.col("temp_min"), "record": F.col("low"), "beyond": F.col("temp_min") < F.col("low")},
     }
-    raised = (
-        readings.join(records, ["city_slug", "month"])
-        .select("request_id", "city_slug", "fetched_at", stacked("kind", kinds))
-        .where("beyond")
-        .select("request_id", "kind", "city_slug", "fetched_at", "value", "record")
-        .dropDuplicates(["request_id", "kind"])
-    )
-    with changed_settings(raised.sparkSession, STATE_SETTINGS):
-        return progress.writer(raised).format("parquet").start(alerts)
+    compared = readings.withColumn("month", F.month("obs_date")).join(records, ["city_slug", "month"])
+    attempts = compared.select("request_id", "city_slug", "fetched_at", stacked("kind", kinds))
+    return attempts.where("beyond").drop("beyond").distinct()
 
 
 def follow_outages(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:

@@ -54,9 +54,9 @@ def stream_latest_conditions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live readings that went beyond anything in their city's history for that calendar month."""
     records = materialize(monthly_records(read_history(spark, data_dir)))
-    alerts = scratch_path(spark, "alerts")
+    alerts = monitoring.alert_table(spark, scratch_path(spark, "alerts"))
     _replay_polls(spark, data_dir, monitoring.follow_records, records=records, alerts=alerts)
-    return spark.read.schema(monitoring.ALERT_SCHEMA).parquet(alerts)
+    return alerts.read()
 
 
 def stream_feed_outages(spark: SparkSession, data_dir: str) -> DataFrame:

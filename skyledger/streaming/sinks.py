@@ -15,7 +15,7 @@ from skyledger.storage.table import Table
 WAIT_SECONDS = 3600.0
 
 # State grows with the number of cities, so it is kept off the heap and only its changes are checkpointed.
-STATE_SETTINGS = {
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -47,7 +47,7 @@ def for_each_batch(
         with target.exclusive(WAIT_SECONDS):
             apply(batch, number)
 
-    with changed_settings(stream.sparkSession, STATE_SETTINGS):
+    with changed_settings(stream.sparkSession, _STATE_SETTINGS):
         return progress.writer(stream).outputMode(mode).foreachBatch(exclusively).start()
 
 

@@ -1,7 +1,9 @@
 """Comparing results as multisets of rows, and running SQL on a data folder."""
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
 from pyspark.sql import DataFrame
@@ -21,6 +23,12 @@ def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
         return result.columns, result.fetchall()
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 

@@ -9,7 +9,7 @@ from skyledger.cli import main
 from skyledger.commands import API_KEY_VARIABLE
 from skyledger.plans.daily_run import EmptyHistoryError
 from skyledger.sources.tables import history_store, read_registry, table_path
-from skyledger.streaming.monitoring import conditions_table
+from skyledger.streaming.monitoring import alert_table, conditions_table
 from tests.building import arrow_table, day, load, poll, stored, write_tables
 from tests.comparing import assert_same_rows
 
@@ -92,7 +92,7 @@ def test_streaming_commands(spark, tmp_path):
 
     assert history_store(spark, str(tables["store"])).read().count() == 13
     assert conditions_table(spark, str(tmp_path / "conditions")).read().count() == 2
-    assert spark.read.parquet(str(tmp_path / "alerts")).first().request_id == 2
+    assert alert_table(spark, str(tmp_path / "alerts")).read().first().request_id == 2
 
 
 def test_query_command(spark, tmp_path, sample_dir, capsys):

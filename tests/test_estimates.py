@@ -4,13 +4,15 @@ import math
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from skyledger import sql
 from skyledger.analytics import exploration, hourly, normals
 from skyledger.analytics.queries import approx_hourly_quantiles, exploration_sample
+from skyledger.quality.feeds import estimated_coverage
 from skyledger.quality.queries import approx_hourly_coverage
 from skyledger.schemas import HOURLY_MEASURES
-from skyledger.sources.tables import read_history
+from skyledger.sources.tables import read_history, read_table
 from tests.building import day, frame, stored
 from tests.comparing import assert_same_rows, run_sql
 
@@ -41,6 +43,14 @@ def test_estimated_coverage_is_close(spark, data_dir):
             assert abs(estimate - truth) <= max(2, 0.05 * truth)
 
 
+def test_estimated_coverage_ignores_repeats_order_and_partitioning(spark, sample_dir):
+    rows = read_table(spark, sample_dir, "hourly_readings")
+    variants = rows.coalesce(1), rows.union(rows).repartition(5), rows.orderBy(F.desc("obs_ts")).coalesce(1)
+    plain, *others = (estimated_coverage(variant).drop("row_count").collect() for variant in variants)
+    for other in others:
+        assert_same_rows(other, plain)
+
+
 def test_the_sample_is_balanced_fair_and_repeatable(spark, data_dir):
     years = defaultdict(dict)
     for slug, when, _, _, _, temp, _ in run_sql(sql.statement("city_days"), data_dir)[1]:

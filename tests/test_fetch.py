@@ -10,6 +10,7 @@ from pathlib import Path
 from urllib.parse import urlencode
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.catalog import QUERIES
 from skyledger.plans.daily_run import Locations, backfill, fetch_and_refresh, refresh, write_report_inputs
@@ -85,6 +86,12 @@ def test_reading_and_repeating_a_run_make_no_further_calls(spark, fetch, call_lo
     assert (len(first), len(second)) == (12, 9) and max(first) < min(second)
 
 
+def test_what_a_killed_run_left_half_written_does_not_land(spark, fetch, tmp_path):
+    leftovers = tmp_path / "landing" / "_temporary" / "0" / "task_1"
+    fetch(CITIES).withColumn("run", F.lit("killed")).write.partitionBy("service", "run").parquet(str(leftovers))
+    assert fetch(CITIES, "killed").count() == 9
+
+
 def test_landed_responses_feed_the_daily_run(spark, fetch, tmp_path):
     fetch(CITIES)
     landed = (landed_path(str(tmp_path / "landing"), service) for service in ("archive", "current"))

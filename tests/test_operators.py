@@ -15,9 +15,9 @@ from skyledger.functions.geo import EARTH_RADIUS_KM
 from skyledger.operators import quantiles
 from skyledger.operators.components import connected_components
 from skyledger.operators.date_sets import date_block, date_mask, date_runs
+from skyledger.operators.nearest import nearest_vectors
 from skyledger.operators.numbering import with_ids, with_ranks
 from skyledger.operators.rows import in_ranges
-from skyledger.operators.similarity import nearest_vectors
 from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
 from tests.building import city, frame
@@ -154,13 +154,14 @@ def test_pairs_within_a_radius(places, distances):
     assert_same_rows(pairs_within(places, 50.0), [(*pair, km) for pair, km in distances.items() if km <= 50])
 
 
-def test_nearest_places(places, sites, distances):
+@pytest.mark.parametrize("region_rows", [1024, 10])
+def test_nearest_places(places, sites, distances, region_rows):
     expected = []
     for name in sites:
         others = {other: distances[min(name, other), max(name, other)] for other in sites if other != name}
         closest = sorted(others, key=lambda other: (round(others[other], 6), other))[:3]
         expected += [(name, place, other, others[other]) for place, other in enumerate(closest, start=1)]
-    assert_same_rows(nearest_places(places, 3), expected)
+    assert_same_rows(nearest_places(places, 3, region_rows), expected)
 
 
 def test_nearest_places_when_there_are_too_few(spark):

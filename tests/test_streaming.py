@@ -130,10 +130,11 @@ def test_a_late_reading_never_replaces_a_newer_one(spark, tmp_path, feed):
 def test_each_alert_is_raised_once(spark, tmp_path, feed):
     july = [stored(slug, day(183 + n), float(n)) for slug, days in {"a": 10, "b": 9}.items() for n in range(days)]
     records = monthly_records(frame(spark, "city_history", july * 2))
-    deliver = feed("current_responses", monitoring.follow_records, records=records, alerts=str(tmp_path / "alerts"))
+    table = monitoring.alert_table(spark, str(tmp_path / "alerts"))
+    deliver = feed("current_responses", monitoring.follow_records, records=records, alerts=table)
     deliver(poll(1, "A", temp=9.5), poll(2, "A", temp=9.0), poll(3, "B", temp=50.0))
-    deliver(poll(1, "A", temp=9.5), poll(4, "A", temp=-1.0))
-    alerts = spark.read.parquet(str(tmp_path / "alerts")).select("request_id", "kind", "value", "record")
+    deliver(poll(1, "A", temp=9.5), poll(4, "A", temp=-1.0), with_stops=True)
+    alerts = table.read().select("request_id", "kind", "value", "record")
     assert_same_rows(alerts, [(1, "high", 9.5, 9.0), (4, "low", -1.0, 0.0)])
 
 
