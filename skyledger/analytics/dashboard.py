@@ -67,7 +67,7 @@ def drill_levels(history: DataFrame) -> DataFrame:
 
 
 def publish_drill_levels(history: DataFrame, path: str) -> DataFrame:
-    """Overwrite the Parquet table that the dashboard reads, and return it."""
+    """Write an edition of the dashboard's Parquet table to a new folder, and return it."""
     levels = drill_levels(history)
-    levels.write.mode("overwrite").parquet(path)
+    levels.write.parquet(path)
     return history.sparkSession.read.schema(levels.schema).parquet(path)

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from skyledger import commands
 from skyledger.catalog import QUERIES, public_functions
-from skyledger.session import build_session
+from skyledger.session import build_session, local_session
 
 # How each parameter of a command is given.
 _ARGUMENTS = {
@@ -46,11 +46,13 @@ _ARGUMENTS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    options.pop("job")(SparkSession.getActiveSession() or build_session(), **options)
+    job, cores = options.pop("job"), options.pop("cores")
+    job(SparkSession.getActiveSession() or (local_session(cores) if cores else build_session()), **options)
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="skyledger", description="City weather on Spark.")
+    parser.add_argument("--cores", type=int, help="run on this machine alone, with that many cores")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for name, job in public_functions(commands).items():
         subparser = subparsers.add_parser(name.replace("_", "-"), help=job.__doc__, description=job.__doc__)

@@ -25,7 +25,7 @@ def heat_levels(cities: DataFrame, history: DataFrame, penalty: float = 1.0) ->
         (F.count("*") + penalty).alias("diagonal"), F.sum("departure").alias("departure")
     )
     systems = periods.groupBy("band").cogroup(_overlap_corners(months).groupBy("corner_band"))
-    effects = systems.applyInPandas(_solve_band, "band int, period int, effect double")
+    effects = materialize(systems.applyInPandas(_solve_band, "band int, period int, effect double"))
     return months.join(effects, ["band", "period"]).groupBy("city_slug", "band").agg(
         F.count("*").alias("months"),
         F.avg("temp").alias("raw_mean"),

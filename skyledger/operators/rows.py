@@ -75,8 +75,11 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
-def spread(scan: DataFrame, splits_per_core: float = 0.5) -> DataFrame:
-    """A file scan dealt out evenly over all cores, unless it has enough splits to keep them busy as it is."""
+def spread(scan: DataFrame, splits_per_core: int = 2) -> DataFrame:
+    """A small file scan dealt out evenly over all cores; one with enough splits is left alone.
+
+    A split for each core is not enough, since a Parquet file's rows may all lie in one of its splits.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan
 

@@ -16,8 +16,7 @@ from skyledger.sources.archive import VARIABLES, load_readings
 from skyledger.sources.fetch import fetch_and_land, fetch_ranges, landed_path, todays_label
 from skyledger.sources.responses import reject_table
 from skyledger.sources.services import Services
-from skyledger.sources.tables import LANDING_FOLDER, STORE_FOLDER, history_store, read_table, responses_at, table_path
-from skyledger.storage.scratch import materialize
+from skyledger.sources.tables import history_store, kept_table, landing_folder, read_table, responses_at
 
 
 class EmptyHistoryError(RuntimeError):
@@ -37,8 +36,8 @@ class Locations:
     @staticmethod
     def under(root: str, run: str) -> Locations:
         """The usual places within one folder, with the responses of one fetch as the input."""
-        responses = (landed_path(_landing(root), service, run) for service in ("archive", "current"))
-        return Locations(*responses, f"{root}/{STORE_FOLDER}", f"{root}/rejects", f"{root}/star_schema")
+        responses = (landed_path(landing_folder(root), service, run) for service in ("archive", "current"))
+        return Locations(*responses, f"{root}/city_history", f"{root}/rejects", f"{root}/star_schema")
 
 
 def fetch_and_refresh(
@@ -52,7 +51,7 @@ def fetch_and_refresh(
 ) -> Star:
     """Fetch for every city and ``refresh`` from those responses. A restart repeats no call that has landed."""
     run = run or todays_label()
-    fetch_and_land(cities, services, _landing(root), run, start, end)
+    fetch_and_land(cities, services, landing_folder(root), run, start, end)
     return refresh(cities.sparkSession, Locations.under(root, run), keep_current)
 
 
@@ -93,17 +92,12 @@ def backfill(
     at = Locations.under(root, run)
     store = history_store(spark, at.store)
     ranges = missing_ranges(cities, store.read(), start, end).join(cities, "city")
-    merge_archive(fetch_ranges(ranges, services, _landing(root), run), store, reject_table(spark, at.rejects))
+    merge_archive(fetch_ranges(ranges, services, landing_folder(root), run), store, reject_table(spark, at.rejects))
 
 
 def write_report_inputs(cities: DataFrame, root: str) -> None:
     """Complete ``root`` as a data folder, with the registry and the decoded values of all its archive loads."""
     responses = read_table(cities.sparkSession, root, "archive_responses")
     tables = {f"{feed}_readings": load_readings(responses, feed) for feed in VARIABLES}
-    # The registry is set aside first, as it may have been read from the very table that it replaces.
-    for name, rows in (tables | {"cities": materialize(cities)}).items():
-        rows.write.mode("overwrite").parquet(table_path(root, name))
-
-
-def _landing(root: str) -> str:
-    return f"{root}/{LANDING_FOLDER}"
+    for name, rows in (tables | {"cities": cities}).items():
+        kept_table(cities.sparkSession, root, name).overwrite(rows)

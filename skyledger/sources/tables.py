@@ -1,7 +1,7 @@
 """The input tables of a data folder, and the history store.
 
-A data folder keeps each table as ``<name>.parquet``. The root folder of the daily run is one too: its store
-serves as ``city_history``, and what it has landed as the two tables of responses.
+A data folder keeps each table as ``<name>.parquet``. The root folder of the daily run serves as one too: it
+has the responses in its landing folder, and every other table as a ``Table`` under its name.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,26 +14,53 @@ from skyledger.sources.fetch import landed_path, typed_coordinates
 from skyledger.storage.files import Location
 from skyledger.storage.table import Table
 
-# Within the root folder of the daily run.
-STORE_FOLDER = "history"
-LANDING_FOLDER = "landing"
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def landing_folder(root: str) -> str:
+    return f"{root}/landing"
+
+
+def kept_table(spark: SparkSession, root: str, name: str) -> Table:
+    """The table that the jobs keep under this name in a root folder."""
+    path = f"{root}/{name}"
+    return history_store(spark, path) if name == "city_history" else Table(spark, path, TABLES[name])
+
+
 def responses_path(spark: SparkSession, data_dir: str, service: str) -> str:
-    """Where a folder has the responses of the ``archive`` or ``current`` service."""
-    landed = landed_path(f"{data_dir}/{LANDING_FOLDER}", service)
+    """Where a data folder has the responses of the ``archive`` or ``current`` service."""
+    landed = landed_path(landing_folder(data_dir), service)
     return landed if Location(spark, landed).exists() else table_path(data_dir, f"{service}_responses")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema, which spares Spark a look at the files."""
-    service, _, kind = name.partition("_")
-    path = responses_path(spark, data_dir, service) if kind == "responses" else table_path(data_dir, name)
-    return spark.read.schema(TABLES[name]).parquet(path)
+    if name.endswith("_responses"):
+        return spark.read.schema(TABLES[name]).parquet(responses_path(spark, data_dir, name.partition("_")[0]))
+    kept = kept_table(spark, data_dir, name)
+    return kept.read() if kept.version().number else kept.scan([table_path(data_dir, name)])
+
+
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "city_history")
+
+
+def read_responses(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
+    """A data folder's ``archive`` or ``current`` responses, as ``responses_at`` gives them."""
+    return responses_at(spark, responses_path(spark, data_dir, service), service)
+
+
+def responses_at(spark: SparkSession, path: str, service: str) -> DataFrame:
+    """Landed responses of one service, on enough partitions to parse them in parallel."""
+    return spread(spark.read.schema(TABLES[f"{service}_responses"]).parquet(path))
+
+
+def read_registry(spark: SparkSession, path: str) -> DataFrame:
+    """A list of cities with ``city``, ``latitude`` and ``longitude``, from Parquet or a CSV with a header."""
+    cities = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
+    return cities.select("city", *typed_coordinates())
 
 
 def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
@@ -55,25 +82,3 @@ def history_of(store: Table, city: str) -> DataFrame:
     slug = slug_of(F.lit(city))
     buckets = store.partitions_of(store.spark.range(1).select(slug.alias("city_slug")))
     return without_nan(store.read(buckets).where(F.col("city_slug") == slug))
-
-
-def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A folder's history: its store if the daily run keeps one there, else the table ``city_history``."""
-    store = history_store(spark, f"{data_dir}/{STORE_FOLDER}")
-    return store.read() if store.exists() else read_table(spark, data_dir, "city_history")
-
-
-def read_responses(spark: SparkSession, data_dir: str, service: str) -> DataFrame:
-    """A folder's landed ``archive`` or ``current`` responses."""
-    return responses_at(spark, responses_path(spark, data_dir, service), service)
-
-
-def responses_at(spark: SparkSession, path: str, service: str) -> DataFrame:
-    """Landed responses of one service, on enough partitions to parse them in parallel."""
-    return spread(spark.read.schema(TABLES[f"{service}_responses"]).parquet(path))
-
-
-def read_registry(spark: SparkSession, path: str) -> DataFrame:
-    """A list of cities with ``city``, ``latitude`` and ``longitude``, from Parquet or a CSV with a header."""
-    cities = spark.read.csv(path, header=True, escape='"') if path.endswith(".csv") else spark.read.parquet(path)
-    return cities.select("city", *typed_coordinates())

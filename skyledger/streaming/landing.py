@@ -32,9 +32,12 @@ def replay(
     spark = rows.sparkSession
     root = Location(spark, scratch_path(spark, "replay"))
     waiting, landed = root / "waiting", root / "landed"
-    first, last = (end or 0 for end in rows.agg(F.min(arrival), F.max(arrival)).first())
+    first, last, size = (number or 0 for number in rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first())
     period = F.least(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
-    rows.withColumn("delivery", period).write.partitionBy("delivery").parquet(str(waiting))
+    # With about one file per core, even a small delivery is read in parallel.
+    rows_per_file = size // (deliveries * spark.sparkContext.defaultParallelism) + 1
+    writer = rows.withColumn("delivery", period).write.option("maxRecordsPerFile", rows_per_file)
+    writer.partitionBy("delivery").parquet(str(waiting))
 
     landed.make_folder()
     stream, progress = landed_stream(spark, str(landed), rows.schema), Progress(str(root / "progress"))
