@@ -76,7 +76,11 @@ def analogs(history: DataFrame, count: int = 5) -> DataFrame:
 def _temperature_blocks(history: DataFrame) -> DataFrame:
     """Each city's ``temps`` as arrays with a fixed slot for every day of a ``block``, null where it has none."""
     day = F.unix_date("obs_date")
-    slotted = days_with(history, "temp").withColumn("slot", F.pmod(day, F.lit(_DAYS_PER_BLOCK)))
-    temps = F.array(*(F.max(F.when(F.col("slot") == slot, F.col("temp"))) for slot in range(_DAYS_PER_BLOCK)))
-    blocks = slotted.groupBy("city_slug", F.floor(day / _DAYS_PER_BLOCK).alias("block"))
-    return blocks.agg(temps.alias("temps"), F.count("*").alias("days"))
+    places = {"block": F.floor(day / _DAYS_PER_BLOCK), "slot": F.pmod(day, F.lit(_DAYS_PER_BLOCK))}
+    # A block's days lie in different tasks. Gathering them first keeps half-empty blocks out of the shuffle.
+    slotted = days_with(history, "temp").withColumns(places).repartition("city_slug", "block")
+    blocks = slotted.groupBy("city_slug", "block").agg(
+        F.map_from_entries(F.collect_list(F.struct("slot", "temp"))).alias("by_slot"), F.count("*").alias("days")
+    )
+    temps = F.array(*(F.col("by_slot")[slot] for slot in range(_DAYS_PER_BLOCK)))
+    return blocks.select("city_slug", "block", temps.alias("temps"), "days")

@@ -50,7 +50,8 @@ def estimated_quantiles(hourly: DataFrame) -> DataFrame:
     Each is an observed value of very nearly the right rank. Every city is summarized once, in a sketch of
     bounded size, and the all-city figures come from merging those sketches.
     """
-    cities = newest_hours(hourly).groupBy("city").agg(
+    # Choosing versions scatters a city's hours. Unless they are gathered again, each would start a sketch.
+    cities = newest_hours(hourly).repartition("city").groupBy("city").agg(
         *(F.kll_sketch_agg_double(measure, _SKETCH_SIZE).alias(measure) for measure in HOURLY_MEASURES)
     )
     sketches = cities.unpivot("city", list(HOURLY_MEASURES), "measure", "sketch")

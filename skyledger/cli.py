@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date
 
@@ -30,6 +31,7 @@ _ARGUMENTS = {
     "landing": {"help": "folder for the responses"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
     "output": {"help": "a new folder for the whole result"},
+    "path": {"help": "folder of the table"},
     "progress": {"help": "folder for the checkpoint and working tables"},
     "rejects": {"help": "folder of the quarantine"},
     "result": {"help": "folder of the result table"},
@@ -46,6 +48,8 @@ _ARGUMENTS = {
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("skyledger").setLevel(logging.INFO)
     job, cores = options.pop("job"), options.pop("cores")
     job(SparkSession.getActiveSession() or (local_session(cores) if cores else build_session()), **options)
 

@@ -1,13 +1,13 @@
 """The jobs that a scheduler would start, each taking a session and plain locations.
 
-``cli`` offers every one as a subcommand: the first line of its docstring is the help, and its keyword
+``cli`` offers every one as a subcommand: its docstring is the help, and its keyword
 parameters are the options.
 """
 
 import os
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics.extremes import monthly_records
 from skyledger.catalog import QUERIES
@@ -22,6 +22,7 @@ from skyledger.sources.responses import reject_table
 from skyledger.sources.services import Services
 from skyledger.sources.tables import history_store, read_registry, responses_at
 from skyledger.storage.scratch import materialize
+from skyledger.storage.table import Table
 from skyledger.streaming import daily, loading, monitoring
 from skyledger.streaming.landing import landed_stream
 from skyledger.streaming.sinks import Progress
@@ -159,9 +160,14 @@ def compact(spark: SparkSession, *, store: str, rejects: str) -> None:
     maintenance.compact(history_store(spark, store), maintenance.discard_table(spark, rejects))
 
 
-def superseded(spark: SparkSession, *, store: str) -> None:
-    """List the store's data folders that its latest version no longer uses."""
-    print(*history_store(spark, store).superseded(), sep="\n")
+def read(spark: SparkSession, *, path: str, output: str | None = None) -> None:
+    """Show the store, a quarantine or a stream's result, or copy it to plain Parquet."""
+    _deliver(Table.open(spark, path).read(), output)
+
+
+def superseded(spark: SparkSession, *, path: str) -> None:
+    """List the data folders that the latest version of such a table no longer uses."""
+    print(*Table.open(spark, path).superseded(), sep="\n")
 
 
 def stream_ingest(
@@ -210,7 +216,10 @@ def prepare_reports(spark: SparkSession, *, cities: str, root: str) -> None:
 
 def query(spark: SparkSession, name: str, *, data: str, output: str | None = None) -> None:
     """Run a query on a data folder, and show its first rows or write it as Parquet."""
-    result = QUERIES[name](spark, data)
+    _deliver(QUERIES[name](spark, data), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:

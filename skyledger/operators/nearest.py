@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import NOISE
-from skyledger.operators.rows import top_per_key
+from skyledger.operators.rows import top_per_key, with_computed
 from skyledger.operators.skew import every_tile, own_tile, splittable_join, tile_counts
 from skyledger.storage.scratch import materialize
 
@@ -114,7 +114,8 @@ class _Search:
     def best_matches(self, members: DataFrame) -> DataFrame:
         regions = self._regions(members)
         if regions is None:
-            return self._at_home(members.withColumn("region", F.lit(1)))
+            # A plain constant would be folded into the joins on it and leave them without a key.
+            return self._at_home(with_computed(members, region=F.lit(1)))
 
         @F.arrow_udf("array<int>")
         def regions_near(vectors: pa.Array, radii: pa.Array) -> pa.Array:

@@ -70,7 +70,7 @@ def compact(store: Table, discards: Table) -> DataFrame:
     with store.exclusive():
         history, version = stored_history(store), store.version().number
         crowded = materialize(_counted(history, key).where((F.col("copies") > 1) | undated))
-        suspects = splittable_join(history, crowded, key, "left_semi").unionByName(history.where(undated))
+        suspects = splittable_join(history, crowded, key, "left").where(F.col("copies").isNotNull() | undated)
         variants = materialize(_counted(suspects, HISTORY_COLUMNS))
         winners = materialize(top_per_key(variants.where(~undated), key, _preference(), 1).select(*HISTORY_COLUMNS))
         buckets = {*store.partitions_of(crowded), *store.fragmented()}

@@ -100,16 +100,27 @@ def _land(visits: DataFrame, services: Services, landing: str, run: str) -> Data
         landed = read_landed(spark, landing)
         made = identified(landed.where(F.col("run") == run), F.col("start_date"))
         due = identified(visits, F.col("requests")[0]["start_date"]).join(made, "visit", "left_anti")
-        numbered = with_ids(due, "load_id", ["visit"], after=landed.agg(F.max("load_id")).first()[0] or 0)
-        dealt = numbered.drop("visit").repartition(services.tasks or spark.sparkContext.defaultParallelism, "load_id")
-        call_all = partial(_call_all, services=services, schema=to_arrow_schema(StructType.fromDDL(_RESPONSE_SCHEMA)))
-        responses = dealt.mapInArrow(call_all, _RESPONSE_SCHEMA).withColumn("run", F.lit(run))
-        # Under the same attempt number, Hadoop would also commit the files that a killed run left behind.
-        writer = responses.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
-        writer.mode("append").partitionBy("service", "run").parquet(landing)
+        last_id = landed.agg(F.max("load_id")).first()[0] or 0
+        numbered = with_ids(due, "load_id", ["visit"], after=last_id).drop("visit")
+        tasks = services.tasks or spark.sparkContext.defaultParallelism
+        wave = tasks * services.visits_per_task
+        for first_id in range(last_id + 1, last_id + numbered.count() + 1, wave):
+            dealt = numbered.where(F.col("load_id").between(first_id, first_id + wave - 1)).repartition(tasks)
+            _append(_responses(dealt, services).withColumn("run", F.lit(run)), landing)
     return read_landed(spark, landing).where(F.col("run") == run)
 
 
+def _responses(visits: DataFrame, services: Services) -> DataFrame:
+    schema = StructType.fromDDL(_RESPONSE_SCHEMA)
+    return visits.mapInArrow(partial(_call_all, services=services, schema=to_arrow_schema(schema)), schema)
+
+
+def _append(responses: DataFrame, landing: str) -> None:
+    # Under the same attempt number, Hadoop would also commit the files that a killed run left behind.
+    writer = responses.write.option("mapreduce.job.application.attempt.id", secrets.randbits(31))
+    writer.mode("append").partitionBy("service", "run").parquet(landing)
+
+
 def _requests(feeds: tuple[str, ...], start: Column, end: Column) -> Column:
     def request(feed: str) -> Column:
         if feed == "current":

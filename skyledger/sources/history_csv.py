@@ -30,9 +30,9 @@ HEADERS = {
     "longitude": "longitude",
 }
 
-WHOLE_FILE_BYTES = 16 << 20
+WHOLE_FILE_BYTES = 4 << 20
 
-_STRETCH_BYTES = 4 << 20
+_STRETCH_BYTES = 1 << 20
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBERS = (*MEASURES, *COORDINATES)
 _TEXTS = ("city", "source")

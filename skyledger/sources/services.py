@@ -41,7 +41,8 @@ class Services:
     """How to reach the services. The API key is added here, so it is never part of a table or a plan.
 
     Only the current-conditions service needs a key. At most ``tasks * threads`` calls are open at a time;
-    by default there is a task for each core of the cluster.
+    by default there is a task for each core of the cluster. Answers are landed after every
+    ``visits_per_task``, which bounds the calls that a lost task or a stopped run has to repeat.
     """
 
     api_key: str = field(default="", repr=False)
@@ -51,6 +52,7 @@ class Services:
     timeout: float = TIMEOUT_SECONDS
     tasks: int | None = None
     threads: int = 4
+    visits_per_task: int = 5000
 
     def call(self, request: Mapping[str, object]) -> dict[str, object]:
         """The ``status``, ``body``, ``error`` and ``fetched_at`` for one row of ``plan_requests``."""

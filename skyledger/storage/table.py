@@ -9,6 +9,7 @@ is replacing. Nothing is ever deleted; ``superseded`` names what a retention pol
 from __future__ import annotations
 
 import json
+import logging
 import os
 import uuid
 from collections.abc import Collection, Iterator, Sequence
@@ -29,6 +30,9 @@ UNPARTITIONED = "0"
 _PART = "part"
 # Hashing a few buckets to as few tasks would give some tasks several and others none.
 _MIN_WRITE_TASKS = 128
+_STREAMS_PER_REWRITE = 8
+
+_log = logging.getLogger(__name__)
 
 
 def by_month(column: str) -> str:
@@ -60,6 +64,7 @@ class Version:
     partitions that have been ``rewritten`` since.
     """
 
+    schema: str
     partitioning: str
     buckets: int | None = None
     number: int = 0
@@ -103,7 +108,7 @@ class Table:
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        self._layout = (partitioning, buckets)
+        self._layout = (self.schema.json(), partitioning, buckets)
         self._order = order
         self._holder: int | None = None
 
@@ -115,6 +120,14 @@ class Table:
         buckets = buckets or spark.sparkContext.defaultParallelism
         return Table(spark, path, schema, f"pmod(xxhash64({order[0]}), {buckets})", buckets, order)
 
+    @staticmethod
+    def open(spark: SparkSession, path: str | os.PathLike) -> Table:
+        """Whichever table has been written at ``path``."""
+        version = Table(spark, path, StructType()).version()
+        if not version.number:
+            raise FileNotFoundError(f"No table has been written at {path}")
+        return Table(spark, path, StructType.fromJson(json.loads(version.schema)))
+
     def partitioned_alike(self, path: str | os.PathLike, schema: StructType | str) -> Table:
         """Another table whose rows fall in the same partitions as those of this one."""
         version = self.version()
@@ -197,7 +210,7 @@ class Table:
         """Drop some or all partitions and add ``rows``, in one step."""
         with self.exclusive():
             version = self.version()
-            written = self._write(rows, version)
+            written = self._write(rows, version, streams=1 if partitions == () else _STREAMS_PER_REWRITE)
             version.drop(partitions)
             for part, folder in written.items():
                 version.folders.setdefault(part, []).append(folder)
@@ -231,13 +244,11 @@ class Table:
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, version: Version) -> dict[int, str]:
+    def _write(self, rows: DataFrame, version: Version, streams: int) -> dict[int, str]:
         name = f"write-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, version.partition.alias(_PART))
         if version.buckets:
-            # Rebalancing gathers a small bucket in one file and spreads a large one over many tasks.
-            tasks = max(_MIN_WRITE_TASKS, version.buckets)
-            rows = rows.hint("rebalance", tasks, _PART).sortWithinPartitions(_PART, *self._order)
+            rows = _gathered(rows, version.buckets, streams).sortWithinPartitions(_PART, *self._order)
         rows.write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
         return {int(folder.removeprefix(f"{_PART}=")): f"{name}/{folder}" for folder in folders}
@@ -245,6 +256,16 @@ class Table:
     def _publish(self, version: Version) -> None:
         version.number += 1
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        _log.info("Committed version %d of %s", version.number, self)
 
     def _version_file(self, number: int) -> Location:
         return self._root / "_versions" / f"{number:012d}.json"
+
+
+def _gathered(rows: DataFrame, buckets: int, streams: int) -> DataFrame:
+    """The rows of each bucket in a few tasks, salted into ``streams`` so that no key can fill one alone.
+
+    Rebalancing then merges the small streams and cuts the large ones up further.
+    """
+    salted = rows.withColumn("_stream", F.spark_partition_id() % streams)
+    return salted.hint("rebalance", max(_MIN_WRITE_TASKS, buckets), _PART, "_stream").drop("_stream")

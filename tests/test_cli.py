@@ -35,12 +35,14 @@ def test_batch_commands(spark, tmp_path, capsys):
     run("compact", store=store, rejects=tmp_path / "discards")
     run("refresh", **responses, store=store, rejects=tmp_path / "rejects", export=tmp_path / "star")
     run("export-csv", store=store, folder=tmp_path / "out")
-    run("superseded", store=store)
+    run("superseded", path=store)
+    run("read", path=tmp_path / "discards", output=tmp_path / "plain")
 
     assert spark.read.csv(str(tmp_path / "star" / "fact_weather.csv"), header=True).count() == 3
     exported = {path.name for path in (tmp_path / "out").glob("file*")}
     assert exported == {"file_name=meteo_a.csv", "file_name=meteo_old.csv"}
     assert capsys.readouterr().out.startswith(str(store))
+    assert_same_rows(spark.read.parquet(str(tmp_path / "plain")).select("city_slug", "reason"), [("old", "surplus")])
 
 
 def exported_facts(spark, folder: Path, *columns: str):

@@ -86,6 +86,13 @@ def test_reading_and_repeating_a_run_make_no_further_calls(spark, fetch, call_lo
     assert (len(first), len(second)) == (12, 9) and max(first) < min(second)
 
 
+def test_a_large_registry_lands_in_waves_with_each_call_once(spark, call_log, tmp_path):
+    services = Services(KEY, partial(weather, call_log), tasks=1, visits_per_task=3)
+    landed = fetch_and_land(frame(spark, "cities", CITIES), services, str(tmp_path / "landing"))
+    assert landed.count() == landed.select("request_id").distinct().count() == len(list(call_log.iterdir())) == 9
+    assert len({Path(file).name for file in landed.inputFiles()}) == 3
+
+
 def test_what_a_killed_run_left_half_written_does_not_land(spark, fetch, tmp_path):
     leftovers = tmp_path / "landing" / "_temporary" / "0" / "task_1"
     fetch(CITIES).withColumn("run", F.lit("killed")).write.partitionBy("service", "run").parquet(str(leftovers))

@@ -103,7 +103,9 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     rows = session.range(0, 80_000, 1, 8).withColumn("key", F.greatest(F.col("id") % 100, F.lit(90)))
 
     def fullest_task(joined) -> int:
-        return joined.groupBy(F.spark_partition_id()).agg(F.count("id").alias("rows")).agg(F.max("rows")).first()[0]
+        # Spark judges skew by bytes, so the sum keeps the ids from being pruned out of the shuffle.
+        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("id"))
+        return max(task.rows for task in tasks.collect())
 
     counts = rows.groupBy("key").count()
     assert fullest_task(rows.join(counts, "key")) > 70_000

@@ -36,6 +36,8 @@ def test_an_absent_table_is_empty(spark, tmp_path):
     table = Table(spark, tmp_path / "absent", SCHEMA)
     assert not table.exists()
     assert table.read().dtypes == [("key", "bigint"), ("value", "string")] and table.read().isEmpty()
+    with pytest.raises(FileNotFoundError):
+        Table.open(spark, tmp_path / "absent")
 
 
 def test_upsert_replaces_and_adds(table, rows):
