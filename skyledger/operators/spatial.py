@@ -17,7 +17,7 @@ from skyledger.functions.arrays import record
 from skyledger.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian, chord_km, distance_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import REGION_ROWS, Ties, nearest_vectors
-from skyledger.operators.skew import tiled_join
+from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.storage.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -67,7 +67,7 @@ def linked_groups(places: DataFrame, radius_km: float, direct_pairs: int = _DIRE
     points = _with_axes(places)
     sites = materialize(points.select(*AXES).distinct())
     labels = connected_components(_linked_cells(sites, width, reach, direct_pairs))
-    located = points.select("name", _cell(width)).join(labels.toDF("cell", "group"), "cell", "left")
+    located = splittable_join(points.select("name", _cell(width)), labels.toDF("cell", "group"), ["cell"], "left")
     return located.select("name", F.coalesce("group", "cell").alias("group"))
 
 
@@ -84,37 +84,41 @@ def _linked_cells(sites: DataFrame, width: float, reach: float, direct_pairs: in
     # Size estimates overlook that a generator multiplies rows, so the hint rules out a broadcast.
     pairs = _with_cells_around(first, "a", ahead, "b").join(second.hint("merge"), "b")
     while True:
-        gap = _length(
-            F.greatest(
-                F.col(f"box_a.low.{axis}") - F.col(f"box_b.high.{axis}"),
-                F.col(f"box_b.low.{axis}") - F.col(f"box_a.high.{axis}"),
-                F.lit(0.0),
-            )
-            for axis in AXES
-        )
-        state = (
-            F.when(_between(F.col("box_a.sample"), F.col("box_b.sample")) <= reach, "linked")
-            .when(F.col("box_a.size") <= direct_pairs / F.col("box_b.size"), "sparse")
-            .otherwise("dense" if width > _SLACK_KM**2 else "sparse")
-        )
-        examined = materialize(pairs.where(gap <= reach).select("a", "b", "cell_a", "cell_b", state.alias("state")))
+        examined = materialize(_examined(pairs, reach, direct_pairs, divisible=width > _SLACK_KM**2))
         linked, sparse, dense = (examined.where(F.col("state") == name) for name in ("linked", "sparse", "dense"))
-
-        located = sites.select(_cell(width), F.struct(*AXES))
-        for side in "ab":
-            sparse = sparse.join(located.toDF(f"cell_{side}", f"point_{side}"), f"cell_{side}")
-        close = sparse.where(_between(F.col("point_a"), F.col("point_b")) <= reach)
-        links += [linked.select("a", "b"), close.select("a", "b")]
+        links += [linked.select("a", "b"), _with_close_sites(sparse, sites, width, reach).select("a", "b")]
         if dense.isEmpty():
             return reduce(DataFrame.union, links)
-
         width /= _SUBDIVISION
-        parent = F.struct(*(F.floor(F.col(f"cell.{axis}") / _SUBDIVISION).alias(axis) for axis in AXES))
-        pairs = dense.join(linked, ["a", "b"], "left_anti").select("a", "b", "cell_a", "cell_b")
-        pairs = pairs.toDF("a", "b", "parent_a", "parent_b")
-        for side in "ab":
-            children = _boxes(sites, width).select(parent.alias(f"parent_{side}"), *_side(side))
-            pairs = pairs.join(children, f"parent_{side}")
+        pairs = _subdivided(dense.join(linked, ["a", "b"], "left_anti"), _boxes(sites, width))
+
+
+def _examined(pairs: DataFrame, reach: float, direct_pairs: int, divisible: bool) -> DataFrame:
+    """The pairs of cells whose boxes come within ``reach``, with a ``state``: linked, sparse or dense."""
+    a, b = F.col("box_a"), F.col("box_b")
+    gap = _length(F.greatest(a.low[axis] - b.high[axis], b.low[axis] - a.high[axis], F.lit(0.0)) for axis in AXES)
+    state = (
+        F.when(_between(a["sample"], b["sample"]) <= reach, "linked")
+        .when(a["size"] <= direct_pairs / b["size"], "sparse")
+        .otherwise("dense" if divisible else "sparse")
+    )
+    return pairs.where(gap <= reach).select("a", "b", "cell_a", "cell_b", state.alias("state"))
+
+
+def _with_close_sites(pairs: DataFrame, sites: DataFrame, width: float, reach: float) -> DataFrame:
+    located = sites.select(_cell(width), F.struct(*AXES))
+    for side in "ab":
+        pairs = pairs.join(located.toDF(f"cell_{side}", f"point_{side}"), f"cell_{side}")
+    return pairs.where(_between(F.col("point_a"), F.col("point_b")) <= reach)
+
+
+def _subdivided(pairs: DataFrame, finer_boxes: DataFrame) -> DataFrame:
+    """The pairs of finer cells within each pair, still under the names ``a`` and ``b`` of the original."""
+    parent = F.struct(*(F.floor(F.col(f"cell.{axis}") / _SUBDIVISION).alias(axis) for axis in AXES))
+    pairs = pairs.select("a", "b", F.col("cell_a").alias("parent_a"), F.col("cell_b").alias("parent_b"))
+    for side in "ab":
+        pairs = pairs.join(finer_boxes.select(parent.alias(f"parent_{side}"), *_side(side)), f"parent_{side}")
+    return pairs
 
 
 def _boxes(sites: DataFrame, width: float) -> DataFrame:

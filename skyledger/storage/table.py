@@ -30,7 +30,8 @@ UNPARTITIONED = "0"
 _PART = "part"
 # Hashing a few buckets to as few tasks would give some tasks several and others none.
 _MIN_WRITE_TASKS = 128
-_STREAMS_PER_REWRITE = 8
+# A rewrite may hold a hot key. An append is small, and better off in few files.
+_SALTS_PER_REWRITE = 8
 
 _log = logging.getLogger(__name__)
 
@@ -208,13 +209,14 @@ class Table:
 
     def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
         """Drop some or all partitions and add ``rows``, in one step."""
+        rewriting = partitions is None or len(partitions) > 0
         with self.exclusive():
             version = self.version()
-            written = self._write(rows, version, streams=1 if partitions == () else _STREAMS_PER_REWRITE)
+            written = self._write(rows, version, salts=_SALTS_PER_REWRITE if rewriting else 1)
             version.drop(partitions)
             for part, folder in written.items():
                 version.folders.setdefault(part, []).append(folder)
-            if written or partitions is None or partitions:
+            if written or rewriting:
                 self._publish(version)
         return Written(self, written)
 
@@ -244,11 +246,11 @@ class Table:
             return self.spark.range(1).select(*nulls).where(F.lit(False))
         return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
 
-    def _write(self, rows: DataFrame, version: Version, streams: int) -> dict[int, str]:
+    def _write(self, rows: DataFrame, version: Version, salts: int) -> dict[int, str]:
         name = f"write-{uuid.uuid4().hex}"
         rows = rows.select(*self.schema.names, version.partition.alias(_PART))
         if version.buckets:
-            rows = _gathered(rows, version.buckets, streams).sortWithinPartitions(_PART, *self._order)
+            rows = _gathered(rows, version.buckets, salts).sortWithinPartitions(_PART, *self._order)
         rows.write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
         return {int(folder.removeprefix(f"{_PART}=")): f"{name}/{folder}" for folder in folders}
@@ -262,10 +264,10 @@ class Table:
         return self._root / "_versions" / f"{number:012d}.json"
 
 
-def _gathered(rows: DataFrame, buckets: int, streams: int) -> DataFrame:
-    """The rows of each bucket in a few tasks, salted into ``streams`` so that no key can fill one alone.
+def _gathered(rows: DataFrame, buckets: int, salts: int) -> DataFrame:
+    """The rows of each bucket in as many groups as there are ``salts``.
 
-    Rebalancing then merges the small streams and cuts the large ones up further.
+    Rebalancing merges the small groups into one task and cuts the large ones up over several.
     """
-    salted = rows.withColumn("_stream", F.spark_partition_id() % streams)
-    return salted.hint("rebalance", max(_MIN_WRITE_TASKS, buckets), _PART, "_stream").drop("_stream")
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    return salted.hint("rebalance", max(_MIN_WRITE_TASKS, buckets), _PART, "_salt").drop("_salt")
