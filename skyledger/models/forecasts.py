@@ -22,11 +22,13 @@ HOLDOUT_START = date(2025, 1, 1)
 def next_day_temperature(history: DataFrame, holdout_start: date = HOLDOUT_START) -> DataFrame:
     """The ``predicted`` and ``actual`` temperature of each day from ``holdout_start`` that follows a known day.
 
-    The model learns how far the temperature moves back from the last value towards its recent means.
+    The model learns how far the temperature moves back from the last value towards its recent means, and
+    towards that of the same season a year before.
     """
     trusted = F.col("trusted")
     anchor = F.last(trusted, ignorenulls=True).over(timeline().rowsBetween(Window.unboundedPreceding, -1))
     features = {f"pull_{length}": F.zeroifnull(_past_mean(trusted, length) - anchor) for length in (2, 4, 10, 30)}
+    features["pull_last_year"] = F.zeroifnull(_past_mean(trusted, 61, ending=-335) - anchor)
     examples = materialize(
         days_with(history, "temp")
         .withColumn("trusted", plausible_temp())
@@ -96,5 +98,5 @@ def temperature_skill(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _past_mean(value: Column, length: int) -> Column:
-    return F.try_divide(*(span_total(term, length, ending=-1) for term in (value, value.isNotNull().cast("int"))))
+def _past_mean(value: Column, length: int, ending: int = -1) -> Column:
+    return F.try_divide(*(span_total(term, length, ending) for term in (value, value.isNotNull().cast("int"))))
