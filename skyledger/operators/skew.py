@@ -1,11 +1,59 @@
 """Joins that stay parallel when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.operators.rows import with_computed
+from skyledger.session import shuffle_partitions
+from skyledger.storage.scratch import materialize
+
+_SLOTS_PER_TASK = 16
+_SALTS_PER_TASK = 4
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+) -> DataFrame:
+    """An inner or left join in which no key of ``rows`` brings one task more than a fair share of them.
+
+    The keys of ``rows`` are counted first, in a fixed number of hash slots, so ``rows`` should be cheap to
+    read. The rows of an overloaded slot are dealt out by the partition that they come from and by their
+    ``spread_by`` columns, which splits even exact copies and is the same for a retried task. ``lookup`` is
+    repeated for those slots alone. The key must have the same types on both sides.
+    """
+    tasks = shuffle_partitions(rows.sparkSession)
+    slot = F.pmod(F.xxhash64(*key), F.lit(tasks * _SLOTS_PER_TASK))
+    loads = dict(rows.groupBy(slot).count().collect())
+    fair_share = max(sum(loads.values()) / tasks, _SALTS_PER_TASK)
+    hot = {number: math.ceil(_SALTS_PER_TASK * load / fair_share) for number, load in loads.items() if load > fair_share}
+    if not hot:
+        return rows.join(lookup, list(key), how)
+
+    salts_by_slot = F.expr(f"map({', '.join(f'{number}L, {count}L' for number, count in hot.items())})")
+    salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
+    ticket = F.hash(F.lit(0), *spread_by).cast("bigint") + F.spark_partition_id()
+    dealt = rows.withColumn("_salt", F.pmod(ticket, salts))
+    return dealt.join(lookup.withColumn("_salt", every_tile(salts)), [*key, "_salt"], how).drop("_salt")
+
+
+def in_tile_pairs(members: DataFrame, key: Sequence[str], identity: str, tile_rows: int) -> DataFrame:
+    """The members of each key in bounded groups, so that every two of them still meet in one.
+
+    A key with more than ``tile_rows`` members is cut into tiles, and each member is repeated for every pair
+    ``low_tile`` <= ``high_tile`` that its own ``tile`` is part of. Other keys have the one pair (0, 0).
+    """
+    crowded = materialize(tile_counts(members, key, tile_rows, "_tiles").where(F.col("_tiles") > 1))
+    sized = salted_join(members, crowded, key, "left", [identity]).fillna({"_tiles": 1})
+    paired = sized.withColumn("tile", own_tile(identity, "_tiles")).withColumn("_other", every_tile("_tiles"))
+    return paired.select(
+        *members.columns,
+        "tile",
+        F.least("tile", "_other").alias("low_tile"),
+        F.greatest("tile", "_other").alias("high_tile"),
+    )
 
 
 def splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
@@ -45,6 +93,7 @@ def own_tile(identity: Column | str, tiles: str) -> Column:
     return F.pmod(F.xxhash64(identity), tiles)
 
 
-def every_tile(tiles: str) -> Column:
+def every_tile(tiles: Column | str) -> Column:
     """A generator of all tiles, for the side that must meet the whole group."""
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.col(tiles) - 1))
+    count = F.col(tiles) if isinstance(tiles, str) else tiles
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), count - 1))

@@ -43,6 +43,11 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     return build_session(LOCAL_SETTINGS | machine | (settings or {}))
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that the session gives a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change some of the session's settings for a block."""
