@@ -31,8 +31,9 @@ def denoised(value: Column) -> Column:
 
 
 def floor_to(value: Column, step: Column | float) -> Column:
-    """The largest multiple of ``step`` that is not above the value."""
-    return F.floor(value / step) * step
+    """The largest multiple of ``step`` that is not above the value. Spark's ``floor`` would stop at 2^63."""
+    nearest = F.rint(value / step)
+    return (nearest - (nearest > value / step).cast("double")) * step + 0.0
 
 
 def total_hundredths(column: str) -> Column:

@@ -74,6 +74,19 @@ def test_a_huge_fill_value_spoils_only_the_spans_that_hold_it(spark):
     assert len(later) == 34 and np.allclose(later, 0.1, rtol=1e-12)
 
 
+def test_a_huge_fill_value_does_not_swallow_a_later_spike(spark):
+    temps = dict.fromkeys(range(1, 411), 10.0) | {1: 1e36, 400: 9999.0}
+    rows = (stored("a", day(number), temp) for number, temp in temps.items())
+    rolled = normals.rolling_means(frame(spark, "city_history", rows))
+    assert rolled.where(F.col("obs_date") == day(410)).first().mean_365 == (364 * 10 + 9999) / 365
+
+
+def test_huge_and_negative_values_fall_in_their_own_bins(spark):
+    history = frame(spark, "city_history", (stored("a", day(1), temp) for temp in (1e36, -1e36, -0.01, -2.0, 3.99)))
+    bins = exploration.histograms(history).where("measure = 'temp_mean'").select("bin_start")
+    assert_same_rows(bins, [(1e36,), (-1e36,), (-2.0,), (2.0,)])
+
+
 def test_clipping_goes_on_for_as_long_as_it_removes_days(spark):
     temps = [1.0] * 16 + [10.0**power for power in range(1, 16)]
     history = frame(spark, "city_history", (stored("a", day(number + 1), temp) for number, temp in enumerate(temps)))
