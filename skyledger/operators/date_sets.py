@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.runs import run_number
+from skyledger.session import shuffle_partitions
 
 _BLOCK_DAYS = 64
 
@@ -35,8 +36,8 @@ def date_runs(blocks: DataFrame, series: Sequence[str]) -> DataFrame:
 
     ends = F.arrays_zip(edges(F.shiftleft(mask, 1)).alias("first"), edges(F.shiftrightunsigned(mask, 1)).alias("last"))
     # Masks are shuffled while still folded. Judging by their size, Spark would give them too few tasks.
-    cores = blocks.sparkSession.sparkContext.defaultParallelism
-    pieces = blocks.repartition(cores, *series).select(*series, "block", F.inline(ends))
+    tasks = shuffle_partitions(blocks.sparkSession)
+    pieces = blocks.repartition(tasks, *series).select(*series, "block", F.inline(ends))
     in_order = Window.partitionBy(*series).orderBy("first")
     return (
         pieces.withColumns({end: F.date_add("block", end) for end in ("first", "last")})

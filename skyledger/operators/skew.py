@@ -14,28 +14,48 @@ _SLOTS_PER_TASK = 16
 _SALTS_PER_TASK = 4
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of these rows, from the sizes of their files, is within the broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+
+
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner", spread_by: Sequence[str] = ()
+    rows: DataFrame,
+    lookup: DataFrame,
+    key: Sequence[str],
+    how: str = "inner",
+    spread_by: Sequence[str] = (),
+    stand_in: DataFrame | None = None,
 ) -> DataFrame:
     """An inner or left join in which no key of ``rows`` brings one task more than a fair share of them.
 
-    The keys of ``rows`` are counted first, in a fixed number of hash slots, so ``rows`` should be cheap to
-    read. The rows of an overloaded slot are dealt out by the partition that they come from and by their
-    ``spread_by`` columns, which splits even exact copies and is the same for a retried task. ``lookup`` is
-    repeated for those slots alone. The key must have the same types on both sides.
+    A ``lookup`` within the session's broadcast threshold needs no shuffle at all. For a larger one, the keys of
+    ``rows`` are counted first, in a fixed number of hash slots; if they are costly to compute, give a
+    ``stand_in`` that has some of the key columns in the same proportions. The rows of an overloaded slot are
+    dealt out by their ``spread_by`` columns or, without any, in turn, which splits even exact copies. A retried
+    task deals them alike. ``lookup`` is repeated for those slots alone. The key must have the same types on
+    both sides.
     """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(key), how)
     tasks = shuffle_partitions(rows.sparkSession)
-    slot = F.pmod(F.xxhash64(*key), F.lit(tasks * _SLOTS_PER_TASK))
-    loads = dict(rows.groupBy(slot).count().collect())
+    counted = rows if stand_in is None else stand_in
+    slot = F.pmod(F.xxhash64(*(name for name in key if name in counted.columns)), F.lit(tasks * _SLOTS_PER_TASK))
+    loads = dict(counted.groupBy(slot).count().collect())
     fair_share = max(sum(loads.values()) / tasks, _SALTS_PER_TASK)
-    hot = {number: math.ceil(_SALTS_PER_TASK * load / fair_share) for number, load in loads.items() if load > fair_share}
+    shares = {number: load / fair_share for number, load in loads.items()}
+    hot = {number: math.ceil(_SALTS_PER_TASK * share) for number, share in shares.items() if share > 1}
     if not hot:
         return rows.join(lookup, list(key), how)
 
     salts_by_slot = F.expr(f"map({', '.join(f'{number}L, {count}L' for number, count in hot.items())})")
     salts = F.coalesce(F.try_element_at(salts_by_slot, slot), F.lit(1))
-    ticket = F.hash(F.lit(0), *spread_by).cast("bigint") + F.spark_partition_id()
-    dealt = rows.withColumn("_salt", F.pmod(ticket, salts))
+    if spread_by:
+        dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
+    else:
+        in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
+        dealt = in_fixed_order.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
     return dealt.join(lookup.withColumn("_salt", every_tile(salts)), [*key, "_salt"], how).drop("_salt")
 
 

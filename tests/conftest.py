@@ -5,6 +5,7 @@ import pytest
 
 from skyledger.session import local_session
 from tests.awkward_tables import write_awkward_tables
+from tests.measuring import event_log_settings
 
 
 @pytest.fixture(scope="session")
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         # A zone with daylight saving, on which no result may depend.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = local_session(4, settings)
+    session = local_session(4, settings | event_log_settings(tmp_path_factory.mktemp("events")))
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.01 and sf0.1", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 

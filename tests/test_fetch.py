@@ -53,16 +53,16 @@ def fetch(spark, tmp_path, call_log):
 
 
 def test_each_service_gets_its_parameters(spark):
-    registry = spark.createDataFrame([("Londres", "51.50", "0.12")], "city string, latitude string, longitude string")
+    registry = spark.createDataFrame([("Orrowby", "47.30", "8.64")], "city string, latitude string, longitude string")
     sent = []
     services = Services(KEY, lambda *call: sent.append(call) or (200, "{}"), "archive", "current")
     for request in plan_requests(registry, day(1), day(2)).collect():
         services.call(request.asDict())
-    common = {"latitude": 51.5, "longitude": 0.12, "start_date": day(1), "end_date": day(2), "timezone": "UTC"}
+    common = {"latitude": 47.3, "longitude": 8.64, "start_date": day(1), "end_date": day(2), "timezone": "UTC"}
     assert sent == [
         ("archive", common | {"daily": "temperature_2m_min,temperature_2m_max,precipitation_sum"}, 10),
         ("archive", common | {"hourly": "relative_humidity_2m,pressure_msl,windspeed_10m"}, 10),
-        ("current", {"lat": 51.5, "lon": 0.12, "appid": KEY, "units": "metric", "lang": "fr"}, 10),
+        ("current", {"lat": 47.3, "lon": 8.64, "appid": KEY, "units": "metric", "lang": "fr"}, 10),
     ]
 
 
