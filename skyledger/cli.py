@@ -16,7 +16,6 @@ from skyledger.session import build_session, local_session
 _ARGUMENTS = {
     "alerts": {"help": "folder for the alerts"},
     "archive": {"help": "landed archive responses"},
-    "buckets": {"type": int, "help": "buckets of a new store; by default one per core"},
     "cities": {"help": "the registry, as CSV or Parquet"},
     "current": {"help": "landed current responses"},
     "data": {"help": "folder with the input tables, or the root folder of the daily run"},
@@ -27,6 +26,7 @@ _ARGUMENTS = {
     "harmonize": {"action": "store_true", "help": "fill in no zeros, double no facts and convert wind to km/h"},
     "history": {"help": "Parquet table of history rows"},
     "keep_current": {"action": "store_true", "help": "spare current readings on days that the archive lacks"},
+    "keep_versions": {"type": int, "help": "versions that must stay readable; by default %(default)s"},
     "landed": {"help": "folder in which the Parquet files land"},
     "landing": {"help": "folder for the responses"},
     "name": {"choices": sorted(QUERIES), "metavar": "name", "help": "one of %(choices)s"},
@@ -34,6 +34,7 @@ _ARGUMENTS = {
     "path": {"help": "folder of the table"},
     "progress": {"help": "folder for the checkpoint and working tables"},
     "rejects": {"help": "folder of the quarantine"},
+    "report": {"help": "folder for the table of what the run did for each city"},
     "result": {"help": "folder of the result table"},
     "root": {"help": "folder for the landed responses, the store, the quarantine and the export"},
     "run": {"help": "label of this attempt; by default today's UTC date"},

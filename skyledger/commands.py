@@ -13,11 +13,12 @@ from skyledger.analytics.extremes import monthly_records
 from skyledger.catalog import QUERIES
 from skyledger.plans import daily_run, ingest, maintenance
 from skyledger.plans.observations import cleaned, cleaned_lines, harmonized
+from skyledger.plans.repair import repaired_days, repaired_table
 from skyledger.plans.star import build_star
 from skyledger.plans.warehouse import Warehouse
 from skyledger.schemas import ARCHIVE_END, ARCHIVE_START, TABLES
 from skyledger.sources.fetch import fetch_and_land
-from skyledger.sources.history_csv import export_histories, folder_lines
+from skyledger.sources.history_csv import folder_lines
 from skyledger.sources.responses import reject_table
 from skyledger.sources.services import Services
 from skyledger.sources.tables import history_store, read_registry, responses_at
@@ -51,7 +52,8 @@ def run_daily(
 ) -> None:
     """Fetch every city's weather, load it into the store and export the star schema."""
     services = _services(tasks)
-    daily_run.fetch_and_refresh(read_registry(spark, cities), services, root, run, start, end, keep_current)
+    outcome = daily_run.fetch_and_refresh(read_registry(spark, cities), services, root, run, start, end, keep_current)
+    _conclude(outcome, f"{root}/report")
 
 
 def fetch(
@@ -78,10 +80,12 @@ def refresh(
     store: str,
     rejects: str,
     export: str,
+    report: str | None = None,
     keep_current: bool = False,
 ) -> None:
     """Load landed responses into the store, then rebuild and export the star schema."""
-    daily_run.refresh(spark, daily_run.Locations(archive, current, store, rejects, export), keep_current)
+    locations = daily_run.Locations(archive, current, store, rejects, export)
+    _conclude(daily_run.refresh(spark, locations, keep_current), report)
 
 
 def load_archive(spark: SparkSession, *, archive: str, store: str, rejects: str, keep_current: bool = False) -> None:
@@ -139,25 +143,34 @@ def extend_star(spark: SparkSession, *, store: str, warehouse: str, export: str
         published.read().export(export)
 
 
-def adopt(spark: SparkSession, *, history: str, store: str, buckets: int | None = None) -> None:
+def adopt(spark: SparkSession, *, history: str, store: str) -> None:
     """Start a store from an existing Parquet table of history rows, without copying it."""
-    history_store(spark, store, buckets).adopt(history)
+    history_store(spark, store).adopt(history)
 
 
-def import_csv(spark: SparkSession, *, folder: str, store: str, rejects: str, buckets: int | None = None) -> None:
+def import_csv(spark: SparkSession, *, folder: str, store: str, rejects: str) -> None:
     """Load a folder of history CSV files into the store."""
     bad_lines = maintenance.bad_line_table(spark, rejects)
-    maintenance.import_lines(folder_lines(spark, folder), history_store(spark, store, buckets), bad_lines)
+    maintenance.import_lines(folder_lines(spark, folder), history_store(spark, store), bad_lines)
 
 
-def export_csv(spark: SparkSession, *, store: str, folder: str) -> None:
-    """Write the store as one CSV per city."""
-    export_histories(history_store(spark, store).read(), folder)
+def export_csv(spark: SparkSession, *, store: str, folder: str, rejects: str) -> None:
+    """Write the store as one CSV per city, which import-csv can read again."""
+    bad_lines = maintenance.bad_line_table(spark, rejects)
+    maintenance.publish_histories(history_store(spark, store).read(), folder, bad_lines)
 
 
 def compact(spark: SparkSession, *, store: str, rejects: str) -> None:
     """Leave one row per city and day in the store, and merge its small files."""
-    maintenance.compact(history_store(spark, store), maintenance.discard_table(spark, rejects))
+    history = history_store(spark, store)
+    with history.exclusive():
+        maintenance.compact(history, maintenance.discard_table(spark, rejects))
+        history.merge_layers()
+
+
+def repair(spark: SparkSession, *, store: str, result: str) -> None:
+    """Write a table of days without impossible values and with short gaps filled, leaving the store as it is."""
+    repaired_table(spark, result).overwrite(repaired_days(history_store(spark, store).read()))
 
 
 def read(spark: SparkSession, *, path: str, output: str | None = None) -> None:
@@ -165,9 +178,9 @@ def read(spark: SparkSession, *, path: str, output: str | None = None) -> None:
     _deliver(Table.open(spark, path).read(), output)
 
 
-def superseded(spark: SparkSession, *, path: str) -> None:
-    """List the data folders that the latest version of such a table no longer uses."""
-    print(*Table.open(spark, path).superseded(), sep="\n")
+def superseded(spark: SparkSession, *, path: str, keep_versions: int = 1) -> None:
+    """List the data folders that the latest versions of such a table no longer use."""
+    print(*Table.open(spark, path).superseded(keep_versions), sep="\n")
 
 
 def stream_ingest(
@@ -219,6 +232,20 @@ def query(spark: SparkSession, name: str, *, data: str, output: str | None = Non
     _deliver(QUERIES[name](spark, data), output)
 
 
+def _conclude(outcome: daily_run.Outcome, path: str | None) -> None:
+    """Keep and sum up a run's report, and end with an error if a stage failed for every city."""
+    report = materialize(outcome.report)
+    if path:
+        Table(report.sparkSession, path, report.schema).overwrite(report)
+    cities = {(stage, result): count for stage, result, count in report.groupBy("stage", "outcome").count().collect()}
+    for (stage, result), count in sorted(cities.items()):
+        print(f"{stage} stage, {result}: {count} cities")
+    for (feed, reason), count in outcome.reject_counts.items():
+        print(f"{feed} feed, rejected for {reason}: {count} requests")
+    if lost := {stage for stage, _ in cities} - {stage for stage, result in cities if result != "failed"}:
+        raise SystemExit(f"Every city failed in the {' and the '.join(sorted(lost))} stage")
+
+
 def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)

@@ -82,9 +82,3 @@ def spread(scan: DataFrame, splits_per_core: int = 2) -> DataFrame:
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan
-
-
-def packed(scan: DataFrame, splits_per_task: int = 8) -> DataFrame:
-    """A scan of very many small files in fewer tasks. Spark reckons 4 MB for each, however small it is."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.coalesce(max(cores, scan.rdd.getNumPartitions() // splits_per_task))

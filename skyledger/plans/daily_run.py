@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyledger.plans.ingest import load_archive, load_current, merge_archive
+from skyledger.concurrency import side_by_side
+from skyledger.plans.ingest import FETCH_ORDER, add_readings, load_archive, merge_archive
 from skyledger.plans.observations import cleaned
+from skyledger.plans.report import current_report
 from skyledger.plans.star import Star, build_star
 from skyledger.quality.gaps import missing_ranges
 from skyledger.schemas import ARCHIVE_END, ARCHIVE_START
 from skyledger.sources.archive import VARIABLES, load_readings
+from skyledger.sources.current import check_current
 from skyledger.sources.fetch import fetch_and_land, fetch_ranges, landed_path, todays_label
 from skyledger.sources.responses import reject_table
 from skyledger.sources.services import Services
 from skyledger.sources.tables import history_store, kept_table, landing_folder, read_table, responses_at
+from skyledger.storage.scratch import materialize
+
+_log = logging.getLogger(__name__)
 
 
 class EmptyHistoryError(RuntimeError):
@@ -40,6 +47,15 @@ class Locations:
         return Locations(*responses, f"{root}/city_history", f"{root}/rejects", f"{root}/star_schema")
 
 
+@dataclass(frozen=True)
+class Outcome:
+    """The star as exported, a ``report`` row per stage and city, and the rejected requests by (feed, reason)."""
+
+    star: Star
+    report: DataFrame
+    reject_counts: dict[tuple[str, str], int]
+
+
 def fetch_and_refresh(
     cities: DataFrame,
     services: Services,
@@ -48,15 +64,15 @@ def fetch_and_refresh(
     start: date = ARCHIVE_START,
     end: date = ARCHIVE_END,
     keep_current: bool = False,
-) -> Star:
+) -> Outcome:
     """Fetch for every city and ``refresh`` from those responses. A restart repeats no call that has landed."""
     run = run or todays_label()
     fetch_and_land(cities, services, landing_folder(root), run, start, end)
     return refresh(cities.sparkSession, Locations.under(root, run), keep_current)
 
 
-def refresh(spark: SparkSession, at: Locations, keep_current: bool = False) -> Star:
-    """Load the archive responses, then the current ones, then export the star; return it as exported.
+def refresh(spark: SparkSession, at: Locations, keep_current: bool = False) -> Outcome:
+    """Load the archive responses, then the current ones, then export the star, and say how it went.
 
     A bad response is quarantined and stops no other city. Each stage changes the store in one step and
     gives the same rows when repeated, so after a stop the run is simply started again. It raises
@@ -64,12 +80,22 @@ def refresh(spark: SparkSession, at: Locations, keep_current: bool = False) -> S
     because the store is missing.
     """
     store, rejects = history_store(spark, at.store), reject_table(spark, at.rejects)
-    with store.exclusive():
-        load_archive(responses_at(spark, at.archive_responses, "archive"), store, rejects, keep_current)
-        load_current(responses_at(spark, at.current_responses, "current"), store, rejects)
-        if not store.exists():
-            raise EmptyHistoryError(f"The store at {at.store} holds no history")
-        return build_star(cleaned(store.read())).export(at.export)
+    with store.exclusive() as claim:
+        # Parsing the polls does not touch the store, so it need not wait for the first stage.
+        history, polls = side_by_side(
+            spark,
+            lambda: load_archive(responses_at(spark, at.archive_responses, "archive"), store, rejects, keep_current),
+            lambda: materialize(check_current(responses_at(spark, at.current_responses, "current"))),
+        )
+        report = history + current_report(polls, add_readings(polls, store, rejects, FETCH_ORDER))
+
+        def export() -> Star:
+            if not store.exists():
+                raise EmptyHistoryError(f"The store at {at.store} holds no history")
+            return build_star(cleaned(store.read())).export(at.export, claim)
+
+        star, reject_counts = side_by_side(spark, export, lambda: _logged(report.rejects))
+    return Outcome(star, report.cities, reject_counts)
 
 
 def export_star(observations: DataFrame, folder: str, corrected: bool = False) -> Star:
@@ -101,3 +127,10 @@ def write_report_inputs(cities: DataFrame, root: str) -> None:
     tables = {f"{feed}_readings": load_readings(responses, feed) for feed in VARIABLES}
     for name, rows in (tables | {"cities": cities}).items():
         kept_table(cities.sparkSession, root, name).overwrite(rows)
+
+
+def _logged(rejects: DataFrame) -> dict[tuple[str, str], int]:
+    counts = {(feed, reason): requests for feed, reason, requests in sorted(rejects.collect())}
+    for (feed, reason), requests in counts.items():
+        _log.warning("Rejected %d requests of the %s feed: %s", requests, feed, reason)
+    return counts

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from skyledger.operators.date_sets import date_block, date_mask
 from skyledger.operators.rows import first_per_key, in_date_range, last_per_key
 from skyledger.operators.skew import splittable_join
 from skyledger.plans.observations import dated
+from skyledger.plans.report import StageReport, current_report, history_report
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
 from skyledger.sources.archive import SERIES_COLUMNS, check_archive, unnest
 from skyledger.sources.current import check_current
@@ -22,20 +24,24 @@ from skyledger.storage.table import Table
 
 FETCH_ORDER = ("fetched_at", "request_id")
 
+_Result = TypeVar("_Result")
 
-def load_archive(responses: DataFrame, store: Table, rejects: Table, keep_current: bool = False) -> None:
+
+def load_archive(responses: DataFrame, store: Table, rejects: Table, keep_current: bool = False) -> StageReport:
     """Replace the history of every city that has a complete load; all other cities keep theirs.
 
     A replaced city loses its current readings as well, unless ``keep_current`` spares those of days that
     the load lacks. Each body is parsed once.
     """
 
-    def replace(accepted: DataFrame) -> None:
-        with materialized(winning_loads(accepted)) as loads:
-            replace_histories(store, loads.select("city_slug"), load_days(accepted, loads), keep_current)
+    def replace(accepted: DataFrame) -> StageReport:
+        loads = materialize(winning_loads(accepted))
+        written = replace_histories(store, loads.select("city_slug"), load_days(accepted, loads), keep_current)
+        return history_report(checked, written, loads)
 
     with store.exclusive():
-        sort_out(check_archive(responses), rejects, replace)
+        checked = materialize(check_archive(responses))
+        return sort_out(checked, rejects, replace)
 
 
 def merge_archive(responses: DataFrame, store: Table, rejects: Table) -> None:
@@ -45,14 +51,11 @@ def merge_archive(responses: DataFrame, store: Table, rejects: Table) -> None:
     """
 
     def merge(accepted: DataFrame) -> None:
-        with (
-            materialized(complete_loads(accepted)) as loads,
-            materialized(last_per_key(load_days(accepted, loads), DAY_KEY, [*LOAD_ORDER, "element"])) as newest,
-        ):
-            store.upsert(newest, DAY_KEY)
+        with materialized(complete_loads(accepted)) as loads:
+            store.upsert(last_per_key(load_days(accepted, loads), DAY_KEY, [*LOAD_ORDER, "element"]), DAY_KEY)
 
-    with store.exclusive():
-        sort_out(check_archive(responses), rejects, merge)
+    with store.exclusive(), materialized(check_archive(responses)) as checked:
+        sort_out(checked, rejects, merge)
 
 
 def replacement_balance(responses: DataFrame, history: DataFrame) -> DataFrame:
@@ -76,37 +79,40 @@ def replacement_balance(responses: DataFrame, history: DataFrame) -> DataFrame:
     )
 
 
-def load_current(responses: DataFrame, store: Table, rejects: Table) -> None:
+def load_current(responses: DataFrame, store: Table, rejects: Table) -> StageReport:
     """Append each city's first-fetched reading of a day, unless the store has that day from any source."""
-    add_readings(check_current(responses), store, rejects, first_by=FETCH_ORDER)
+    checked = materialize(check_current(responses))
+    return current_report(checked, add_readings(checked, store, rejects, first_by=FETCH_ORDER))
+
+
+def add_readings(checked: DataFrame, store: Table, rejects: Table, first_by: Sequence[str]) -> DataFrame:
+    """Quarantine the rejected rows of a written ``check_current``; append and return the others' ``new_days``."""
 
+    def append(readings: DataFrame) -> DataFrame:
+        return store.append(new_days(readings, store.read(store.partitions_of(readings)), first_by))
 
-def add_readings(checked: DataFrame, store: Table, rejects: Table, first_by: Sequence[str]) -> None:
-    """Quarantine the rejected rows of ``check_current`` and append the ``new_days`` among the others."""
     with store.exclusive():
-        sort_out(checked, rejects, lambda readings: store.append(new_days(readings, store.read(), first_by)))
+        return sort_out(checked, rejects, append)
 
 
-def sort_out(checked: DataFrame, rejects: Table, use_accepted: Callable[[DataFrame], object]) -> None:
-    """Compute checked responses once, then quarantine the rejected ones while the others are put to use."""
-    with materialized(checked, rejects.spark) as responses:
-        accepted = responses.where(is_accepted())
-        side_by_side(rejects.spark, partial(use_accepted, accepted), partial(quarantine, responses, rejects))
+def sort_out(checked: DataFrame, rejects: Table, use_accepted: Callable[[DataFrame], _Result]) -> _Result:
+    """Quarantine the rejected ones of some written, checked responses while the others are put to use."""
+    accepted = checked.where(is_accepted())
+    return side_by_side(rejects.spark, partial(use_accepted, accepted), partial(quarantine, checked, rejects))[0]
 
 
-def complete_loads(accepted: DataFrame, *within: str) -> DataFrame:
+def complete_loads(accepted: DataFrame) -> DataFrame:
     """The loads with an accepted response for both feeds, and their ``daily`` and ``hourly`` request ids.
 
     Of several responses for one feed the highest request counts, and the daily one says whose load it is
-    and when it was fetched. Responses that differ in a ``within`` column are never paired.
+    and when it was fetched.
     """
     feed = F.col("feed")
-    loads = accepted.groupBy("load_id", *within).agg(
+    loads = accepted.groupBy("load_id").agg(
         F.max(F.when(feed == "daily", F.struct("request_id", "city", "fetched_at"))).alias("call"),
         F.max(F.when(feed == "hourly", F.col("request_id"))).alias("hourly"),
     )
     return loads.dropna().select(
-        *within,
         slug_of("call.city").alias("city_slug"),
         "call.fetched_at",
         "load_id",
@@ -131,15 +137,15 @@ def load_days(accepted: DataFrame, loads: DataFrame) -> DataFrame:
     return days.select(*HISTORY_COLUMNS, *LOAD_ORDER, "element")
 
 
-def replace_histories(store: Table, slugs: DataFrame, rows: DataFrame, keep_current: bool = False) -> None:
-    """Swap the histories of ``slugs`` for ``rows`` in one step, optionally sparing current readings."""
+def replace_histories(store: Table, slugs: DataFrame, rows: DataFrame, keep_current: bool = False) -> DataFrame:
+    """Swap the histories of ``slugs`` for ``rows``, optionally sparing current readings; return the new rows."""
     rows = rows.select(*HISTORY_COLUMNS)
     if keep_current:
         readings = store.read().where((F.col("source") == CURRENT_SOURCE) & F.col("obs_date").isNotNull())
         at_stake = readings.join(slugs, "city_slug", "left_semi")
         loaded_days = rows.select(*DAY_KEY).distinct()
         rows = rows.unionByName(splittable_join(at_stake, loaded_days, DAY_KEY, "left_anti"))
-    store.replace(slugs, rows)
+    return store.replace(slugs, rows).where(F.col("source") == ARCHIVE_SOURCE)
 
 
 def new_days(readings: DataFrame, history: DataFrame, first_by: Sequence[str] = FETCH_ORDER) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import last_per_key, top_per_key
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join, splittable_join
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS, MEASURES, TABLES
-from skyledger.sources.history_csv import parse_lines
+from skyledger.sources.history_csv import export_lines, history_lines, parse_lines
 from skyledger.sources.readings import LOAD_ORDER
 from skyledger.sources.tables import stored_history
 from skyledger.storage.scratch import materialize
@@ -42,6 +42,17 @@ def import_lines(lines: DataFrame, store: Table, bad_lines: Table) -> DataFrame:
     return rows
 
 
+def publish_histories(history: DataFrame, folder: str, bad_lines: Table) -> None:
+    """Export the history into a folder of history files, so that an import gives its dated rows back.
+
+    A row with a line break in its text would be read as two, so it is quarantined instead.
+    """
+    lines, broken = history_lines(history), F.concat_ws("", "city", "source").contains("\n")
+    set_aside = _counted(history_lines(history.where(broken)), ["file_name", "line"])
+    bad_lines.insert_missing(set_aside.withColumn("reason", F.lit("line_break")), ["file_name", "line"])
+    export_lines(lines.withColumn("line", F.when(~F.col("line").contains("\n"), F.col("line"))), folder)
+
+
 def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
     """Merge rows of ``combine_feeds`` into the store, each replacing all stored rows of its city and day.
 
@@ -49,12 +60,12 @@ def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
     """
     key = list(DAY_KEY)
     with store.exclusive():
-        newest = materialize(last_per_key(incoming.withColumn("city_slug", slug_of("city")), key, LOAD_ORDER))
-        keys = newest.select(*key)
-        occupied = splittable_join(store.read().select(*key), keys, key, "left_semi").distinct()
-        store.upsert(newest, key)
+        before = store.read().select(*key)
+        newest = last_per_key(incoming.withColumn("city_slug", slug_of("city")), key, LOAD_ORDER)
+        keys = store.upsert(newest, key).select(*key)
+        occupied = splittable_join(before, keys, key, "left_semi").distinct()
         actions = keys.join(occupied.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
-        return splittable_join(stored_history(store), materialize(actions), key, "left").fillna({"action": "kept"})
+        return salted_join(stored_history(store), materialize(actions), key, "left").fillna({"action": "kept"})
 
 
 def compact(store: Table, discards: Table) -> DataFrame:
@@ -64,39 +75,38 @@ def compact(store: Table, discards: Table) -> DataFrame:
     smaller. All other rows are quarantined before the store changes, undated ones included.
 
     Few days have a second row. They are found from the two key columns alone, and only their rows are ranked.
-    Their buckets are rewritten, and so are those that daily appends have left in many small files.
+    Only those days are written; ``merge_layers`` then leaves the store in few, sorted files.
     """
     key, undated = list(DAY_KEY), F.col("obs_date").isNull()
     with store.exclusive():
         history, version = stored_history(store), store.version().number
         crowded = materialize(_counted(history, key).where((F.col("copies") > 1) | undated))
-        suspects = splittable_join(history, crowded, key, "left").where(F.col("copies").isNotNull() | undated)
+        suspects = salted_join(history, crowded, key, "left").where(F.col("copies").isNotNull() | undated)
         variants = materialize(_counted(suspects, HISTORY_COLUMNS))
-        winners = materialize(top_per_key(variants.where(~undated), key, _preference(), 1).select(*HISTORY_COLUMNS))
-        buckets = {*store.partitions_of(crowded), *store.fragmented()}
-        if buckets:
-            discards.overwrite(_surplus(variants, winners).withColumn("store_version", F.lit(version)), [version])
-            unrivalled = splittable_join(store.read(buckets).where(~undated), crowded, key, "left_anti")
-            store.overwrite(unrivalled.unionByName(winners), buckets)
-        return splittable_join(stored_history(store), crowded, key, "left").fillna({"copies": 1})
-
-
-def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+        winners = materialize(top_per_key(variants.where(~undated), key, row_preference(), 1).select(*HISTORY_COLUMNS))
+        if not crowded.isEmpty():
+            discards.upsert(_surplus(variants, winners).withColumn("store_version", F.lit(version)), ["store_version"])
+            store.replace(crowded.select(*key), winners)
+        return salted_join(stored_history(store), crowded, key, "left").fillna({"copies": 1})
 
 
-def _preference() -> list[Column]:
+def row_preference() -> list[Column]:
+    """The order of a day's rival rows, best first."""
     source = F.col("source")
     source_rank = F.when(source == ARCHIVE_SOURCE, 0).when(source == CURRENT_SOURCE, 1).otherwise(2)
     gaps = sum(F.col(measure).isNull().cast("int") for measure in MEASURES)
     return [source_rank, gaps, *map(F.asc_nulls_last, (*MEASURES, *COORDINATES, "city", "source"))]
 
 
+def _counted(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return rows.groupBy(*columns).agg(F.count("*").alias("copies"))
+
+
 def _surplus(variants: DataFrame, winners: DataFrame) -> DataFrame:
     """The ``variants`` less one copy of each winner, with the ``reason`` for discarding them."""
     whole_row = F.struct(*HISTORY_COLUMNS)
     return (
-        splittable_join(variants, winners.select(*DAY_KEY, whole_row.alias("winner")), DAY_KEY, "left")
+        salted_join(variants, winners.select(*DAY_KEY, whole_row.alias("winner")), DAY_KEY, "left")
         .withColumn("copies", F.col("copies") - whole_row.eqNullSafe(F.col("winner")).cast("int"))
         .where(F.col("copies") > 0)
         .withColumn("reason", F.when(F.col("obs_date").isNull(), "undated").otherwise("surplus"))

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.concurrency import side_by_side
 from skyledger.operators.rows import spread
-from skyledger.plans import ingest, maintenance, star
-from skyledger.plans.daily_run import Locations, refresh
+from skyledger.plans import ingest, maintenance, repair, star
+from skyledger.plans.daily_run import Locations, Outcome, refresh
 from skyledger.plans.observations import cleaned, cleaned_lines, harmonized
 from skyledger.plans.trials import trial_rejects, trial_store
 from skyledger.plans.warehouse import Warehouse
@@ -18,14 +18,12 @@ from skyledger.storage.scratch import materialize, scratch_path
 
 def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that a whole daily run exports, with their dimension values."""
-    locations = Locations(
-        archive_responses=responses_path(spark, data_dir, "archive"),
-        current_responses=responses_path(spark, data_dir, "current"),
-        store=str(trial_store(spark, data_dir)),
-        rejects=scratch_path(spark, "rejects"),
-        export=scratch_path(spark, "star-csv"),
-    )
-    return refresh(spark, locations).described_facts()
+    return _trial_run(spark, data_dir).star.described_facts()
+
+
+def refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a whole daily run reports for each stage and city: the rows written, and what failed and why."""
+    return _trial_run(spark, data_dir).report
 
 
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +77,13 @@ def history_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.compact(trial_store(spark, data_dir), discards)
 
 
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the history as a table of repaired days, and return that table."""
+    table = repair.repaired_table(spark, scratch_path(spark, "repaired"))
+    table.overwrite(repair.repaired_days(read_history(spark, data_dir)))
+    return table.read()
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The date dimension of the history."""
     return star.date_dimension(cleaned(read_history(spark, data_dir)))
@@ -116,3 +121,14 @@ def star_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: new_days_only(spark, data_dir),
     )
     return warehouse.extend(cleaned(new_days)).described_facts()
+
+
+def _trial_run(spark: SparkSession, data_dir: str) -> Outcome:
+    locations = Locations(
+        archive_responses=responses_path(spark, data_dir, "archive"),
+        current_responses=responses_path(spark, data_dir, "current"),
+        store=str(trial_store(spark, data_dir)),
+        rejects=scratch_path(spark, "rejects"),
+        export=scratch_path(spark, "star-csv"),
+    )
+    return refresh(spark, locations)

@@ -13,9 +13,12 @@ from skyledger.functions.names import star_name
 from skyledger.functions.times import year_and_month
 from skyledger.operators.numbering import with_ids
 from skyledger.operators.rows import stacked, with_computed
+from skyledger.operators.skew import salted_join
 from skyledger.plans.observations import usable, with_derived
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES, MEASURES
-from skyledger.sources.star_csv import export_table, read_exported_table
+from skyledger.sources.star_csv import export_table, read_exported_table, staged_tables
+from skyledger.storage.files import Location
+from skyledger.storage.lease import Claim
 from skyledger.storage.scratch import materialize
 
 # The rows of the source dimension: id and description by label.
@@ -38,7 +41,8 @@ class Star:
 
     def described_facts(self) -> DataFrame:
         """The facts with the date, name and coordinates that their keys stand for."""
-        joined = self.fact_weather.join(self.dim_date, "date_id").join(self.dim_city, "city_id")
+        dated = self.fact_weather.join(F.broadcast(self.dim_date), "date_id")
+        joined = salted_join(dated, self.dim_city, ["city_id"], spread_by=["id"])
         return joined.select("id", *FACT_KEYS, "obs_date", *CITY_KEY, *FACT_VALUES)
 
     def register_views(self) -> None:
@@ -46,10 +50,16 @@ class Star:
         for name, rows in vars(self).items():
             rows.createOrReplaceTempView(name)
 
-    def export(self, folder: str) -> Star:
-        """Overwrite the four CSV tables in ``folder``, and return the star that those files hold."""
+    def export(self, folder: str, claim: Claim | None = None) -> Star:
+        """Replace the four CSV tables in ``folder``, and return the star that those files hold.
+
+        The earlier tables stay whole until all four new ones are written, and for good if ``claim`` has lapsed.
+        """
         spark = self.fact_weather.sparkSession
-        side_by_side(spark, *(partial(export_table, rows, folder, name) for name, rows in vars(self).items()))
+        with staged_tables(Location(spark, folder)) as staging:
+            side_by_side(spark, *(partial(export_table, rows, staging, name) for name, rows in vars(self).items()))
+            if claim:
+                claim.verify()
         return Star(**{name: read_exported_table(spark, folder, name) for name in vars(self)})
 
 
@@ -64,9 +74,12 @@ def build_star(observations: DataFrame, corrected: bool = False) -> Star:
     its own coordinates, and unknown rain stays unknown.
     """
     spark = observations.sparkSession
-    dim_date, places = side_by_side(
-        spark, *(partial(materialize, part(observations)) for part in (date_dimension, named_places))
-    )
+    place = ["city_slug", *COORDINATES]
+    # One scan serves both dimensions. Observations are dated, so a row without a date is a place.
+    distinct = observations.groupingSets([["obs_date"], place], "obs_date", *place).agg(F.count("*").alias("rows"))
+    members = materialize(distinct)
+    dim_date = date_dimension(members.where("obs_date IS NOT NULL"))
+    places = named_places(members.where("obs_date IS NULL"))
     dim_city = city_dimension(places)
     facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates=corrected))
     return Star(dim_date, dim_city, source_dimension(spark), facts if corrected else facts.fillna({"rainy_day": 0}))
@@ -109,15 +122,13 @@ def city_ids(places: DataFrame, dim_city: DataFrame, match_coordinates: bool) ->
 def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame, after: int = 0) -> DataFrame:
     """Keyed and numbered facts, given a lookup from ``city_ids``. Each keeps the slug that it stems from.
 
-    The lookup grows with the data, so it carries no broadcast hint. It is written first, which lets Spark
-    choose the join by its measured size. Derived values are added after the sort that numbers the facts.
+    The calendar bounds the dates, so they are broadcast. The lookup grows with the data; it is written first,
+    so that its size decides the join. Derived values are added after the sort that numbers the facts.
     """
-    keyed = (
-        usable(observations)
-        .withColumn("source_id", _source_id())
-        .join(dim_date.select("obs_date", "date_id"), "obs_date")
-        .join(materialize(cities), [name for name in cities.columns if name != "city_id"])
-    )
+    lookups = (partial(materialize, rows) for rows in (cities, dim_date.select("obs_date", "date_id")))
+    lookup, dates = side_by_side(observations.sparkSession, *lookups)
+    located = salted_join(usable(observations), lookup, cities.drop("city_id").columns)
+    keyed = located.join(F.broadcast(dates), "obs_date").withColumn("source_id", _source_id())
     order = ("city_id", "date_id", "source_id", *MEASURES, "city_slug")
     return with_derived(with_ids(keyed.select(*order), "id", order, after)).select(*FACT_COLUMNS)
 

@@ -53,7 +53,7 @@ class Warehouse:
                 self._spark,
                 lambda: self._extended_dates(arrived),
                 lambda: self._extended_cities(places),
-                lambda: _highest(self.facts, "id"),
+                lambda: _highest_id(self.facts),
             )
             added = star.fact_table(arrived, dim_date, star.city_ids(places, dim_city, match_coordinates=True), last_id)
             self.facts.append(added)
@@ -67,14 +67,15 @@ class Warehouse:
 
     def _extended_dates(self, arrived: DataFrame) -> DataFrame:
         unknown = arrived.select("obs_date").distinct().join(self.dates.read(), "obs_date", "left_anti")
-        self.dates.append(star.date_dimension(unknown, _highest(self.dates, "date_id")))
+        self.dates.append(star.date_dimension(unknown, _highest_id(self.dates)))
         return self.dates.read()
 
     def _extended_cities(self, places: DataFrame) -> DataFrame:
         unknown = places.join(self.cities.read(), list(CITY_KEY), "left_anti")
-        self.cities.append(star.city_dimension(unknown, _highest(self.cities, "city_id")))
+        self.cities.append(star.city_dimension(unknown, _highest_id(self.cities)))
         return self.cities.read()
 
 
-def _highest(table: Table, key: str) -> int:
-    return table.read().agg(F.max(key)).first()[0] or 0
+def _highest_id(table: Table) -> int:
+    """Ids run from 1 without gaps, so Parquet's row counts give the highest without reading any."""
+    return table.read().count()

@@ -41,6 +41,11 @@ def missing_ranges(
 def interpolated(history: DataFrame, max_gap_days: int = 7) -> DataFrame:
     """Straight-line estimates for each measure's gaps of up to ``max_gap_days`` between two known days."""
     days = dated(history).groupBy(*DAY_KEY).agg(*(F.avg(present(name)).alias(name) for name in SMOOTH_MEASURES))
+    return gap_estimates(days, max_gap_days)
+
+
+def gap_estimates(days: DataFrame, max_gap_days: int = 7) -> DataFrame:
+    """``interpolated`` for a table that has one row per city and date already, and no NaN."""
     earlier = Window.partitionBy("city_slug").orderBy("obs_date").rowsBetween(Window.unboundedPreceding, -1)
 
     def gap_before(measure: str) -> Column:

@@ -32,7 +32,9 @@ CALL_COLUMNS = ("request_id", "load_id", "city", *COORDINATES, "feed", "fetched_
 SERIES_COLUMNS = ("times", "measures")
 
 
-def check_archive(responses: DataFrame, feeds: Sequence[str] = tuple(VARIABLES)) -> DataFrame:
+def check_archive(
+    responses: DataFrame, feeds: Sequence[str] = tuple(VARIABLES), carry: Sequence[str] = ()
+) -> DataFrame:
     """Validate and parse each landed row, without a shuffle. No body can make the job fail.
 
     ``reason`` is the first fault found, or null for an accepted response:
@@ -45,7 +47,8 @@ def check_archive(responses: DataFrame, feeds: Sequence[str] = tuple(VARIABLES))
     - ``value``: an element of a measure is neither a number nor null.
 
     Accepted rows carry ``times`` and ``measures``, one array for each in the order of ``VARIABLES``.
-    Rejected rows carry their body. A response of none of the ``feeds`` is rejected.
+    Rejected rows carry their body. A response of none of the ``feeds`` is rejected. The ``carry`` columns
+    are passed on as they are.
     """
 
     def by_feed(expression: Callable[[str], Column], otherwise: Column) -> Column:
@@ -58,6 +61,7 @@ def check_archive(responses: DataFrame, feeds: Sequence[str] = tuple(VARIABLES))
     sound = F.forall("series.measures", lambda values: F.array_size(values) == length)
     return with_reason(parsed, sound, by_feed(_fault, F.lit("missing_key"))).select(
         *CALL_COLUMNS,
+        *carry,
         "status",
         "reason",
         *evidence(),

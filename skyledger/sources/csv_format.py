@@ -1,6 +1,7 @@
 """The CSV dialect of all exports: UTF-8, a header, doubled quotes, and text kept exactly as it is."""
 
-from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": True,
@@ -12,7 +13,13 @@ _DIALECT = {
 
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
-    return rows.write.mode("overwrite").options(**_DIALECT)
+    return rows.write.options(**_DIALECT)
+
+
+def csv_line(*columns: str) -> Column:
+    """These columns as one line of such a file, without its line break."""
+    options = {name: str(value) for name, value in _DIALECT.items() if name != "header"}
+    return F.to_csv(F.struct(*columns), options)
 
 
 def csv_reader(spark: SparkSession, schema: str, free_text: bool) -> DataFrameReader:

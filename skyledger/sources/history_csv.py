@@ -1,19 +1,17 @@
 """Histories as CSV files, one per city: importing a folder of them and exporting the store."""
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyledger.functions.arrays import record
 from skyledger.functions.csv_text import parse_number, split_cells
 from skyledger.functions.names import FILE_SUFFIX, file_name_of, slug_of_file, star_name
 from skyledger.functions.times import parse_date
-from skyledger.operators.rows import first_per_key, packed, spread, with_computed, without_nan
-from skyledger.schemas import COORDINATES, MEASURES
-from skyledger.session import changed_settings
-from skyledger.sources.csv_format import csv_reader, csv_writer
-from skyledger.storage.files import Location
+from skyledger.operators.rows import with_computed, without_nan
+from skyledger.schemas import COORDINATES, MEASURES, TABLES
+from skyledger.sources.csv_folder import STRETCH_BYTES, read_stretches, read_typed, write_files
+from skyledger.sources.csv_format import csv_line
 
 # The header of each column in a history file, in file order.
 HEADERS = {
@@ -30,56 +28,23 @@ HEADERS = {
     "longitude": "longitude",
 }
 
-WHOLE_FILE_BYTES = 4 << 20
-
-_STRETCH_BYTES = 1 << 20
-_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _NUMBERS = (*MEASURES, *COORDINATES)
 _TEXTS = ("city", "source")
 
 
-def folder_lines(
-    spark: SparkSession, folder: str, escaped_names: bool = False, whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """The data lines of the ``.csv`` files directly in ``folder``, each with its file's layout.
+def folder_lines(spark: SparkSession, folder: str, stretch_bytes: int = STRETCH_BYTES) -> DataFrame:
+    """The data lines of the ``.csv`` files directly in ``folder``, whatever their names, with each file's layout.
 
     Spark's CSV reader binds every file of a scan to one column order, so the files are read as text.
-    Ordinary ones are read whole, which gives each line its header without a shuffle. Larger ones are split
-    over many tasks and joined to their header. With ``escaped_names``, names on disk are percent-encoded.
     """
-    path, size = F.col("_metadata.file_path"), F.col("_metadata.file_size")
-    name = _percent_decoded(F.col("_metadata.file_name"))
-    name = (_percent_decoded(name) if escaped_names else name).alias("file_name")
-    depth = len(re.findall("/+", Location(spark, folder).qualified()))
-
-    def scan(**options) -> DataFrame:
-        # A recursive lookup keeps Spark from taking a subfolder such as year=2020 for a partition.
-        files = spark.read.text(folder, pathGlobFilter=f"*{FILE_SUFFIX}", recursiveFileLookup=True, **options)
-        return files.where(F.regexp_count(path, F.lit("/+")) == depth + 1)
-
-    files = scan(wholetext=True)
-    ordinary = files.where(size <= whole_file_bytes).select(name, F.col("value").alias("content"))
-    # Spark puts the largest files into the first splits, which only evens out over many waves of tasks.
-    lines = file_lines(spread(packed(ordinary), splits_per_core=16))
-    if not files.where(size > whole_file_bytes).rdd.getNumPartitions():
-        return lines
-    position = F.struct(F.col("_metadata.file_block_start").alias("split"), F.monotonically_increasing_id())
-    large = scan(lineSep="\n").where(size > whole_file_bytes)
-    splits = large.select(name, size.alias("size"), position.alias("position"), "value")
-    return lines.unionByName(_lines_of_splits(splits))
+    return _data_lines(read_stretches(spark, folder, stretch_bytes), F.col("content"))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
     """Like ``folder_lines``, for a table with the ``file_name`` and ``content`` of each file."""
     name = F.col("file_name")
-    text = F.regexp_replace("content", r"\A\uFEFF", "")
-    listed = with_computed(
-        files.where(name.endswith(FILE_SUFFIX) & ~name.contains("/")),
-        lines=F.array_remove(F.split(text, r"\r?\n"), ""),
-    )
-    headed = _with_layout(listed, F.get("lines", 0))
-    lines = headed.select("file_name", "layout", F.posexplode("lines").alias("index", "line"))
-    return lines.where(F.col("index") > 0).drop("index")
+    wanted = files.where(name.endswith(FILE_SUFFIX) & ~name.contains("/"))
+    return _data_lines(wanted, F.regexp_replace("content", r"\A\x{FEFF}", ""))
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -112,40 +77,33 @@ def file_has(column: str) -> Column:
     return ~F.array_contains("lacks", column)
 
 
-def export_histories(history: DataFrame, folder: str) -> None:
-    """Write each city's rows to ``folder/file_name=meteo_<slug>.csv``, leaving other cities' files alone.
-
-    That folder holds one CSV file, or several for a city that is too large for one task.
-    """
+def history_lines(history: DataFrame) -> DataFrame:
+    """Each stored row as a ``line`` of its city's file, with that ``file_name`` and its ``obs_date``."""
     cells = without_nan(history).withColumns({name: F.nullif(name, F.lit("")) for name in _TEXTS})
-    named = cells.select(file_name_of("city_slug").alias("file_name"), *HEADERS)
-    ordered = named.hint("rebalance", "file_name").sortWithinPartitions("file_name", "obs_date")
-    writer = csv_writer(ordered.withColumnsRenamed(HEADERS)).option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("file_name").csv(folder)
+    return cells.select(file_name_of("city_slug").alias("file_name"), "obs_date", csv_line(*HEADERS).alias("line"))
+
+
+def export_lines(lines: DataFrame, folder: str) -> None:
+    """Write ``history_lines`` as one ``meteo_<slug>.csv`` per city, in place of that city's earlier file."""
+    write_files(lines, folder, ",".join(HEADERS.values()), order="obs_date")
+
+
+def export_histories(history: DataFrame, folder: str) -> None:
+    """Write all rows of each city to its file, leaving other files alone."""
+    export_lines(history_lines(history), folder)
 
 
 def read_exported_histories(spark: SparkSession, folder: str) -> DataFrame:
-    """What ``export_histories`` wrote, under the store's column names."""
-    types = {"obs_date": "date"} | dict.fromkeys(_NUMBERS, "double") | dict.fromkeys(_TEXTS, "string")
-    schema = ", ".join(f"{header} {types[column]}" for column, header in HEADERS.items())
-    # Spark would otherwise start a task for each city just to list its folder.
-    with changed_settings(spark, {_LISTING_TASKS: spark.sparkContext.defaultParallelism}):
-        files = csv_reader(spark, f"{schema}, file_name string", free_text=True).csv(folder)
-    return files.select("file_name", *(F.col(header).alias(column) for column, header in HEADERS.items()))
-
-
-def _lines_of_splits(splits: DataFrame) -> DataFrame:
-    """Join lines to their file's header stretch by stretch, so that a huge file is not one hot key."""
-    lines = splits.withColumn("line", F.regexp_replace("value", r"\r\z", "")).where(F.col("line") != "")
-    this_line = F.struct("position", "line")
-    first = first_per_key(lines.drop("value"), ["file_name"], ["position"])
-    stretches = F.sequence(F.lit(0), F.floor(F.col("size") / _STRETCH_BYTES))
-    headers = _with_layout(first, F.col("line")).select(
-        "file_name", F.explode(stretches).alias("stretch"), "layout", this_line.alias("header")
-    )
-    placed = lines.withColumn("stretch", F.floor(F.col("position.split") / _STRETCH_BYTES))
-    headed = placed.join(headers, ["file_name", "stretch"])
-    return headed.where(this_line != F.col("header")).select("file_name", "layout", "line")
+    """All that ``export_histories`` wrote to a new folder, undated rows included, under the store's column names."""
+    stored = StructType.fromDDL(TABLES["city_history"])
+    return read_typed(spark, folder, StructType([stored[column] for column in HEADERS]))
+
+
+def _data_lines(files: DataFrame, text: Column) -> DataFrame:
+    listed = with_computed(files, lines=F.array_remove(F.split(text, r"\r?\n"), ""))
+    headed = _with_layout(listed, F.get("lines", 0))
+    lines = headed.select("file_name", "layout", F.posexplode("lines").alias("index", "line"))
+    return lines.where(F.col("index") > 0).drop("index")
 
 
 def _with_layout(files: DataFrame, header: Column) -> DataFrame:
@@ -163,7 +121,3 @@ def _with_layout(files: DataFrame, header: Column) -> DataFrame:
         places=record(**places),
     )
     return with_computed(with_computed(files, names=split_cells(header)), layout=layout)
-
-
-def _percent_decoded(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

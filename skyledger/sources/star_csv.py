@@ -1,8 +1,14 @@
 """The star schema as four CSV tables, under the French names and headers that the dashboards expect."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.sources.csv_format import csv_reader, csv_writer
+from skyledger.storage.files import Location
 
 # For each table: its folder, then the header and type of every column in file order.
 LAYOUTS = {
@@ -53,8 +59,30 @@ LAYOUTS = {
 }
 
 
+@contextmanager
+def staged_tables(folder: Location) -> Iterator[str]:
+    """A new folder to export the four tables to. If the block succeeds, they take the place of those in ``folder``.
+
+    The earlier tables are kept in a subfolder of ``_earlier``. The facts leave first and arrive last, so even
+    a stop between two renames shows no facts beside the dimensions of another run.
+    """
+    label = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staging, earlier = folder / f"_staging-{label}", folder / "_earlier" / label
+    names = [name for name, _ in LAYOUTS.values()]
+    try:
+        yield str(staging)
+        for name in reversed(names):
+            if (folder / name).exists():
+                earlier.make_folder()
+                (folder / name).move_to(earlier / name)
+        for name in names:
+            (staging / name).move_to(folder / name)
+    finally:
+        staging.remove()
+
+
 def export_table(rows: DataFrame, folder: str, table: str) -> None:
-    """Overwrite one of the four tables, a folder of CSV parts within ``folder``."""
+    """Write one of the four tables, a folder of CSV parts within ``folder``."""
     name, columns = LAYOUTS[table]
     headed = rows.select(*columns).toDF(*(header for header, _ in columns.values()))
     csv_writer(headed).csv(f"{folder}/{name}")

@@ -12,7 +12,7 @@ from skyledger.operators.rows import spread, without_nan
 from skyledger.schemas import DAY_KEY, TABLES
 from skyledger.sources.fetch import landed_path, typed_coordinates
 from skyledger.storage.files import Location
-from skyledger.storage.table import Table
+from skyledger.storage.table import Table, by_year
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -63,13 +63,12 @@ def read_registry(spark: SparkSession, path: str) -> DataFrame:
     return cities.select("city", *typed_coordinates())
 
 
-def history_store(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
-    """The store at ``path``: every city's days from both sources, unrounded, in hash buckets of its slug.
+def history_store(spark: SparkSession, path: str) -> Table:
+    """The store at ``path``: every city's days from both sources, unrounded, by year and sorted by slug.
 
-    A bucket rather than a folder per city keeps the number of files independent of the number of cities.
-    Replacing a history rewrites its bucket and no other. ``buckets`` only matters for a new store.
+    With no folder per city, the number of files follows the size of the store and not the number of cities.
     """
-    return Table.bucketed(spark, path, TABLES["city_history"], DAY_KEY, buckets)
+    return Table(spark, path, TABLES["city_history"], by_year("obs_date"), DAY_KEY)
 
 
 def stored_history(store: Table) -> DataFrame:
@@ -78,7 +77,5 @@ def stored_history(store: Table) -> DataFrame:
 
 
 def history_of(store: Table, city: str) -> DataFrame:
-    """One city's stored rows, read from its bucket alone; none if it has no history."""
-    slug = slug_of(F.lit(city))
-    buckets = store.partitions_of(store.spark.range(1).select(slug.alias("city_slug")))
-    return without_nan(store.read(buckets).where(F.col("city_slug") == slug))
+    """One city's stored rows; none if it has no history. The scan skips the files of other slugs."""
+    return without_nan(store.read().where(F.col("city_slug") == slug_of(F.lit(city))))

@@ -5,10 +5,22 @@ from __future__ import annotations
 import os
 import uuid
 from functools import cached_property
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem, LocalFileSystem
 from pyspark.sql import SparkSession
 
 
+def arrow_location(address: str) -> tuple[FileSystem, str]:
+    """Arrow's file system and path for a ``qualified`` address. Tasks use it, as they cannot call Hadoop."""
+    scheme, separator, path = address.partition(":/")
+    if not separator:
+        return LocalFileSystem(), address
+    if scheme == "file":
+        return LocalFileSystem(), f"/{path.lstrip('/')}"
+    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{quote(path, safe='/:@')}")
+
+
 class Location:
     """A file or folder on whichever file system its address names."""
 
@@ -41,10 +53,9 @@ class Location:
         """The sorted names in this folder that match a glob; none if the folder is absent."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def size(self) -> int:
+        """The bytes in this file, or in all files below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def modification_times(self) -> dict[str, float]:
         """When each entry of this folder last changed, in seconds on the file system's own clock."""

@@ -1,5 +1,6 @@
 """One run at a time on a table, without a lock that a killed run could leave closed forever."""
 
+import logging
 import random
 import threading
 import time
@@ -7,17 +8,55 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.protocol import Py4JError
+
 from skyledger.storage.files import Location
 
 LEASE_SECONDS = 120.0
 
+# A holder stops this much earlier than a rival may start, which covers a commit that is under way.
+_SAFE_SHARE = 0.8
+_RENEWALS_PER_LEASE = 8
+
+_log = logging.getLogger(__name__)
+
 
 class BusyError(RuntimeError):
     """Another run holds the lease."""
 
 
+class LapsedError(RuntimeError):
+    """This run failed to renew its lease in time, so another may have taken it."""
+
+
+class Claim:
+    """A run's file in the lease folder. Once it has lapsed, no renewal brings it back."""
+
+    def __init__(self, file: Location, duration: float):
+        self.file = file
+        self._duration = duration
+        self._write()
+
+    def verify(self) -> None:
+        """Raise ``LapsedError`` unless this run is sure to be the only one that holds the lease."""
+        if time.time() > self._safe_until or not self.file.exists():
+            raise LapsedError(f"The claim {self.file} has lapsed")
+
+    def renew_until(self, finished: threading.Event) -> None:
+        while not finished.wait(self._duration / _RENEWALS_PER_LEASE) and time.time() < self._safe_until:
+            try:
+                self._write()
+            except (Py4JError, OSError):
+                _log.warning("Could not renew the claim %s; trying again", self.file, exc_info=True)
+
+    def _write(self) -> None:
+        started = time.time()
+        self.file.write_text("")
+        self._safe_until = started + self._duration * _SAFE_SHARE
+
+
 @contextmanager
-def lease(folder: Location, wait: float = 0.0, duration: float = LEASE_SECONDS) -> Iterator[None]:
+def lease(folder: Location, wait: float = 0.0, duration: float = LEASE_SECONDS) -> Iterator[Claim]:
     """Hold the lease kept in ``folder`` for a block, waiting up to ``wait`` seconds for it.
 
     A run writes a claim file of its own and goes ahead if it then sees no other live claim. It renews the
@@ -25,31 +64,25 @@ def lease(folder: Location, wait: float = 0.0, duration: float = LEASE_SECONDS)
     """
     claim = _acquire(folder, time.monotonic() + wait, duration)
     finished = threading.Event()
-
-    def renew() -> None:
-        while not finished.wait(duration / 4):
-            claim.write_text("")
-
-    renewal = threading.Thread(target=renew, name="lease-renewal", daemon=True)
+    renewal = threading.Thread(target=claim.renew_until, args=[finished], name="lease-renewal", daemon=True)
     renewal.start()
     try:
-        yield
+        yield claim
     finally:
         finished.set()
         renewal.join()
-        claim.remove()
+        claim.file.remove()
 
 
-def _acquire(folder: Location, deadline: float, duration: float) -> Location:
+def _acquire(folder: Location, deadline: float, duration: float) -> Claim:
     name = uuid.uuid4().hex
-    claim = folder / name
     while True:
-        claim.write_text("")
+        claim = Claim(folder / name, duration)
         claims = folder.modification_times()
         now = claims.pop(name)
         if all(now - renewed > duration for renewed in claims.values()):
             return claim
-        claim.remove()
+        claim.file.remove()
         if time.monotonic() >= deadline:
             raise BusyError(f"Another run holds the lease in {folder}")
         time.sleep(random.uniform(0.2, 1.0))

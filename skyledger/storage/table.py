@@ -1,9 +1,9 @@
-"""A partitioned Parquet table whose changes appear all at once.
+"""A Parquet table whose changes appear all at once, and cost only what they change.
 
 Spark's overwrite deletes a partition before it moves the new one in, so a stop in between loses rows. Here
-each write goes to a new folder, and a small version file, written last, lists the folders that now make up
-the table. A stop at any moment leaves the previous version whole, and a job may read the very rows that it
-is replacing. Nothing is ever deleted; ``superseded`` names what a retention policy may drop.
+each write goes to a new folder, a *layer*, and a small version file, written last, lists the layers that now
+make up the table. A layer that replaces rows names their keys, and reading leaves the older rows with those
+keys out. Nothing is ever deleted; ``superseded`` names what a retention policy may drop.
 """
 
 from __future__ import annotations
@@ -15,23 +15,25 @@ import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import partial, reduce
+from itertools import chain
 from threading import get_ident
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from skyledger.operators.skew import splittable_join
+from skyledger.concurrency import side_by_side
+from skyledger.operators.rows import in_ranges
 from skyledger.storage.files import Location
-from skyledger.storage.lease import lease
+from skyledger.storage.lease import LEASE_SECONDS, Claim, lease
 
 UNPARTITIONED = "0"
+MAX_LAYERS = 12
 
 _PART = "part"
-# Hashing a few buckets to as few tasks would give some tasks several and others none.
-_MIN_WRITE_TASKS = 128
-# A rewrite may hold a hot key. An append is small, and better off in few files.
-_SALTS_PER_REWRITE = 8
+# A layer this large may hide as much again, which is not worth scanning until there are too many layers.
+_LARGE_LAYER_BYTES = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -41,60 +43,43 @@ def by_month(column: str) -> str:
     return f"year({column}) * 100 + month({column})"
 
 
-@dataclass(frozen=True)
-class Written:
-    """The rows that one write added, and the partitions that they fell in."""
+def by_year(column: str) -> str:
+    """Partitioning by the year of a date, with 0 for null."""
+    return f"coalesce(year({column}), 0)"
 
-    table: Table
-    folders: dict[int, str]
 
-    @property
-    def partitions(self) -> list[int]:
-        return list(self.folders)
+@dataclass(frozen=True)
+class Layer:
+    """The ``folders`` of one write by partition, or else an ``adopted`` Parquet table, and its size.
 
-    @property
-    def rows(self) -> DataFrame:
-        return self.table.scan([f"{self.table}/{folder}" for folder in self.folders.values()])
+    ``hides`` maps comma-joined key columns to the folders with the keys that no longer count in older layers.
+    """
+
+    bytes: int
+    folders: dict[str, str] = field(default_factory=dict)
+    hides: dict[str, list[str]] = field(default_factory=dict)
+    adopted: str | None = None
 
 
 @dataclass
 class Version:
-    """What a table consists of after ``number`` writes.
-
-    That is the ``folders`` of each partition, and the rows of an ``adopted`` Parquet table outside the
-    partitions that have been ``rewritten`` since.
-    """
+    """What a table consists of after ``number`` writes: at most ``MAX_LAYERS`` layers, oldest first."""
 
     schema: str
     partitioning: str
-    buckets: int | None = None
     number: int = 0
-    folders: dict[int, list[str]] = field(default_factory=dict)
-    adopted: str | None = None
-    rewritten: list[int] = field(default_factory=list)
-
-    def __post_init__(self):
-        self.folders = {int(part): folders for part, folders in self.folders.items()}
+    layers: list[Layer] = field(default_factory=list)
 
     @property
     def partition(self) -> Column:
         return F.expr(self.partitioning).cast("bigint")
 
-    def drop(self, partitions: Collection[int] | None) -> None:
-        """Forget the rows of some or all partitions."""
-        for part in list(self.folders) if partitions is None else partitions:
-            self.folders.pop(part, None)
-        if self.adopted and partitions:
-            self.rewritten = sorted({*self.rewritten, *partitions})
-        if partitions is None or len(self.rewritten) == self.buckets:
-            self.adopted, self.rewritten = None, []
-
 
 class Table:
     """The table at ``path``, which counts as empty until it is first written.
 
-    ``partitioning`` is a SQL expression with integer values, of which one write should meet only a few; for
-    many, see ``bucketed``. The first write fixes it for the life of the table.
+    ``partitioning`` is a SQL expression with a few integer values, such as a period; the first write fixes it
+    for the life of the table. Files are sorted by ``order``, so that Parquet's statistics can skip them.
     """
 
     def __init__(
@@ -103,23 +88,15 @@ class Table:
         path: str | os.PathLike,
         schema: StructType | str,
         partitioning: str = UNPARTITIONED,
-        buckets: int | None = None,
         order: Sequence[str] = (),
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
-        self._layout = (self.schema.json(), partitioning, buckets)
+        self._layout = (self.schema.json(), partitioning)
         self._order = order
-        self._holder: int | None = None
-
-    @staticmethod
-    def bucketed(
-        spark: SparkSession, path: str | os.PathLike, schema: str, order: Sequence[str], buckets: int | None = None
-    ) -> Table:
-        """A table sorted by ``order`` within hash buckets of its first column, by default one per core."""
-        buckets = buckets or spark.sparkContext.defaultParallelism
-        return Table(spark, path, schema, f"pmod(xxhash64({order[0]}), {buckets})", buckets, order)
+        self._last_seen = 0
+        self._claims: dict[int, Claim] = {}
 
     @staticmethod
     def open(spark: SparkSession, path: str | os.PathLike) -> Table:
@@ -129,145 +106,196 @@ class Table:
             raise FileNotFoundError(f"No table has been written at {path}")
         return Table(spark, path, StructType.fromJson(json.loads(version.schema)))
 
-    def partitioned_alike(self, path: str | os.PathLike, schema: StructType | str) -> Table:
-        """Another table whose rows fall in the same partitions as those of this one."""
-        version = self.version()
-        return Table(self.spark, path, schema, version.partitioning, version.buckets, self._order)
-
     def __str__(self) -> str:
         return str(self._root)
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the latest."""
-        if number is None:
-            latest = (self._root / "_versions").last_name("*.json")
-            number = int(latest.removesuffix(".json")) if latest else 0
+        number = self._latest_number() if number is None else number
         if number == 0:
             return Version(*self._layout)
-        return Version(**json.loads(self._version_file(number).read_text()))
+        stored = json.loads(self._version_file(number).read_text())
+        return Version(**stored | {"layers": [Layer(**layer) for layer in stored["layers"]]})
 
     def exists(self) -> bool:
         """Whether the table has any data files."""
-        version = self.version()
-        return bool(version.folders or version.adopted)
+        return any(layer.folders or layer.adopted for layer in self.version().layers)
 
     def read(self, partitions: Collection[int] | None = None, version: int | None = None) -> DataFrame:
         """The rows of some or all partitions. Later writes do not change what the result holds."""
         current = self.version(version)
-        wanted = current.folders if partitions is None else partitions
-        paths = [str(self._root / folder) for part in wanted for folder in current.folders.get(part, [])]
-        rows = self.scan(paths)
-        if current.adopted:
-            live = ~current.partition.isin(current.rewritten)
-            if partitions is not None:
-                live &= current.partition.isin(list(partitions))
-            rows = rows.unionByName(self.scan([current.adopted]).where(live))
-        return rows
+        return self._visible(current.layers, current, partitions)
 
     def partitions_of(self, rows: DataFrame) -> list[int]:
         """The partitions that these rows or keys fall in."""
         return [part for (part,) in rows.select(self.version().partition).distinct().collect()]
 
-    def fragmented(self) -> list[int]:
-        """The partitions that are spread over the folders of several writes."""
-        return [part for part, folders in self.version().folders.items() if len(folders) > 1]
-
-    def superseded(self) -> list[str]:
-        """The data folders that the latest version no longer uses."""
+    def superseded(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the latest ``keep_versions`` versions uses."""
         with self.exclusive():
-            live = {folder for folders in self.version().folders.values() for folder in folders}
-            written = (
-                f"{write}/{part}"
-                for write in self._root.names("write-*")
-                for part in (self._root / write).names(f"{_PART}=*")
-            )
-            return [str(self._root / folder) for folder in written if folder not in live]
+            kept = (self.version(number) for number in range(self._latest_number(), 0, -1)[: max(keep_versions, 1)])
+            layers = [layer for version in kept for layer in version.layers]
+            folders = (chain(layer.folders.values(), *layer.hides.values()) for layer in layers)
+            live = {folder.partition("/")[0] for folder in chain(*folders)}
+            return [str(self._root / name) for name in self._root.names("write-*") if name not in live]
 
     @contextmanager
-    def exclusive(self, wait: float = 0.0) -> Iterator[None]:
+    def exclusive(self, wait: float = 0.0, duration: float = LEASE_SECONDS) -> Iterator[Claim]:
         """Keep other writers out for a block, or raise ``BusyError`` after ``wait`` seconds."""
-        if self._holder == get_ident():
-            yield
+        if get_ident() in self._claims:
+            yield self._claims[get_ident()]
             return
-        with lease(self._root / "_leases", wait):
-            self._holder = get_ident()
+        with lease(self._root / "_leases", wait, duration) as claim:
+            self._claims[get_ident()] = claim
             try:
-                yield
+                yield claim
             finally:
-                self._holder = None
+                del self._claims[get_ident()]
 
     def adopt(self, parquet_path: str | os.PathLike) -> Table:
         """Start as an existing Parquet table without copying it. Its files must stay as they are."""
-        with self.exclusive():
-            if self.version().number:
+        source = Location(self.spark, parquet_path)
+        with self._next_version() as version:
+            if version.number:
                 raise FileExistsError(f"The table at {self} has already been written")
-            self._publish(Version(*self._layout, adopted=Location(self.spark, parquet_path).qualified()))
+            version.layers.append(Layer(source.size(), adopted=source.qualified()))
         return self
 
-    def append(self, rows: DataFrame) -> Written:
-        return self.overwrite(rows, partitions=())
-
-    def overwrite(self, rows: DataFrame, partitions: Collection[int] | None = None) -> Written:
-        """Drop some or all partitions and add ``rows``, in one step."""
-        rewriting = partitions is None or len(partitions) > 0
-        with self.exclusive():
-            version = self.version()
-            written = self._write(rows, version, salts=_SALTS_PER_REWRITE if rewriting else 1)
-            version.drop(partitions)
-            for part, folder in written.items():
-                version.folders.setdefault(part, []).append(folder)
-            if written or rewriting:
-                self._publish(version)
-        return Written(self, written)
-
-    def replace(self, keys: DataFrame, rows: DataFrame, partitions: Collection[int] | None = None) -> None:
-        """Swap the stored rows that match one of ``keys`` for ``rows``, rewriting only the keys' ``partitions``."""
-        with self.exclusive():
-            if partitions is None:
-                partitions = self.partitions_of(keys)
-            if partitions:
-                kept = splittable_join(self.read(partitions), keys, keys.columns, "left_anti")
-                self.overwrite(kept.unionByName(rows.select(*self.schema.names)), partitions)
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add ``rows``, and return them as written."""
+        return self.upsert(rows, key=())
+
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``rows`` in place of the stored rows with the same key, and return them as written."""
+        with self._next_version() as version:
+            size, folders = self._write(rows, version)
+            if folders:
+                version.layers.append(Layer(size, folders, {",".join(key): list(folders.values())} if key else {}))
+        return self._scan(folders.values())
+
+    def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
+        """Swap the stored rows that match one of ``keys`` for ``rows``, and return those as written."""
+        with self._next_version() as version:
+            (size, folders), hides = side_by_side(
+                self.spark, partial(self._write, rows, version), partial(self._write_keys, [keys])
+            )
+            version.layers.append(Layer(size, folders, hides))
+        return self._scan(folders.values())
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add ``rows`` in place of the stored rows with the same key. ``rows`` is read several times."""
-        self.replace(rows.select(*key), rows)
+    def overwrite(self, rows: DataFrame) -> None:
+        """Make ``rows`` the whole table."""
+        with self._next_version() as version:
+            version.layers = [Layer(*self._write(rows, version))]
 
     def insert_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not stored yet, so that a repeated call adds nothing."""
         with self.exclusive():
-            stored = self.read(self.partitions_of(rows) if len(self.version().folders) > 1 else None)
+            parts = {part for layer in self.version().layers for part in layer.folders}
+            stored = self.read(self.partitions_of(rows) if len(parts) > 1 else None)
             self.append(rows.join(stored.select(*key), list(key), "left_anti"))
 
-    def scan(self, paths: list[str]) -> DataFrame:
-        """Parquet folders read with the schema of this table."""
+    def merge_layers(self) -> None:
+        """Rewrite the table as one sorted layer without hidden rows, unless it is one layer already."""
+        with self.exclusive():
+            if len(self.version().layers) > 1:
+                with self._next_version() as version:
+                    self._merge_from(0, version)
+
+    def scan(self, paths: list[str], columns: Sequence[str] | None = None) -> DataFrame:
+        """Parquet folders read with some or all columns of this table's schema."""
+        schema = StructType([self.schema[name] for name in columns or self.schema.names])
         if not paths:
-            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema)
+            nulls = (F.lit(None).cast(column.dataType).alias(column.name) for column in schema)
             return self.spark.range(1).select(*nulls).where(F.lit(False))
-        return self.spark.read.schema(self.schema).parquet(*paths).select(*self.schema.names)
+        return self.spark.read.schema(schema).parquet(*paths).select(*schema.names)
+
+    def _scan(self, folders: Collection[str], columns: Sequence[str] | None = None) -> DataFrame:
+        return self.scan([str(self._root / folder) for folder in folders], columns)
+
+    def _visible(self, layers: list[Layer], version: Version, partitions: Collection[int] | None = None) -> DataFrame:
+        """The rows of these layers that no later one of them hides."""
+
+        def rows_of(layer: Layer) -> DataFrame:
+            if layer.adopted:
+                rows = self.scan([layer.adopted])
+                return rows if partitions is None else rows.where(version.partition.isin(list(partitions)))
+            wanted = (part for part in layer.folders if partitions is None or int(part) in partitions)
+            return self._scan([layer.folders[part] for part in wanted])
+
+        stacked = [rows_of(layer).withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers)]
+        rows = reduce(DataFrame.union, stacked or [self.scan([])])
+        for hidden in self._hidden_keys(layers):
+            key = hidden.columns[:-1]
+            marks = hidden.toDF(*(f"_hidden_{name}" for name in key), "_hidden_below")
+            matches = [F.col(name).eqNullSafe(F.col(f"_hidden_{name}")) for name in key]
+            rows = rows.join(marks, [*matches, F.col("_layer") < F.col("_hidden_below")], "left_anti")
+        return rows.drop("_layer")
+
+    def _hidden_keys(self, layers: list[Layer]) -> list[DataFrame]:
+        """For each choice of key columns: the keys that these layers hide, and the ``_layer`` that hides each."""
+        by_key: dict[str, list[DataFrame]] = {}
+        for place, layer in enumerate(layers):
+            for key, folders in layer.hides.items():
+                keys = self._scan(folders, key.split(","))
+                by_key.setdefault(key, []).append(keys.withColumn("_layer", F.lit(place)))
+        return [reduce(DataFrame.union, parts) for parts in by_key.values()]
 
-    def _write(self, rows: DataFrame, version: Version, salts: int) -> dict[int, str]:
+    @contextmanager
+    def _next_version(self) -> Iterator[Version]:
+        with self.exclusive() as claim:
+            version = self.version()
+            yield version
+            if (first := _first_to_merge(version.layers)) < len(version.layers) - 1:
+                self._merge_from(first, version)
+            claim.verify()
+            self._publish(version)
+
+    def _merge_from(self, first: int, version: Version) -> None:
+        merged = version.layers[first:]
+        rows = self._visible(merged, version).withColumn(_PART, version.partition)
+        hides = self._write_keys([keys.drop("_layer").distinct() for keys in self._hidden_keys(merged) if first])
+        version.layers[first:] = [Layer(*self._write(in_ranges(rows, [_PART, *self._order]), version), hides)]
+
+    def _write(self, rows: DataFrame, version: Version) -> tuple[int, dict[str, str]]:
         name = f"write-{uuid.uuid4().hex}"
-        rows = rows.select(*self.schema.names, version.partition.alias(_PART))
-        if version.buckets:
-            rows = _gathered(rows, version.buckets, salts).sortWithinPartitions(_PART, *self._order)
-        rows.write.partitionBy(_PART).parquet(str(self._root / name))
+        parted = rows.select(*self.schema.names, version.partition.alias(_PART))
+        parted.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
-        return {int(folder.removeprefix(f"{_PART}=")): f"{name}/{folder}" for folder in folders}
+        return (self._root / name).size(), {folder.removeprefix(f"{_PART}="): f"{name}/{folder}" for folder in folders}
+
+    def _write_keys(self, key_tables: list[DataFrame]) -> dict[str, list[str]]:
+        hides = {",".join(keys.columns): [f"write-{uuid.uuid4().hex}"] for keys in key_tables}
+        for keys, (name,) in zip(key_tables, hides.values()):
+            keys.write.parquet(str(self._root / name))
+        return hides
 
     def _publish(self, version: Version) -> None:
         version.number += 1
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         _log.info("Committed version %d of %s", version.number, self)
 
+    def _latest_number(self) -> int:
+        """Versions are numbered without gaps, so doubling and halving steps find the last without a listing."""
+        number, step = self._last_seen, 1
+        while self._version_file(number + step).exists():
+            number, step = number + step, 2 * step
+        while step := step // 2:
+            number += step if self._version_file(number + step).exists() else 0
+        self._last_seen = number
+        return number
+
     def _version_file(self, number: int) -> Location:
         return self._root / "_versions" / f"{number:012d}.json"
 
 
-def _gathered(rows: DataFrame, buckets: int, salts: int) -> DataFrame:
-    """The rows of each bucket in as many groups as there are ``salts``.
+def _first_to_merge(layers: list[Layer]) -> int:
+    """Where the run of newest layers starts that is to become one; the last place if none is.
 
-    Rebalancing merges the small groups into one task and cuts the large ones up over several.
+    An older layer joins the run only if the run is half its size, so a row is rewritten a logarithmic number
+    of times in the life of a table, and small changes never rewrite a large layer.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    return salted.hint("rebalance", max(_MIN_WRITE_TASKS, buckets), _PART, "_salt").drop("_salt")
+    sizes, first = [layer.bytes for layer in layers], len(layers) - 1
+    if len(layers) > MAX_LAYERS or (layers and layers[-1].hides and sizes[-1] > _LARGE_LAYER_BYTES):
+        while first >= MAX_LAYERS or (first and sizes[first - 1] <= 2 * sum(sizes[first:])):
+            first -= 1
+    return first

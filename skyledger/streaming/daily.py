@@ -6,13 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.arrays import array_sum
 from skyledger.functions.times import HOUR, day_of, micros
-from skyledger.operators.rows import last_per_key, without_nan
+from skyledger.operators.rows import without_nan
 from skyledger.schemas import DAY_KEY, HOURLY_MEASURES, MEASURES
 from skyledger.sources.current import delivered_readings
 from skyledger.sources.readings import LOAD_ORDER, hourly_means
 from skyledger.sources.responses import once_each
-from skyledger.storage.table import Table, by_month
-from skyledger.streaming.sinks import Progress, recompute_touched
+from skyledger.storage.table import Table, by_month, by_year
+from skyledger.streaming.sinks import Progress, upsert_changes
 
 _MEANS = "humidity double, pressure double, wind_speed double"
 _CITY_DAY = ("city", "obs_date")
@@ -21,45 +21,48 @@ _HOURS_PER_DAY = 24
 
 def hourly_means_table(spark: SparkSession, path: str) -> Table:
     """Partitioned by year, as a single load may reach back over many months."""
-    return Table(spark, path, f"city string, obs_date date, hours bigint, {_MEANS}", "year(obs_date)")
+    return Table(spark, path, f"city string, obs_date date, hours bigint, {_MEANS}", by_year("obs_date"), _CITY_DAY)
 
 
 def polled_days_table(spark: SparkSession, path: str) -> Table:
     """Partitioned by month, as polls arrive within days."""
     extremes = "temp_min double, temp_max double, max_rain_1h double"
     schema = f"city_slug string, obs_date date, readings bigint, {extremes}, {_MEANS}"
-    return Table(spark, path, schema, by_month("obs_date"))
+    return Table(spark, path, schema, by_month("obs_date"), DAY_KEY)
 
 
 def follow_hourly_means(hourly: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
     """Keep ``daily_means`` up to date: a newer version of an hour replaces its share, an older one does not.
 
-    The state has one row per city and day, with a slot for the newest version of each hour. It does not
-    grow when hours are fetched again, and a batch never reads the hours of an earlier one. Times that are
-    not on the hour get a row for their ``offset`` from it, and a day's rows are added up in the end.
+    The state has one row per city and day, with a slot for the newest version of each hour, so it does not
+    grow when hours are fetched again. The odd time that is not on the hour keeps its versions in a list.
     """
-    version = F.struct(*LOAD_ORDER, *HOURLY_MEASURES)
-    slots = F.array(*(F.max(F.when(F.col("hour") == hour, version)) for hour in range(_HOURS_PER_DAY)))
-    timing = {"obs_date": day_of("obs_ts"), "hour": F.hour("obs_ts"), "offset": F.pmod(micros("obs_ts"), F.lit(HOUR))}
-    days = without_nan(hourly).withColumns(timing).groupBy(*_CITY_DAY, "offset").agg(slots.alias("slots"))
-
-    def filled(field: str) -> Column:
-        return F.array_compact(F.col("slots")[field])
-
-    totals = days.select(
-        *_CITY_DAY,
-        "offset",
-        F.array_size(filled("load_id")).alias("hours"),
-        *(F.array_size(filled(measure)).alias(f"{measure}_hours") for measure in HOURLY_MEASURES),
-        *(array_sum(filled(measure)).alias(f"{measure}_total") for measure in HOURLY_MEASURES),
+    version = F.struct("obs_ts", *LOAD_ORDER, *HOURLY_MEASURES)
+    hour = F.when(F.pmod(micros("obs_ts"), F.lit(HOUR)) == 0, F.hour("obs_ts"))
+    days = without_nan(hourly).withColumns({"obs_date": day_of("obs_ts"), "hour": hour}).groupBy(*_CITY_DAY).agg(
+        F.array(*(F.max(F.when(F.col("hour") == slot, version)) for slot in range(_HOURS_PER_DAY))).alias("slots"),
+        F.sort_array(F.collect_set(F.when(F.col("hour").isNull(), version))).alias("others"),
     )
-    return recompute_touched(totals, _CITY_DAY, _means_of_totals, result, progress, mode="update")
+
+    def is_newest(other: Column, place: Column) -> Column:
+        return ~other["obs_ts"].eqNullSafe(F.get("others", place + 1)["obs_ts"])
+
+    def mean(measure: str) -> Column:
+        values = F.array_compact(F.col("used")[measure])
+        return F.try_divide(array_sum(values), F.array_size(values)).alias(measure)
+
+    used = days.withColumn("used", F.concat(F.array_compact("slots"), F.filter("others", is_newest)))
+    means = used.select(*_CITY_DAY, F.array_size("used").cast("bigint").alias("hours"), *map(mean, HOURLY_MEASURES))
+    return upsert_changes(means, _CITY_DAY, result, progress)
 
 
 def follow_polled_days(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
-    """Keep ``summarize_polls`` up to date, which describes a day better than its first poll alone."""
+    """Keep ``summarize_polls`` up to date, which describes a day better than its first poll alone.
+
+    The state has the id of each request and the running totals of each day.
+    """
     readings = delivered_readings(responses).select("request_id", *DAY_KEY, *MEASURES)
-    return recompute_touched(readings, DAY_KEY, summarize_polls, result, progress)
+    return upsert_changes(summarize_polls(readings), DAY_KEY, result, progress)
 
 
 def summarize_polls(readings: DataFrame) -> DataFrame:
@@ -71,9 +74,3 @@ def summarize_polls(readings: DataFrame) -> DataFrame:
         F.max("precipitation").alias("max_rain_1h"),
         *hourly_means(),
     )
-
-
-def _means_of_totals(totals: DataFrame) -> DataFrame:
-    means = (F.try_divide(F.sum(f"{name}_total"), F.sum(f"{name}_hours")).alias(name) for name in HOURLY_MEASURES)
-    latest = last_per_key(totals, [*_CITY_DAY, "offset"], ["batch"])
-    return latest.groupBy(*_CITY_DAY).agg(F.sum("hours").alias("hours"), *means)

@@ -1,5 +1,6 @@
 """Folders of landed rows as streams."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,32 +12,38 @@ from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_path
 from skyledger.streaming.sinks import Progress
 
-_BYTES_PER_CORE_AND_BATCH = 1 << 30
+MIN_DELIVERIES = 3
+ROWS_PER_CORE_AND_DELIVERY = 5_000_000
 
 
 def landed_stream(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
-    """The Parquet files that land anywhere below ``folder``, in batches that the cluster can digest."""
-    limit = _BYTES_PER_CORE_AND_BATCH * spark.sparkContext.defaultParallelism
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, maxBytesPerTrigger=limit).parquet(folder)
+    """The Parquet files that land anywhere below ``folder``.
+
+    A batch takes all that has landed. A limit on its size would cut a delivery by file, in no order of arrival.
+    """
+    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(folder)
 
 
 def replay(
-    rows: DataFrame, arrival: Column, job: Callable[[DataFrame, Progress], StreamingQuery], deliveries: int = 3
+    rows: DataFrame,
+    arrival: Column,
+    job: Callable[[DataFrame, Progress], StreamingQuery],
+    deliveries: int | None = None,
 ) -> None:
     """Put a table through a streaming ``job``, as a backfill or a rehearsal.
 
-    ``arrival`` is a number that grows with time. Its range is cut into equal periods, and the rows of each
-    land together, unchanged. After each of these ``deliveries`` the job is started again from its
-    checkpoint and runs until it has caught up.
+    ``arrival`` is a number that grows with time. Its range is cut into equal periods, by default as many as
+    the size of the table calls for, and the rows of each land together, unchanged, as one batch. After each
+    of these ``deliveries`` the job is started again from its checkpoint.
     """
-    spark = rows.sparkSession
+    spark, cores = rows.sparkSession, rows.sparkSession.sparkContext.defaultParallelism
     root = Location(spark, scratch_path(spark, "replay"))
     waiting, landed = root / "waiting", root / "landed"
     first, last, size = (number or 0 for number in rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first())
+    deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE_AND_DELIVERY)))
     period = F.least(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
     # With about one file per core, even a small delivery is read in parallel.
-    rows_per_file = size // (deliveries * spark.sparkContext.defaultParallelism) + 1
-    writer = rows.withColumn("delivery", period).write.option("maxRecordsPerFile", rows_per_file)
+    writer = rows.withColumn("delivery", period).write.option("maxRecordsPerFile", size // (deliveries * cores) + 1)
     writer.partitionBy("delivery").parquet(str(waiting))
 
     landed.make_folder()
@@ -45,4 +52,4 @@ def replay(
         name = f"delivery={number}"
         if (waiting / name).exists():
             (waiting / name).move_to(landed / name)
-        job(stream, progress).awaitTermination()
+            job(stream, progress).awaitTermination()

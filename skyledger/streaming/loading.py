@@ -2,13 +2,13 @@
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.concurrency import side_by_side
-from skyledger.functions.names import slug_of
-from skyledger.plans.ingest import add_readings, complete_loads, load_days, replace_histories
+from skyledger.operators.rows import last_per_key
+from skyledger.plans.ingest import add_readings, complete_loads, load_days, replace_histories, winning_loads
 from skyledger.schemas import HISTORY_COLUMNS
 from skyledger.sources.archive import check_archive
 from skyledger.sources.current import check_current
@@ -17,10 +17,13 @@ from skyledger.sources.responses import is_accepted, quarantine
 from skyledger.storage.files import Location
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table
-from skyledger.streaming.sinks import Progress, for_each_batch, with_batch
+from skyledger.streaming.sinks import Progress, for_each_batch
 
 ARRIVAL_ORDER = ("landed_at", "request_id")
 
+_CHOICE = (*LOAD_ORDER, "daily", "hourly")
+_WINNERS = "city_slug string, fetched_at timestamp_ntz, load_id bigint, daily bigint, hourly bigint"
+
 
 def follow_current(responses: DataFrame, progress: Progress, store: Table, rejects: Table) -> StreamingQuery:
     """Append the first reading to arrive for each empty day, however late it is.
@@ -28,8 +31,9 @@ def follow_current(responses: DataFrame, progress: Progress, store: Table, rejec
     The store itself is the state, so days filled by the archive count as well.
     """
 
-    def apply(checked: DataFrame, _: int) -> None:
-        add_readings(checked, store, rejects, first_by=ARRIVAL_ORDER)
+    def apply(batch: DataFrame, _: int) -> None:
+        with materialized(batch, store.spark) as checked:
+            add_readings(checked, store, rejects, first_by=ARRIVAL_ORDER)
 
     return for_each_batch(check_current(responses), store, progress, apply)
 
@@ -39,31 +43,56 @@ def follow_archive(
 ) -> StreamingQuery:
     """Replace a city's history whenever a newer load of it is complete, in whatever order its parts arrive.
 
-    Responses wait in a table, already parsed, with one partition per batch. A batch reopens the choice of
-    load only for the cities that it concerns, touches the store only where that choice changes, and reads
-    values only from the batches that brought the chosen loads. Set ``keep_current`` if ``follow_current``
+    Each batch parks its responses, parsed, in a folder of its own, and the stream's state knows the folders of
+    every load. A batch therefore reads only the folders of its own loads, compares those loads with a table of
+    each city's winner, and writes only the histories that change. Set ``keep_current`` if ``follow_current``
     feeds the same store.
     """
-    checked = check_archive(responses)
-    waiting = Table(store.spark, f"{progress.folder}/responses", with_batch(checked).schema, "batch")
+    spark, parked = store.spark, f"{progress.folder}/responses"
+    winners = Table(spark, f"{progress.folder}/winners", _WINNERS, order=["city_slug"])
     original = _starting_version(store, progress)
-
-    def replace_changed(number: int) -> None:
-        accepted = waiting.read().where(is_accepted())
-        with materialized(_changed_loads(accepted, number)) as changes:
-            batches = waiting.partitions_of(accepted.join(changes, "load_id", "left_semi"))
-            rows = load_days(waiting.read(batches).where(is_accepted()), changes).select(*HISTORY_COLUMNS)
-            # A city loses its only load if a retry of that load names another city. Its old history returns.
-            orphans = changes.where(F.col("load_id").isNull())
-            if not orphans.isEmpty():
-                rows = rows.unionByName(store.read(version=original).join(orphans, "city_slug", "left_semi"))
-            replace_histories(store, changes.select("city_slug"), rows, keep_current)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        arrived = waiting.overwrite(with_batch(batch, number), [number])
-        side_by_side(store.spark, partial(replace_changed, number), partial(quarantine, arrived.rows, rejects))
-
-    return for_each_batch(checked, store, progress, apply)
+    # In a stream this is the time of the batch, which a repeat of that batch keeps.
+    stamped = responses.withColumn("arrival", F.unix_millis(F.current_timestamp()))
+    checked = check_archive(stamped, carry=["arrival"])
+    arrivals_of_loads = stamped.groupBy("load_id").agg(F.collect_set("arrival").alias("arrivals"))
+
+    def read_parked(*arrivals: int) -> DataFrame:
+        folders = [f"{parked}/arrival={time}" for time in arrivals] or [parked]
+        return spark.read.schema(checked.schema).option("basePath", parked).parquet(*folders)
+
+    def commit(changes: DataFrame, rows: DataFrame) -> None:
+        replace_histories(store, changes.select("city_slug"), rows, keep_current)
+        winners.upsert(changes, ["city_slug"])
+
+    def choose_again() -> None:
+        """A city whose only load has gone to another gets its old history back."""
+        accepted = read_parked().where(is_accepted())
+        with materialized(_differing(winning_loads(accepted), winners.read())) as changes:
+            restored = store.read(version=original).join(changes.where("load_id IS NULL"), "city_slug", "left_semi")
+            commit(changes, load_days(accepted, changes).select(*HISTORY_COLUMNS).unionByName(restored))
+
+    def advance(arrived: DataFrame, related: DataFrame) -> None:
+        accepted = related.where(is_accepted())
+        loads = complete_loads(accepted.join(arrived.select("load_id"), "load_id", "left_semi"))
+        with materialized(_challenges(loads, winners.read())) as changes:
+            if changes.where("load_id IS NULL").isEmpty():
+                commit(changes, load_days(accepted, changes))
+            else:
+                choose_again()
+
+    def apply(batch: DataFrame, _: int) -> None:
+        seen, is_response = Observation(), F.col("request_id").isNotNull()
+        observed = batch.observe(
+            seen, F.max(F.when(is_response, F.col("arrival"))).alias("own"), F.collect_set("arrival").alias("related")
+        )
+        observed.where(is_response).write.partitionBy("arrival").parquet(parked, mode="append")
+        if seen.get["own"] is not None:
+            arrived, related = read_parked(seen.get["own"]), read_parked(*seen.get["related"])
+            side_by_side(spark, partial(advance, arrived, related), partial(quarantine, arrived, rejects))
+
+    pointers = arrivals_of_loads.select(F.explode("arrivals").alias("arrival"))
+    both = checked.unionByName(pointers, allowMissingColumns=True)
+    return for_each_batch(both, store, progress, apply, mode="update")
 
 
 def _starting_version(store: Table, progress: Progress) -> int:
@@ -74,16 +103,22 @@ def _starting_version(store: Table, progress: Progress) -> int:
     return int(note.read_text())
 
 
-def _changed_loads(accepted: DataFrame, batch: int) -> DataFrame:
-    """The slugs whose winning load is another with this batch than without it; null if none is left."""
-    claims = accepted.where(F.col("feed") == "daily").select("load_id", slug_of("city").alias("city_slug"))
-    concerned = claims.join(accepted.where(F.col("batch") == batch), "load_id", "left_semi")
-    rival_loads = claims.join(concerned.select("city_slug").distinct(), "city_slug", "left_semi")
-    moments = F.when(F.col("batch") < batch, F.lit(["before", "after"])).otherwise(F.lit(["after"]))
-    rivals = accepted.join(rival_loads, "load_id", "left_semi").withColumn("moment", F.explode(moments))
-
-    def winner(moment: str) -> Column:
-        return F.max(F.when(F.col("moment") == moment, F.struct(*LOAD_ORDER, "daily", "hourly"))).alias(moment)
+def _challenges(loads: DataFrame, winners: DataFrame) -> DataFrame:
+    """The best of ``loads`` for each slug whose winner it beats.
 
-    slugs = complete_loads(rivals, "moment").groupBy("city_slug").agg(winner("before"), winner("after"))
-    return slugs.where(~F.col("before").eqNullSafe(F.col("after"))).select("city_slug", "after.*")
+    A retry can also name another city or an earlier time for a load that has won. Its slug gets a row of nulls.
+    """
+    held = winners.select("city_slug", F.struct(*_CHOICE).alias("held"))
+    best = last_per_key(loads, ["city_slug"], LOAD_ORDER).join(held, "city_slug", "left")
+    better = best.where(F.col("held").isNull() | (F.struct(*_CHOICE) > F.col("held"))).drop("held")
+    now = loads.select("load_id", F.col("city_slug").alias("claimant"), "fetched_at")
+    weakened = held.join(now, F.col("held.load_id") == F.col("load_id")).where(
+        (F.col("claimant") != F.col("city_slug")) | (F.col("fetched_at") < F.col("held.fetched_at"))
+    )
+    return better.unionByName(weakened.select("city_slug"), allowMissingColumns=True)
+
+
+def _differing(chosen: DataFrame, winners: DataFrame) -> DataFrame:
+    """The slugs whose ``chosen`` load is not their winner so far, with nulls if they have none left."""
+    before = winners.select("city_slug", F.struct(*_CHOICE).alias("held"))
+    return chosen.join(before, "city_slug", "full").where(~F.struct(*_CHOICE).eqNullSafe(F.col("held"))).drop("held")

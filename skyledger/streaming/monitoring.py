@@ -1,27 +1,28 @@
 """Watching the current feed: latest conditions, broken records and outages."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.functions.times import MINUTE, micros
 from skyledger.operators.rows import stacked
 from skyledger.operators.runs import run_number
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import MEASURES
 from skyledger.sources.current import check_current, delivered_readings
-from skyledger.sources.responses import is_accepted
+from skyledger.sources.responses import is_accepted, once_each
 from skyledger.storage.scratch import materialized
 from skyledger.storage.table import Table, by_month
-from skyledger.streaming.sinks import Progress, for_each_batch, recompute_touched
+from skyledger.streaming.sinks import Progress, for_each_batch, upsert_changes
 
 _FAILURE = ("request_id", "city", "fetched_at")
 
 
-def conditions_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
+def conditions_table(spark: SparkSession, path: str) -> Table:
     measures = ", ".join(f"{measure} double" for measure in MEASURES)
     reading = f"request_id bigint, fetched_at timestamp_ntz, {measures}"
     schema = f"city string, last_polled_at timestamp_ntz, {reading}, stale boolean"
-    return Table.bucketed(spark, path, schema, ["city"], buckets)
+    return Table(spark, path, schema, order=["city"])
 
 
 def alert_table(spark: SparkSession, path: str) -> Table:
@@ -29,9 +30,9 @@ def alert_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, schema, by_month("fetched_at"))
 
 
-def outage_table(spark: SparkSession, path: str, buckets: int | None = None) -> Table:
+def outage_table(spark: SparkSession, path: str) -> Table:
     schema = "city string, start_at timestamp_ntz, end_at timestamp_ntz, failures bigint"
-    return Table.bucketed(spark, path, schema, ["city"], buckets)
+    return Table(spark, path, schema, order=["end_at"])
 
 
 def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
@@ -45,19 +46,13 @@ def follow_conditions(responses: DataFrame, progress: Progress, result: Table) -
     )
     stale = ~F.col("reading.fetched_at").eqNullSafe(F.col("last_polled_at"))
     conditions = cities.select("city", "last_polled_at", "reading.*", stale.alias("stale"))
-
-    def apply(batch: DataFrame, _: int) -> None:
-        with materialized(batch, result.spark) as changed:
-            result.upsert(changed, ["city"])
-
-    return for_each_batch(conditions, result, progress, apply, mode="update")
+    return upsert_changes(conditions, ["city"], result, progress)
 
 
 def follow_records(responses: DataFrame, progress: Progress, records: DataFrame, alerts: Table) -> StreamingQuery:
     """Append each of the ``record_breakers`` to ``alerts`` once. Every batch reads ``records``, so write it first.
 
-    The alerts themselves are the state. With a stateful operator in the stream, Spark would no longer
-    split a much-polled city when it joins the records.
+    The alerts themselves are the state.
     """
 
     def apply(readings: DataFrame, _: int) -> None:
@@ -73,32 +68,71 @@ def record_breakers(readings: DataFrame, records: DataFrame) -> DataFrame:
         "high": {"value": F.col("temp_max"), "record": F.col("high"), "beyond": F.col("temp_max") > F.col("high")},
         "low": {"value": F.col("temp_min"), "record": F.col("low"), "beyond": F.col("temp_min") < F.col("low")},
     }
-    compared = readings.withColumn("month", F.month("obs_date")).join(records, ["city_slug", "month"])
+    dated = readings.withColumn("month", F.month("obs_date"))
+    compared = salted_join(dated, records, ["city_slug", "month"], spread_by=["request_id"])
     attempts = compared.select("request_id", "city_slug", "fetched_at", stacked("kind", kinds))
     return attempts.where("beyond").drop("beyond").distinct()
 
 
-def follow_outages(responses: DataFrame, progress: Progress, result: Table) -> StreamingQuery:
-    """Keep ``outages`` up to date. A late failure may join two outages, so a city's are replaced together."""
-    failures = check_current(responses).where(~is_accepted()).select(*_FAILURE)
-    return recompute_touched(failures, ["city"], outages, result, progress)
-
-
-def outages(failures: DataFrame, max_gap_minutes: int = 30, min_failures: int = 2) -> DataFrame:
-    """Each city's runs of failed polls that follow each other within ``max_gap_minutes``.
+def follow_outages(
+    responses: DataFrame, progress: Progress, result: Table, max_gap_minutes: int = 30, min_failures: int = 2
+) -> StreamingQuery:
+    """Keep each city's outages: its runs of failed polls that follow each other within ``max_gap_minutes``.
 
-    Failures in one slot of that length always belong together. They are counted per slot before a city's
-    slots are sorted, so a city that fails without pause does not flood one task.
+    A batch merges its new failures with the runs next to them in time, and no others; a late failure may join
+    two. A working table has all runs, also those that are still too short to count.
     """
     max_gap = max_gap_minutes * MINUTE
-    slots = failures.select(*_FAILURE).distinct().groupBy("city", F.floor(micros("fetched_at") / max_gap)).agg(
-        F.min("fetched_at").alias("start_at"), F.max("fetched_at").alias("end_at"), F.count("*").alias("failures")
-    )
+    runs = outage_table(result.spark, f"{progress.folder}/runs")
+
+    def apply(failures: DataFrame, number: int) -> None:
+        with materialized(_in_slots(failures, max_gap), result.spark) as slots:
+            # Every batch commits to the working table once, and last. So this is a repeat of a finished batch.
+            if runs.version().number > number:
+                return
+            nearby = _near(runs.read(), slots, max_gap_minutes)
+            with materialized(_joined(slots.unionByName(nearby), max_gap)) as merged:
+                replaced = merged.select("city", F.explode("parts").alias("start_at"))
+                result.replace(replaced, merged.where(F.col("failures") >= min_failures))
+                runs.replace(replaced, merged)
+
+    failures = once_each(check_current(responses).where(~is_accepted()).select(*_FAILURE))
+    return for_each_batch(failures, result, progress, apply)
+
+
+def _in_slots(failures: DataFrame, max_gap: int) -> DataFrame:
+    """Failures within one slot of the gap's length as one run, so that a city that keeps failing floods no task."""
+    slots = failures.groupBy("city", F.floor(micros("fetched_at") / max_gap).alias("slot"))
+    ends = F.min("fetched_at").alias("start_at"), F.max("fetched_at").alias("end_at")
+    return slots.agg(*ends, F.count("*").alias("failures")).drop("slot")
+
+
+def _near(runs: DataFrame, slots: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The runs within reach of their city's new slots. The reach of all is looked up now, so a scan can use it."""
+    gap = F.make_dt_interval(mins=F.lit(max_gap_minutes))
+    reach = (F.min("start_at") - gap).alias("since"), (F.max("end_at") + gap).alias("until")
+    ends = slots.agg(*(end.cast("string") for end in reach)).first()
+    since, until = (F.lit(end).cast("timestamp_ntz") for end in ends)
+
+    def overlaps(first: Column, last: Column) -> Column:
+        return (F.col("end_at") >= first) & (F.col("start_at") <= last)
+
+    candidates = runs.where(overlaps(since, until)).join(slots.groupBy("city").agg(*reach), "city")
+    return candidates.where(overlaps(F.col("since"), F.col("until"))).select(*runs.columns)
+
+
+def _joined(runs: DataFrame, max_gap: int) -> DataFrame:
+    """Runs that overlap or follow each other closely as one, with the starts of the ``parts`` that it replaces."""
     clock = Window.partitionBy("city").orderBy("start_at")
-    runs = (
-        slots.withColumn("follows", micros("start_at") - F.lag(micros("end_at")).over(clock) <= max_gap)
+    reached = F.max(micros("end_at")).over(clock.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        runs.withColumn("follows", micros("start_at") - reached <= max_gap)
         .withColumn("outage", run_number(F.col("follows"), clock))
         .groupBy("city", "outage")
-        .agg(F.min("start_at").alias("start_at"), F.max("end_at").alias("end_at"), F.sum("failures").alias("failures"))
+        .agg(
+            F.min("start_at").alias("start_at"),
+            F.max("end_at").alias("end_at"),
+            F.sum("failures").alias("failures"),
+            F.collect_set("start_at").alias("parts"),
+        )
     )
-    return runs.where(F.col("failures") >= min_failures).drop("outage")

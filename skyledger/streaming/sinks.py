@@ -4,10 +4,8 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from skyledger.operators.skew import splittable_join
 from skyledger.session import changed_settings
 from skyledger.storage.table import Table
 
@@ -39,7 +37,11 @@ class Progress:
 
 
 def for_each_batch(
-    stream: DataFrame, target: Table, progress: Progress, apply: Callable[[DataFrame, int], None], mode: str = "append"
+    stream: DataFrame,
+    target: Table,
+    progress: Progress,
+    apply: Callable[[DataFrame, int], object],
+    mode: str = "append",
 ) -> StreamingQuery:
     """Call ``apply`` with each batch and its number while no other job writes ``target``."""
 
@@ -51,31 +53,6 @@ def for_each_batch(
         return progress.writer(stream).outputMode(mode).foreachBatch(exclusively).start()
 
 
-def with_batch(rows: DataFrame, number: int = 0) -> DataFrame:
-    """The rows marked with the number of the ``batch`` that brought them."""
-    return rows.withColumn("batch", F.lit(number).cast("bigint"))
-
-
-def recompute_touched(
-    stream: DataFrame,
-    key: Sequence[str],
-    compute: Callable[[DataFrame], DataFrame],
-    result: Table,
-    progress: Progress,
-    mode: str = "append",
-) -> StreamingQuery:
-    """Keep ``result`` equal to ``compute`` of all rows so far, redoing only the keys that a batch touches.
-
-    ``compute`` gets the rows ``with_batch``. It must treat each key on its own and ignore repeated rows.
-    The rows are appended to a log that is partitioned like ``result``, so a batch reads and rewrites only
-    the partitions that it falls in.
-    """
-    log = result.partitioned_alike(f"{progress.folder}/log", with_batch(stream).schema)
-
-    def apply(batch: DataFrame, number: int) -> None:
-        arrived = log.append(with_batch(batch, number))
-        keys = arrived.rows.select(*key).distinct()
-        touched = splittable_join(log.read(arrived.partitions), keys, key, "left_semi")
-        result.replace(keys, compute(touched), arrived.partitions)
-
-    return for_each_batch(stream, result, progress, apply, mode)
+def upsert_changes(aggregates: DataFrame, key: Sequence[str], result: Table, progress: Progress) -> StreamingQuery:
+    """Keep ``result`` equal to a streaming aggregate. A batch writes the rows that it changed and reads none."""
+    return for_each_batch(aggregates, result, progress, lambda changed, _: result.upsert(changed, key), mode="update")

@@ -9,6 +9,7 @@ from skyledger.cli import main
 from skyledger.commands import API_KEY_VARIABLE
 from skyledger.plans.daily_run import EmptyHistoryError
 from skyledger.sources.tables import history_store, read_registry, table_path
+from skyledger.storage.table import Table
 from skyledger.streaming.monitoring import alert_table, conditions_table
 from tests.building import arrow_table, day, load, poll, stored, write_tables
 from tests.comparing import assert_same_rows
@@ -31,20 +32,45 @@ def test_batch_commands(spark, tmp_path, capsys):
     responses = {service: table_path(landed, f"{service}_responses") for service in ("archive", "current")}
     store = tmp_path / "store"
 
-    run("import-csv", folder=tmp_path / "files", store=store, rejects=tmp_path / "lines", buckets=2)
+    run("import-csv", folder=tmp_path / "files", store=store, rejects=tmp_path / "lines")
     run("compact", store=store, rejects=tmp_path / "discards")
     run("refresh", **responses, store=store, rejects=tmp_path / "rejects", export=tmp_path / "star")
-    run("export-csv", store=store, folder=tmp_path / "out")
+    run("export-csv", store=store, folder=tmp_path / "out", rejects=tmp_path / "lines")
+    run("import-csv", folder=tmp_path / "out", store=tmp_path / "copy", rejects=tmp_path / "lines")
+    run("repair", store=store, result=tmp_path / "repaired")
+    assert "history stage, replaced: 1 cities" in capsys.readouterr().out
     run("superseded", path=store)
     run("read", path=tmp_path / "discards", output=tmp_path / "plain")
 
     assert spark.read.csv(str(tmp_path / "star" / "fact_weather.csv"), header=True).count() == 3
-    exported = {path.name for path in (tmp_path / "out").glob("file*")}
-    assert exported == {"file_name=meteo_a.csv", "file_name=meteo_old.csv"}
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"meteo_a.csv", "meteo_old.csv"}
+    assert_same_rows(*(history_store(spark, str(path)).read() for path in (tmp_path / "copy", store)))
+    assert Table.open(spark, tmp_path / "repaired").read().count() == 3
     assert capsys.readouterr().out.startswith(str(store))
     assert_same_rows(spark.read.parquet(str(tmp_path / "plain")).select("city_slug", "reason"), [("old", "surplus")])
 
 
+def test_a_wrong_key_does_not_look_like_success(spark, tmp_path, capsys):
+    # The key in this error is made up for the test.
+    polls = [poll(1, "A", status=401), poll(2, "B", error="refused: ?appid=not-a-real-key")]
+    landed = write_tables(tmp_path / "in", archive_responses=load(1, "A", [day(1)]), current_responses=polls * 2)
+    responses = {service: table_path(landed, f"{service}_responses") for service in ("archive", "current")}
+    with pytest.raises(SystemExit, match="Every city failed in the current stage"):
+        run("refresh", **responses, **{name: tmp_path / name for name in ("store", "rejects", "export", "report")})
+
+    printed = capsys.readouterr().out
+    assert "current feed, rejected for http: 1 requests" in printed and "not-a-real-key" not in printed
+    assert_same_rows(
+        Table.open(spark, tmp_path / "report").read(),
+        [
+            ("history", "a", "replaced", 2, 0, 1, None, None),
+            ("current", "a", "failed", 1, 1, 0, "current", "http"),
+            ("current", "b", "failed", 1, 1, 0, "current", "transport"),
+        ],
+    )
+    assert exported_facts(spark, tmp_path / "export", "id").count() == 1
+
+
 def exported_facts(spark, folder: Path, *columns: str):
     return spark.read.csv(str(folder / "fact_weather.csv"), header=True, inferSchema=True).select(*columns)
 
@@ -111,5 +137,5 @@ def test_fetch_needs_a_key(spark, tmp_path, monkeypatch):
 
 
 def test_the_registry_may_be_a_csv_file(spark, tmp_path):
-    (tmp_path / "cities.csv").write_text('longitude,city,latitude\n0.12,"Here, There",51.5\n')
+    (tmp_path / "cities.csv").write_text('longitude,city,latitude\n8.64,"Here, There",47.3\n')
     assert read_registry(spark, str(tmp_path / "cities.csv")).first().city == "Here, There"

@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 
 from skyledger import sql
-from skyledger.plans.maintenance import bad_line_table, import_lines, readable_lines
+from skyledger.plans.maintenance import bad_line_table, import_lines, publish_histories, readable_lines
 from skyledger.plans.observations import cleaned_lines
 from skyledger.plans.star import build_star
+from skyledger.session import changed_settings
 from skyledger.sources.history_csv import HEADERS, export_histories, file_lines, folder_lines
 from skyledger.sources.tables import history_store, read_table
 from tests.building import NAN, day, frame, stored
@@ -55,19 +56,11 @@ def bad_lines(spark, tmp_path):
     return bad_line_table(spark, str(tmp_path / "bad"))
 
 
-@pytest.fixture
-def tiny_splits(spark):
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
-    yield
-    spark.conf.unset("spark.sql.files.maxPartitionBytes")
-
-
-@pytest.mark.usefixtures("tiny_splits")
-@pytest.mark.parametrize("whole_file_bytes", [10_000, 100, 0])
-def test_files_bind_by_their_own_header_whole_or_split(spark, tmp_path, folder, bad_lines, whole_file_bytes):
+@pytest.mark.parametrize("stretch_bytes", [10_000, 100, 1])
+def test_files_bind_by_their_own_header_whole_or_split(spark, tmp_path, folder, bad_lines, stretch_bytes):
     store = history_store(spark, str(tmp_path / "store"))
     for _ in range(2):
-        import_lines(folder_lines(spark, folder, whole_file_bytes=whole_file_bytes), store, bad_lines)
+        import_lines(folder_lines(spark, folder, stretch_bytes), store, bad_lines)
     assert_same_rows(store.read(), ROWS)
     assert_same_rows(
         bad_lines.read().selectExpr("file_name", "left(line, 10)", "reason", "copies"),
@@ -102,8 +95,7 @@ def test_a_table_of_files_matches_the_sql(spark, sample_dir, bad_lines):
 
 
 def exported(folder: Path, slug: str) -> list[list[str]]:
-    [part] = (folder / f"file_name=meteo_{slug}.csv").glob("*.csv")
-    with part.open(encoding="utf-8", newline="") as file:
+    with (folder / f"meteo_{slug}.csv").open(encoding="utf-8", newline="") as file:
         return list(csv.reader(file))
 
 
@@ -123,3 +115,38 @@ def test_export_overwrites_only_the_exported_cities(spark, tmp_path):
     export_histories(frame(spark, "city_history", [stored("a", day(2))]), str(tmp_path))
     assert [[line[0] for line in exported(tmp_path, slug)[1:]] for slug in "ab"] == [["2020-01-02"], ["2020-01-01"]]
     assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
+@pytest.mark.parametrize("stretch_bytes", [10_000, 7])
+def test_any_name_is_read_and_a_last_carriage_return_is_text(spark, tmp_path, bad_lines, stretch_bytes):
+    names = ["_b.csv", ".c.csv", "meteo_a:b.csv", "a%20b.csv", "%%d.csv", "x*[y]{z}.csv"]
+    (tmp_path / "odd files").mkdir()
+    for name in names:
+        (tmp_path / "odd files" / name).write_bytes(b"time,source\n2020-01-01,open-meteo\r")
+    lines = readable_lines(folder_lines(spark, str(tmp_path / "odd files"), stretch_bytes), bad_lines)
+    assert_same_rows(lines.select("file_name", "source"), [(name, "open-meteo\r") for name in names])
+
+
+def test_an_export_into_a_folder_is_imported_again(spark, tmp_path, folder, bad_lines):
+    slugs = ["a/b", "../up", "a%2Fb", "_:*", "nul\0", "é" * 200, ""]
+    dated = [stored(slug, day(1), 1e-7 / 3, city=' "x",\r ') for slug in slugs] * 2
+    unreadable = [stored("new_york", None), stored("são_paulo+100%", day(1), city="two\nlines")]
+    store = history_store(spark, str(tmp_path / "store"))
+    for _ in range(2):
+        publish_histories(frame(spark, "city_history", dated + unreadable), folder, bad_lines)
+    import_lines(folder_lines(spark, folder), store, bad_lines)
+    assert_same_rows(store.read(), [*frame(spark, "city_history", dated).collect(), ROWS[-1]])
+    quarantined = [("meteo_new_york.csv", "bad_date"), ("meteo_são_paulo+100%.csv", "line_break")]
+    assert_same_rows(bad_lines.read().select("file_name", "reason"), quarantined)
+
+
+def test_a_city_is_one_file_however_small_the_tasks_are(spark, tmp_path):
+    history = frame(spark, "city_history", (stored(slug, day(number)) for slug in "abc" for number in range(1, 2001)))
+    tiny = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": 300,
+    }
+    with changed_settings(spark, tiny):
+        export_histories(history.repartition(6), str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["meteo_a.csv", "meteo_b.csv", "meteo_c.csv"]
+    assert [line[0] for line in exported(tmp_path, "b")[1:]] == [str(day(number)) for number in range(1, 2001)]

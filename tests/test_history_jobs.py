@@ -2,14 +2,16 @@
 
 from datetime import datetime, timedelta
 
+import pyarrow.parquet as pq
 import pytest
 
+from skyledger import commands
 from skyledger.plans import ingest, maintenance
 from skyledger.sources.readings import combine_feeds
 from skyledger.sources.responses import reject_table
 from skyledger.sources.tables import history_of, history_store
 from tests.building import NAN, NOON, archive_call, city, day, frame, hour, load, poll, stored
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_same_rows, plan_of
 from tests.stopping import stopped_at_every_commit
 
 CURRENT = {"source": "openweather"}
@@ -24,7 +26,7 @@ def store(spark, tmp_path):
         stored("a", None, 0.0, **CURRENT),
         stored("b", day(1), 0.0),
     ]
-    table = history_store(spark, str(tmp_path / "store"), buckets=2)
+    table = history_store(spark, str(tmp_path / "store"))
     table.append(frame(spark, "city_history", rows))
     return table
 
@@ -59,14 +61,29 @@ def test_a_merged_load_changes_only_its_own_days(spark, store, rejects):
     assert_same_rows(contents(store), [*merged, ("a", None, 0.0), ("b", day(1), 0.0)])
 
 
-def test_one_history_is_read_from_its_bucket_alone(spark, tmp_path):
-    store = history_store(spark, str(tmp_path), buckets=4)
+def test_one_history_is_filtered_in_the_scan(spark, tmp_path):
+    store = history_store(spark, str(tmp_path))
     store.append(frame(spark, "city_history", (stored(f"town_{number}", day(1)) for number in range(20))))
     history = history_of(store, "Town 7")
-    assert [row.city_slug for row in history.collect()] == ["town_7"] and len(history.inputFiles()) == 1
+    assert [row.city_slug for row in history.collect()] == ["town_7"]
+    assert "EqualTo(city_slug,town_7)" in plan_of(history, "formatted")
     assert history_of(store, "Nowhere").isEmpty()
 
 
+def test_merging_one_day_writes_one_row_and_touches_no_file(spark, tmp_path, rejects):
+    store = history_store(spark, str(tmp_path / "store"))
+    rows = (stored(slug, day(number), 0.0) for slug in "abc" for number in range(1, 1001))
+    store.append(frame(spark, "city_history", rows))
+    before = {file: file.stat().st_mtime_ns for file in (tmp_path / "store").rglob("*.parquet")}
+    ingest.merge_archive(frame(spark, "archive_responses", load(1, "A", [day(400)], 7.0)), store, rejects)
+
+    [written] = set((tmp_path / "store").rglob("*.parquet")) - before.keys()
+    assert (written.parent.name, pq.read_metadata(written).num_rows) == ("part=2021", 1)
+    assert before == {file: file.stat().st_mtime_ns for file in before}
+    assert store.read().count() == 3000 and store.read([2021]).where("temp_min = 7").count() == 1
+    assert all("part=2020" in file for file in store.read([2020], version=1).inputFiles())
+
+
 def test_an_empty_load_empties_the_history(spark, store, rejects):
     ingest.load_archive(frame(spark, "archive_responses", load(1, "A", [])), store, rejects)
     assert_same_rows(contents(store), [("b", day(1), 0.0)])
@@ -122,9 +139,8 @@ def test_compaction_accounts_for_every_row(spark, store, tmp_path):
 
 def test_compaction_merges_appended_files_and_then_has_nothing_to_do(spark, tmp_path):
     store = history_store(spark, str(tmp_path / "store"))
-    discards = maintenance.discard_table(spark, str(tmp_path / "discards"))
     for number in (1, 2):
         store.append(frame(spark, "city_history", [stored("a", day(number))]))
     for _ in range(2):
-        assert maintenance.compact(store, discards).count() == 2
-    assert (len(store.read().inputFiles()), store.version().number) == (1, 3)
+        commands.compact(spark, store=str(store), rejects=str(tmp_path / "discards"))
+    assert (store.read().count(), len(store.read().inputFiles()), store.version().number) == (2, 1, 3)

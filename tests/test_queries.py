@@ -1,5 +1,6 @@
-"""Every query on sample, awkward and empty tables: its rows against its SQL on DuckDB, and its plan."""
+"""Every query on sample, awkward and empty tables: its rows against its SQL on DuckDB, and all its plans."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -7,7 +8,8 @@ import pytest
 from skyledger import sql
 from skyledger.catalog import QUERIES
 from tests.building import write_tables
-from tests.comparing import assert_same_rows, plan_of, run_sql
+from tests.comparing import assert_same_rows, run_sql
+from tests.measuring import EventReader
 
 WITH_SQL = [name for name in QUERIES if name in sql.names()]
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
@@ -19,10 +21,16 @@ def folders(sample_dir, awkward_dir, tmp_path_factory) -> dict[str, str]:
 
 
 @pytest.fixture(scope="module")
-def outcomes(request, spark, folders):
+def events(spark) -> EventReader:
+    return EventReader(spark)
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders, events):
     """The frame and rows of each selected query and folder. Several run at a time, as one leaves cores idle."""
 
     def run(name: str, folder: str):
+        spark.sparkContext.setJobDescription(name)
         frame = QUERIES[name](spark, folders[folder])
         return frame, frame.collect()
 
@@ -32,14 +40,31 @@ def outcomes(request, spark, folders):
         pool.shutdown(cancel_futures=True)
 
 
+def assert_scalable_plans(events: EventReader, name: str) -> None:
+    """Check the plan of every table that the query wrote, as well as that of its result."""
+    logged = events.catch_up().plans
+    # A stream describes its jobs itself, by their batch.
+    batches = [job for job in logged if name.startswith("stream") and "batch =" in job]
+    of_batches = [plan for job in batches for plan in logged[job]]
+    assert logged[name] and not any(step in plan for plan in logged[name] + of_batches for step in UNSCALABLE_STEPS)
+
+
 @pytest.mark.parametrize("folder", ["sample", "awkward"])
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_matches_its_sql(outcomes, folders, name, folder):
+def test_query_matches_its_sql(outcomes, folders, events, name, folder):
     frame, rows = outcomes[name, folder].result()
     columns, expected = run_sql(sql.statement(name), folders[folder])
     assert frame.columns == columns
     assert_same_rows(rows, expected)
-    assert not any(step in plan_of(frame) for step in UNSCALABLE_STEPS)
+    assert_scalable_plans(events, name)
+
+
+@pytest.mark.parametrize("folder", ["sample"])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
+def test_query_without_sql_gives_finite_rows(outcomes, events, name, folder):
+    _, rows = outcomes[name, folder].result()
+    assert rows and all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
+    assert_scalable_plans(events, name)
 
 
 @pytest.mark.parametrize("folder", ["empty"])

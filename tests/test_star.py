@@ -1,17 +1,20 @@
 """The star schema and the daily run that exports it."""
 
 import csv
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from skyledger.plans.daily_run import EmptyHistoryError, Locations, refresh
 from skyledger.plans.observations import cleaned, harmonized
 from skyledger.plans.star import build_star
 from skyledger.plans.warehouse import Warehouse
 from skyledger.sources.tables import history_store, read_history, table_path
-from skyledger.storage.lease import BusyError
+from skyledger.storage.lease import BusyError, LapsedError
 from tests.building import archive_call, city, daily_body, day, frame, hourly_body, load, poll, stored, write_tables
 from tests.comparing import assert_same_rows
 from tests.stopping import stopped_at_every_commit
@@ -82,7 +85,7 @@ def test_earlier_readings_survive_the_next_run_only_on_request(spark, tmp_path,
     for number in (8, 9):
         polls = [poll(number, "A", datetime(2020, 1, number))]
         at = locations(tmp_path, archive_responses=load(number, "A", [day(1)]), current_responses=polls)
-        star = refresh(spark, at, keep_current)
+        star = refresh(spark, at, keep_current).star
     assert star.fact_weather.where("source_id = 2").count() == readings
 
 
@@ -95,6 +98,26 @@ def test_a_missing_history_leaves_the_export_alone(spark, tmp_path):
     assert earlier.read_text() == "earlier"
 
 
+def test_a_stop_or_a_lapsed_lease_during_the_export_leaves_the_earlier_star_whole(spark, tmp_path):
+    old, new = (build_star(cleaned(frame(spark, "city_history", [stored(slug, day(1))]))) for slug in ("old", "new"))
+
+    def files() -> dict[Path, bytes]:
+        return {path: path.read_bytes() for path in tmp_path.rglob("*") if path.is_file()}
+
+    old.export(str(tmp_path))
+    before = files()
+    failing = new.fact_weather.withColumn("id", F.when(F.col("id") > 0, F.raise_error("stop")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="stop"):
+        replace(new, fact_weather=failing).export(str(tmp_path))
+    with pytest.raises(LapsedError):
+        new.export(str(tmp_path), mock.Mock(verify=mock.Mock(side_effect=LapsedError)))
+    assert files() == before
+
+    assert new.export(str(tmp_path)).described_facts().first().city == "New"
+    [earlier] = (tmp_path / "_earlier").iterdir()
+    assert exported_lines(earlier / "dim_ville.csv")[1].startswith("Old")
+
+
 def test_one_run_at_a_time(spark, tmp_path):
     at = locations(tmp_path, current_responses=[poll(1, "A")])
     with history_store(spark, at.store).exclusive(), pytest.raises(BusyError):

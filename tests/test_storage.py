@@ -3,14 +3,15 @@
 import os
 import time
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from skyledger.storage.files import Location
-from skyledger.storage.lease import BusyError, lease
+from skyledger.storage.lease import BusyError, LapsedError, lease
 from skyledger.storage.scratch import materialize, materialized, scratch_path
-from skyledger.storage.table import Table
+from skyledger.storage.table import MAX_LAYERS, Table
 from tests.comparing import assert_same_rows
 
 SCHEMA = "key bigint, value string"
@@ -46,10 +47,27 @@ def test_upsert_replaces_and_adds(table, rows):
     assert_same_rows(table.read([1, 0]), [(1, "new"), (3, "c"), (4, "d"), (7, "added")])
 
 
-def test_a_change_writes_only_its_partitions(table, rows):
+def test_a_change_writes_only_its_own_rows(spark, table, rows):
     before = set(table.read().inputFiles())
     table.upsert(rows((1, "new")), ["key"])
-    assert {Path(file).parent.name for file in set(table.read().inputFiles()) - before} == {"part=1"}
+    [written] = set(table.read().inputFiles()) - before
+    assert Path(written).parent.name == "part=1" and spark.read.parquet(written).count() == 1
+
+
+def test_many_changes_are_merged_among_themselves_and_leave_a_large_layer_alone(spark, tmp_path, rows):
+    table, expected = Table(spark, tmp_path, SCHEMA), {key: str(key) for key in range(30_000)}
+    large = set(table.append(spark.range(30_000).selectExpr("id AS key", "string(id) AS value")).inputFiles())
+    for step in range(MAX_LAYERS + 2):
+        if step % 3:
+            table.upsert(rows((step % 5, f"step {step}"), (None, f"step {step}")), ["key"])
+            expected |= dict.fromkeys([step % 5, None], f"step {step}")
+        else:
+            gone = [str(100 + step), f"step {step - 2}"]
+            table.replace(rows(*enumerate(gone)).select("value"), rows())
+            expected = {key: value for key, value in expected.items() if value not in gone}
+    assert_same_rows(table.read(), expected.items())
+    assert len(table.version().layers) < MAX_LAYERS and large < set(table.read().inputFiles())
+    assert Table.open(spark, tmp_path).version().number == MAX_LAYERS + 3
 
 
 def test_replacing_with_nothing_empties_a_partition(table, rows):
@@ -83,14 +101,12 @@ def test_the_first_write_fixes_the_partitioning(spark, table, rows):
     assert_same_rows(reopened.read(), [(1, "a"), (2, "b"), (3, "c"), (4, "new")])
 
 
-def test_an_adopted_table_is_no_longer_read_once_every_bucket_is_rewritten(spark, tmp_path, rows):
-    rows((1, "a"), (2, "b")).write.parquet(str(tmp_path / "existing"))
-    table = Table.bucketed(spark, tmp_path / "t", SCHEMA, ["key"], buckets=2).adopt(tmp_path / "existing")
-    for bucket in (0, 1):
-        assert any("/existing/" in file for file in table.read().inputFiles())
-        table.overwrite(table.read([bucket]), [bucket])
-    assert not any("/existing/" in file for file in table.read().inputFiles())
-    assert_same_rows(table.read(), [(1, "a"), (2, "b")])
+def test_merging_all_layers_keeps_the_rows_and_none_of_the_files(table, rows):
+    table.upsert(rows((1, "new")), ["key"])
+    before = table.read()
+    table.merge_layers()
+    assert set(before.inputFiles()).isdisjoint(table.read().inputFiles())
+    assert_same_rows(table.read(), before)
 
 
 def test_a_written_table_cannot_adopt(table, tmp_path):
@@ -100,10 +116,13 @@ def test_a_written_table_cannot_adopt(table, tmp_path):
 
 def test_superseded_folders_are_listed_and_kept(spark, tmp_path, rows):
     table = Table(spark, tmp_path, SCHEMA, "key % 3")
-    first = table.append(rows((1, "a"), (2, "b")))
+    first = Path(table.append(rows((1, "a"), (2, "b"))).inputFiles()[0]).parents[1].name
     table.upsert(rows((1, "new")), ["key"])
-    assert table.superseded() == [str(tmp_path / first.folders[1])]
-    assert os.path.isdir(table.superseded()[0])
+    assert table.superseded() == []
+    table.merge_layers()
+    assert table.superseded(keep_versions=2) == []
+    assert len(table.superseded()) == 2 and str(tmp_path / first) in table.superseded()
+    assert all(map(os.path.isdir, table.superseded()))
 
 
 def test_a_second_writer_is_turned_away(spark, table, rows):
@@ -130,6 +149,24 @@ def test_a_working_run_keeps_its_lease(spark, tmp_path):
             pass
 
 
+def test_a_failed_renewal_is_tried_again(spark, tmp_path):
+    with lease(Location(spark, tmp_path), duration=3) as claim:
+        with mock.patch.object(Location, "write_text", side_effect=OSError) as failing:
+            while not failing.called:
+                time.sleep(0.05)
+        time.sleep(3)
+        claim.verify()
+
+
+def test_a_run_whose_lease_has_lapsed_cannot_publish(table, rows):
+    with table.exclusive(duration=1):
+        with mock.patch.object(Location, "write_text", side_effect=OSError):
+            time.sleep(1.2)
+        with pytest.raises(LapsedError):
+            table.append(rows((9, "z")))
+    assert table.read().count() == 4
+
+
 def test_scratch_space_is_in_the_shared_folder(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert scratch_path(spark, "test").startswith(shared)

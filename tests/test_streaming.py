@@ -1,5 +1,6 @@
 """Streaming jobs under adverse arrival orders, stops and repeated batches."""
 
+import random
 import uuid
 from datetime import timedelta
 from functools import partial
@@ -9,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger.analytics.extremes import monthly_records
+from skyledger.commands import LIVE_TABLES
+from skyledger.functions.times import micros
 from skyledger.schemas import TABLES
 from skyledger.sources.responses import reject_table
 from skyledger.sources.tables import history_store
@@ -17,6 +20,7 @@ from skyledger.streaming.landing import landed_stream, replay
 from skyledger.streaming.sinks import Progress
 from tests.building import NOON, archive_call, arrow_table, daily_body, day, frame, hour, load, poll, stored
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 from tests.stopping import stopped_at_every_commit
 
 
@@ -67,6 +71,20 @@ def test_replay_delivers_every_row_in_order_over_several_batches(spark):
     assert [row.id for batch in batches for row in batch] == list(range(600))
 
 
+def test_shuffled_polls_give_the_same_store_in_many_batches_as_in_three(spark, tmp_path):
+    dice = random.Random(3)
+    polls = [
+        poll(number, dice.choice("ABC"), later(dice.randrange(9000)), number, landed_at=later(dice.randrange(50)))
+        for number in range(300)
+    ]
+    stores = {deliveries: history_store(spark, str(tmp_path / str(deliveries))) for deliveries in (3, 8)}
+    for deliveries, store in stores.items():
+        job = partial(loading.follow_current, store=store, rejects=reject_table(spark, str(tmp_path / "rejects")))
+        replay(frame(spark, "current_responses", polls).repartition(5), micros("landed_at"), job, deliveries)
+    assert stores[8].version().number == 8
+    assert_same_rows(stores[8].read(), stores[3].read())
+
+
 def test_the_first_reading_to_arrive_stays(feed, tables):
     deliver = feed("current_responses", loading.follow_current, **tables)
     first = poll(2, "A", later(10), 2.0)
@@ -98,6 +116,13 @@ def test_a_history_comes_back_when_its_load_turns_out_to_be_another_citys(feed,
     assert_same_rows(contents(tables), [("a", day(1), 0.0), ("b", day(5), 1.0)])
 
 
+def test_an_older_load_wins_again_when_a_retry_dates_the_winner_back(feed, tables):
+    deliver = feed("archive_responses", loading.follow_archive, **tables)
+    deliver(*load(1, "A", [day(2)], 2.0, fetched_at=later(-5)), *load(2, "A", [day(3)], 3.0))
+    deliver(archive_call(22, 2, "A", "daily", daily_body([day(5)]), fetched_at=later(-10)))
+    assert_same_rows(contents(tables), [("a", day(2), 2.0)])
+
+
 def test_only_a_newer_version_changes_an_hour(spark, tmp_path, feed):
     result = daily.hourly_means_table(spark, str(tmp_path / "result"))
     deliver = feed("hourly_readings", daily.follow_hourly_means, result=result)
@@ -149,3 +174,39 @@ def test_a_late_failure_joins_two_outages(spark, tmp_path, feed):
     assert_same_rows(result.read(), [("A", later(0), later(30), 2), ("A", later(90), later(100), 2)])
     deliver(*failures(30, 60), with_stops=True)
     assert_same_rows(result.read(), [("A", later(0), later(100), 5)])
+
+
+def small_batch(table: str, number: int) -> list[dict]:
+    """Five cities' rows for one more day; half of their polls fail."""
+    when, first = later(number * 24 * 60), 100 * number
+    if table == "archive_responses":
+        loads = (load(first + place, f"C{place}", [day(1), day(2)], fetched_at=when) for place in range(5))
+        return [call for calls in loads for call in calls]
+    if table == "hourly_readings":
+        return [hour(f"C{place % 5}", when + timedelta(hours=place // 5), number, humidity=1.0) for place in range(20)]
+    return [poll(first + place, f"C{place % 5}", when, status=200 if place < 10 else 500) for place in range(20)]
+
+
+@pytest.mark.parametrize("name", [*LIVE_TABLES, "archive"])
+def test_the_twentieth_batch_costs_what_the_second_did(spark, tmp_path, tables, name):
+    if name == "archive":
+        table, follow, result = "archive_responses", partial(loading.follow_archive, **tables), tables["store"]
+    else:
+        table, open_result, job = LIVE_TABLES[name]
+        result = open_result(spark, str(tmp_path / "result"))
+        follow = partial(job, result=result)
+    landing, costs = tmp_path / "landing", {}
+    landing.mkdir()
+    query = follow(landed_stream(spark, str(landing), TABLES[table]), Progress(str(tmp_path / "progress"), "0 seconds"))
+    try:
+        for number in range(1, 21):
+            pq.write_table(arrow_table(table, small_batch(table, number)), tmp_path / "draft")
+            with measured(spark) as costs[number]:
+                (tmp_path / "draft").rename(landing / f"{number}.parquet")
+                while sum(progress.numInputRows > 0 for progress in query.recentProgress) < number:
+                    query.processAllAvailable()
+    finally:
+        query.stop()
+    assert 0 < costs[20].rows_written <= 1.5 * costs[2].rows_written
+    assert 0 < costs[20].rows_read <= 1.5 * costs[2].rows_read
+    assert result.read().count() == {"conditions": 5, "archive": 11}.get(name, 100)
