@@ -4,12 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.analytics.series import days_with, profiles
+from skyledger.functions.arrays import record
 from skyledger.functions.geo import site_of, valid_coordinates, valid_latitude
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, floor_to, pearson
 from skyledger.operators.nearest import nearest_vectors
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join, splittable_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
+from skyledger.schemas import COORDINATES
+from skyledger.session import shuffle_partitions
 from skyledger.storage.scratch import materialize
 
 BAND_DEGREES = 10
@@ -22,6 +25,12 @@ def located(cities: DataFrame) -> DataFrame:
     return cities.where(valid_coordinates()).select(F.col("city").alias("name"), site.alias("site"))
 
 
+def slug_places(cities: DataFrame) -> DataFrame:
+    """``located`` with slugs as names. Of several registered coordinates the lowest count."""
+    slugs = cities.where(valid_coordinates()).groupBy(slug_of("city").alias("city"))
+    return located(slugs.agg(F.min(F.struct(*COORDINATES)).alias("lowest")).select("city", "lowest.*"))
+
+
 def latitude_bands(cities: DataFrame) -> DataFrame:
     """Each slug's ``band``, named by its southern edge. Of several registered latitudes the lowest counts."""
     slugs = cities.where(valid_latitude()).groupBy(slug_of("city").alias("city_slug"))
@@ -47,24 +56,39 @@ def agreement(cities: DataFrame, history: DataFrame, radius_km: float = 50.0, mi
     days, so the joins move one row per pair and block instead of one per pair and day.
     """
     blocks = materialize(_temperature_blocks(history))
-    covered = blocks.groupBy("city_slug").agg(F.sum("days").alias("days")).where(F.col("days") >= min_days)
-    places = materialize(located(cities).join(covered, slug_of("name") == F.col("city_slug"), "left_semi"))
-    pairs = pairs_within(places, radius_km).toDF("city_a", "city_b", "distance_km")
-    series = blocks.select("city_slug", "block", "temps")
-    common_days = (
-        pairs.withColumns({"slug_a": slug_of("city_a"), "slug_b": slug_of("city_b")})
-        .where(F.col("slug_a") != F.col("slug_b"))
-        .join(series.toDF("slug_a", "block", "a"), "slug_a")
-        .join(series.toDF("slug_b", "block", "b"), ["slug_b", "block"])
-        .select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
-        .dropna(subset=["a", "b"])
-    )
-    compared = common_days.groupBy(*pairs.columns).agg(
+    pairs = _close_pairs(located(cities), blocks, radius_km, min_days)
+    compared = _common_days(pairs, blocks).groupBy("name_a", "name_b", "distance_km").agg(
         F.count("*").alias("days"),
         denoised(F.avg(F.col("a") - F.col("b"))).alias("mean_difference"),
         denoised(pearson("a", "b")).alias("correlation"),
     )
-    return compared.where(F.col("days") >= min_days)
+    return compared.where(F.col("days") >= min_days).withColumnsRenamed({"name_a": "city_a", "name_b": "city_b"})
+
+
+def neighbour_estimates(
+    cities: DataFrame, history: DataFrame, radius_km: float = 50.0, min_days: int = 30
+) -> DataFrame:
+    """An ``estimate`` of the temperature for each date that a city lacks and one of its ``donors`` has.
+
+    Donors lie within ``radius_km`` and share ``min_days`` dates with the city. Each is shifted by its mean
+    difference on those dates, and the estimate is their median, so one faulty donor does little harm.
+    """
+    blocks = materialize(_temperature_blocks(history))
+    pairs = _close_pairs(slug_places(cities), blocks, radius_km, min_days)
+    offsets = _common_days(pairs, blocks).groupBy("slug_a", "slug_b").agg(
+        F.count("*").alias("days"), F.avg(F.col("a") - F.col("b")).alias("offset")
+    )
+    a, b, offset = F.col("slug_a"), F.col("slug_b"), F.col("offset")
+    both_ways = F.inline(F.array(F.struct(a, b, offset), record(slug_a=b, slug_b=a, offset=-offset)))
+    donors = offsets.where(F.col("days") >= min_days).select(both_ways)
+
+    offers = F.zip_with("a", F.coalesce("b", F.array()), lambda theirs, own: F.when(own.isNull(), theirs - offset))
+    offered = _with_blocks(donors, blocks, "left")
+    days = offered.select(b.alias("city_slug"), "block", F.posexplode(offers).alias("slot", "offer"))
+    obs_date = F.date_from_unix_date((F.col("block") * _DAYS_PER_BLOCK + F.col("slot")).cast("int")).alias("obs_date")
+    return days.where(F.col("offer").isNotNull()).groupBy("city_slug", obs_date).agg(
+        F.count("*").alias("donors"), denoised(F.median("offer")).alias("estimate")
+    )
 
 
 def analogs(history: DataFrame, count: int = 5) -> DataFrame:
@@ -73,6 +97,32 @@ def analogs(history: DataFrame, count: int = 5) -> DataFrame:
     return closest.toDF("city_slug", "place", "analog", "distance")
 
 
+def _close_pairs(places: DataFrame, blocks: DataFrame, radius_km: float, min_days: int) -> DataFrame:
+    """``pairs_within`` the radius, with ``slug_a`` and ``slug_b``, of places with different and long histories."""
+    covered = blocks.groupBy("city_slug").agg(F.sum("days").alias("days")).where(F.col("days") >= min_days)
+    candidates = materialize(places.join(covered, slug_of("name") == F.col("city_slug"), "left_semi"))
+    pairs = pairs_within(candidates, radius_km)
+    return pairs.withColumns({f"slug_{end}": slug_of(f"name_{end}") for end in "ab"}).where("slug_a != slug_b")
+
+
+def _common_days(pairs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each pair with its two temperatures ``a`` and ``b``, once for every date on which both have one."""
+    days = _with_blocks(pairs, blocks).select(*pairs.columns, F.inline(F.arrays_zip("a", "b")))
+    return days.dropna(subset=["a", "b"])
+
+
+def _with_blocks(pairs: DataFrame, blocks: DataFrame, how: str = "inner") -> DataFrame:
+    """Each pair once per ``block`` of ``slug_a``, with the temperatures ``a`` and ``b`` of its two ends.
+
+    A pair is small and its blocks are not, so the pairs are dealt out over all tasks first. Both joins split
+    a city that has a large share of the pairs.
+    """
+    pairs, series = materialize(pairs), blocks.select("city_slug", "block", "temps")
+    dealt = pairs.repartition(shuffle_partitions(pairs.sparkSession), "slug_a", "slug_b")
+    first = salted_join(dealt, series.toDF("slug_a", "block", "a"), ["slug_a"], "inner", pairs.columns, pairs)
+    return salted_join(first, series.toDF("slug_b", "block", "b"), ["slug_b", "block"], how, pairs.columns, pairs)
+
+
 def _temperature_blocks(history: DataFrame) -> DataFrame:
     """Each city's ``temps`` as arrays with a fixed slot for every day of a ``block``, null where it has none."""
     day = F.unix_date("obs_date")

@@ -133,6 +133,11 @@ def neighbour_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return geography.agreement(read_table(spark, data_dir, "cities"), read_history(spark, data_dir))
 
 
+def fill_from_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimates from nearby cities for the temperatures that a history lacks, however long its gaps are."""
+    return geography.neighbour_estimates(read_table(spark, data_dir, "cities"), read_history(spark, data_dir))
+
+
 def climate_analogs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each city, the five cities whose temperature through the year is most like its own."""
     return geography.analogs(read_history(spark, data_dir))

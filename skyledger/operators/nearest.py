@@ -1,8 +1,8 @@
 """Exact nearest neighbours among vectors, without comparing all pairs.
 
-The space is cut into regions that hold about equally many vectors. Each vector first searches its own
-region, which tells it how far away its neighbours can be at most, and then only the regions within that
-distance. Spark routes and groups the vectors; NumPy compares one bounded tile of them at a time.
+The space is cut into one region per task, with about equally many vectors in each. A vector first searches
+its own region, which tells it how far away its neighbours can be at most, and then only the regions within
+that distance. A task cuts its region in the same way, into as many small cells as its vectors need.
 
 Many items may share one position. The search starts from each position once, and looks among only as many
 of a position's items as could ever be returned.
@@ -11,27 +11,28 @@ of a position's items as could ever be returned.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import NOISE
-from skyledger.operators.rows import top_per_key, with_computed
+from skyledger.operators.rows import top_per_key
 from skyledger.operators.skew import every_tile, own_tile, splittable_join, tile_counts
+from skyledger.session import shuffle_partitions
 from skyledger.storage.scratch import materialize
 
-REGION_ROWS = 512
+CELL_ROWS = 512
 
-# These bound what is collected (2**19 vectors) and sent to tasks (2**16 boxes). Fuller regions are tiled.
-_MAX_DEPTH = 15
-_SAMPLES_PER_REGION = 16
-_SEEKERS_PER_TILE = 32768
-_SEEKERS_PER_STEP = 256
+# What is collected is bounded by the number of tasks, as it is when Spark itself cuts ranges.
+_SAMPLES_PER_REGION = 32
+# A region with more members or seekers than this is searched tile against tile.
+_TILE_ROWS = 1 << 18
+_SEEKERS_PER_STEP = 2048
 # The rounding error of a matrix product stays far below this share of its terms.
 _PRODUCT_ERROR = 1e-12
 
@@ -58,6 +59,7 @@ class Regions:
 
     @staticmethod
     def of(sample: np.ndarray, depth: int) -> Regions:
+        depth = min(depth, len(sample).bit_length() - 1)
         centred = sample - sample.mean(axis=0)
         axes = np.linalg.eigh(centred.T @ centred)[1]
         low, high = (np.full((2 << depth, len(axes)), bound) for bound in (-np.inf, np.inf))
@@ -72,6 +74,10 @@ class Regions:
             held.update(zip(halves, (lower, upper)))
         return Regions(depth, axes, low, high)
 
+    def homes(self, vectors: np.ndarray) -> pa.ListArray:
+        """For each vector, one region that holds it."""
+        return pc.list_slice(self.near(vectors, np.zeros(len(vectors))), 0, 1, return_fixed_size_list=False)
+
     def near(self, vectors: np.ndarray, radii: np.ndarray) -> pa.ListArray:
         """For each vector, the regions that come within its radius."""
         points = vectors @ self.axes
@@ -84,7 +90,7 @@ class Regions:
         return pa.ListArray.from_arrays(np.searchsorted(rows, np.arange(len(points) + 1)), boxes)
 
 
-def nearest_vectors(items: DataFrame, k: int, region_rows: int = REGION_ROWS, ties: Ties = Ties()) -> DataFrame:
+def nearest_vectors(items: DataFrame, k: int, cell_rows: int = CELL_ROWS, ties: Ties = Ties()) -> DataFrame:
     """Each item's ``k`` nearest others by Euclidean distance: ``name, place, neighbour, distance``.
 
     ``items`` has a unique ``name`` and a ``vector`` of finite doubles. Ties go by name.
@@ -92,7 +98,7 @@ def nearest_vectors(items: DataFrame, k: int, region_rows: int = REGION_ROWS, ti
     # A digest of the vector is far cheaper to sort and join on than the vector itself.
     items = materialize(items.withColumn("position", F.unhex(F.md5(F.col("vector").cast("string")))))
     # A position's list has one entry to spare, for the item that finds itself in it.
-    search = _Search(k + 1, region_rows, ties)
+    search = _Search(k + 1, cell_rows, ties)
     members = materialize(top_per_key(items, ["position"], ["name"], search.count, place="twin"))
     lists = search.best_matches(members).groupBy("position").agg(
         F.sort_array(F.collect_list(F.struct("place", "name", "distance"))).alias("best")
@@ -108,14 +114,13 @@ class _Search:
     """A search from every position for the ``count`` closest members."""
 
     count: int
-    region_rows: int
+    cell_rows: int
     ties: Ties
 
     def best_matches(self, members: DataFrame) -> DataFrame:
-        regions = self._regions(members)
-        if regions is None:
-            # A plain constant would be folded into the joins on it and leave them without a key.
-            return self._at_home(with_computed(members, region=F.lit(1)))
+        depth = (shuffle_partitions(members.sparkSession) - 1).bit_length()
+        sample = members.orderBy(F.xxhash64("name")).limit(_SAMPLES_PER_REGION << depth).select("vector").collect()
+        regions = Regions.of(np.array([row.vector for row in sample] or [[0.0]]), depth)
 
         @F.arrow_udf("array<int>")
         def regions_near(vectors: pa.Array, radii: pa.Array) -> pa.Array:
@@ -124,7 +129,7 @@ class _Search:
         placed = materialize(members.withColumn("region", regions_near("vector", F.lit(0.0))[0]))
         at_home = materialize(self._at_home(placed))
         bounds = at_home.where(F.col("place") == self.count).select("position", "distance")
-        radius = F.coalesce(F.col("distance") * (1 + NOISE) + NOISE + self.ties.width, F.lit(math.inf))
+        radius = F.coalesce(self._reach(F.col("distance")), F.lit(math.inf))
         visits = (
             placed.where(F.col("twin") == 1)
             .join(bounds, "position", "left")
@@ -134,17 +139,6 @@ class _Search:
         abroad = self._compare(materialize(visits.select("region", *_SEEKER)), placed)
         return self._best(at_home.drop("place").unionByName(abroad))
 
-    def _regions(self, members: DataFrame) -> Regions | None:
-        """Regions from a sample of bounded size, or None if the members fit into one."""
-        size = members.count()
-        if size <= self.region_rows:
-            return None
-        depth = min(math.ceil(math.log2(size / self.region_rows)), _MAX_DEPTH)
-        wanted = _SAMPLES_PER_REGION << depth
-        drawn = members.sample(min(1.0, 2 * wanted / size), seed=0).orderBy(F.xxhash64("name")).limit(wanted)
-        sample = _matrix(drawn.select("vector").toArrow()["vector"])
-        return Regions.of(sample, min(depth, int(math.log2(len(sample)))))
-
     def _at_home(self, placed: DataFrame) -> DataFrame:
         return self._best(self._compare(placed.where(F.col("twin") == 1).withColumn("radius", F.lit(math.inf)), placed))
 
@@ -153,13 +147,12 @@ class _Search:
 
     def _compare(self, seekers: DataFrame, members: DataFrame) -> DataFrame:
         """For each seeker, the closest members within its radius in every tile of the region that it visits."""
-        tiles = tile_counts(seekers, ["region"], _SEEKERS_PER_TILE, "rows").join(
-            tile_counts(members, ["region"], 2 * self.region_rows, "columns"), "region"
-        )
-        left = splittable_join(seekers, tiles, ["region"]).select(
+        sides = seekers.selectExpr("'rows' AS side", "region").union(members.selectExpr("'columns'", "region"))
+        tiles = tile_counts(sides, ["side", "region"], _TILE_ROWS, "tiles").where("tiles > 1").collect()
+        left = _with_tiles(seekers, tiles).select(
             "region", own_tile("position", "rows").alias("row"), every_tile("columns").alias("column"), *_SEEKER
         )
-        right = splittable_join(members, tiles, ["region"]).select(
+        right = _with_tiles(members, tiles).select(
             F.col("region").alias("member_region"),
             every_tile("rows").alias("row"),
             own_tile("name", "columns").alias("column"),
@@ -173,13 +166,37 @@ class _Search:
     def _compare_tile(self, seekers: pa.Table, members: pa.Table) -> pa.Table:
         if not (len(seekers) and len(members)):
             return _MATCHES.empty_table()
-        members, matches = members.sort_by("name"), []
-        names, vectors = members["name"].combine_chunks(), _matrix(members["member"])
-        for step in seekers.to_batches(_SEEKERS_PER_STEP):
-            rows, columns, distances = self._closest(_matrix(step["vector"]), step["radius"].to_numpy(), vectors)
-            found = [step["position"].take(rows), self.ties.rank(distances), names.take(columns), distances]
-            matches.append(pa.record_batch(found, _MATCHES))
-        return pa.Table.from_batches(matches, _MATCHES)
+        members = members.sort_by("name")
+        vectors, points = _matrix(members["member"]), _matrix(seekers["vector"])
+        radii = seekers["radius"].to_numpy().copy()
+        cells = Regions.of(vectors, ((len(vectors) - 1) // self.cell_rows).bit_length())
+        residents = dict(_visitors(cells.homes(vectors)))
+
+        def search(visits: pa.ListArray) -> tuple[np.ndarray, ...]:
+            found = [(np.zeros(0, int), np.zeros(0, int), np.zeros(0))]
+            for cell, visitors in _visitors(visits):
+                for start in range(0, len(visitors) if cell in residents else 0, _SEEKERS_PER_STEP):
+                    step = visitors[start : start + _SEEKERS_PER_STEP]
+                    rows, columns, distances = self._closest(points[step], radii[step], vectors[residents[cell]])
+                    found.append((step[rows], residents[cell][columns], distances))
+            return self._leading(*map(np.concatenate, zip(*found)))
+
+        rows, _, distances = search(cells.homes(points))
+        last = _places(rows) == self.count - 1
+        radii[rows[last]] = np.minimum(radii[rows[last]], self._reach(distances[last]))
+        rows, columns, distances = search(cells.near(points, radii))
+        matches = [seekers["position"].take(rows), self.ties.rank(distances), members["name"].take(columns), distances]
+        return pa.table(matches, schema=_MATCHES)
+
+    def _reach(self, distance: Column | np.ndarray) -> Column | np.ndarray:
+        """How far to look for all that is as close as ``distance``, despite rounding and ties."""
+        return distance * (1 + NOISE) + NOISE + self.ties.width
+
+    def _leading(self, rows: np.ndarray, columns: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The first ``count`` matches of each row, in order."""
+        order = np.lexsort((columns, self.ties.rank(distances), rows))
+        best = order[_places(rows[order]) < self.count]
+        return rows[best], columns[best], distances[best]
 
     def _closest(self, seekers: np.ndarray, radii: np.ndarray, members: np.ndarray) -> tuple[np.ndarray, ...]:
         """Seeker, member and distance for each seeker's closest members; ties go to the earlier member.
@@ -194,10 +211,27 @@ class _Search:
             last_needed = np.partition(rough, self.count - 1, axis=1)[:, self.count - 1]
             radii = np.minimum(radii, np.sqrt(last_needed + error) + self.ties.width)
         rows, columns = np.nonzero(rough <= (radii**2 + error)[:, None])
-        distances = np.linalg.norm(seekers[rows] - members[columns], axis=1)
-        place = np.arange(len(rows)) - np.searchsorted(rows, rows)
-        best = np.lexsort((self.ties.rank(distances), rows))[place < self.count]
-        return rows[best], columns[best], distances[best]
+        return self._leading(rows, columns, np.linalg.norm(seekers[rows] - members[columns], axis=1))
+
+
+def _with_tiles(rows: DataFrame, crowded: list[Row]) -> DataFrame:
+    """Add the numbers of ``rows`` and ``columns`` of tiles in each one's region, which is 1 unless it is crowded."""
+    for side in ("rows", "columns"):
+        counts = [F.when(F.col("region") == region, tiles) for of, region, tiles in crowded if of == side]
+        rows = rows.withColumn(side, F.coalesce(*counts, F.lit(1)))
+    return rows
+
+
+def _visitors(visits: pa.ListArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each box that the lists name, with the ascending numbers of the lists that name it."""
+    boxes = visits.flatten().to_numpy()
+    order = np.argsort(boxes, kind="stable")
+    distinct, starts = np.unique(boxes[order], return_index=True)
+    return zip(distinct.tolist(), np.split(visits.value_parent_indices().to_numpy()[order], starts[1:]))
+
+
+def _places(sorted_rows: np.ndarray) -> np.ndarray:
+    return np.arange(len(sorted_rows)) - np.searchsorted(sorted_rows, sorted_rows)
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

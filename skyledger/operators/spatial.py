@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.arrays import record
 from skyledger.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian, chord_km, distance_km
 from skyledger.operators.components import connected_components
-from skyledger.operators.nearest import REGION_ROWS, Ties, nearest_vectors
+from skyledger.operators.nearest import CELL_ROWS, Ties, nearest_vectors
 from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.storage.scratch import materialize
 
@@ -40,7 +40,7 @@ def pairs_within(places: DataFrame, radius_km: float) -> DataFrame:
     return pairs.where(F.col("distance_km") <= radius_km)
 
 
-def nearest_places(places: DataFrame, k: int, region_rows: int = REGION_ROWS) -> DataFrame:
+def nearest_places(places: DataFrame, k: int, cell_rows: int = CELL_ROWS) -> DataFrame:
     """Each place's ``k`` nearest others, however far away: ``name, place, neighbour, distance``.
 
     The straight line through the Earth grows with the way over it, so this is a search among vectors.
@@ -52,10 +52,22 @@ def nearest_places(places: DataFrame, k: int, region_rows: int = REGION_ROWS) ->
         return (diameter * np.arcsin(np.minimum(chords / diameter, 1))).round(DISTANCE_DECIMALS)
 
     points = _with_axes(places).select("name", F.array(*AXES).alias("vector"))
-    nearest = nearest_vectors(points, k, region_rows, Ties(rounded_km, _SLACK_KM))
+    nearest = nearest_vectors(points, k, cell_rows, Ties(rounded_km, _SLACK_KM))
     return nearest.withColumn("distance", arc_km(F.col("distance")))
 
 
+def nearest_in_groups(places: DataFrame, k: int, radius_km: float) -> DataFrame:
+    """``group, name, neighbour``: each place's ``k`` nearest within ``radius_km`` in each integer ``group`` of it.
+
+    The group is a fourth axis, on which two groups lie further apart than any two places. One search serves all.
+    """
+    apart = F.col("group") * 4 * EARTH_RADIUS_KM
+    points = _with_axes(places).select(F.concat_ws(" ", "group", "name"), F.array(*AXES, apart)).toDF("name", "vector")
+    name, neighbour = (F.split(label, " ", 2) for label in ("name", "neighbour"))
+    close = nearest_vectors(points, k).where(F.col("distance") <= chord_km(radius_km))
+    return close.select(name[0].cast("int").alias("group"), name[1].alias("name"), neighbour[1].alias("neighbour"))
+
+
 def linked_groups(places: DataFrame, radius_km: float, direct_pairs: int = _DIRECT_PAIRS) -> DataFrame:
     """``name`` and ``group``, a label shared by places joined by hops of at most ``radius_km``.
 

@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ from skyledger.operators.skew import splittable_join, tiled_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
 from tests.building import city, frame
 from tests.comparing import assert_same_rows
+from tests.measuring import measured
 
 
 def groups_of(labelled) -> set[frozenset]:
@@ -156,14 +158,14 @@ def test_pairs_within_a_radius(places, distances):
     assert_same_rows(pairs_within(places, 50.0), [(*pair, km) for pair, km in distances.items() if km <= 50])
 
 
-@pytest.mark.parametrize("region_rows", [1024, 10])
-def test_nearest_places(places, sites, distances, region_rows):
+@pytest.mark.parametrize("cell_rows", [1024, 10])
+def test_nearest_places(places, sites, distances, cell_rows):
     expected = []
     for name in sites:
         others = {other: distances[min(name, other), max(name, other)] for other in sites if other != name}
         closest = sorted(others, key=lambda other: (round(others[other], 6), other))[:3]
         expected += [(name, place, other, others[other]) for place, other in enumerate(closest, start=1)]
-    assert_same_rows(nearest_places(places, 3, region_rows), expected)
+    assert_same_rows(nearest_places(places, 3, cell_rows), expected)
 
 
 def test_nearest_places_when_there_are_too_few(spark):
@@ -179,8 +181,8 @@ def test_linked_groups(places, sites, distances, direct_pairs):
     assert groups_of(linked_groups(places, 20.0, direct_pairs).collect()) == expected
 
 
-@pytest.mark.parametrize("region_rows", [1024, 20, 3])
-def test_nearest_vectors(spark, region_rows):
+@pytest.mark.parametrize("cell_rows", [1024, 20, 3])
+def test_nearest_vectors(spark, cell_rows):
     dice = np.random.default_rng(7)
     vectors = np.vstack([dice.normal(size=(250, 12)) * np.geomspace(20, 0.3, 12), np.ones((100, 12))])
     labels = [f"item {number:03}" for number in dice.permutation(len(vectors))]
@@ -190,4 +192,27 @@ def test_nearest_vectors(spark, region_rows):
         others = [(other, distance) for distance, other in ranked if other != name][:5]
         expected += [(name, place, *entry) for place, entry in enumerate(others, start=1)]
     items = spark.createDataFrame(zip(labels, vectors.tolist()), "name string, vector array<double>")
-    assert_same_rows(nearest_vectors(items, 5, region_rows), expected)
+    assert_same_rows(nearest_vectors(items, 5, cell_rows), expected)
+
+
+@pytest.mark.parametrize("size", [49, 49_000])
+def test_few_and_many_vectors_are_searched_in_the_same_steps(spark, size):
+    dice = np.random.default_rng(size)
+    vectors = dice.normal(size=(size, 3)) * np.where(np.arange(size) % 3, 1, 1e-4)[:, None]
+    items = spark.createDataFrame(pa.table({"name": np.arange(size).astype(str), "vector": vectors.tolist()}))
+    with measured(spark) as activity:
+        found = nearest_vectors(items, 2).where("place = 2").toArrow().to_pydict()
+    assert sum("FlatMapCoGroupsInArrow" in plan for plans in activity.plans.values() for plan in plans) == 2
+
+    distances = dict(zip(map(int, found["name"]), found["distance"]))
+    assert len(distances) == size
+    for item in dice.choice(size, 49, replace=False):
+        assert distances[item] == pytest.approx(np.sort(np.linalg.norm(vectors - vectors[item], axis=1))[2])
+
+
+def test_a_crowded_region_is_searched_in_tiles(spark, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(300, 4))
+    items = spark.createDataFrame(pa.table({"name": np.arange(300).astype(str), "vector": vectors.tolist()}))
+    whole = nearest_vectors(items, 3).collect()
+    monkeypatch.setattr("skyledger.operators.nearest._TILE_ROWS", 25)
+    assert_same_rows(nearest_vectors(items, 3), whole)
