@@ -61,9 +61,10 @@ def fit_cumulative_link(
         by_weight = penalties * weights / sizes - examples.transposed_times(by_lower + by_upper)
         return loss + penalties @ sizes + _THRESHOLD_PENALTY * raw @ raw, np.concatenate([by_weight, by_raw])
 
-    # Scaling each parameter by the weight of its evidence lets rare and common features converge together.
+    # Scaling each parameter by its evidence and its penalty lets rare and common features converge together.
     evidence = [*np.bincount(examples.column, examples.value**2, features), *[len(grades)] * (levels - 1)]
-    fitted = _minimize(loss_and_gradient, 1 / np.sqrt(1 + np.array(evidence)))
+    stiffness = np.append(penalties / _PENALTY_ROUNDING, np.zeros(levels - 1))
+    fitted = _minimize(loss_and_gradient, 1 / (np.sqrt(1 + np.array(evidence)) + stiffness))
     return fitted[:features], thresholds_of(fitted[features:])
 
 

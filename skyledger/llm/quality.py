@@ -28,7 +28,7 @@ from skyledger.storage.scratch import materialized
 
 MAX_EXAMPLES = 20_000
 MAX_FEATURES = 2048
-PENALTY = 0.3
+PENALTY = 0.03
 
 _PUNCTUATION = string.punctuation.encode()
 # A word's shape is what is left without its small letters, with "A" for a capital and "9" for a digit.
@@ -36,14 +36,18 @@ _SHAPES = bytes.maketrans(
     (string.ascii_uppercase + string.digits + string.whitespace).encode(), b"A" * 26 + b"9" * 10 + b" " * 6
 )
 _SHAPELESS = string.ascii_lowercase.encode() + bytes(range(128, 256))
-# A share of the words lies between 0 and this; a word that is present counts 1.
+# The leading bytes that stand for a word's stem, so that rare forms of it learn from each other.
+_STEM_BYTES = (5, 7)
+# A share of the words lies between 0 and this.
 _SHARE_SCALE = 4.0
+# A word counts 1 in a text of this length, and somewhat less in a longer one, where it may stand by chance.
+_TYPICAL_WORDS = 200
 
 
 def hashed_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit hashes and the values of a text's features.
 
-    They are its distinct words, the share of each word shape, and the shares of repeated words and word pairs.
+    They are its distinct words and stems, the share of each word shape, and those of repeated words and pairs.
     """
     words = content.lower().translate(None, _PUNCTUATION).split()
     shapes = Counter(content.translate(_SHAPES, _SHAPELESS).split(b" "))
@@ -53,8 +57,9 @@ def hashed_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     shares[b"repeated words"] = sum(map(operator.eq, words, words[1:])) / max(pairs, 1)
     shares[b"repeated pairs"] = (pairs - len(set(zip(words, words[1:])))) / max(pairs, 1)
 
-    names = [*shares, *set(words)]
-    values = np.ones(len(names), np.float32)
+    distinct = set(words)
+    names = [*shares, *distinct, *{word[:size] + b"-" for size in _STEM_BYTES for word in distinct if len(word) > size}]
+    values = np.full(len(names), (_TYPICAL_WORDS / max(len(words), _TYPICAL_WORDS / 10)) ** 0.25, np.float32)
     values[: len(shares)] = [_SHARE_SCALE * math.sqrt(share) for share in shares.values()]
     hashes = np.fromiter(map(crc32, names), np.int64, len(names))
     order = np.argsort(hashes, kind="stable")
@@ -84,7 +89,7 @@ class QualityModel:
         """Learn from ``ratings``: ``doc_id`` and a ``grade`` from 0 to ``levels - 1``.
 
         The sample is the ``max_examples`` rated documents with the lowest hash of their id. Spark ranks all of
-        its features by their correlation with the grade, and only the best ``max_features`` are collected and
+        its features by how well they tell grades apart, and only the best ``max_features`` are collected and
         fitted; a weaker one is penalised more.
 
         A rating that is null, out of range or without a document is ignored, and of several for a document
@@ -97,8 +102,8 @@ class QualityModel:
             matrix, grades = _collect(examples, hashes)
         if not len(grades):
             return cls(hashes, np.zeros(0), np.arange(1.0 - levels, 0) - 20)
-        # The adaptive lasso (Zou, 2006); chance alone gives strengths of up to about 4.
-        return cls(hashes, *fit_cumulative_link(matrix, grades, levels, penalty * (1 + (5 / strengths) ** 2)))
+        # The adaptive lasso (Zou, 2006): the penalty rises steeply towards the strengths that chance alone gives.
+        return cls(hashes, *fit_cumulative_link(matrix, grades, levels, penalty * (1 + (8 / strengths) ** 6)))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> QualityModel:
@@ -175,15 +180,18 @@ def _examples(texts: DataFrame, ratings: DataFrame, levels: int, max_examples: i
 
 
 def _strongest_features(examples: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The sorted hashes of the features that follow the grade best, and by how many standard errors each does."""
-    count, mean, spread = examples.agg(F.count("*"), F.avg("grade"), F.stddev_pop("grade")).first()
-    if not spread:
-        return np.zeros(0, np.int64), np.zeros(0)
+    """The sorted hashes of the features that best tell some grade from all higher ones, and the z-score of each."""
+    counts = dict(examples.groupBy("grade").count().collect())
+    scores = []
+    for grade in sorted(counts)[:-1]:
+        compared = sum(count for other, count in counts.items() if other >= grade)
+        share, value = counts[grade] / compared, F.when(F.col("grade") >= grade, F.col("values").cast("double"))
+        excess = F.sum(value * ((F.col("grade") == grade).cast("int") - share))
+        variation = F.sum(value * value) - F.sum(value) ** 2 / compared + 1
+        scores.append(F.abs(excess) / F.sqrt(variation * share * (1 - share)))
     cells = examples.select("grade", F.inline(F.arrays_zip("hashes", "values")))
-    value = F.col("values").cast("double")
-    variation = F.sum(value * value) - F.sum(value) ** 2 / count
-    strength = F.round(F.abs(F.sum(value * (F.col("grade") - mean))) / F.sqrt(variation + 1) / spread, 6)
-    ranked = cells.groupBy("hashes").agg(strength.alias("strength")).where("strength > 0")
+    strength = F.round(F.array_max(F.array(F.lit(0.0), *scores)), 6)
+    ranked = cells.groupBy("hashes").agg(strength.alias("strength")).where("strength > 1")
     best = sorted(ranked.orderBy(F.desc("strength"), "hashes").limit(max_features).collect())
     return np.array([row.hashes for row in best], np.int64), np.array([row.strength for row in best])
 
