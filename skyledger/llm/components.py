@@ -44,7 +44,8 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
     while (count := links.count()) or not passes:
         ranges = links.repartitionByRange(max(1, math.ceil(count / links_per_task)), "a", "b")
         seen = ranges.mapInArrow(_local_roots, "node bigint, root bigint")
-        merged = materialize(seen.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots")))
+        roots = seen.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
+        merged = materialize(roots)
         passes.append(merged.select("node", "component"))
         links = merged.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b")
 

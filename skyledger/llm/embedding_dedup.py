@@ -193,4 +193,5 @@ def _chance_to_part(cosine: float, spill: float) -> float:
         return 0.0
     first, step = NormalDist(), 0.005
     second_below = NormalDist(0, math.sqrt(1 - cosine**2)).cdf
-    return 2 * step * sum(first.pdf(x) * second_below(-spill - cosine * x) for x in np.arange(spill + step / 2, 6, step))
+    beyond_spill = np.arange(spill + step / 2, 6, step)
+    return 2 * step * sum(first.pdf(side) * second_below(-spill - cosine * side) for side in beyond_spill)

@@ -141,7 +141,8 @@ class HashIndex:
         # A proxy stands for one batch at most, so this join has no hot key however large a group is.
         shared = proxies.where("group_size > 1").select("key", F.col("doc_id").alias("proxy_id"), *outcome).distinct()
         copies = self._records("copy").select("key", F.col("keep_id").alias("proxy_id"), "doc_id")
-        rows = proxies.select("doc_id", *outcome).union(copies.join(shared, ["key", "proxy_id"]).select("doc_id", *outcome))
+        resolved = copies.join(shared, ["key", "proxy_id"])
+        rows = proxies.select("doc_id", *outcome).union(resolved.select("doc_id", *outcome))
         return rows.select("doc_id", "keep_id", "group_size", F.expr("doc_id = keep_id").alias("kept"), "text_sha256")
 
     def _settings(self) -> dict:
@@ -168,8 +169,8 @@ def drop_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFr
 
 def _arrivals(docs: DataFrame, id_column: str, text_column: str, key_bits: int) -> DataFrame:
     content = F.regexp_replace(text_of(text_column), _LOOSE_SPACE, " ").cast("binary")
-    named = docs.select(F.col(id_column).cast("bigint").alias("keep_id"), content.alias("content")).dropna(subset="keep_id")
-    return named.select(
+    named = docs.select(F.col(id_column).cast("bigint").alias("keep_id"), content.alias("content"))
+    return named.where("keep_id IS NOT NULL").select(
         F.lit("proxy").alias("role"),
         F.shiftleft(F.xxhash64("content"), 64 - key_bits).alias("key"),
         "content",

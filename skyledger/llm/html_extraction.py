@@ -6,7 +6,6 @@ holds it, so that the headings and short paragraphs of an article stay with its
 """
 
 from collections import Counter
-from collections.abc import Iterator
 from itertools import accumulate
 
 import numpy as np
@@ -126,7 +125,8 @@ def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.
     else:
         kind = (holder.parent, holder.tag, holder.names)
         for element in elements:
-            continues = (element.parent, element.tag, element.names) == kind and (holder.names or holder.tag == "section")
+            is_alike = (element.parent, element.tag, element.names) == kind
+            continues = is_alike and (holder.names or holder.tag == "section")
             if element is holder or continues and dense_chars[element.first : element.end].any():
                 region[element.first : element.end] = True
         first = region.argmax()

@@ -74,7 +74,7 @@ def read_page(html: str) -> tuple[list[Line], list[Element]]:
     """The visible lines and the elements of a page, both in page order. The first element is the page itself."""
     reader = _LineReader()
     # Python refuses to read a number of thousands of digits; any with eight is beyond Unicode already.
-    reader.feed(_LONG_NUMBER.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], html.removeprefix("﻿")))
+    reader.feed(_LONG_NUMBER.sub(lambda match: "&#0" + match[1].lstrip("0")[:8], html.removeprefix("\ufeff")))
     reader.close()
     return reader.lines, reader.elements
 

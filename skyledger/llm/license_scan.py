@@ -98,7 +98,8 @@ def _template_grams(spark: SparkSession, templates: Sequence[Template], gram_wor
 def _text_grams(docs: DataFrame, widths: Sequence[int], id_column: str, text_column: str) -> DataFrame:
     """The hash of the gram of each width at each ``position``, beside its words; at least one row per text."""
     text = text_of(text_column)
-    texts = docs.select(F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash"), words_of(text).alias("words"))
+    identity = F.col(id_column).alias("doc_id"), F.xxhash64(text).alias("text_hash")
+    texts = docs.select(*identity, words_of(text).alias("words"))
     names = [f"word_{place}" for place in range(widths[-1])]
     shifted = (F.slice("words", place + 1, F.size("words")).alias(name) for place, name in enumerate(names))
     windows = texts.select(
@@ -142,7 +143,8 @@ def _verified(bands: DataFrame) -> DataFrame:
         return F.when(gained > 0, chain(hit["position"], hit["place"], last["words"] + gained)).otherwise(last)
 
     first = F.col("hits")[0]
-    aligned = bands.withColumn("last", F.aggregate("hits", chain(first["position"], first["place"], F.col("width")), extend))
+    opening = chain(first["position"], first["place"], F.col("width"))
+    aligned = bands.withColumn("last", F.aggregate("hits", opening, extend))
     spans = aligned.withColumns({"start": first["position"], "end": F.col("last.position") + F.col("width")})
     score = F.col("last.words") / F.greatest("length", F.col("end") - F.col("start"))
     return spans.withColumn("score", score).where(F.col("score") >= F.col("min_score"))

@@ -138,13 +138,14 @@ def _matches(text: Column, rule: Rule) -> Column:
         F.regexp_extract_all(text, pattern, 0).alias("whole"),
         F.regexp_extract_all(text, pattern, 1).alias("value"),
     )
-    return F.when(F.rlike(text, pattern), F.transform(F.filter(parts, lambda part: part["whole"].isNotNull()), describe))
+    found = F.filter(parts, lambda part: part["whole"].isNotNull())
+    return F.when(F.rlike(text, pattern), F.transform(found, describe))
 
 
 def _candidates(scanned: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """The span of each match that is long enough, unless a further rule merely finds an earlier span again."""
-    by_rule = scanned.select(*_ROW, F.posexplode("matches").alias("rule", "matches")).dropna(subset="matches").distinct()
-    matches = by_rule.select(*_ROW, "rule", F.posexplode("matches").alias("number", "match"))
+    by_rule = scanned.select(*_ROW, F.posexplode("matches").alias("rule", "matches")).dropna(subset="matches")
+    matches = by_rule.distinct().select(*_ROW, "rule", F.posexplode("matches").alias("number", "match"))
     end = F.sum("match.advance").over(Window.partitionBy(*_ROW, "rule").orderBy("number"))
     spans = matches.select(
         *_ROW,

@@ -18,13 +18,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from skyledger.llm.corpus import batch_of, contents, map_batches
 from skyledger.llm.tokens import Encoder, Vocabulary
-from skyledger.storage.files import Location
+from skyledger.storage.files import Location, arrow_location
 
 SEQUENCE_LENGTH = 1024
 SHARD_TOKENS = 1 << 23
@@ -119,7 +118,7 @@ class Shard:
 
     @classmethod
     def load(cls, folder: str, name: str) -> "Shard":
-        system, root = _file_system(folder)
+        system, root = arrow_location(folder)
         arrays = []
         for part in fields(cls):
             with system.open_input_file(f"{root}/{name}.{part.name}.npy") as file:
@@ -127,7 +126,7 @@ class Shard:
         return cls(*arrays)
 
     def save(self, folder: str, name: str) -> None:
-        system, root = _file_system(folder)
+        system, root = arrow_location(folder)
         for part in fields(self):
             with system.open_output_stream(f"{root}/{name}.{part.name}.npy") as file:
                 np.save(file, getattr(self, part.name))
@@ -184,7 +183,8 @@ def read_segments(spark: SparkSession, path: str) -> DataFrame:
         for batch in batches:
             for first in range(0, batch.num_rows, _SEGMENTS_PER_READ):
                 part, ids = batch.slice(first, _SEGMENTS_PER_READ), []
-                for name, row, offset, length in zip(*part.select(["shard", "row", "offset", "length"]).to_pydict().values()):
+                places = part.select(["shard", "row", "offset", "length"]).to_pydict()
+                for name, row, offset, length in zip(*places.values()):
                     if name != loaded:
                         loaded, matrix = name, Shard.load(folder, name).ids
                     ids.append(matrix[row, offset : offset + length].astype("<u4").tobytes())
@@ -215,11 +215,3 @@ def _shardfuls(segments: Iterable[Segment], shard_tokens: int) -> Iterator[list[
             held, tokens = [], 0
     if held:
         yield held
-
-
-def _file_system(folder: str) -> tuple[FileSystem, str]:
-    """Arrow's handle on a folder that Hadoop has named; Hadoop leaves the path itself unescaped."""
-    scheme, separator, rest = folder.partition(":/")
-    if not separator or scheme == "file":
-        return FileSystem.from_uri("/" + rest.lstrip("/") if separator else folder)
-    return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:/{rest}")

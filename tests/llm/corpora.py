@@ -30,7 +30,7 @@ ODD_ROWS = [
     (4, "One two  three\nfour five", "b"),
     (4, "One two  three\nfour five", "b"),
     (5, "One two three four\tfive", ""),
-    (6, "İstanbul KK 🙂 é x y \x00 <|endoftext|>", "b"),
+    (6, "İstanbul K\u212a 🙂 e\u0301\u00a0x\u2028y \x00 <|endoftext|>", "b"),
     (-(2**63), "short", "c"),
     (2**63 - 1, prose(70_000), "c"),
     (None, "a row without an id", "a"),

@@ -7,8 +7,9 @@ from tests.llm.corpora import ODD_ROWS, documents, sample_rows
 
 
 def test_each_stage_catches_its_own_cases_and_keeps_the_columns(spark, sample_dir):
-    clean_ids = {doc_id for doc_id, *flags in sample_rows(sample_dir, "labels", "doc_id", "quality", "toxic") if flags == [1, 0]}
-    rows = [(doc_id + 100, *rest) for doc_id, *rest in sample_rows(sample_dir, "documents", "doc_id", "text", "source") if doc_id in clean_ids]
+    labels = sample_rows(sample_dir, "labels", "doc_id", "quality", "toxic")
+    sample = sample_rows(sample_dir, "documents", "doc_id", "text", "source")
+    rows = [(doc_id + 100, text, source) for doc_id, text, source in sample if (doc_id, 1, 0) in labels]
     longest = max((text for _, text, _ in rows), key=len)
     # A deliberately corrupted text, an exact copy and a near copy, made up for the test.
     planted = {9001: "!! ".join(longest.upper().split()), 9002: longest.replace(" ", "  "), 9003: f"{longest} the end"}

@@ -27,7 +27,8 @@ def table_of(spark, rows):
 def plain_verdicts(ids: list[int], vectors: np.ndarray) -> list[tuple]:
     close = (units(vectors) @ units(vectors).T >= 0.95) & ~np.eye(len(ids), dtype=bool)
     groups = components_of(ids, ((ids[a], ids[b]) for a, b in zip(*np.nonzero(np.triu(close)))))
-    return [(vec_id, int(links), groups[vec_id], groups[vec_id] == vec_id) for vec_id, links in zip(ids, close.sum(axis=1))]
+    links = dict(zip(ids, close.sum(axis=1).tolist()))
+    return [(vec_id, links[vec_id], groups[vec_id], groups[vec_id] == vec_id) for vec_id in ids]
 
 
 def test_pairs_just_above_the_threshold_are_found_and_none_below_it(spark):
@@ -58,7 +59,7 @@ def test_a_forest_for_a_billion_vectors_keeps_its_recall():
 
 
 def test_odd_rows(spark):
-    alone = [None, None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 0.0]]
+    alone = [*[None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]] * 2, [1.0, 1.0, 0.0]]
     together = [(20, [1.0, 1.0]), (21, [1e300, 1e300]), (22, [1e-300, 1e-300]), (22, [1e-300, 1e-300])]
     found = find_similar_vectors(table_of(spark, [*enumerate(alone), *together, (None, [1.0, 1.0])]))
     expected = [(vec_id, 0, vec_id, True) for vec_id in range(len(alone))]

@@ -52,11 +52,13 @@ def test_only_overfull_buckets_split_and_the_directory_doubles():
 
 def test_an_index_grows_and_its_texts_stay_with_their_first_document(spark, tmp_path):
     first = HashIndex.build(documents(spark, MANY_ROWS[100:140]), str(tmp_path / "first"), bucket_bytes=10_000)
-    second = HashIndex.build(documents(spark, MANY_ROWS[:100] + [(-1, prose(30, 120))]), str(tmp_path / "second"), first, 10_000)
+    later = documents(spark, [*MANY_ROWS[:100], (-1, prose(30, 120))])
+    second = HashIndex.build(later, str(tmp_path / "second"), earlier=first, bucket_bytes=10_000)
 
     assert len(second.directory().buckets) > len(first.directory().buckets)
     assert second.entries().count() == 140
-    assert second.entries().groupBy("bucket").agg(F.sum(F.length("content")).alias("bytes")).where("bytes > 10000").isEmpty()
+    loads = second.entries().groupBy("bucket").agg(F.sum(F.length("content")).alias("bytes"))
+    assert loads.where("bytes > 10000").isEmpty()
     assert [tuple(row)[:3] for row in second.verdicts().where("NOT kept").collect()] == [(-1, 120, 2)]
 
 

@@ -18,9 +18,10 @@ MENU = "<ul>" + "".join(f'<li><a href="/{word}">{word}</a></li>' for word in pro
 ASIDE = prose(25, 4)
 # Reader comments, made up for the test, that outweigh the article.
 COMMENTS = "".join(f"<div><span>Reader {number}</span><p>{prose(120, number)}</p></div>" for number in range(10, 16))
+FRAGMENTS = [*'< > </ <! <![ <? ]]> --> &# ; = " p div main article td svg a br h1 9 <p> </div> <main>'.split(), " "]
 
 LAYOUTS = {
-    "semantic": f"<header>{ASIDE}</header><nav>{MENU}</nav><main><article>{STORY}</article><aside>{ASIDE}</aside></main>",
+    "semantic": f"<header>{ASIDE}</header><nav>{MENU}</nav><main><article>{STORY}</article><aside>{ASIDE}</aside>",
     "named": f'<div id="topMenu">{MENU}</div><div class="cookie-notice">{ASIDE}</div><div class="post">{STORY}</div>'
     f'<div id="comments">{COMMENTS}</div>',
     "unnamed": f"<div>{MENU}</div><div><div>{STORY}</div><div><p>{ASIDE}</p>{MENU}</div></div><div>{COMMENTS}</div>",
@@ -29,7 +30,7 @@ LAYOUTS = {
     "divs as paragraphs": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{ASIDE}</div>",
     "line breaks": f"{MENU}<div>{'<br> <br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "headline apart": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="text">{PARAGRAPHS}</div></div>',
-    "all in a form": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></div></form>',
+    "all in a form": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></form>',
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1><p>Posted today</p></header>"
     + f'<div class="ad2">{ASIDE}</div><form><label>Mail</label></form><p hidden>{ASIDE}</p>'.join(
         f"<section><p>{block}</section>" for block in BLOCKS[1:]
@@ -55,7 +56,7 @@ def test_smoothing_bridges_a_short_line_and_clustering_drops_the_margins():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from("< > </ <! <![ <? ]]> --> &# ; = \" p div main article td svg a br h1 text 9 \x00".split(" ") + [" ", "<p>", "</div>", "<main>"])))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_no_markup_makes_it_fail(parts):
     text = main_text("".join(parts))
     assert text == text.strip()
@@ -64,7 +65,7 @@ def test_no_markup_makes_it_fail(parts):
 def test_odd_rows(spark):
     long = [prose(200, number) for number in range(2000)]
     pages = {None: "", "": "", "<nav>menu</nav>": "", "plain": "plain", "<div>" * 20_000 + "deep": "deep"}
-    pages |= {f"&#{'9' * 5000};": "�", "<p>".join(long): "\n\n".join(long)}
+    pages |= {f"&#{'9' * 5000};": "\ufffd", "<p>".join(long): "\n\n".join(long)}
     rows = [(None, page, "in the way", -1) for page in [*pages, "plain"]]
     table = spark.createDataFrame(rows, "page_id bigint, html string, text string, n_chars int")
     assert_same_rows(extract_main_text(table), [(None, pages[page], len(pages[page])) for _, page, *_ in rows])

@@ -12,7 +12,7 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 TRICKY_ROWS = [
     (11, "CC-BY cc_by cc cc by by, ALL\nRIGHTS...reserved"),
     (11, "CC-BY cc_by cc cc by by, ALL\nRIGHTS...reserved"),
-    (12, "cc by écc by, general public licenses, all rİghts reserved, general the public license"),
+    (12, "cc\u00a0by écc by, general public licenses, all rİghts reserved, general the public license"),
     (13, "cc by"),
     (14, "cc"),
     (15, f"{prose(60_000)} General Public License"),
@@ -22,7 +22,8 @@ TRICKY_ROWS = [
 
 
 def plain_digest(doc_id: int | None, text: str | None) -> tuple:
-    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda letter: letter[0].lower(), text or ""))
+    lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
+    words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", lowered)
     places = [
         (start, label)
         for phrase, label in PHRASES.items()
@@ -35,7 +36,8 @@ def plain_digest(doc_id: int | None, text: str | None) -> tuple:
 
 def assert_base_places(spark, data_dir: str) -> None:
     rows = queries.license_labels(spark, data_dir).collect()
-    assert_same_rows([row[:6] for row in rows], [plain_digest(*row) for row in sample_rows(data_dir, "documents", "doc_id", "text")])
+    expected = [plain_digest(*row) for row in sample_rows(data_dir, "documents", "doc_id", "text")]
+    assert_same_rows([row[:6] for row in rows], expected)
     assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
     assert all(0 < row.score <= 1 if row.labels else row.score == 0 for row in rows)
 
@@ -71,6 +73,7 @@ def test_neighbouring_diagonals_merge_and_spans_are_verified(spark):
 
 
 def test_each_standard_notice_is_known_as_a_comment_with_a_changed_word(spark):
-    texts = [" ".join(f"{word}\n *" if at != 12 else "other" for at, word in enumerate(notice.text.split())) for notice in NOTICES]
+    wordings = (notice.text.split() for notice in NOTICES)
+    texts = ["\n * ".join([*words[:12], "other", *words[13:]]) for words in wordings]
     scanned = scan_licenses(documents(spark, list(enumerate(texts))), NOTICES).orderBy("doc_id").collect()
     assert [[span.label for span in row.spans] for row in scanned] == [[notice.label] for notice in NOTICES]

@@ -62,7 +62,8 @@ def test_the_sample_meets_its_targets(spark, sample_dir):
         sizes[source] += size_of(text)
         taken[source] += mix[doc_id].taken
     assert len(mix) == len(rows) and taken == pytest.approx(targets, abs=0.5)
-    assert all((row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source])) for row in mix.values())
+    for row in mix.values():
+        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
 
 
 @pytest.mark.parametrize("rows", [ODD_ROWS, ODD_ROWS[:3], []], ids=["odd", "no words", "empty"])
@@ -70,7 +71,8 @@ def test_odd_rows(spark, rows):
     docs = documents(spark, rows)
     plan = recipe.mix_plan(docs, word_count("text"))
     planned, mixed = plan.collect(), mixed_documents(plan)
-    assert Counter((row.doc.doc_id, row["size"]) for row in planned) == Counter((row[0], size_of(row[1])) for row in rows)
+    sizes = Counter((doc_id, size_of(text)) for doc_id, text, _ in rows)
+    assert Counter((row.doc.doc_id, row["size"]) for row in planned) == sizes
     assert {row.doc.source: row.target for row in planned} == pytest.approx(plain_targets(rows))
     assert mixed.dtypes == docs.dtypes and mixed.count() == sum(row.copies for row in planned)
 

@@ -59,13 +59,16 @@ def test_each_bit_is_held_by_one_node_on_the_way_to_a_leaf():
 def test_no_link_is_lost_between_ranges_and_tiles(spark, max_distance, range_rows):
     prints = dict(enumerate(drifting_prints(600)))
     signed = [(doc_id, bits - (bits >> 63 << 64)) for doc_id, bits in prints.items()]
-    linked = link_fingerprints(spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint"), max_distance, range_rows)
+    table = spark.createDataFrame(signed, "doc_id bigint, fingerprint bigint")
+    linked = link_fingerprints(table, max_distance, range_rows)
     assert_same_rows(linked.select("doc_id", "component_id"), plain_components(prints, max_distance).items())
 
 
 def test_the_sample_matches_brute_force(spark, sample_dir):
-    prints = {doc_id: plain_fingerprint(text) for doc_id, text in sample_rows(sample_dir, "documents", "doc_id", "text")}
-    expected = [(doc_id, f"{prints[doc_id]:016x}", first, doc_id == first) for doc_id, first in plain_components(prints).items()]
+    texts = sample_rows(sample_dir, "documents", "doc_id", "text")
+    prints = {doc_id: plain_fingerprint(text) for doc_id, text in texts}
+    groups = plain_components(prints)
+    expected = [(doc_id, f"{prints[doc_id]:016x}", first, doc_id == first) for doc_id, first in groups.items()]
     assert_same_rows(queries.simhash_duplicates(spark, sample_dir), expected)
 
 
@@ -73,7 +76,8 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
 def test_odd_rows(spark, rows):
     prints = {doc_id: plain_fingerprint(text) for doc_id, text, _ in rows if doc_id is not None}
     groups = plain_components(prints)
-    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in find_near_copies(documents(spark, rows)).collect()]
+    verdicts = find_near_copies(documents(spark, rows)).collect()
+    found = [(row.doc_id, row.fingerprint % 2**64, row.component_id) for row in verdicts]
     assert_same_rows(found, [(doc_id, prints[doc_id], groups[doc_id]) for doc_id, *_ in rows if doc_id is not None])
 
 
