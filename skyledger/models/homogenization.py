@@ -1,7 +1,8 @@
 """Finding and removing artificial jumps in temperature series, after Menne and Williams (2009).
 
 Neighbours share their weather, so the difference between two of them is flat until one is moved or changes
-its source. A jump in a difference is blamed on a city when most of its comparisons show it.
+its source. A jump in a difference is blamed on a city when most of its comparisons show it. Where the history
+records a move or a change of source, that date is tested for itself, and one neighbour is enough.
 """
 
 from functools import reduce
@@ -9,40 +10,54 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.geography import located
+from skyledger.analytics.geography import slug_places
 from skyledger.analytics.series import days, month_number, monthly_means
 from skyledger.analytics.trends import seasonal_kendall
-from skyledger.functions.names import slug_of
+from skyledger.functions.geo import valid_coordinates
+from skyledger.functions.times import year_and_month
 from skyledger.operators.runs import run_number
-from skyledger.operators.spatial import nearest_places
+from skyledger.operators.spatial import nearest_in_groups
 from skyledger.quality.history import plausible_temp
+from skyledger.schemas import COORDINATES, KNOWN_SOURCES
 from skyledger.storage.scratch import materialize
 
 NEIGHBOURS = 6
 MAX_DISTANCE_KM = 300.0
-MIN_COMMON_MONTHS = 36
+# Neighbours are chosen within spans of three years, among the cities that have most months of the span.
+SPAN_YEARS = 3
+MIN_SPAN_MONTHS = 30
 MIN_SEGMENT_MONTHS = 6
 MIN_JUMP = 0.3
 # Far above the usual 2, because the best of many splits is tested and months are not independent.
 MIN_T_SCORE = 5.0
+MIN_RECORDED_T_SCORE = 3.5
 TIMING_TOLERANCE_MONTHS = 2
 
 _PAIR = ("city_slug", "neighbour")
+# A recorded date wins against a month beside it, unless that one explains this many times more.
+_RECORDED_LEAD = 1.25
 
 
 def homogenized_months(cities: DataFrame, history: DataFrame) -> DataFrame:
     """Each city's well-covered months, with every earlier segment shifted to the level of the latest.
 
     ``jump`` is the size of the break at the start of a month, if there is one, and ``adjustment`` the sum
-    of all later jumps. ``neighbours`` counts the city's comparisons; with fewer than two, no break can be
-    blamed on it and its series is left as it is. Days with implausible temperatures are left out.
+    of all later jumps. ``recorded`` marks a month whose usual source or coordinates are new. ``neighbours``
+    counts the city's comparisons. A city is ``examined`` if it has two, or one that spans a recorded change;
+    otherwise no break can be blamed on it, and its series is left as it is. Implausible days are left out.
     """
     trusted = days(history).withColumn("temp", plausible_temp())
-    months = materialize(monthly_means(trusted).withColumn("period", month_number()))
+    months = materialize(_with_recorded_changes(monthly_means(trusted).withColumn("period", month_number()), history))
     differences = materialize(_differences(months, _neighbours(cities, months)))
-    spans = differences.groupBy(*_PAIR).agg(F.min("period").alias("first"), F.max("period").alias("last"))
+    spans = differences.groupBy(*_PAIR).agg(
+        F.min("period").alias("first"),
+        F.max("period").alias("last"),
+        F.bool_or("recorded").alias("spans_change"),
+        F.collect_list(F.when(F.col("excused"), F.col("period"))).alias("excuses"),
+    )
     breaks = _confirmed(_jumps(differences), spans)
-    compared = spans.groupBy("city_slug").agg(F.count("*").alias("neighbours"))
+    examined = (F.count("*") >= 2) | F.bool_or("spans_change")
+    compared = spans.groupBy("city_slug").agg(F.count("*").alias("neighbours"), examined.alias("examined"))
 
     later = Window.partitionBy("city_slug").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
     return (
@@ -54,7 +69,9 @@ def homogenized_months(cities: DataFrame, history: DataFrame) -> DataFrame:
             "year",
             "month",
             F.zeroifnull("neighbours").alias("neighbours"),
+            F.col("examined").eqNullSafe(True).alias("examined"),
             "temp",
+            "recorded",
             "jump",
             "adjustment",
             (F.col("temp") + F.col("adjustment")).alias("adjusted_temp"),
@@ -63,35 +80,64 @@ def homogenized_months(cities: DataFrame, history: DataFrame) -> DataFrame:
 
 
 def trends_before_and_after(homogenized: DataFrame) -> DataFrame:
-    """Each city's robust warming and its significance, from the raw and from the adjusted months."""
+    """Each city's robust warming and its significance, from the raw and from the adjusted months.
+
+    ``breaks`` is null for a city that could not be examined, so that it is not taken for a clean one.
+    """
     months = materialize(homogenized)
 
     def trend(temp: str, prefix: str) -> DataFrame:
         fitted = seasonal_kendall(months.withColumn("temp", F.col(temp))).select("city_slug", "slope", "z_score")
         return fitted.toDF("city_slug", f"{prefix}_slope", f"{prefix}_z_score")
 
-    breaks = months.groupBy("city_slug").agg(F.count("jump").alias("breaks"))
+    found = F.when(F.bool_or("examined"), F.count("jump"))
+    breaks = months.groupBy("city_slug", "neighbours").agg(found.alias("breaks"))
     return breaks.join(trend("temp", "raw"), "city_slug").join(trend("adjusted_temp", "adjusted"), "city_slug")
 
 
+def _with_recorded_changes(months: DataFrame, history: DataFrame) -> DataFrame:
+    """Add ``recorded``: most of the month's rows have another source or place than those of the month before."""
+    source = F.when(F.col("source").isin(*KNOWN_SOURCES), F.col("source"))
+    settings = {"source": source, "place": F.when(valid_coordinates(), F.xxhash64(*COORDINATES))}
+    usual = history.groupBy("city_slug", *year_and_month()).agg(
+        *(F.mode(value, deterministic=True).alias(name) for name, value in settings.items())
+    )
+    earlier = Window.partitionBy("city_slug").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
+    moved, switched = (F.col(name) != F.last(name, ignorenulls=True).over(earlier) for name in ("place", "source"))
+    described = months.join(usual, ["city_slug", "year", "month"])
+    return described.select(*months.columns, (moved | switched).eqNullSafe(True).alias("recorded"))
+
+
 def _neighbours(cities: DataFrame, months: DataFrame) -> DataFrame:
-    """For each slug with a long series, the nearest others that have one."""
-    long_series = months.groupBy(F.col("city_slug").alias("name")).count().where(F.col("count") >= MIN_COMMON_MONTHS)
-    sites = located(cities).groupBy(slug_of("name").alias("name")).agg(F.min("site").alias("site"))
-    nearest = nearest_places(materialize(sites.join(long_series, "name", "left_semi")), NEIGHBOURS)
-    return nearest.where(F.col("distance") <= MAX_DISTANCE_KM).select("name", "neighbour").toDF(*_PAIR)
+    """Each slug's nearest others among those that it overlaps with: any two that cover a span share 24 months."""
+    spans = months.withColumn("group", F.explode(F.sequence(F.col("year") - (SPAN_YEARS - 1), "year")))
+    covered = spans.groupBy(F.col("city_slug").alias("name"), "group").count().where(F.col("count") >= MIN_SPAN_MONTHS)
+    nearest = nearest_in_groups(slug_places(cities).join(covered, "name"), NEIGHBOURS, MAX_DISTANCE_KM)
+    return nearest.select("name", "neighbour").distinct().toDF(*_PAIR)
 
 
 def _differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
-    """City minus neighbour in each common month, less that pair's usual difference at that time of year."""
-    theirs = months.select("city_slug", "period", "temp").toDF("neighbour", "period", "their_temp")
-    raw = F.col("temp") - F.col("their_temp")
-    return (
-        months.join(pairs, "city_slug")
-        .join(theirs, ["neighbour", "period"])
-        .withColumn("common", F.count("*").over(Window.partitionBy(*_PAIR)))
-        .where(F.col("common") >= MIN_COMMON_MONTHS)
-        .select(*_PAIR, "period", (raw - F.avg(raw).over(Window.partitionBy(*_PAIR, "month"))).alias("difference"))
+    """City minus neighbour in each common month, less that pair's usual difference at that time of year.
+
+    ``recorded`` marks the first common month after a change in the city alone, if enough lie on either side.
+    ``excused`` marks the first after a change in the neighbour, whose word then counts neither way.
+    """
+    changes = F.count_if("recorded").over(Window.partitionBy("city_slug").orderBy("period"))
+    own = months.withColumn("changes", changes)
+    theirs = own.selectExpr("city_slug AS neighbour", "period", "temp AS their_temp", "changes AS their_changes")
+    raw, in_order = F.col("temp") - F.col("their_temp"), Window.partitionBy(*_PAIR).orderBy("period")
+    here, there = (F.col(name) != F.lag(name).over(in_order) for name in ("changes", "their_changes"))
+    around = in_order.rowsBetween(-MIN_SEGMENT_MONTHS, MIN_SEGMENT_MONTHS - 1)
+    has_room = F.count("*").over(around) == 2 * MIN_SEGMENT_MONTHS
+    common = own.join(pairs, "city_slug").join(theirs, ["neighbour", "period"])
+    # The seasons are measured between recorded changes, or they would absorb part of each jump.
+    swings = common.withColumn("swing", raw - F.avg(raw).over(Window.partitionBy(*_PAIR, "changes", "their_changes")))
+    return swings.select(
+        *_PAIR,
+        "period",
+        (here & ~there & has_room).eqNullSafe(True).alias("recorded"),
+        there.eqNullSafe(True).alias("excused"),
+        (raw - F.avg("swing").over(Window.partitionBy(*_PAIR, "month"))).alias("difference"),
     )
 
 
@@ -109,10 +155,12 @@ def _jumps(differences: DataFrame) -> DataFrame:
         segments = segments.withColumn("segment", half).drop("split")
 
     levels = reduce(DataFrame.union, flat).groupBy(*_PAIR, "segment").agg(
-        F.min("period").alias("period"), F.avg("difference").alias("level")
+        F.min("period").alias("period"),
+        F.min_by("recorded", "period").alias("recorded"),
+        F.avg("difference").alias("level"),
     )
     jump = F.col("level") - F.lag("level").over(Window.partitionBy(*_PAIR).orderBy("period"))
-    return levels.select(*_PAIR, "period", jump.alias("jump")).where(F.abs("jump") >= MIN_JUMP)
+    return levels.select(*_PAIR, "period", "recorded", jump.alias("jump")).where(F.abs("jump") >= MIN_JUMP)
 
 
 def _with_best_split(segments: DataFrame) -> DataFrame:
@@ -125,29 +173,36 @@ def _with_best_split(segments: DataFrame) -> DataFrame:
     step = (F.avg("difference").over(whole) - F.avg("difference").over(earlier)) * size / after
     explained = step * step * before * after / size
     residual = F.var_pop("difference").over(whole) * size - explained
+    t_score = F.when(F.col("recorded"), MIN_RECORDED_T_SCORE).otherwise(MIN_T_SCORE)
     clear = (
         (F.least(before, after) >= MIN_SEGMENT_MONTHS)
         & (F.abs(step) >= MIN_JUMP)
-        & (explained * (size - 2) >= MIN_T_SCORE**2 * residual)
+        & (explained * (size - 2) >= t_score**2 * residual)
     )
-    scored = segments.withColumn("merit", F.when(clear, explained))
+    merit = explained * F.when(F.col("recorded"), _RECORDED_LEAD).otherwise(1)
+    scored = segments.withColumn("merit", F.when(clear, merit))
     return scored.withColumn("split", F.max_by("period", "merit").over(whole)).drop("merit")
 
 
 def _confirmed(jumps: DataFrame, spans: DataFrame) -> DataFrame:
-    """The jumps that at least two of a city's comparisons show, and most of those that cover that time."""
+    """The jumps that most of a city's comparisons at that time show; two at least, unless the date is recorded."""
     alike = Window.partitionBy("city_slug", F.signum("jump")).orderBy("period")
+    excused = F.exists("excuses", lambda month: F.abs(month - F.col("period")) <= TIMING_TOLERANCE_MONTHS)
     suspected = (
-        jumps.withColumn("close", F.col("period") - F.lag("period").over(alike) <= TIMING_TOLERANCE_MONTHS)
+        jumps.join(spans, list(_PAIR))
+        .where(~excused)
+        .withColumn("close", F.col("period") - F.lag("period").over(alike) <= TIMING_TOLERANCE_MONTHS)
         .withColumn("event", run_number(F.col("close"), alike) * F.signum("jump"))
         .groupBy("city_slug", "event")
         .agg(
             F.mode("period", deterministic=True).alias("period"),
             F.median("jump").alias("jump"),
+            F.bool_or("recorded").alias("recorded"),
             F.array_size(F.collect_set("neighbour")).alias("votes"),
         )
     )
     covers = F.col("period").between(F.col("first") + MIN_SEGMENT_MONTHS, F.col("last") + 1 - MIN_SEGMENT_MONTHS)
-    polled = suspected.join(spans, "city_slug").groupBy(*suspected.columns).agg(F.count_if(covers).alias("witnesses"))
-    confirmed = polled.where((F.col("votes") >= 2) & (F.col("votes") * 2 > F.col("witnesses")))
+    witnesses = F.count_if(covers & ~excused).alias("witnesses")
+    polled = suspected.join(spans, "city_slug").groupBy(*suspected.columns).agg(witnesses)
+    confirmed = polled.where((F.col("recorded") | (F.col("votes") >= 2)) & (F.col("votes") * 2 > F.col("witnesses")))
     return confirmed.groupBy("city_slug", "period").agg(F.sum("jump").alias("jump"))

@@ -9,10 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this, a model would learn noise; their mean label is the better answer.
-MIN_EXAMPLES = 100
 # A slight penalty keeps constant or collinear features harmless.
 _PENALTY = 1e-3
+# A further one weighs as much as this many examples, so it steadies a fit on few and fades as they grow.
+_PRIOR_EXAMPLES = 5.0
 
 
 def fit_linear(examples: DataFrame, features: Sequence[str], label: str, default: float) -> Column:
@@ -23,25 +23,29 @@ def fit_linear(examples: DataFrame, features: Sequence[str], label: str, default
     names = [*features, label]
     products = (F.avg(F.col(a) * F.col(b)) for a, b in combinations_with_replacement(names, 2))
     size, means, products = examples.agg(F.count("*"), F.array(*map(F.avg, names)), F.array(*products)).first()
-    if size < MIN_EXAMPLES:
-        return F.lit(means[-1] if size else default)
+    if not size:
+        return F.lit(default)
     moments = np.zeros((len(names), len(names)))
     rows, columns = np.triu_indices(len(names))
     moments[rows, columns] = moments[columns, rows] = products
     covariances = moments - np.outer(means, means)
-    weights = np.linalg.solve(covariances[:-1, :-1] + _PENALTY * np.eye(len(features)), covariances[:-1, -1])
+    weights = np.linalg.solve(covariances[:-1, :-1] + _penalty(size) * np.eye(len(features)), covariances[:-1, -1])
     return _linear_term(features, weights, intercept=means[-1] - weights @ means[:-1])
 
 
 def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> Column:
     """The probability that the 0/1 ``label`` is 1, estimated by MLlib from non-null ``features``."""
     size, share = examples.agg(F.count("*"), F.avg(label)).first()
-    if size < MIN_EXAMPLES or share in (0, 1):
+    if not size or share in (0, 1):
         return F.lit(share if size else 0.5)
     vectors = examples.select(array_to_vector(F.array(*features)).alias("features"), F.col(label).alias("label"))
-    model = LogisticRegression(regParam=_PENALTY, tol=1e-4).fit(vectors)
+    model = LogisticRegression(regParam=_penalty(size), tol=1e-4).fit(vectors)
     return 1 / (1 + F.exp(-_linear_term(features, model.coefficients.toArray(), model.intercept)))
 
 
+def _penalty(examples: int) -> float:
+    return _PENALTY + _PRIOR_EXAMPLES / examples
+
+
 def _linear_term(features: Sequence[str], weights: Sequence[float], intercept: float) -> Column:
     return sum((F.col(name) * float(weight) for name, weight in zip(features, weights)), F.lit(float(intercept)))

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from skyledger import sql
 from skyledger.models import clusters, components, forecasts, homogenization, imputation, queries
 from skyledger.models.forecasts import HOLDOUT_START
+from skyledger.models.regression import fit_linear, fit_logistic
 from skyledger.schemas import MEASURES
-from skyledger.sources.tables import read_history
+from skyledger.sources.tables import read_history, read_table, table_path
 from tests.building import city, day, frame, stored
 from tests.comparing import assert_same_rows, run_sql
 
@@ -102,12 +103,29 @@ def test_every_following_day_gets_a_temperature_and_a_rain_forecast(spark, data_
 
 
 def test_temperature_forecasts_beat_repeating_the_day_before(spark, sample_dir):
-    predictions = queries.forecast_temperature(spark, sample_dir)
-    rows = predictions.toPandas()
+    rows = queries.forecast_temperature(spark, sample_dir).toPandas()
     error, baseline = (np.sqrt(np.mean((rows[guess] - rows.actual) ** 2)) for guess in ("predicted", "previous_temp"))
     assert error < 0.95 * baseline
-    overall = (None, len(rows), np.mean(rows.predicted - rows.actual), error, baseline, 1 - error / baseline)
-    assert_same_rows(forecasts.temperature_skill(predictions).where("city_slug IS NULL"), [overall])
+
+
+def test_skill_is_scored_for_each_city_and_overall(spark, sample_dir):
+    forecast = queries.forecast_temperature(spark, sample_dir).toPandas()
+    expected = []
+    for slug, rows in [(None, forecast), *forecast.groupby("city_slug")]:
+        error, baseline = np.sqrt(rows[["predicted", "previous_temp"]].sub(rows.actual, axis=0).pow(2).mean())
+        expected.append((slug, len(rows), np.mean(rows.predicted - rows.actual), error, baseline, 1 - error / baseline))
+    assert_same_rows(queries.forecast_skill(spark, sample_dir), expected)
+
+
+def test_one_more_example_hardly_changes_a_fit(spark):
+    def answers(size: int) -> tuple[float, float]:
+        examples = spark.range(size).selectExpr("double(id) AS x", "2.0D * id AS y", "int(id >= 50) AS high")
+        models = fit_linear(examples, ["x"], "y", default=0.0), fit_logistic(examples, ["x"], "high")
+        return tuple(spark.sql("SELECT 90D AS x").select(*models).first())
+
+    assert answers(99) == pytest.approx(answers(100), rel=0.01)
+    assert answers(99)[0] == pytest.approx(180, rel=0.01) and answers(99)[1] > 0.9
+    assert answers(10)[0] == pytest.approx(180, rel=0.1)
 
 
 def test_rain_forecasts_beat_the_overall_share(spark, sample_dir):
@@ -183,3 +201,46 @@ def test_planted_jumps_are_found_and_blamed_on_the_right_city(spark):
     assert trends["c0"].raw_slope - trends["c3"].raw_slope > 0.3
     assert trends["c0"].adjusted_slope == pytest.approx(trends["c3"].raw_slope, abs=0.08)
     assert trends["c3"].adjusted_slope == trends["c3"].raw_slope
+    examinations = [(trends[slug].neighbours, trends[slug].breaks) for slug in ("c1", "c3", "far")]
+    assert examinations == [(5, 2), (5, 0), (0, None)]
+
+
+def test_one_neighbour_is_enough_at_a_recorded_move_even_behind_closer_ones_without_overlap(spark):
+    dice, moved = np.random.default_rng(9), date(2021, 9, 1)
+    registry = [city("Moved", 45.0), city("Witness", 46.0), *(city(f"Later{n}", 45.0 + n / 100) for n in range(7))]
+    rows = [stored(f"later{n}", day(number), 0.0) for n in range(7) for number in range(1462, 2558)]
+    for number in range(1, 1462):
+        weather, after = dice.normal(10, 3), day(number) >= moved
+        rows.append(stored("moved", day(number), weather + 1.5 * after + dice.normal(0, 0.5), latitude=45.0 + after))
+        rows.append(stored("witness", day(number), weather))
+
+    tables = frame(spark, "cities", registry), frame(spark, "city_history", rows)
+    months = homogenization.homogenized_months(*tables).collect()
+    found = [(row.city_slug, row.year, row.month, row.recorded, row.jump) for row in months if row.jump]
+    assert found == [("moved", 2021, 9, True, pytest.approx(1.5, abs=0.2))]
+    assert {row.city_slug: row.examined for row in months if row.neighbours == 1} == {"moved": True, "witness": False}
+
+
+def test_jumps_planted_in_the_sample_are_found_with_few_false_alarms(spark, sample_dir, tmp_path):
+    data_dir = sample_dir.replace("sf0.01", "sf0.1")
+    before = queries.homogenize_series(spark, data_dir).toPandas()
+    series = before[before.neighbours > 0].groupby("city_slug").size()
+    victims = list(series.index[series >= 60][::4])
+    # Many neighbours only start late in 2022, and no method can see a jump before that.
+    moved = (F.col("city_slug").isin(victims) & (F.col("obs_date") >= date(2024, 2, 1))).cast("int")
+    shifts = {"temp_min": 3.0, "temp_max": 3.0, "latitude": 0.01}
+    shifted = {name: F.col(name) + size * moved for name, size in shifts.items()}
+    planted = read_history(spark, data_dir).withColumns(shifted)
+    planted.write.parquet(table_path(str(tmp_path), "city_history"))
+    read_table(spark, data_dir, "cities").write.parquet(table_path(str(tmp_path), "cities"))
+
+    months = queries.homogenize_series(spark, str(tmp_path)).toPandas()
+    jumps = months.dropna(subset="jump")
+    hits = jumps[jumps.city_slug.isin(victims) & (jumps.year == 2024) & (jumps.month == 2)]
+    examined = set(months.city_slug[months.examined])
+    assert len(victims) >= 10 and len(hits) >= 0.7 * len(victims) and hits.jump.median() == pytest.approx(3, abs=0.4)
+    assert len(jumps) - len(hits) <= 0.03 * len(examined)
+
+    trends = queries.homogenized_trend(spark, str(tmp_path)).toPandas().set_index("city_slug")
+    assert set(trends.index[trends.breaks.notna()]) == examined
+    assert (trends.raw_slope - trends.adjusted_slope)[hits.city_slug].min() > 0.3
