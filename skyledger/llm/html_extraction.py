@@ -19,6 +19,8 @@ from skyledger.llm.html_lines import HEADINGS, PROSE, Element, Line, read_page
 SMOOTHING_LINES = 1.0
 
 _MAX_LINK_SHARE = 0.6
+# Dense text counts this many times in an article element or beside the headline.
+_ARTICLE_WEIGHT = 4
 _TABLE_PARTS = frozenset(["table", "thead", "tbody", "tfoot", "tr"])
 
 
@@ -82,15 +84,17 @@ def _eligible_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
         parent = element.parent
         # A form around the whole page, or a wrapper called "has-sidebar", is no furniture.
         wraps_page = element in around_content and 2 * (chars[element.end] - chars[element.first]) > chars[-1]
-        declared = element.furniture or element.suspect and not wraps_page
+        # An article within an article is how HTML marks up a reader's comment.
+        suspect = element.suspect or (element.tag == "article" and in_article[parent])
+        declared = element.furniture or (suspect and not wraps_page)
         heads_article = element.tag == "header" and in_article[parent]
-        furniture[element] = furniture[parent] or declared and not heads_article
+        furniture[element] = furniture[parent] or (declared and not heads_article)
         article_header[element] = article_header[parent] or heads_article
         in_article[element] = in_article[parent] or element.tag == "article"
 
     def is_eligible(line: Line) -> bool:
         element = line.element
-        if furniture[element] or article_header[element] and element.tag not in HEADINGS:
+        if furniture[element] or (article_header[element] and element.tag not in HEADINGS):
             return False
         is_article_prose = in_article[element] and (element.tag == "p" or element.tag in HEADINGS)
         return is_article_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
@@ -109,17 +113,15 @@ def _around_content(elements: list[Element]) -> set[Element]:
 
 def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> np.ndarray:
     """The lines of the element with the most dense text, of its like siblings, and of the headings just above."""
-    holders: dict[Element, Element] = {}
-    for element in elements:
-        is_text = element.tag in PROSE or element.tag in _TABLE_PARTS or element.end - element.first == 1
-        stands_alone = element.parent is None or element.tag in ("article", "main")
-        holders[element] = holders[element.parent] if is_text and not stands_alone else element
+    holders, headlined = _holders(elements), _around_content(elements)
     votes: Counter[Element] = Counter()
     for index in np.flatnonzero(dense_chars):
-        votes[holders[lines[index].element]] += dense_chars[index]
+        holder = holders[lines[index].element]
+        is_favoured = holder.parent and (holder in headlined or holder.tag == "article")
+        votes[holder] += dense_chars[index] * (_ARTICLE_WEIGHT if is_favoured else 1)
 
     region = np.zeros(len(lines), bool)
-    holder = _whole_article(votes.most_common(1)[0][0])
+    [(holder, _)] = votes.most_common(1)
     if holder.parent is None or holder.tag == "main":
         region[_dense_stretch(lines, holder, dense_chars)] = True
     else:
@@ -127,7 +129,7 @@ def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.
         for element in elements:
             is_alike = (element.parent, element.tag, element.names) == kind
             continues = is_alike and (holder.names or holder.tag == "section")
-            if element is holder or continues and dense_chars[element.first : element.end].any():
+            if element is holder or (continues and dense_chars[element.first : element.end].any()):
                 region[element.first : element.end] = True
         first = region.argmax()
         while holder.tag != "article" and first and lines[first - 1].element.tag in HEADINGS:
@@ -136,12 +138,16 @@ def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.
     return region
 
 
-def _whole_article(holder: Element) -> Element:
-    """The nearest ``article`` or ``main`` around an element, or else that element."""
-    element = holder
-    while element and element.tag not in ("article", "main"):
-        element = element.parent
-    return element or holder
+def _holders(elements: list[Element]) -> dict[Element, Element]:
+    """For each element, the ``article`` around it, or else the nearest one that lays out several lines."""
+    page, *inner = elements
+    holders = {page: page}
+    for element in inner:
+        outer = holders[element.parent]
+        is_text = element.tag in PROSE or element.tag in _TABLE_PARTS or element.end - element.first == 1
+        is_part = outer.tag == "article" or (is_text and element.tag not in ("article", "main"))
+        holders[element] = outer if is_part else element
+    return holders
 
 
 def _dense_stretch(lines: list[Line], holder: Element, dense_chars: np.ndarray) -> slice:

@@ -91,7 +91,7 @@ class _LineReader(HTMLParser):
         self._in_link = self._after_break = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag in _BLOCKS and not self._current.unseen or tag == "br" and self._after_break:
+        if (tag in _BLOCKS and not self._current.unseen) or (tag == "br" and self._after_break):
             self._end_line()
         if tag in _BLOCKS and self._current.tag == "p":
             self._leave()
@@ -142,7 +142,7 @@ class _LineReader(HTMLParser):
         role, names = attributes.get("role", "").lower(), attributes.get("class", "")
         element = Element(tag, names, self._current, len(self.lines), unseen=unseen)
         element.furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        element.suspect = tag == "form" or bool(attributes) and _names_furniture(tag, names, attributes.get("id", ""))
+        element.suspect = tag == "form" or _names_furniture(tag, names, attributes.get("id", ""))
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1

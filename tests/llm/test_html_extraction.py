@@ -25,6 +25,8 @@ LAYOUTS = {
     "named": f'<div id="topMenu">{MENU}</div><div class="cookie-notice">{ASIDE}</div><div class="post">{STORY}</div>'
     f'<div id="comments">{COMMENTS}</div>',
     "unnamed": f"<div>{MENU}</div><div><div>{STORY}</div><div><p>{ASIDE}</p>{MENU}</div></div><div>{COMMENTS}</div>",
+    "outweighed": f"<main><div>{STORY}</div><div><p>{prose(500, 5)}<p>{prose(500, 6)}</div></main>",
+    "comments as articles": f"<article>{STORY}<article><p>{ASIDE}</p></article></article>",
     "table": f"<table><tr><td>{MENU}<td>{STORY}<td>{ASIDE}<tr><td>Imprint</table>",
     "flat": f"{MENU}<div><b>Buy</b> <i>now</i></div>{STORY}<div><span>©</span> <b>Us</b></div>{MENU}",
     "divs as paragraphs": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{ASIDE}</div>",
