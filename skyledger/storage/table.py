@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 import logging
 import os
+import re
 import uuid
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
@@ -30,10 +31,10 @@ from skyledger.storage.lease import LEASE_SECONDS, Claim, lease
 
 UNPARTITIONED = "0"
 MAX_LAYERS = 12
+# A layer this large may hide as much again, which is too much to scan until there are too many layers.
+MERGE_BYTES = 1 << 30
 
 _PART = "part"
-# A layer this large may hide as much again, which is not worth scanning until there are too many layers.
-_LARGE_LAYER_BYTES = 1 << 30
 
 _log = logging.getLogger(__name__)
 
@@ -53,11 +54,12 @@ class Layer:
     """The ``folders`` of one write by partition, or else an ``adopted`` Parquet table, and its size.
 
     ``hides`` maps comma-joined key columns to the folders with the keys that no longer count in older layers.
+    Those are by partition too, if the key decides the partition.
     """
 
     bytes: int
     folders: dict[str, str] = field(default_factory=dict)
-    hides: dict[str, list[str]] = field(default_factory=dict)
+    hides: dict[str, dict[str, str]] = field(default_factory=dict)
     adopted: str | None = None
 
 
@@ -74,12 +76,18 @@ class Version:
     def partition(self) -> Column:
         return F.expr(self.partitioning).cast("bigint")
 
+    def follows_from(self, key: Collection[str]) -> bool:
+        """Whether these columns alone decide a row's partition."""
+        columns = {column["name"] for column in json.loads(self.schema)["fields"]}
+        return columns.intersection(re.findall(r"\w+", self.partitioning)) <= set(key)
+
 
 class Table:
     """The table at ``path``, which counts as empty until it is first written.
 
     ``partitioning`` is a SQL expression with a few integer values, such as a period; the first write fixes it
     for the life of the table. Files are sorted by ``order``, so that Parquet's statistics can skip them.
+    Lower ``merge_bytes`` for a table that is read whole as often as it is written.
     """
 
     def __init__(
@@ -89,12 +97,14 @@ class Table:
         schema: StructType | str,
         partitioning: str = UNPARTITIONED,
         order: Sequence[str] = (),
+        merge_bytes: int = MERGE_BYTES,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._root = Location(spark, path)
         self._layout = (self.schema.json(), partitioning)
         self._order = order
+        self._merge_bytes = merge_bytes
         self._last_seen = 0
         self._claims: dict[int, Claim] = {}
 
@@ -135,7 +145,7 @@ class Table:
         with self.exclusive():
             kept = (self.version(number) for number in range(self._latest_number(), 0, -1)[: max(keep_versions, 1)])
             layers = [layer for version in kept for layer in version.layers]
-            folders = (chain(layer.folders.values(), *layer.hides.values()) for layer in layers)
+            folders = (parts.values() for layer in layers for parts in (layer.folders, *layer.hides.values()))
             live = {folder.partition("/")[0] for folder in chain(*folders)}
             return [str(self._root / name) for name in self._root.names("write-*") if name not in live]
 
@@ -170,14 +180,14 @@ class Table:
         with self._next_version() as version:
             size, folders = self._write(rows, version)
             if folders:
-                version.layers.append(Layer(size, folders, {",".join(key): list(folders.values())} if key else {}))
+                version.layers.append(Layer(size, folders, {",".join(key): folders} if key else {}))
         return self._scan(folders.values())
 
     def replace(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """Swap the stored rows that match one of ``keys`` for ``rows``, and return those as written."""
         with self._next_version() as version:
             (size, folders), hides = side_by_side(
-                self.spark, partial(self._write, rows, version), partial(self._write_keys, [keys])
+                self.spark, partial(self._write, rows, version), partial(self._write_keys, [keys], version)
             )
             version.layers.append(Layer(size, folders, hides))
         return self._scan(folders.values())
@@ -219,24 +229,26 @@ class Table:
             if layer.adopted:
                 rows = self.scan([layer.adopted])
                 return rows if partitions is None else rows.where(version.partition.isin(list(partitions)))
-            wanted = (part for part in layer.folders if partitions is None or int(part) in partitions)
-            return self._scan([layer.folders[part] for part in wanted])
+            return self._scan(_within(layer.folders, partitions))
 
         stacked = [rows_of(layer).withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, stacked or [self.scan([])])
-        for hidden in self._hidden_keys(layers):
+        for hidden in self._hidden_keys(layers, version, partitions):
             key = hidden.columns[:-1]
             marks = hidden.toDF(*(f"_hidden_{name}" for name in key), "_hidden_below")
             matches = [F.col(name).eqNullSafe(F.col(f"_hidden_{name}")) for name in key]
             rows = rows.join(marks, [*matches, F.col("_layer") < F.col("_hidden_below")], "left_anti")
         return rows.drop("_layer")
 
-    def _hidden_keys(self, layers: list[Layer]) -> list[DataFrame]:
+    def _hidden_keys(
+        self, layers: list[Layer], version: Version, partitions: Collection[int] | None = None
+    ) -> list[DataFrame]:
         """For each choice of key columns: the keys that these layers hide, and the ``_layer`` that hides each."""
         by_key: dict[str, list[DataFrame]] = {}
         for place, layer in enumerate(layers):
             for key, folders in layer.hides.items():
-                keys = self._scan(folders, key.split(","))
+                columns = key.split(",")
+                keys = self._scan(_within(folders, partitions if version.follows_from(columns) else None), columns)
                 by_key.setdefault(key, []).append(keys.withColumn("_layer", F.lit(place)))
         return [reduce(DataFrame.union, parts) for parts in by_key.values()]
 
@@ -245,7 +257,7 @@ class Table:
         with self.exclusive() as claim:
             version = self.version()
             yield version
-            if (first := _first_to_merge(version.layers)) < len(version.layers) - 1:
+            if (first := _first_to_merge(version.layers, self._merge_bytes)) < len(version.layers) - 1:
                 self._merge_from(first, version)
             claim.verify()
             self._publish(version)
@@ -253,20 +265,23 @@ class Table:
     def _merge_from(self, first: int, version: Version) -> None:
         merged = version.layers[first:]
         rows = self._visible(merged, version).withColumn(_PART, version.partition)
-        hides = self._write_keys([keys.drop("_layer").distinct() for keys in self._hidden_keys(merged) if first])
+        still_hidden = self._hidden_keys(merged, version) if first else []
+        hides = self._write_keys([keys.drop("_layer").distinct() for keys in still_hidden], version)
         version.layers[first:] = [Layer(*self._write(in_ranges(rows, [_PART, *self._order]), version), hides)]
 
-    def _write(self, rows: DataFrame, version: Version) -> tuple[int, dict[str, str]]:
+    def _write(self, rows: DataFrame, version: Version, key: Sequence[str] = ()) -> tuple[int, dict[str, str]]:
+        """Write whole rows or only their ``key`` to a new folder; return its size and its partitions' folders."""
         name = f"write-{uuid.uuid4().hex}"
-        parted = rows.select(*self.schema.names, version.partition.alias(_PART))
-        parted.sortWithinPartitions(_PART, *self._order).write.partitionBy(_PART).parquet(str(self._root / name))
+        parted = rows.select(*key or self.schema.names, version.partition.alias(_PART))
+        parted.sortWithinPartitions(_PART, *key or self._order).write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
         return (self._root / name).size(), {folder.removeprefix(f"{_PART}="): f"{name}/{folder}" for folder in folders}
 
-    def _write_keys(self, key_tables: list[DataFrame]) -> dict[str, list[str]]:
-        hides = {",".join(keys.columns): [f"write-{uuid.uuid4().hex}"] for keys in key_tables}
-        for keys, (name,) in zip(key_tables, hides.values()):
-            keys.write.parquet(str(self._root / name))
+    def _write_keys(self, key_tables: list[DataFrame], version: Version) -> dict[str, dict[str, str]]:
+        hides = {}
+        for keys in key_tables:
+            layout = version if version.follows_from(keys.columns) else Version(version.schema, UNPARTITIONED)
+            hides[",".join(keys.columns)] = self._write(keys, layout, keys.columns)[1]
         return hides
 
     def _publish(self, version: Version) -> None:
@@ -288,14 +303,18 @@ class Table:
         return self._root / "_versions" / f"{number:012d}.json"
 
 
-def _first_to_merge(layers: list[Layer]) -> int:
+def _within(folders: dict[str, str], partitions: Collection[int] | None) -> list[str]:
+    return [folder for part, folder in folders.items() if partitions is None or int(part) in partitions]
+
+
+def _first_to_merge(layers: list[Layer], merge_bytes: int) -> int:
     """Where the run of newest layers starts that is to become one; the last place if none is.
 
     An older layer joins the run only if the run is half its size, so a row is rewritten a logarithmic number
     of times in the life of a table, and small changes never rewrite a large layer.
     """
     sizes, first = [layer.bytes for layer in layers], len(layers) - 1
-    if len(layers) > MAX_LAYERS or (layers and layers[-1].hides and sizes[-1] > _LARGE_LAYER_BYTES):
+    if len(layers) > MAX_LAYERS or (layers and layers[-1].hides and sizes[-1] > merge_bytes):
         while first >= MAX_LAYERS or (first and sizes[first - 1] <= 2 * sum(sizes[first:])):
             first -= 1
     return first

@@ -49,7 +49,7 @@ def follow_archive(
     feeds the same store.
     """
     spark, parked = store.spark, f"{progress.folder}/responses"
-    winners = Table(spark, f"{progress.folder}/winners", _WINNERS, order=["city_slug"])
+    winners = Table(spark, f"{progress.folder}/winners", _WINNERS, order=["city_slug"], merge_bytes=0)
     original = _starting_version(store, progress)
     # In a stream this is the time of the batch, which a repeat of that batch keeps.
     stamped = responses.withColumn("arrival", F.unix_millis(F.current_timestamp()))

@@ -1,6 +1,8 @@
 """Watching the current feed: latest conditions, broken records and outages."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+import sys
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -80,19 +82,19 @@ def follow_outages(
     """Keep each city's outages: its runs of failed polls that follow each other within ``max_gap_minutes``.
 
     A batch merges its new failures with the runs next to them in time, and no others; a late failure may join
-    two. A working table has all runs, also those that are still too short to count.
+    two. A working table has all runs by the day of their end, also those that are still too short to count.
     """
     max_gap = max_gap_minutes * MINUTE
-    runs = outage_table(result.spark, f"{progress.folder}/runs")
+    runs = Table(result.spark, f"{progress.folder}/runs", result.schema, "unix_date(date(end_at))")
 
     def apply(failures: DataFrame, number: int) -> None:
         with materialized(_in_slots(failures, max_gap), result.spark) as slots:
             # Every batch commits to the working table once, and last. So this is a repeat of a finished batch.
             if runs.version().number > number:
                 return
-            nearby = _near(runs.read(), slots, max_gap_minutes)
+            nearby = _near(runs, slots, max_gap_minutes)
             with materialized(_joined(slots.unionByName(nearby), max_gap)) as merged:
-                replaced = merged.select("city", F.explode("parts").alias("start_at"))
+                replaced = merged.select("city", F.explode("parts").alias("end_at"))
                 result.replace(replaced, merged.where(F.col("failures") >= min_failures))
                 runs.replace(replaced, merged)
 
@@ -107,22 +109,18 @@ def _in_slots(failures: DataFrame, max_gap: int) -> DataFrame:
     return slots.agg(*ends, F.count("*").alias("failures")).drop("slot")
 
 
-def _near(runs: DataFrame, slots: DataFrame, max_gap_minutes: int) -> DataFrame:
-    """The runs within reach of their city's new slots. The reach of all is looked up now, so a scan can use it."""
+def _near(runs: Table, slots: DataFrame, max_gap_minutes: int) -> DataFrame:
+    """The runs within reach of their city's new slots. Those that ended on an earlier day are not read."""
     gap = F.make_dt_interval(mins=F.lit(max_gap_minutes))
-    reach = (F.min("start_at") - gap).alias("since"), (F.max("end_at") + gap).alias("until")
-    ends = slots.agg(*(end.cast("string") for end in reach)).first()
-    since, until = (F.lit(end).cast("timestamp_ntz") for end in ends)
-
-    def overlaps(first: Column, last: Column) -> Column:
-        return (F.col("end_at") >= first) & (F.col("start_at") <= last)
-
-    candidates = runs.where(overlaps(since, until)).join(slots.groupBy("city").agg(*reach), "city")
-    return candidates.where(overlaps(F.col("since"), F.col("until"))).select(*runs.columns)
+    since, until = F.min("start_at") - gap, F.max("end_at") + gap
+    [first_day] = slots.agg(F.unix_date(since.cast("date"))).first()
+    recent = runs.read([] if first_day is None else range(first_day, sys.maxsize))
+    candidates = recent.join(slots.groupBy("city").agg(since.alias("since"), until.alias("until")), "city")
+    return candidates.where("end_at >= since AND start_at <= until").select(*recent.columns)
 
 
 def _joined(runs: DataFrame, max_gap: int) -> DataFrame:
-    """Runs that overlap or follow each other closely as one, with the starts of the ``parts`` that it replaces."""
+    """Runs that overlap or follow each other closely as one, with the ends of the ``parts`` that it replaces."""
     clock = Window.partitionBy("city").orderBy("start_at")
     reached = F.max(micros("end_at")).over(clock.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -133,6 +131,6 @@ def _joined(runs: DataFrame, max_gap: int) -> DataFrame:
             F.min("start_at").alias("start_at"),
             F.max("end_at").alias("end_at"),
             F.sum("failures").alias("failures"),
-            F.collect_set("start_at").alias("parts"),
+            F.collect_set("end_at").alias("parts"),
         )
     )
