@@ -9,7 +9,7 @@ from skyledger.functions.geo import site_of, valid_coordinates, valid_latitude
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, floor_to, pearson
 from skyledger.operators.nearest import nearest_vectors
-from skyledger.operators.skew import salted_join, splittable_join
+from skyledger.operators.skew import salted_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
 from skyledger.schemas import COORDINATES
 from skyledger.session import shuffle_partitions
@@ -46,7 +46,7 @@ def urban_areas(cities: DataFrame, link_km: float = 20.0) -> DataFrame:
     """Each city's ``area``: all cities that hops of at most ``link_km`` lead to, named by the first of them."""
     members = materialize(linked_groups(located(cities), link_km))
     areas = members.groupBy("group").agg(F.min("name").alias("area"), F.count("*").alias("area_size"))
-    return splittable_join(members, areas, ["group"]).select(F.col("name").alias("city"), "area", "area_size")
+    return salted_join(members, areas, ["group"]).select(F.col("name").alias("city"), "area", "area_size")
 
 
 def agreement(cities: DataFrame, history: DataFrame, radius_km: float = 50.0, min_days: int = 30) -> DataFrame:

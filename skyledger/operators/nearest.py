@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.numbers import NOISE
 from skyledger.operators.rows import top_per_key
-from skyledger.operators.skew import every_tile, own_tile, splittable_join, tile_counts
+from skyledger.operators.skew import every_tile, own_tile, salted_join, tile_counts
 from skyledger.session import shuffle_partitions
 from skyledger.storage.scratch import materialize
 
@@ -104,7 +104,8 @@ def nearest_vectors(items: DataFrame, k: int, cell_rows: int = CELL_ROWS, ties:
         F.sort_array(F.collect_list(F.struct("place", "name", "distance"))).alias("best")
     )
     others = F.slice(F.filter("best", lambda entry: entry["name"] != F.col("name")), 1, k)
-    listed = splittable_join(items, lists, ["position"]).select("name", F.posexplode(others).alias("index", "entry"))
+    listed = salted_join(items, lists, ["position"], spread_by=["name"])
+    listed = listed.select("name", F.posexplode(others).alias("index", "entry"))
     places = listed.select("name", F.col("index") + 1, "entry.name", "entry.distance")
     return places.toDF("name", "place", "neighbour", "distance")
 

@@ -12,14 +12,14 @@ RANK_DECIMALS = 6
 _BANDS_PER_E_FOLD = 1024
 
 
-def with_ids(rows: DataFrame, name: str, order: Sequence[str], after: int = 0) -> DataFrame:
+def with_ids(rows: DataFrame, name: str, order: Sequence[str], after: int = 0, tasks: int | None = None) -> DataFrame:
     """Number the rows ``after + 1``, ``after + 2``, ... in ``order``, whatever their partitioning.
 
     The rows are sorted in parallel ranges and written once, which pins each to a position in its range.
-    Only the size of each range is collected.
+    Only the size of each range is collected. Without a number of ``tasks``, Spark merges ranges of few bytes.
     """
     ranges = materialize(
-        in_ranges(rows, order)
+        in_ranges(rows, order, tasks)
         .sortWithinPartitions(*order)
         .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
     )

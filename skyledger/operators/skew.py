@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.operators.rows import with_computed
 from skyledger.session import shuffle_partitions
 from skyledger.storage.scratch import materialize
 
@@ -28,7 +27,7 @@ def salted_join(
     spread_by: Sequence[str] = (),
     stand_in: DataFrame | None = None,
 ) -> DataFrame:
-    """An inner or left join in which no key of ``rows`` brings one task more than a fair share of them.
+    """An inner, left, semi or anti join in which no key brings one task more than a fair share of ``rows``.
 
     A ``lookup`` within the session's broadcast threshold needs no shuffle at all. For a larger one, the keys of
     ``rows`` are counted first, in a fixed number of hash slots; if they are costly to compute, give a
@@ -56,18 +55,39 @@ def salted_join(
     else:
         in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns))
         dealt = in_fixed_order.withColumn("_salt", F.pmod(F.monotonically_increasing_id(), salts))
+    # Copies compress so well that Spark, judging by bytes, would put them back into few tasks.
+    dealt = dealt.repartition(tasks, *key, "_salt")
     return dealt.join(lookup.withColumn("_salt", every_tile(salts)), [*key, "_salt"], how).drop("_salt")
 
 
-def in_tile_pairs(members: DataFrame, key: Sequence[str], identity: str, tile_rows: int) -> DataFrame:
+def in_tile_pairs(
+    members: DataFrame, key: Sequence[str], identity: str, tile_rows: int, clique: str | None = None
+) -> DataFrame:
     """The members of each key in bounded groups, so that every two of them still meet in one.
 
     A key with more than ``tile_rows`` members is cut into tiles, and each member is repeated for every pair
     ``low_tile`` <= ``high_tile`` that its own ``tile`` is part of. Other keys have the one pair (0, 0).
+
+    Members with the same non-null ``clique`` need not meet. A crowded key's largest clique gets tiles of its
+    own, which are paired only with the others, so its cost grows with its size and not with the square.
     """
-    crowded = materialize(tile_counts(members, key, tile_rows, "_tiles").where(F.col("_tiles") > 1))
-    sized = salted_join(members, crowded, key, "left", [identity]).fillna({"_tiles": 1})
-    paired = sized.withColumn("tile", own_tile(identity, "_tiles")).withColumn("_other", every_tile("_tiles"))
+    label = (F.col(clique) if clique else F.lit(None)).cast("bigint")
+    sizes = members.groupBy(*key, label.alias("label")).count().groupBy(*key).agg(
+        F.sum("count").alias("size"),
+        F.max(F.when(F.col("label").isNotNull(), F.struct("count", "label"))).alias("largest"),
+    )
+    inside = F.zeroifnull("largest.count")
+    crowded = sizes.where(F.col("size") > tile_rows).select(
+        *key,
+        F.col("largest.label").alias("_clique"),
+        F.ceil(inside / tile_rows).alias("_clique_tiles"),
+        F.ceil((F.col("size") - inside) / tile_rows).alias("_tiles"),
+    )
+    sized = salted_join(members, materialize(crowded), key, "left", [identity])
+    in_clique, tiles = label == F.col("_clique"), F.coalesce("_tiles", F.lit(1))
+    tile = F.when(in_clique, tiles + own_tile(identity, "_clique_tiles")).otherwise(own_tile(identity, tiles))
+    partners = F.when(in_clique, tiles).otherwise(tiles + F.zeroifnull("_clique_tiles"))
+    paired = sized.where(partners > 0).withColumn("tile", tile).withColumn("_other", every_tile(partners))
     return paired.select(
         *members.columns,
         "tile",
@@ -76,20 +96,6 @@ def in_tile_pairs(members: DataFrame, key: Sequence[str], identity: str, tile_ro
     )
 
 
-def splittable_join(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
-    """A join in which adaptive execution is free to split a hot key of ``rows`` over many tasks.
-
-    Spark gives up on that if ``lookup`` is already partitioned by the key, as an aggregate of ``rows`` is,
-    or if a later step would reuse the join's partitioning. Recomputing the key on both sides of the join
-    makes it forget either partitioning.
-    """
-
-    def unpartitioned(frame: DataFrame) -> DataFrame:
-        return with_computed(frame, **{name: F.col(name) for name in key})
-
-    return unpartitioned(rows.join(unpartitioned(lookup), list(key), how))
-
-
 def tiled_join(
     probes: DataFrame, members: DataFrame, key: Sequence[str], identity: str, tile_rows: int = 1024
 ) -> DataFrame:
@@ -97,9 +103,9 @@ def tiled_join(
 
     Adaptive execution only sees the size of a join's input. This also spreads a key whose output is large.
     """
-    counts = tile_counts(members, key, tile_rows, "_tiles").hint("merge")
-    placed = splittable_join(members, counts, key).withColumn("_tile", own_tile(identity, "_tiles"))
-    copied = splittable_join(probes, counts, key).withColumn("_tile", every_tile("_tiles"))
+    counts = tile_counts(members, key, tile_rows, "_tiles")
+    placed = salted_join(members, counts, key, "inner", [identity]).withColumn("_tile", own_tile(identity, "_tiles"))
+    copied = salted_join(probes, counts, key).withColumn("_tile", every_tile("_tiles"))
     return copied.drop("_tiles").join(placed.drop("_tiles").hint("merge"), [*key, "_tile"]).drop("_tile")
 
 
@@ -108,7 +114,7 @@ def tile_counts(rows: DataFrame, key: Sequence[str], tile_rows: int, name: str)
     return rows.groupBy(*key).agg(F.ceil(F.count("*") / tile_rows).alias(name))
 
 
-def own_tile(identity: Column | str, tiles: str) -> Column:
+def own_tile(identity: Column | str, tiles: Column | str) -> Column:
     """The one tile that a row belongs to. It follows from a hash, so a retried task chooses the same."""
     return F.pmod(F.xxhash64(identity), tiles)
 

@@ -17,7 +17,7 @@ from skyledger.functions.arrays import record
 from skyledger.functions.geo import EARTH_RADIUS_KM, arc_km, cartesian, chord_km, distance_km
 from skyledger.operators.components import connected_components
 from skyledger.operators.nearest import CELL_ROWS, Ties, nearest_vectors
-from skyledger.operators.skew import splittable_join, tiled_join
+from skyledger.operators.skew import salted_join, tiled_join
 from skyledger.storage.scratch import materialize
 
 AXES = ("x", "y", "z")
@@ -79,7 +79,7 @@ def linked_groups(places: DataFrame, radius_km: float, direct_pairs: int = _DIRE
     points = _with_axes(places)
     sites = materialize(points.select(*AXES).distinct())
     labels = connected_components(_linked_cells(sites, width, reach, direct_pairs))
-    located = splittable_join(points.select("name", _cell(width)), labels.toDF("cell", "group"), ["cell"], "left")
+    located = salted_join(points.select("name", _cell(width)), labels.toDF("cell", "group"), ["cell"], "left")
     return located.select("name", F.coalesce("group", "cell").alias("group"))
 
 

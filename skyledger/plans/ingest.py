@@ -11,7 +11,7 @@ from skyledger.concurrency import side_by_side
 from skyledger.functions.names import slug_of
 from skyledger.operators.date_sets import date_block, date_mask
 from skyledger.operators.rows import first_per_key, in_date_range, last_per_key
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join
 from skyledger.plans.observations import dated
 from skyledger.plans.report import StageReport, current_report, history_report
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS
@@ -144,7 +144,7 @@ def replace_histories(store: Table, slugs: DataFrame, rows: DataFrame, keep_curr
         readings = store.read().where((F.col("source") == CURRENT_SOURCE) & F.col("obs_date").isNotNull())
         at_stake = readings.join(slugs, "city_slug", "left_semi")
         loaded_days = rows.select(*DAY_KEY).distinct()
-        rows = rows.unionByName(splittable_join(at_stake, loaded_days, DAY_KEY, "left_anti"))
+        rows = rows.unionByName(salted_join(at_stake, loaded_days, DAY_KEY, "left_anti"))
     return store.replace(slugs, rows).where(F.col("source") == ARCHIVE_SOURCE)
 
 
@@ -164,4 +164,4 @@ def _points(accepted: DataFrame, loads: DataFrame, feed: str) -> DataFrame:
     provenance = ("city", *COORDINATES, *LOAD_ORDER)
     chosen = loads.select("city_slug", F.col(feed).alias("request_id"))
     series = accepted.where(F.col("feed") == feed).select("request_id", *provenance, *SERIES_COLUMNS)
-    return unnest(once_each(splittable_join(series, chosen, ["request_id"])), feed, "city_slug", *provenance)
+    return unnest(once_each(salted_join(series, chosen, ["request_id"])), feed, "city_slug", *provenance)

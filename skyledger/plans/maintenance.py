@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
 from skyledger.operators.rows import last_per_key, top_per_key
-from skyledger.operators.skew import salted_join, splittable_join
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS, MEASURES, TABLES
 from skyledger.sources.history_csv import export_lines, history_lines, parse_lines
 from skyledger.sources.readings import LOAD_ORDER
@@ -63,7 +63,7 @@ def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
         before = store.read().select(*key)
         newest = last_per_key(incoming.withColumn("city_slug", slug_of("city")), key, LOAD_ORDER)
         keys = store.upsert(newest, key).select(*key)
-        occupied = splittable_join(before, keys, key, "left_semi").distinct()
+        occupied = salted_join(before, keys, key, "left_semi").distinct()
         actions = keys.join(occupied.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
         return salted_join(stored_history(store), materialize(actions), key, "left").fillna({"action": "kept"})
 

@@ -16,6 +16,7 @@ from skyledger.operators.rows import stacked, with_computed
 from skyledger.operators.skew import salted_join
 from skyledger.plans.observations import usable, with_derived
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, FACT_MEASURES, MEASURES
+from skyledger.session import shuffle_partitions
 from skyledger.sources.star_csv import export_table, read_exported_table, staged_tables
 from skyledger.storage.files import Location
 from skyledger.storage.lease import Claim
@@ -130,7 +131,8 @@ def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame,
     located = salted_join(usable(observations), lookup, cities.drop("city_id").columns)
     keyed = located.join(F.broadcast(dates), "obs_date").withColumn("source_id", _source_id())
     order = ("city_id", "date_id", "source_id", *MEASURES, "city_slug")
-    return with_derived(with_ids(keyed.select(*order), "id", order, after)).select(*FACT_COLUMNS)
+    numbered = with_ids(keyed.select(*order), "id", order, after, shuffle_partitions(observations.sparkSession))
+    return with_derived(numbered).select(*FACT_COLUMNS)
 
 
 def _source_id() -> Column:

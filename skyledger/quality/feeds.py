@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.numbers import varies
 from skyledger.functions.times import day_of, year_and_month
 from skyledger.operators.rows import without_nan
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join
 from skyledger.schemas import HOURLY_MEASURES
 from skyledger.sources.archive import check_archive
 from skyledger.sources.current import check_current
@@ -73,7 +73,7 @@ def revisions(hourly: DataFrame) -> DataFrame:
     loads = Window.partitionBy("obs_ts", "city").orderBy(*LOAD_ORDER)
     day, dated = ["city", "obs_date"], hourly.withColumn("obs_date", day_of("obs_ts"))
     refetched = dated.groupBy(*day).agg(varies("load_id").alias("refetched")).where("refetched").select(*day)
-    versions = without_nan(splittable_join(dated, materialize(refetched), day, "left_semi")).drop("obs_date").distinct()
+    versions = without_nan(salted_join(dated, materialize(refetched), day, "left_semi")).drop("obs_date").distinct()
     pairs = versions.withColumns(
         {f"old_{name}": F.lag(name).over(loads) for name in ("load_id", *HOURLY_MEASURES)}
     ).where(F.col("old_load_id").isNotNull())

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.names import slug_of
 from skyledger.functions.numbers import denoised, present
 from skyledger.operators.date_sets import date_block, date_mask, date_runs, days_spanned
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join
 from skyledger.plans.observations import dated
 from skyledger.schemas import ARCHIVE_END, ARCHIVE_SOURCE, ARCHIVE_START, DAY_KEY
 
@@ -35,7 +35,7 @@ def missing_ranges(
         F.date_sub("start_date", 1).alias("hole_end"),
     )
     ranges = holes.toDF("city_slug", "start_date", "end_date").withColumn("days", days_spanned())
-    return splittable_join(slugs, ranges.where(F.col("days") > 0), ["city_slug"]).drop("city_slug")
+    return salted_join(slugs, ranges.where(F.col("days") > 0), ["city_slug"]).drop("city_slug")
 
 
 def interpolated(history: DataFrame, max_gap_days: int = 7) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.geo import valid_coordinates
 from skyledger.functions.names import file_name_of, slug_of, star_name
-from skyledger.operators.skew import splittable_join
+from skyledger.operators.skew import salted_join
 
 
 def audit(cities: DataFrame, history: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def audit(cities: DataFrame, history: DataFrame) -> DataFrame:
     sharers = slugged.groupBy("city_slug").agg(F.count("*").alias("names_on_file"))
     stored = history.select("city_slug").distinct().withColumn("stored", F.lit(True))
     return (
-        splittable_join(slugged, sharers.join(stored, "city_slug", "left"), ["city_slug"])
+        salted_join(slugged, sharers.join(stored, "city_slug", "left"), ["city_slug"])
         .withColumn("file_name", file_name_of("city_slug"))
         .withColumn("star_name", star_name("file_name"))
         .select(

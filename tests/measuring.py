@@ -37,10 +37,16 @@ class Activity:
     def rows_written(self) -> int:
         return sum(task["Output Metrics"]["Records Written"] for tasks in self.tasks.values() for task in tasks)
 
+    @property
+    def rows_shuffled(self) -> int:
+        return sum(self._shuffle_reads())
+
     @property
     def most_rows_shuffled_to_a_task(self) -> int:
-        reads = (task["Shuffle Read Metrics"] for tasks in self.tasks.values() for task in tasks)
-        return max(read["Total Records Read"] for read in reads)
+        return max(self._shuffle_reads())
+
+    def _shuffle_reads(self) -> list[int]:
+        return [task["Shuffle Read Metrics"]["Total Records Read"] for tasks in self.tasks.values() for task in tasks]
 
 
 class EventReader:

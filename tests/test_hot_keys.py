@@ -23,7 +23,6 @@ def like_a_large_cluster(spark):
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": -1,
         "spark.sql.shuffle.partitions": 24,
-        "spark.sql.adaptive.coalescePartitions.enabled": False,
         "spark.sql.adaptive.skewJoin.enabled": False,
     }
     with changed_settings(spark, settings):
@@ -50,7 +49,9 @@ def test_the_star_spreads_a_mass_of_copies(spark, history):
 def test_alerts_spread_a_much_polled_city(spark, history):
     records = materialize(monthly_records(history))
     readings = history.withColumns({"fetched_at": F.lit(NOON), "temp_max": F.lit(6.0)})
-    with measured(spark) as activity:
+    # The alerts of this small table are under a megabyte, which Spark would rightly leave to one task.
+    finely = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}
+    with changed_settings(spark, finely), measured(spark) as activity:
         assert record_breakers(readings, records).where("city_slug LIKE '%0'").count() > HOT_ROWS
     assert activity.most_rows_shuffled_to_a_task < 0.5 * HOT_ROWS
 
@@ -68,3 +69,11 @@ def test_every_two_members_of_a_key_meet_in_a_bounded_tile_pair(spark):
     groups = tiles.groupBy("key", "low_tile", "high_tile").agg(F.collect_list("id")).collect()
     assert max(len(group[-1]) for group in groups) < 60
     assert len({(a, b) for *_, ids in groups for a in ids for b in ids}) == 10**2 + 10**2 + 100**2
+
+
+def test_a_clique_meets_all_others_without_being_paired_with_itself(spark):
+    members = spark.range(400).selectExpr("id", "id >= 300 AS key", "if(id >= 10, 1, NULL) AS clique")
+    tiles = in_tile_pairs(members, ["key"], "id", 20, "clique")
+    groups = [ids for *_, ids in tiles.groupBy("key", "low_tile", "high_tile").agg(F.collect_list("id")).collect()]
+    assert all(set(range(10)) <= set(ids) for ids in groups)
+    assert sorted(member for ids in groups for member in ids if member >= 10) == list(range(10, 300))

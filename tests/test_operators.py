@@ -19,7 +19,7 @@ from skyledger.operators.date_sets import date_block, date_mask, date_runs
 from skyledger.operators.nearest import nearest_vectors
 from skyledger.operators.numbering import with_ids, with_ranks
 from skyledger.operators.rows import in_ranges
-from skyledger.operators.skew import splittable_join, tiled_join
+from skyledger.operators.skew import salted_join, tiled_join
 from skyledger.operators.spatial import linked_groups, nearest_places, pairs_within
 from tests.building import city, frame
 from tests.comparing import assert_same_rows
@@ -99,6 +99,7 @@ def test_tiled_join_equals_a_plain_join(spark):
 def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
     session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     for setting in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
         session.conf.set(f"spark.sql.adaptive.{setting}", "10k")
@@ -111,7 +112,7 @@ def test_a_hot_key_is_split_even_when_joined_to_its_own_aggregate(spark):
 
     counts = rows.groupBy("key").count()
     assert fullest_task(rows.join(counts, "key")) > 70_000
-    assert fullest_task(splittable_join(rows, counts, ["key"])) < 20_000
+    assert fullest_task(salted_join(rows, counts, ["key"])) < 20_000
 
 
 def test_components_of_a_long_chain_a_hub_and_random_edges(spark):
