@@ -59,20 +59,30 @@ def decompose(
     return map_batches(contents(docs, id_column, text_column), cut, _PIECES)
 
 
-def in_buckets(pieces: DataFrame, seed: int = 0) -> DataFrame:
-    """Add each piece's ``bucket`` (the exponent of its length), ``sequence_id`` and ``offset`` (always 0).
+def in_buckets(pieces: DataFrame) -> DataFrame:
+    """Make each piece a sequence: add its ``bucket`` (the exponent of its length), ``sequence_id`` and ``offset``.
 
-    Sequence ids run from 0 without gaps: bucket after bucket, and in a seeded random order within each, so a
-    run of ids is a shuffled batch of equal lengths. They do not depend on the partitioning. A bucket is sorted
-    in parallel ranges, as the one of full-length pieces can hold most of the corpus.
+    The offset is always 0. The ids are unique but have gaps, and no piece is moved for them.
     """
-    drawn = pieces.withColumns(
-        {"bucket": F.bit_count(F.col("length") - 1), "_draw": F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens")}
+    return pieces.withColumns(
+        {
+            "bucket": F.bit_count(F.col("length") - 1),
+            "sequence_id": F.monotonically_increasing_id(),
+            "offset": F.lit(0).cast("bigint"),
+        }
     )
-    numbered = with_ids(materialize(drawn), "sequence_id", ["bucket", "_draw"], after=-1)
-    return numbered.drop("_draw").withColumn("offset", F.lit(0).cast("bigint"))
+
+
+def in_training_order(sequences: DataFrame, seed: int = 0) -> DataFrame:
+    """Number the sequences afresh from 0: bucket after bucket, and in a seeded random order within each.
+
+    A run of ids is then a shuffled batch of equal lengths, whatever the partitioning was. A bucket is sorted
+    in parallel ranges, as the one of full-length pieces can hold most of the corpus.
+    """
+    drawn = sequences.withColumn("_draw", F.xxhash64(F.lit(seed), "doc_id", "start", "doc_tokens")).drop("sequence_id")
+    return with_ids(materialize(drawn), "sequence_id", ["bucket", "_draw"], after=-1).select(*sequences.columns)
 
 
 def write_buckets(sequences: DataFrame, path: str) -> None:
-    """Write the result of ``in_buckets`` as Parquet, with a folder for each bucket."""
+    """Write sequences as Parquet, with a folder for each bucket."""
     sequences.write.partitionBy("bucket").parquet(path)

@@ -8,6 +8,7 @@ from skyledger.llm.corpus import word_count
 from skyledger.llm.embedding_dedup import find_similar_vectors
 from skyledger.llm.exact_dedup import find_copies
 from skyledger.llm.html_extraction import extract_main_text
+from skyledger.llm.length_buckets import in_training_order
 from skyledger.llm.license_scan import scan_licenses
 from skyledger.llm.license_templates import BASE_PHRASES
 from skyledger.llm.recipe import read_corpus_table
@@ -25,8 +26,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document as sequences whose lengths are powers of two."""
-    return recipe.pack(spread(_texts(spark, data_dir)))
+    """Every document as sequences whose lengths are powers of two, in the order of training and without their ids."""
+    return in_training_order(recipe.pack(spread(_texts(spark, data_dir))).drop("ids"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -36,8 +36,8 @@ def mix_plan(docs: DataFrame, size: Column) -> DataFrame:
 
 
 def pack(docs: DataFrame) -> DataFrame:
-    """The layout of the documents as sequences of up to 1024 tokens, with a checksum in place of each piece's ids."""
-    pieces = decompose(docs, Vocabulary.from_file()).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return in_buckets(pieces).select(
-        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket"
+    """The documents as sequences of up to 1024 tokens, each with its ``ids`` and a checksum of them."""
+    sequences = in_buckets(decompose(docs, Vocabulary.from_file())).withColumn("ids_crc32", F.crc32("ids"))
+    return sequences.select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "bucket", "ids"
     )

@@ -27,6 +27,7 @@ def test_each_stage_catches_its_own_cases_and_keeps_the_columns(spark, sample_di
     assert dissimilar <= distinct <= clean and len(dissimilar) > 0.9 * len(rows)
     assert mixed.keys() <= dissimilar.keys() and set(mixed.values()) == {1, 2}
     assert Counter(row.doc_id for row in docs.where("start = 0").collect()) == mixed
+    assert docs.where("length(ids) = 4 * length").select("sequence_id").distinct().count() == docs.count()
 
 
 def test_an_empty_corpus_gives_no_sequences(spark, sample_dir, tmp_path):

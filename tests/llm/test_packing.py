@@ -10,7 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skyledger.llm import queries
-from skyledger.llm.length_buckets import binary_pieces, decompose, in_buckets, write_buckets
+from skyledger.llm.length_buckets import binary_pieces, decompose, in_buckets, in_training_order, write_buckets
 from skyledger.llm.token_shards import Shard, best_fit_decreasing, read_segments, write_shards
 from skyledger.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpora import ODD_ROWS, documents, prose, sample_rows
@@ -60,17 +60,18 @@ def test_pieces_follow_the_binary_digits_of_the_length():
 
 
 def test_odd_rows_are_decomposed_without_loss(spark, vocabulary, ids_of, tmp_path):
-    write_buckets(in_buckets(decompose(documents(spark, ODD_ROWS), vocabulary)), str(tmp_path / "buckets"))
+    sequences = in_buckets(decompose(documents(spark, ODD_ROWS), vocabulary))
+    write_buckets(in_training_order(sequences), str(tmp_path / "buckets"))
     pieces = spark.read.parquet(str(tmp_path / "buckets")).orderBy("sequence_id").collect()
     assert placed_ids(pieces) == expected_ids(ODD_ROWS, ids_of)
     assert [piece.sequence_id for piece in pieces] == list(range(len(pieces)))
     assert [piece.length for piece in pieces] == sorted(1 << piece.bucket for piece in pieces)
 
 
-def test_sequence_ids_do_not_depend_on_the_partitioning(spark, vocabulary):
+def test_the_training_order_does_not_depend_on_the_partitioning(spark, vocabulary):
     rows = [(number, prose(number * 7, number)) for number in range(40)]
-    one, many = (in_buckets(decompose(documents(spark, rows, count), vocabulary, 64)).collect() for count in (1, 5))
-    assert sorted(one) == sorted(many)
+    one, many = (in_buckets(decompose(documents(spark, rows, count), vocabulary, 64)) for count in (1, 5))
+    assert sorted(in_training_order(one).collect()) == sorted(in_training_order(many).collect())
 
 
 def test_a_length_that_is_no_power_of_two_is_refused(spark, vocabulary):
