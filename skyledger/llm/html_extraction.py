@@ -82,12 +82,12 @@ def _eligible_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
     furniture, article_header, in_article = {None: False}, {None: False}, {None: False}
     for element in elements:
         parent = element.parent
-        # A form around the whole page, or a wrapper called "has-sidebar", is no furniture.
+        # A form around the whole page, or a wrapper called "sidebar-layout", is no furniture.
         wraps_page = element in around_content and 2 * (chars[element.end] - chars[element.first]) > chars[-1]
         # An article within an article is how HTML marks up a reader's comment.
         suspect = element.suspect or (element.tag == "article" and in_article[parent])
         declared = element.furniture or (suspect and not wraps_page)
-        heads_article = element.tag == "header" and in_article[parent]
+        heads_article = in_article[parent] and (element.tag == "header" or "header" in element.names)
         furniture[element] = furniture[parent] or (declared and not heads_article)
         article_header[element] = article_header[parent] or heads_article
         in_article[element] = in_article[parent] or element.tag == "article"

@@ -38,7 +38,8 @@ _FURNITURE_WORDS = frozenset(
     "advertising sponsor sponsored promo comment comments reply replies discussion disqus".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_GENERATED_NAME = re.compile(r"[a-zA-Z0-9]*[0-9][a-zA-Z][a-zA-Z0-9]*|([a-zA-Z0-9]+)")
+# A name such as "has-sidebar" speaks of something else, and one such as "x3ad9" is a hash.
+_MISLEADING_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\w+|(?<![a-zA-Z0-9])[a-zA-Z]*[0-9]+[a-zA-Z][a-zA-Z0-9]*")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
@@ -163,7 +164,7 @@ class _LineReader(HTMLParser):
 
 
 def _names_furniture(tag: str, classes: str, identifier: str) -> bool:
-    # A heading's id repeats its words, and a name such as "x3ad9" is a hash.
+    # A heading's id only repeats its words.
     names = classes if tag in HEADINGS else f"{classes} {identifier}"
-    words = _NAME_WORDS.findall(" ".join(_GENERATED_NAME.findall(names)))
+    words = _NAME_WORDS.findall(_MISLEADING_NAME.sub(" ", names))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

@@ -31,8 +31,8 @@ LAYOUTS = {
     "flat": f"{MENU}<div><b>Buy</b> <i>now</i></div>{STORY}<div><span>©</span> <b>Us</b></div>{MENU}",
     "divs as paragraphs": f"{MENU}<div>{''.join(f'<div>{block}</div>' for block in BLOCKS)}</div><div>{ASIDE}</div>",
     "line breaks": f"{MENU}<div>{'<br> <br>'.join(BLOCKS)}</div><div>Imprint</div>",
-    "headline apart": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="text">{PARAGRAPHS}</div></div>',
-    "all in a form": f'<form><div class="has-sidebar"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></form>',
+    "headline apart": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="text with-ads">{PARAGRAPHS}</div></div>',
+    "all in a form": f'<form><div class="nav-layout"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></form>',
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1><p>Posted today</p></header>"
     + f'<div class="ad2">{ASIDE}</div><form><label>Mail</label></form><p hidden>{ASIDE}</p>'.join(
         f"<section><p>{block}</section>" for block in BLOCKS[1:]
