@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyledger.functions.arrays import record
 from skyledger.operators.numbering import with_ids
 from skyledger.storage.scratch import materialize
 
@@ -61,8 +62,8 @@ def plan_mix(
     slices = materialize(sized.groupBy(*slice_key).count())
     quotas = _quotas(slices, weights, budget_share, max_repeats, seed)
 
-    in_earlier_slices = F.sum("count").over(Window.partitionBy("source", "size").orderBy("slice")) - F.col("count")
-    shares = slices.join(quotas, ["source", "size"]).withColumn("quota", F.col("quota") - in_earlier_slices)
+    listed = F.sort_array(F.collect_list(F.struct("slice", "count"))).alias("slices")
+    shares = _slice_quotas(slices.groupBy("source", "size").agg(listed).join(quotas, ["source", "size"]))
     drawn = F.row_number().over(Window.partitionBy(*slice_key).orderBy("draw")) <= F.col("quota")
     copies = F.col("passes") + drawn.cast("bigint")
     return sized.join(shares, slice_key).select("doc", "size", "source_size", "target", copies.alias("copies"))
@@ -151,6 +152,23 @@ def _quotas(slices: DataFrame, weights: DataFrame, budget_share: float, max_repe
     return targets.mapInArrow(fit, "source string, source_size long, target double, passes long, size long, quota long")
 
 
+def _slice_quotas(groups: DataFrame) -> DataFrame:
+    """One row for each of a group's ``slices``, which use up its ``quota`` in their order."""
+
+    def use(cut: Column, bar: Column) -> Column:
+        """``cut`` ends as the first slice that is not taken whole, and the quota that is left for it."""
+        return (
+            F.when(cut["slice"] < bar["slice"], cut)
+            .when(cut["quota"] < bar["count"], cut.withField("slice", bar["slice"]))
+            .otherwise(cut.withField("quota", cut["quota"] - bar["count"]))
+        )
+
+    cut = F.aggregate("slices", record(slice=F.lit(1 << _SLICE_BITS).cast("bigint"), quota=F.col("quota")), use)
+    rows = groups.withColumn("cut", cut).select("*", F.inline("slices"))
+    place = F.col("slice") - F.col("cut.slice")
+    return rows.withColumn("quota", F.when(place < 0, F.col("count")).when(place == 0, F.col("cut.quota")).otherwise(0))
+
+
 def _target(sources: DataFrame, budget_share: float, max_repeats: int) -> Column:
     """Raise the size given per unit of weight until the budget is spent or every source is at its limit."""
     limit, weight = (F.col("source_size") * max_repeats).cast("double"), F.col("weight")
