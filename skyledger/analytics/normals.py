@@ -3,11 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyledger.analytics.series import days_with, timeline
+from skyledger.analytics.series import days_with, span_total, timeline
 from skyledger.functions.arrays import array_sum, bind, record
 from skyledger.functions.numbers import NOISE, denoised
 from skyledger.schemas import DAY_KEY
 
+# No temperature comes near this, but some fill values are far beyond it.
+_ORDINARY_MAGNITUDE = 1e3
+
 
 def monthly_normals(history: DataFrame) -> DataFrame:
     """Each city's typical temperatures by calendar month. A group has at most 31 days for each year."""
@@ -47,16 +50,13 @@ def daily_anomalies(history: DataFrame, min_peers: int = 30) -> DataFrame:
 
 
 def rolling_means(history: DataFrame) -> DataFrame:
-    """Each day's mean temperature over the past 7, 30 and 365 calendar days, and its spread over 30.
-
-    Every span is added up afresh. In a running total, one huge fill value would drown all later days.
-    """
-    week, month, year = (timeline().rangeBetween(1 - length, 0) for length in (7, 30, 365))
+    """Each day's mean temperature over the past 7, 30 and 365 calendar days, and its spread over 30."""
+    week, month = (timeline().rangeBetween(1 - length, 0) for length in (7, 30))
     rolled = days_with(history, "temp").select(
         *DAY_KEY,
         F.avg("temp").over(week).alias("mean_7"),
         F.avg("temp").over(month).alias("mean_30"),
-        F.avg("temp").over(year).alias("mean_365"),
+        _long_mean(F.col("temp"), 365).alias("mean_365"),
         F.count("*").over(month).alias("days_30"),
         F.stddev_samp("temp").over(month).alias("sd_30"),
     )
@@ -103,3 +103,12 @@ def outlier_free_normals(history: DataFrame, deviations: float = 3.0) -> DataFra
         F.col("final.mean").alias("mean_temp"),
         denoised(F.col("final.sd")).alias("sd_temp"),
     )
+
+
+def _long_mean(value: Column, length: int) -> Column:
+    """In a running total a huge value would drown all later days, so those few are added afresh for each span."""
+    ordinary, today = F.abs(value) < _ORDINARY_MAGNITUDE, F.unix_date("obs_date")
+    all_days = timeline().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    huge = F.collect_list(F.when(~ordinary, record(day=today, value=value))).over(all_days)
+    in_span = array_sum(huge, lambda at: F.when((today - at["day"]).between(0, length - 1), at["value"]).otherwise(0.0))
+    return (span_total(F.when(ordinary, value), length) + in_span) / span_total(F.lit(1), length)

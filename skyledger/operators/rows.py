@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import record
 from skyledger.functions.numbers import present
+from skyledger.session import fills_all_cores
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -75,10 +76,9 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
-def spread(scan: DataFrame, splits_per_core: int = 2) -> DataFrame:
-    """A small file scan dealt out evenly over all cores; one with enough splits is left alone.
+def spread(scan: DataFrame) -> DataFrame:
+    """A small file scan dealt out evenly over all cores; a large one is left alone.
 
-    A split for each core is not enough, since a Parquet file's rows may all lie in one of its splits.
+    Spark would cut a small Parquet file into a split for each core, but its rows may all lie in one of them.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < splits_per_core * cores else scan
+    return scan if fills_all_cores(scan) else scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)

@@ -6,19 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.session import shuffle_partitions
+from skyledger.session import fits_broadcast, shuffle_partitions
 from skyledger.storage.scratch import materialize
 
 _SLOTS_PER_TASK = 16
 _SALTS_PER_TASK = 4
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of these rows, from the sizes of their files, is within the broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
-
-
 def salted_join(
     rows: DataFrame,
     lookup: DataFrame,

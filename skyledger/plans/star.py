@@ -78,10 +78,9 @@ def build_star(observations: DataFrame, corrected: bool = False) -> Star:
     place = ["city_slug", *COORDINATES]
     # One scan serves both dimensions. Observations are dated, so a row without a date is a place.
     distinct = observations.groupingSets([["obs_date"], place], "obs_date", *place).agg(F.count("*").alias("rows"))
-    members = materialize(distinct)
-    dim_date = date_dimension(members.where("obs_date IS NOT NULL"))
-    places = named_places(members.where("obs_date IS NULL"))
-    dim_city = city_dimension(places)
+    members = materialize(with_computed(distinct, city=star_name("city_slug")))
+    dates, places = members.where("obs_date IS NOT NULL"), members.where("obs_date IS NULL").select("city", *place)
+    dim_city, dim_date = side_by_side(spark, lambda: city_dimension(places), lambda: materialize(date_dimension(dates)))
     facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates=corrected))
     return Star(dim_date, dim_city, source_dimension(spark), facts if corrected else facts.fillna({"rainy_day": 0}))
 
@@ -126,10 +125,9 @@ def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame,
     The calendar bounds the dates, so they are broadcast. The lookup grows with the data; it is written first,
     so that its size decides the join. Derived values are added after the sort that numbers the facts.
     """
-    lookups = (partial(materialize, rows) for rows in (cities, dim_date.select("obs_date", "date_id")))
-    lookup, dates = side_by_side(observations.sparkSession, *lookups)
-    located = salted_join(usable(observations), lookup, cities.drop("city_id").columns)
-    keyed = located.join(F.broadcast(dates), "obs_date").withColumn("source_id", _source_id())
+    located = salted_join(usable(observations), materialize(cities), cities.drop("city_id").columns)
+    dates = F.broadcast(dim_date.select("obs_date", "date_id"))
+    keyed = located.join(dates, "obs_date").withColumn("source_id", _source_id())
     order = ("city_id", "date_id", "source_id", *MEASURES, "city_slug")
     numbered = with_ids(keyed.select(*order), "id", order, after, shuffle_partitions(observations.sparkSession))
     return with_derived(numbered).select(*FACT_COLUMNS)

@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -48,6 +48,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of these rows, from the sizes of their files, is within the broadcast threshold."""
+    return _estimated_bytes(rows) <= _sql_settings(rows.sparkSession).autoBroadcastJoinThreshold()
+
+
+def fills_all_cores(scan: DataFrame) -> bool:
+    """Whether a scan's files are large enough to give every core a full split."""
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    return _estimated_bytes(scan) >= cores * _sql_settings(scan.sparkSession).filesMaxPartitionBytes()
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterator[None]:
     """Change some of the session's settings for a block."""
@@ -62,3 +73,11 @@ def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _sql_settings(spark: SparkSession):
+    return spark._jsparkSession.sessionState().conf()

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from skyledger.concurrency import side_by_side
 from skyledger.operators.rows import in_ranges
+from skyledger.operators.skew import salted_join
 from skyledger.storage.files import Location
 from skyledger.storage.lease import LEASE_SECONDS, Claim, lease
 
@@ -234,10 +235,11 @@ class Table:
         stacked = [rows_of(layer).withColumn("_layer", F.lit(place)) for place, layer in enumerate(layers)]
         rows = reduce(DataFrame.union, stacked or [self.scan([])])
         for hidden in self._hidden_keys(layers, version, partitions):
-            key = hidden.columns[:-1]
-            marks = hidden.toDF(*(f"_hidden_{name}" for name in key), "_hidden_below")
-            matches = [F.col(name).eqNullSafe(F.col(f"_hidden_{name}")) for name in key]
-            rows = rows.join(marks, [*matches, F.col("_layer") < F.col("_hidden_below")], "left_anti")
+            # As a struct, a key with a null in it still equals itself.
+            key = F.struct(*hidden.drop("_layer").columns).alias("_key")
+            marks = hidden.groupBy(key).agg(F.max("_layer").alias("_oldest"))
+            marked = salted_join(rows.select("*", key), marks, ["_key"], "left")
+            rows = marked.where(F.col("_layer") >= F.zeroifnull("_oldest")).select(*rows.columns)
         return rows.drop("_layer")
 
     def _hidden_keys(
@@ -272,8 +274,9 @@ class Table:
     def _write(self, rows: DataFrame, version: Version, key: Sequence[str] = ()) -> tuple[int, dict[str, str]]:
         """Write whole rows or only their ``key`` to a new folder; return its size and its partitions' folders."""
         name = f"write-{uuid.uuid4().hex}"
-        parted = rows.select(*key or self.schema.names, version.partition.alias(_PART))
-        parted.sortWithinPartitions(_PART, *key or self._order).write.partitionBy(_PART).parquet(str(self._root / name))
+        columns, order = (key, key) if key else (self.schema.names, self._order)
+        parted = rows.select(*columns, version.partition.alias(_PART))
+        parted.sortWithinPartitions(_PART, *order).write.partitionBy(_PART).parquet(str(self._root / name))
         folders = (self._root / name).names(f"{_PART}=*")
         return (self._root / name).size(), {folder.removeprefix(f"{_PART}="): f"{name}/{folder}" for folder in folders}
 
