@@ -11,7 +11,7 @@ from skyledger.llm.html_extraction import extract_main_text
 from skyledger.llm.length_buckets import in_training_order
 from skyledger.llm.license_scan import scan_licenses
 from skyledger.llm.license_templates import BASE_PHRASES
-from skyledger.llm.recipe import read_corpus_table
+from skyledger.llm.recipe import read_corpus_table, read_documents
 from skyledger.llm.secret_scan import RULES, scan_secrets
 from skyledger.llm.simhash import find_near_copies
 from skyledger.llm.token_shards import read_segments, write_shards
@@ -22,22 +22,22 @@ from skyledger.storage.scratch import materialize, scratch_path
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page."""
-    return extract_main_text(spread(read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")))
+    return extract_main_text(spread(read_corpus_table(spark, data_dir, "pages")).select("page_id", "url", "html"))
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as sequences whose lengths are powers of two, in the order of training and without their ids."""
-    return in_training_order(recipe.pack(spread(_texts(spark, data_dir))).drop("ids"))
+    return in_training_order(recipe.pack(read_documents(spark, data_dir)).drop("ids"))
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one that stays for its text."""
-    return find_copies(_texts(spark, data_dir))
+    return find_copies(read_documents(spark, data_dir))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of every document. A document stands for a repository, and its source for the owner."""
-    scanned = scan_secrets(read_corpus_table(spark, data_dir, "documents"), F.col("doc_id"), F.col("source"))
+    scanned = scan_secrets(read_documents(spark, data_dir), F.col("doc_id"), F.col("source"))
     base_kinds = [rule.kind for rule in RULES if rule.base]
 
     def having(field: str, *values: object) -> Column:
@@ -68,7 +68,7 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     def labels(spans: Column) -> Column:
         return F.array_join(F.sort_array(F.array_distinct(spans["label"])), ",")
 
-    return scan_licenses(_texts(spark, data_dir)).select(
+    return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",
         "n_words",
         F.size(base).cast("bigint").alias("n_base"),
@@ -83,29 +83,25 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as binary shards, and return every segment with a checksum of what its shard holds."""
     path = scratch_path(spark, "token-shards")
-    write_shards(spread(_texts(spark, data_dir)), path, Vocabulary.from_file())
+    write_shards(read_documents(spark, data_dir), path, Vocabulary.from_file())
     return read_segments(spark, path).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """The expected grade of every document, and its chance of being clean."""
-    return recipe.quality_model(spark, data_dir).grade(spread(_texts(spark, data_dir)))
+    return recipe.quality_model(spark, data_dir).grade(read_documents(spark, data_dir))
 
 
 def simhash_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, its fingerprint and its group of near copies."""
     in_hex = F.lpad(F.lower(F.hex("fingerprint")), 16, "0")
-    return find_near_copies(spread(_texts(spark, data_dir))).withColumn("fingerprint", in_hex)
+    return find_near_copies(read_documents(spark, data_dir)).withColumn("fingerprint", in_hex)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the words that the mix takes from it."""
-    docs = read_corpus_table(spark, data_dir, "documents")
+    docs = read_documents(spark, data_dir)
     sized = materialize(docs.select("doc_id", "source", word_count("text").alias("words")))
     taken = (F.col("size") * F.col("copies")).alias("taken")
     plan = recipe.mix_plan(sized, F.col("words"))
     return plan.select("doc.doc_id", "size", "source_size", "target", taken, "doc.source", "copies")
-
-
-def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -7,6 +7,7 @@ from skyledger.llm.length_buckets import decompose, in_buckets
 from skyledger.llm.mixing import cyclic_weights, plan_mix
 from skyledger.llm.quality import QualityModel
 from skyledger.llm.tokens import Vocabulary
+from skyledger.operators.rows import spread
 from skyledger.sources.tables import table_path
 
 JUNK, TOXIC, CLEAN = GRADES = range(3)
@@ -17,6 +18,11 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's documents, on enough partitions to work through their texts in parallel."""
+    return spread(read_corpus_table(spark, data_dir, "documents"))
+
+
 def ratings_of(labels: DataFrame) -> DataFrame:
     """Flags for ``quality`` and ``toxic`` as a ``grade``: junk, well-formed but toxic, or clean; null if unknown."""
     quality, toxic = F.col("quality"), F.col("toxic")
@@ -27,7 +33,7 @@ def ratings_of(labels: DataFrame) -> DataFrame:
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     """The classifier that a data folder's labelled documents teach."""
     ratings = ratings_of(read_corpus_table(spark, data_dir, "labels"))
-    return QualityModel.fit(read_corpus_table(spark, data_dir, "documents"), ratings, len(GRADES))
+    return QualityModel.fit(read_documents(spark, data_dir), ratings, len(GRADES))
 
 
 def mix_plan(docs: DataFrame, size: Column) -> DataFrame:
