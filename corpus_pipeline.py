@@ -54,7 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written to the shared folder and read again."""
-    docs = recipe.read_corpus_table(spark, sf_dir, "documents")
+    docs = recipe.read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
