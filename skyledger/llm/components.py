@@ -47,7 +47,8 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
         roots = seen.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         merged = materialize(roots)
         passes.append(merged.select("node", "component"))
-        links = merged.select(F.col("component").alias("a"), F.explode("roots").alias("b")).where("a != b")
+        links = merged.select(F.col("component").alias("a"), F.explode("roots").alias("b"))
+        links = materialize(links.where("a != b").distinct())
 
     labels = passes.pop()
     for earlier in reversed(passes):
