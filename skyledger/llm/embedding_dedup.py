@@ -2,6 +2,9 @@
 
 Each tree halves the vectors again and again by random planes, and a vector close to a plane goes to both
 sides. Vectors that share a leaf are compared exactly, and the verified links are united into groups.
+
+No plane can thin out a crowd of nearly equal vectors. But two vectors within half the linking angle of one
+centre are surely linked, so such a *clique* is counted by its size, and only compared with what lies outside it.
 """
 
 import math
@@ -16,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
 
+from skyledger.functions.numbers import NOISE
 from skyledger.llm.components import DisjointSets, smallest_reachable
 from skyledger.llm.corpus import bites
 from skyledger.operators.skew import in_tile_pairs, salted_join
@@ -27,6 +31,9 @@ LEAF_SIZE = 256
 SPILL = 0.1
 MIN_TREES = 8
 TILE_ROWS = 1024
+# Centres of cliques are sought in a sample of this size, where a crowd must show at least so many times.
+CLIQUE_SAMPLE = 2048
+MIN_CLIQUE_SHOWINGS = 4
 
 # The nodes of a deep tree draw their planes from this many for each level.
 _PLANES_PER_LEVEL = 64
@@ -88,6 +95,7 @@ def find_similar_vectors(
     No pair below ``min_cosine`` is linked, by cosines in double precision. The default forest finds 99.9% of
     the pairs just at it, and more of the closer ones. Equal vectors are searched as one. Links are counted
     where they are found, so no list of pairs is made, and a crowded leaf is compared tile against tile.
+    Only a sample of ``CLIQUE_SAMPLE`` vectors is collected.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Neither
     do vectors of different lengths with each other. A repeated row counts as another vector and gets its
@@ -125,24 +133,59 @@ def _usable_vectors(embeddings: DataFrame, id_column: str, vector_column: str) -
 
 
 def _compare_leaves(distinct: DataFrame, forest: Forest, min_cosine: float, tile_rows: int) -> DataFrame:
-    """For each linked ``node`` of each tile pair: its new ``links``, and the ``root`` of its group there."""
+    """For each linked ``node`` of each tile pair: its new ``links``, and the ``root`` of its group there.
+
+    The members of each clique follow, with their links to each other.
+    """
+    half_way = math.sqrt((1 + min_cosine) / 2) + NOISE
+    centres = _clique_centres(distinct, half_way)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for bite in bites(batches):
             for width in pc.unique(bite["width"]):
                 alike = bite.filter(pc.equal(bite["width"], width))
-                yield alike.append_column("leaves", forest.leaves(_unit_vectors(alike["vector"])))
+                units = _unit_vectors(alike["vector"])
+                with_leaves = alike.append_column("leaves", forest.leaves(units))
+                yield with_leaves.append_column("clique", _cliques(units, centres, half_way))
 
     def compare(members: pa.Table) -> pa.Table:
         return _compare_tiles(members.sort_by("node"), min_cosine)
 
     vectors = distinct.select("node", "copies", "vector", F.size("vector").alias("width"))
-    placed = materialize(vectors.mapInArrow(place, f"{vectors.schema.toNullable().toDDL()}, leaves array<bigint>"))
+    schema = f"{vectors.schema.toNullable().toDDL()}, leaves array<bigint>, clique bigint"
+    placed = materialize(vectors.mapInArrow(place, schema))
     members = placed.select("*", F.posexplode("leaves").alias("before", "leaf"))
-    members = members.select(*vectors.columns, "leaf", F.slice("leaves", 1, F.col("before")).alias("earlier"))
-    tiles = in_tile_pairs(members, ["width", "leaf"], "node", tile_rows)
+    members = members.withColumn("earlier", F.slice("leaves", 1, F.col("before"))).drop("leaves", "before")
+    tiles = in_tile_pairs(members, ["width", "leaf"], "node", tile_rows, "clique")
     groups = tiles.groupBy("width", "leaf", "low_tile", "high_tile")
-    return groups.applyInArrow(compare, "node bigint, links bigint, root bigint")
+    compared = groups.applyInArrow(compare, "node bigint, links bigint, root bigint")
+
+    cliques = placed.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return compared.union(placed.join(F.broadcast(cliques), "clique").selectExpr("node", "size - copies", "root"))
+
+
+def _clique_centres(distinct: DataFrame, half_way: float) -> list[np.ndarray]:
+    """The mean direction of each crowd in the sample, largest first."""
+    sample = distinct.orderBy(F.xxhash64("node")).limit(CLIQUE_SAMPLE).select("vector").toArrow()["vector"]
+    centres, widths = [], pc.list_value_length(sample)
+    for width in pc.unique(widths):
+        units = _unit_vectors(sample.filter(pc.equal(widths, width)))
+        close = units @ units.T >= half_way
+        while (sizes := close.sum(axis=1)).max() >= MIN_CLIQUE_SHOWINGS:
+            crowd = close[sizes.argmax()].copy()
+            total = units[crowd].sum(axis=0)
+            centres.append(total / np.linalg.norm(total))
+            close[crowd] = close[:, crowd] = False
+    return centres
+
+
+def _cliques(units: np.ndarray, centres: list[np.ndarray], half_way: float) -> pa.Array:
+    """For each vector, the number of the first centre that it is close enough to, if any."""
+    numbers = np.full(len(units), -1)
+    for number, centre in enumerate(centres):
+        if len(centre) == units.shape[1]:
+            numbers[(numbers < 0) & (units @ centre >= half_way)] = number
+    return pa.array(numbers, mask=numbers < 0)
 
 
 def _compare_tiles(members: pa.Table, min_cosine: float) -> pa.Table:
@@ -150,7 +193,9 @@ def _compare_tiles(members: pa.Table, min_cosine: float) -> pa.Table:
     low, high = members["low_tile"][0].as_py(), members["high_tile"][0].as_py()
     left, right = np.flatnonzero(tile == low), np.flatnonzero(tile == high)
     units = _unit_vectors(members["vector"])
-    close = units[left] @ units[right].T >= min_cosine
+    # Arrow turns "no clique" into NaN, which equals nothing.
+    clique = members["clique"].to_numpy()
+    close = (units[left] @ units[right].T >= min_cosine) & (clique[left, None] != clique[right])
     if low == high:
         close = np.triu(close, 1)
 

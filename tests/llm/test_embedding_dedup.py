@@ -6,6 +6,7 @@ from skyledger.llm import queries
 from skyledger.llm.embedding_dedup import Forest, find_similar_vectors
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import components_of, sample_rows
+from tests.measuring import measured
 
 EMBEDDINGS = "vec_id bigint, embedding array<double>, node string, leaf int"
 
@@ -51,6 +52,20 @@ def test_a_crowd_is_counted_exactly_across_leaves_and_tiles(spark):
     assert_same_rows(found, plain_verdicts(ids, vectors))
 
 
+def test_a_tight_crowd_costs_no_more_than_scattered_vectors(spark):
+    random = np.random.default_rng(3)
+    scattered = units(random.standard_normal((3000, 32)))
+    centre = np.repeat(scattered[:1], 1000, axis=0)
+    crowded = np.vstack([at_cosine(centre, 0.995, random), at_cosine(centre[:20], 0.955, random), scattered[1020:]])
+    forest, shuffled = Forest(trees=12, depth=8), []
+    for vectors in (scattered, crowded):
+        with measured(spark) as activity:
+            found = find_similar_vectors(table_of(spark, enumerate(vectors.tolist())), 0.95, forest, 100).collect()
+        shuffled.append(activity.rows_shuffled)
+    assert shuffled[1] < 1.5 * shuffled[0]
+    assert_same_rows(found, plain_verdicts(list(range(3000)), crowded))
+
+
 def test_a_forest_for_a_billion_vectors_keeps_its_recall():
     random, forest = np.random.default_rng(2), Forest.planned(10**9, 0.95, recall=0.99)
     bases = units(random.standard_normal((500, 64)))
