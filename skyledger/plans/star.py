@@ -30,6 +30,8 @@ FACT_KEYS = ("date_id", "city_id", "source_id")
 FACT_VALUES = (*FACT_MEASURES, "rainy_day")
 FACT_COLUMNS = (*FACT_KEYS, *FACT_VALUES, "id", "city_slug")
 
+_MIN_ROWS_PER_TASK = 8192
+
 
 @dataclass(frozen=True)
 class Star:
@@ -80,8 +82,15 @@ def build_star(observations: DataFrame, corrected: bool = False) -> Star:
     distinct = observations.groupingSets([["obs_date"], place], "obs_date", *place).agg(F.count("*").alias("rows"))
     members = materialize(with_computed(distinct, city=star_name("city_slug")))
     dates, places = members.where("obs_date IS NOT NULL"), members.where("obs_date IS NULL").select("city", *place)
-    dim_city, dim_date = side_by_side(spark, lambda: city_dimension(places), lambda: materialize(date_dimension(dates)))
-    facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates=corrected))
+    dim_city, dim_date, [rows] = side_by_side(
+        spark,
+        lambda: city_dimension(places),
+        lambda: materialize(date_dimension(dates)),
+        lambda: dates.agg(F.zeroifnull(F.sum("rows"))).first(),
+    )
+    # By rows, as copies compress so well that Spark would sort a mass of them in one task.
+    tasks = min(shuffle_partitions(spark), rows // _MIN_ROWS_PER_TASK + 1)
+    facts = fact_table(observations, dim_date, city_ids(places, dim_city, match_coordinates=corrected), tasks=tasks)
     return Star(dim_date, dim_city, source_dimension(spark), facts if corrected else facts.fillna({"rainy_day": 0}))
 
 
@@ -119,7 +128,9 @@ def city_ids(places: DataFrame, dim_city: DataFrame, match_coordinates: bool) ->
     return names.join(dim_city, "city").select("city_slug", "city_id")
 
 
-def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame, after: int = 0) -> DataFrame:
+def fact_table(
+    observations: DataFrame, dim_date: DataFrame, cities: DataFrame, after: int = 0, tasks: int | None = None
+) -> DataFrame:
     """Keyed and numbered facts, given a lookup from ``city_ids``. Each keeps the slug that it stems from.
 
     The calendar bounds the dates, so they are broadcast. The lookup grows with the data; it is written first,
@@ -129,8 +140,7 @@ def fact_table(observations: DataFrame, dim_date: DataFrame, cities: DataFrame,
     dates = F.broadcast(dim_date.select("obs_date", "date_id"))
     keyed = located.join(dates, "obs_date").withColumn("source_id", _source_id())
     order = ("city_id", "date_id", "source_id", *MEASURES, "city_slug")
-    numbered = with_ids(keyed.select(*order), "id", order, after, shuffle_partitions(observations.sparkSession))
-    return with_derived(numbered).select(*FACT_COLUMNS)
+    return with_derived(with_ids(keyed.select(*order), "id", order, after, tasks)).select(*FACT_COLUMNS)
 
 
 def _source_id() -> Column:

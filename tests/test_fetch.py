@@ -102,7 +102,7 @@ def test_what_a_killed_run_left_half_written_does_not_land(spark, fetch, tmp_pat
 def test_landed_responses_feed_the_daily_run(spark, fetch, tmp_path):
     fetch(CITIES)
     landed = (landed_path(str(tmp_path / "landing"), service) for service in ("archive", "current"))
-    star = refresh(spark, Locations(*landed, *(str(tmp_path / name) for name in ("store", "rejects", "export"))))
+    star = refresh(spark, Locations(*landed, *(str(tmp_path / name) for name in ("store", "rejects", "export")))).star
     facts = star.described_facts().select("city", "source_id", "temp_mean")
     assert_same_rows(facts, [("Fine", 1, 3.0), ("Fine", 2, 3.0)])
 
@@ -110,7 +110,7 @@ def test_landed_responses_feed_the_daily_run(spark, fetch, tmp_path):
 def test_the_whole_daily_run_leaves_a_folder_that_the_queries_can_read(spark, call_log, tmp_path):
     cities, root = frame(spark, "cities", CITIES), str(tmp_path / "root")
     for _ in range(2):
-        star = fetch_and_refresh(cities, Services(KEY, partial(weather, call_log)), root, "first")
+        star = fetch_and_refresh(cities, Services(KEY, partial(weather, call_log)), root, "first").star
     assert (star.fact_weather.count(), len(list(call_log.iterdir()))) == (2, 9)
 
     write_report_inputs(cities, root)
