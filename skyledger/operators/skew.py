@@ -11,6 +11,8 @@ from skyledger.storage.scratch import materialize
 
 _SLOTS_PER_TASK = 16
 _SALTS_PER_TASK = 4
+# Below this, repeating the lookup would move about as many rows as salting spreads.
+_MIN_FAIR_SHARE = 256
 
 
 def salted_join(
@@ -36,7 +38,7 @@ def salted_join(
     counted = rows if stand_in is None else stand_in
     slot = F.pmod(F.xxhash64(*(name for name in key if name in counted.columns)), F.lit(tasks * _SLOTS_PER_TASK))
     loads = dict(counted.groupBy(slot).count().collect())
-    fair_share = max(sum(loads.values()) / tasks, _SALTS_PER_TASK)
+    fair_share = max(sum(loads.values()) / tasks, _MIN_FAIR_SHARE)
     shares = {number: load / fair_share for number, load in loads.items()}
     hot = {number: math.ceil(_SALTS_PER_TASK * share) for number, share in shares.items() if share > 1}
     if not hot:
