@@ -5,8 +5,9 @@ and a high group. The high lines select the content region. The region is then w
 holds it, so that the headings and short paragraphs of an article stay with its long ones.
 """
 
+import re
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,11 @@ _MAX_LINK_SHARE = 0.6
 # Dense text counts this many times in an article element or beside the headline.
 _ARTICLE_WEIGHT = 4
 _TABLE_PARTS = frozenset(["table", "thead", "tbody", "tfoot", "tr"])
+_LAYOUT_NAME = re.compile("content|layout|main|page", re.IGNORECASE)
+# The heading above readers' comments in English, German, French and Spanish, with or without their number.
+_COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader )?(comments?|replies|responses|kommentare?|commentaires?|comentarios?)( \(\d+\))?:?", re.IGNORECASE
+)
 
 
 def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float = SMOOTHING_LINES) -> DataFrame:
@@ -29,7 +35,7 @@ def extract_main_text(pages: DataFrame, html_column: str = "html", sigma: float
 
     Each row is handled for itself and whole, whatever its length, so nothing is shuffled and repeated rows
     stay. Null or empty HTML, and a page with nothing but furniture, give the empty text. Broken markup is read
-    as far as it makes sense.
+    as far as it makes sense; as in a browser, a tag or comment that never ends is markup to the end of the page.
     """
     extracted = pages.withColumn("text", _main_text_of(text_of(html_column).cast("binary"), sigma))
     return extracted.drop(*{html_column} - {"text"}).withColumn("n_chars", F.length("text").cast("bigint"))
@@ -78,12 +84,12 @@ def _main_text_of(html: Column, sigma: float) -> Column:
 def _eligible_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """The lines that are neither within declared furniture nor mostly links."""
     chars = [0, *accumulate(len(line.text) for line in lines)]
-    around_content = _around_content(elements)
+    wrappers = _around_content(elements) or _around_layout(elements)
     furniture, article_header, in_article = {None: False}, {None: False}, {None: False}
     for element in elements:
         parent = element.parent
         # A form around the whole page, or a wrapper called "sidebar-layout", is no furniture.
-        wraps_page = element in around_content and 2 * (chars[element.end] - chars[element.first]) > chars[-1]
+        wraps_page = element in wrappers and 2 * (chars[element.end] - chars[element.first]) > chars[-1]
         # An article within an article is how HTML marks up a reader's comment.
         suspect = element.suspect or (element.tag == "article" and in_article[parent])
         declared = element.furniture or (suspect and not wraps_page)
@@ -99,7 +105,17 @@ def _eligible_lines(lines: list[Line], elements: list[Element]) -> np.ndarray:
         is_article_prose = in_article[element] and (element.tag == "p" or element.tag in HEADINGS)
         return is_article_prose or line.link_chars <= _MAX_LINK_SHARE * len(line.text)
 
-    return np.fromiter(map(is_eligible, lines), bool, len(lines))
+    return np.fromiter(map(is_eligible, lines), bool, len(lines)) & ~_announced_comments(lines)
+
+
+def _announced_comments(lines: list[Line]) -> np.ndarray:
+    """The lines from a heading such as "3 comments" to the end of its parent, if boxes follow it and not prose."""
+    comments = np.zeros(len(lines), bool)
+    for index, (line, following) in enumerate(pairwise(lines)):
+        heading, below = line.element, following.element
+        if heading.tag in HEADINGS and heading.tag != "h1" and _COMMENTS_HEADING.fullmatch(line.text):
+            comments[index : heading.parent.end] |= below.tag not in PROSE or below.parent is not heading.parent
+    return comments
 
 
 def _around_content(elements: list[Element]) -> set[Element]:
@@ -111,8 +127,17 @@ def _around_content(elements: list[Element]) -> set[Element]:
     return found
 
 
+def _around_layout(elements: list[Element]) -> set[Element]:
+    """On a page that marks no article: the forms, and the elements that lay out furniture beside something else."""
+    if any(element.tag == "article" for element in elements):
+        return set()
+    beside_furniture = {element.parent for element in elements if element.furniture or element.suspect}
+    forms = {element for element in elements if element.tag == "form" and element.parent is elements[0]}
+    return forms | {element for element in beside_furniture if _LAYOUT_NAME.search(element.names)}
+
+
 def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.ndarray) -> np.ndarray:
-    """The lines of the element with the most dense text, of its like siblings, and of the headings just above."""
+    """The lines of the element with the most dense text, of its like siblings, and of the opening above them."""
     holders, headlined = _holders(elements), _around_content(elements)
     votes: Counter[Element] = Counter()
     for index in np.flatnonzero(dense_chars):
@@ -131,13 +156,25 @@ def _content_region(lines: list[Line], elements: list[Element], dense_chars: np.
             continues = is_alike and (holder.names or holder.tag == "section")
             if element is holder or (continues and dense_chars[element.first : element.end].any()):
                 region[element.first : element.end] = True
-        first = region.argmax()
-        while holder.tag != "article" and first and lines[first - 1].element.tag in HEADINGS:
-            first -= 1
-            region[first] = True
+        if holder.tag != "article":
+            region[_opening(lines, holder, region.argmax())] = True
     return region
 
 
+def _opening(lines: list[Line], holder: Element, end: int) -> slice:
+    """Before the line ``end``: the prose from a headline beside ``holder`` on, or else the headings just above."""
+    for index in reversed(range(holder.parent.first, end)):
+        element = lines[index].element
+        if element.tag not in PROSE:
+            break
+        if element.tag == "h1" and element.parent is holder.parent and holder.parent.parent:
+            return slice(index, end)
+    first = end
+    while first and lines[first - 1].element.tag in HEADINGS:
+        first -= 1
+    return slice(first, end)
+
+
 def _holders(elements: list[Element]) -> dict[Element, Element]:
     """For each element, the ``article`` around it, or else the nearest one that lays out several lines."""
     page, *inner = elements

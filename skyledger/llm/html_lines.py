@@ -35,11 +35,13 @@ _FURNITURE_WORDS = frozenset(
     "nav navbar navigation menu breadcrumb breadcrumbs pagination pager toolbar header masthead topbar footer foot "
     "copyright sidebar side aside widget related recommended share sharing social notice notices cookie cookies "
     "consent gdpr banner popup modal newsletter subscribe signup login ad ads advert adverts advertisement "
-    "advertising sponsor sponsored promo comment comments reply replies discussion disqus".split()
+    "advertising adsbygoogle sponsor sponsored promo comment comments reply replies discussion disqus".split()
 )
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # A name such as "has-sidebar" speaks of something else, and one such as "x3ad9" is a hash.
 _MISLEADING_NAME = re.compile(r"\b(?:has|with|without|no)[-_]\w+|(?<![a-zA-Z0-9])[a-zA-Z]*[0-9]+[a-zA-Z][a-zA-Z0-9]*")
+# Publishing systems list the subjects and the state of an article among its classes.
+_ARTICLE_LABEL = re.compile(r"\b(?:category|tag|topic)-\S+|\bcomments-(?:open|closed)")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 
@@ -48,7 +50,8 @@ _LONG_NUMBER = re.compile(r"&#([0-9]{8,})")
 class Element:
     """An element that spans the lines from ``first`` up to ``end``.
 
-    ``furniture`` is certain by its tag or role. ``suspect`` is a form, or furniture by its name alone.
+    ``furniture`` is certain by its tag or role. ``suspect`` is a form, furniture by its name alone, or furniture
+    that lacks its end tag and so may have swallowed the article.
     """
 
     tag: str
@@ -112,8 +115,9 @@ class _LineReader(HTMLParser):
         if tag == "a":
             self._in_link = False
         elif self._open[tag]:
-            while self._leave() != tag:
-                pass
+            while self._current.tag != tag:
+                self._leave_unclosed()
+            self._leave()
             self._in_link = self._in_link and tag not in _BLOCKS
         elif tag == "p" and not self._current.unseen:
             self._end_line()
@@ -129,32 +133,43 @@ class _LineReader(HTMLParser):
         return self.parse_bogus_comment(start, report)
 
     def close(self) -> None:
+        # Browsers drop a tag or comment that never ends. The base class would reread the rest at each "<" in it.
+        if self.rawdata.startswith("<") and len(self.rawdata) > 1:
+            self.rawdata = ""
         super().close()
         while self._current.parent:
-            self._leave()
+            self._leave_unclosed()
         self._end_line()
         self._current.end = len(self.lines)
 
     def _enter(self, tag: str, attributes: dict[str, str]) -> None:
-        hidden = tag in _UNSEEN or "hidden" in attributes or _HIDDEN_STYLE.search(attributes.get("style", ""))
-        unseen = bool(hidden) or self._current.unseen
+        unseen, named = self._current.unseen or _is_hidden(tag, attributes), _names_furniture(tag, attributes)
         if tag not in _BLOCKS and not unseen:
-            return
-        role, names = attributes.get("role", "").lower(), attributes.get("class", "")
-        element = Element(tag, names, self._current, len(self.lines), unseen=unseen)
-        element.furniture = tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES
-        element.suspect = tag == "form" or _names_furniture(tag, names, attributes.get("id", ""))
+            # In a listing, a name such as "comment" only colours the code.
+            if not named or self._open["pre"]:
+                return
+            if "-" in tag:
+                self._end_line()
+            else:
+                unseen = True
+        element = Element(tag, attributes.get("class", ""), self._current, len(self.lines), unseen=unseen)
+        element.furniture = tag in _FURNITURE_TAGS or attributes.get("role", "").lower() in _FURNITURE_ROLES
+        element.suspect = tag == "form" or named
         self.elements.append(element)
         self._current = element
         self._open[tag] += 1
 
-    def _leave(self) -> str:
+    def _leave(self) -> None:
         left = self._current
         if not left.unseen:
             self._end_line()
         left.end, self._current = len(self.lines), left.parent
         self._open[left.tag] -= 1
-        return left.tag
+
+    def _leave_unclosed(self) -> None:
+        element = self._current
+        element.suspect, element.furniture = element.suspect or element.furniture, False
+        self._leave()
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
@@ -163,8 +178,23 @@ class _LineReader(HTMLParser):
         self._pieces, self._link_chars, self._after_break = [], 0, False
 
 
-def _names_furniture(tag: str, classes: str, identifier: str) -> bool:
-    # A heading's id only repeats its words.
-    names = classes if tag in HEADINGS else f"{classes} {identifier}"
-    words = _NAME_WORDS.findall(_MISLEADING_NAME.sub(" ", names))
+def _is_hidden(tag: str, attributes: dict[str, str]) -> bool:
+    if tag in _UNSEEN or "hidden" in attributes:
+        return True
+    return bool(_HIDDEN_STYLE.search(attributes.get("style", "")))
+
+
+def _names_furniture(tag: str, attributes: dict[str, str]) -> bool:
+    """Whether the classes, the id, a label of one word or the name of a custom element speak of furniture."""
+    if not attributes and "-" not in tag:
+        return False
+    classes, label = attributes.get("class", ""), attributes.get("aria-label", "")
+    names = [
+        _ARTICLE_LABEL.sub(" ", classes) if tag == "article" or "post" in classes.split() else classes,
+        # The id of a heading, or of an anchor in running text, only repeats its words.
+        attributes.get("id", "") if tag in _BLOCKS and tag not in HEADINGS else "",
+        label if label.isalpha() else "",
+        tag if "-" in tag else "",
+    ]
+    words = _NAME_WORDS.findall(_MISLEADING_NAME.sub(" ", " ".join(names)))
     return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

@@ -33,6 +33,16 @@ LAYOUTS = {
     "line breaks": f"{MENU}<div>{'<br> <br>'.join(BLOCKS)}</div><div>Imprint</div>",
     "headline apart": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="text with-ads">{PARAGRAPHS}</div></div>',
     "all in a form": f'<form><div class="nav-layout"><div>{STORY}</div><div class="sidebar">{ASIDE}</div></form>',
+    "labelled article": f'{MENU}<article class="post category-social tag-ads comments-open">{STORY}</article>'
+    f'<div id="comments">{COMMENTS}</div>',
+    "unclosed menu": f"<nav>{MENU}<main><article>{STORY}</article></main><footer>{ASIDE}",
+    "unclosed header": f"<div><header>{MENU}<div>{STORY}</div></div><aside>{ASIDE}",
+    "inline furniture": f'<article>{STORY}<span class="share">Share</span><ins class="adsbygoogle">Buy</ins></article>',
+    "custom elements": f"<nav-layout><site-header>{ASIDE}</site-header><div>{STORY}<cookie-bar>{ASIDE}</cookie-bar>",
+    "labelled advert": f'<article>{STORY}<div aria-label="Advertisement">{ASIDE}</div></article>',
+    "lead apart": f'{MENU}<div><h1>{BLOCKS[0]}</h1><div class="lead"><p>{BLOCKS[1]}<p>{BLOCKS[2]}</div>'
+    f'<div class="text"><p>{"<p>".join(BLOCKS[3:])}</div></div>',
+    "comments under a heading": f"{MENU}<div>{STORY}<h3>6 Comments</h3>{COMMENTS}</div>",
     "interrupted": f"<article><header><h1>{BLOCKS[0]}</h1><p>Posted today</p></header>"
     + f'<div class="ad2">{ASIDE}</div><form><label>Mail</label></form><p hidden>{ASIDE}</p>'.join(
         f"<section><p>{block}</section>" for block in BLOCKS[1:]
@@ -47,6 +57,26 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(page).split("\n\n") == BLOCKS
 
 
+@pytest.mark.parametrize("wrapper", ["<form>", '<div class="content-sidebar-wrap">'])
+def test_a_wrapper_is_no_furniture_on_a_page_without_a_headline(wrapper):
+    page = f'{MENU}{wrapper}<div>{PARAGRAPHS}</div><div class="sidebar">{ASIDE}</div>'
+    assert main_text(page).split("\n\n") == BLOCKS[1:]
+
+
+def test_an_article_may_itself_speak_of_comments():
+    page = '<article><h2><span id="Comments">Comments</span></h2><p>Like so:<pre>x <span class="comment"># y</span>'
+    assert main_text(page) == "Comments\n\nLike so:\n\nx # y"
+
+
+def test_an_empty_article_is_not_replaced_by_what_surrounds_it():
+    assert main_text(f'<nav>{MENU}</nav><article></article><form>{ASIDE}</form><div id="comments">{COMMENTS}') == ""
+
+
+@pytest.mark.parametrize("unfinished", ["<a ", "<!--", "</a ", "<?"])
+def test_markup_that_never_ends_is_dropped_in_one_pass(unfinished):
+    assert main_text(f"<p>Text{unfinished * 100_000}") == "Text"
+
+
 def test_references_and_white_space():
     page = "<p> a&amp;amp;b\n\t&lt;i&gt; <b>c</b>d<br>e&#x1F642;&#0000000065; <!-- f --></p><p> </p><![if x]><p>g"
     assert main_text(page) == "a&amp;b <i> cd e🙂A\n\ng"
