@@ -40,27 +40,32 @@ _SHAPELESS = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _STEM_BYTES = (5, 7)
 # A share of the words lies between 0 and this.
 _SHARE_SCALE = 4.0
-# A word counts 1 in a text of this length, and somewhat less in a longer one, where it may stand by chance.
+# A word counts 1 in a text of this length, and less in a longer one, where it may stand by chance.
 _TYPICAL_WORDS = 200
+# Shares are taken as if a text had this many more words, so that one odd word does not condemn a short text.
+_PRIOR_WORDS = 20
 
 
 def hashed_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The 32-bit hashes and the values of a text's features.
 
     They are its distinct words and stems, the share of each word shape, and those of repeated words and pairs.
+    A stem counts more with each further form of it, as one form may be chance but several are a subject.
     """
     words = content.lower().translate(None, _PUNCTUATION).split()
     shapes = Counter(content.translate(_SHAPES, _SHAPELESS).split(b" "))
-    pairs, shaped = max(len(words) - 1, 0), shapes.total()
+    pairs, shaped = max(len(words) - 1, 0), shapes.total() + _PRIOR_WORDS
     shares = {b"shape " + shape: count / shaped for shape, count in shapes.items()}
     shares[b"no words"] = not words
-    shares[b"repeated words"] = sum(map(operator.eq, words, words[1:])) / max(pairs, 1)
-    shares[b"repeated pairs"] = (pairs - len(set(zip(words, words[1:])))) / max(pairs, 1)
+    shares[b"repeated words"] = sum(map(operator.eq, words, words[1:])) / (pairs + _PRIOR_WORDS)
+    shares[b"repeated pairs"] = (pairs - len(set(zip(words, words[1:])))) / (pairs + _PRIOR_WORDS)
 
     distinct = set(words)
-    names = [*shares, *distinct, *{word[:size] + b"-" for size in _STEM_BYTES for word in distinct if len(word) > size}]
-    values = np.full(len(names), (_TYPICAL_WORDS / max(len(words), _TYPICAL_WORDS / 10)) ** 0.25, np.float32)
+    stems = Counter([word[:size] + b"-" for size in _STEM_BYTES for word in distinct if len(word) > size])
+    names = [*shares, *distinct, *stems]
+    values = np.full(len(names), math.sqrt(_TYPICAL_WORDS / max(len(words), _PRIOR_WORDS)), np.float32)
     values[: len(shares)] = [_SHARE_SCALE * math.sqrt(share) for share in shares.values()]
+    values[len(names) - len(stems) :] *= 1 + np.log(np.fromiter(stems.values(), np.float32, len(stems)))
     hashes = np.fromiter(map(crc32, names), np.int64, len(names))
     order = np.argsort(hashes, kind="stable")
     return hashes[order], values[order]

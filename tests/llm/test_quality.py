@@ -30,10 +30,21 @@ def test_held_out_documents_get_their_grades(spark, sample_dir):
     def mean(column: str, grade: int) -> float:
         return np.mean([row[column] for row in graded if truth[row.doc_id] == grade])
 
-    assert mean("kept", recipe.CLEAN) > 0.99 and mean("kept", recipe.TOXIC) < 0.2 and mean("kept", recipe.JUNK) < 0.05
+    assert mean("kept", recipe.CLEAN) > 0.99 and mean("kept", recipe.TOXIC) < 0.05 and mean("kept", recipe.JUNK) < 0.05
     assert [mean("expected_grade", grade) for grade in recipe.GRADES] == pytest.approx(list(recipe.GRADES), abs=0.25)
 
 
+def test_unseen_forms_of_a_bad_stem_are_rejected_but_a_stray_one_in_a_long_text_is_not(spark):
+    def spammed(words: int, forms: int, seed: int) -> str:
+        return " ".join([prose(words, seed), *(f"spamm{prose(3, seed + n).replace(' ', '')}" for n in range(forms))])
+
+    rows = [(number, spammed(100, 4 * (number % 2), 10 * number)) for number in range(80)]
+    ratings = spark.createDataFrame([(number, 1 - number % 2) for number, _ in rows], RATINGS)
+    unseen = documents(spark, [(1, spammed(100, 4, 5000)), (2, spammed(3000, 1, 6000)), (3, spammed(100, 0, 7000))])
+    kept = QualityModel.fit(documents(spark, rows), ratings, 2).select(unseen)
+    assert_same_rows(kept.select("doc_id"), [(2,), (3,)])
+
+
 def test_the_sample_is_graded_consistently(spark, sample_dir):
     rows = queries.quality_grades(spark, sample_dir).orderBy("score").collect()
     assert len(rows) == recipe.read_corpus_table(spark, sample_dir, "documents").count()
