@@ -6,10 +6,13 @@ Every operator reads only the columns that it names, so other columns never clas
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from skyledger.operators.skew import salted_join
+from skyledger.storage.scratch import materialize
+
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 _BITE_BYTES = 2 << 20
@@ -32,10 +35,30 @@ def contents(docs: DataFrame, id_column: str = "doc_id", text_column: str = "tex
     )
 
 
-def only_kept(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One whole row of ``docs`` for each ``doc_id`` that ``verdicts`` marks as ``kept``."""
-    kept = verdicts.where("kept").select(F.col("doc_id").alias(id_column))
-    return docs.join(kept, docs[id_column] == kept[id_column], "left_semi").dropDuplicates([id_column])
+def only_kept(docs: DataFrame, verdicts: DataFrame, id_column: str = "doc_id", **marks: Column) -> DataFrame:
+    """The whole rows of ``docs`` that stay, by ``verdicts`` with ``doc_id`` and ``kept`` for each row with an id.
+
+    Rows that share an id are told apart by ``marks``: further columns of the verdicts, each with the expression
+    that gives it for a row of ``docs``. Of rows that these do not tell apart, the one with the lowest hash stays,
+    so every run keeps the same. Only the ids that are dropped or shared are joined to the texts, and only rows
+    that share an id are marked and ranked.
+    """
+    whole = F.col(id_column).cast("bigint").alias("doc_id"), F.struct("*").alias("doc")
+    rows = docs.where(F.col(id_column).isNotNull()).select(*whole, F.spark_partition_id().alias("part"))
+    per_id = verdicts.groupBy("doc_id").agg(F.count("*").alias("rows"), F.bool_or("kept").alias("kept"))
+    exceptions = materialize(per_id.where("rows > 1 OR NOT kept").drop("rows"))
+    undisputed = salted_join(rows, exceptions.drop("kept"), ["doc_id"], "left_anti", ["part"]).select("doc.*")
+    shared_ids = exceptions.where("kept").drop("kept")
+    if shared_ids.isEmpty():
+        return undisputed
+
+    key = ["doc_id", *marks]
+    rivals = salted_join(rows, shared_ids, ["doc_id"], "left_semi", ["part"]).select("doc.*")
+    marked = rivals.select(*whole, *(mark.alias(name) for name, mark in marks.items()))
+    rank = F.row_number().over(Window.partitionBy(*key).orderBy(F.xxhash64(F.to_json("doc"))))
+    firsts = marked.withColumn("rank", rank).where("rank = 1")
+    winners = firsts.join(verdicts.where("kept").select(*key).distinct(), key, "left_semi")
+    return undisputed.union(winners.select("doc.*"))
 
 
 def bites(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -18,7 +18,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -162,14 +162,18 @@ def find_copies(docs: DataFrame, **options) -> DataFrame:
     return HashIndex.build(docs, scratch_path(docs.sparkSession, "hash-index"), **options).verdicts()
 
 
-def drop_copies(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
-    """One whole row for each distinct text. Rows that share an id count as one, and those without an id go."""
-    return only_kept(docs, find_copies(docs, id_column=id_column, **options), id_column)
+def drop_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
+    """One whole row for each distinct text, also where several texts share an id. Rows without an id go."""
+    verdicts = find_copies(docs, id_column=id_column, text_column=text_column, **options)
+    return only_kept(docs, verdicts, id_column, text_sha256=F.sha2(_normalised(text_column), 256))
+
+
+def _normalised(text_column: str) -> Column:
+    return F.regexp_replace(text_of(text_column), _LOOSE_SPACE, " ").cast("binary")
 
 
 def _arrivals(docs: DataFrame, id_column: str, text_column: str, key_bits: int) -> DataFrame:
-    content = F.regexp_replace(text_of(text_column), _LOOSE_SPACE, " ").cast("binary")
-    named = docs.select(F.col(id_column).cast("bigint").alias("keep_id"), content.alias("content"))
+    named = docs.select(F.col(id_column).cast("bigint").alias("keep_id"), _normalised(text_column).alias("content"))
     return named.where("keep_id IS NOT NULL").select(
         F.lit("proxy").alias("role"),
         F.shiftleft(F.xxhash64("content"), 64 - key_bits).alias("key"),

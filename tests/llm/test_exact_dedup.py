@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from skyledger import sql
 from skyledger.llm import queries
 from skyledger.llm.exact_dedup import Directory, HashIndex, drop_copies, find_copies
+from skyledger.session import changed_settings
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose, run_corpus_sql
 
@@ -75,3 +76,14 @@ def test_dropping_keeps_one_whole_row_for_each_text(spark):
     kept = drop_copies(docs)
     assert kept.schema == docs.schema
     assert sorted(row.doc_id for row in kept.collect()) == [-(2**63), 1, 3, 4, 6, 2**63 - 1]
+
+
+@pytest.mark.parametrize("threshold", ["10MB", -1], ids=["broadcast", "shuffled"])
+def test_texts_that_share_an_id_are_each_kept_once(spark, threshold):
+    rows = [(1, "a"), (2, "a"), (2, "b"), (3, "c"), (3, "d"), (4, "d"), (5, "e"), *[(6, "f  g"), (6, "f g")] * 400]
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        tables = (documents(spark, rows, 2), documents(spark, rows[::-1], 5))
+        with_maps = (docs.withColumn("meta", F.create_map("source", "doc_id")) for docs in tables)
+        first, second = (sorted(drop_copies(docs).select("doc_id", "text").collect()) for docs in with_maps)
+    assert first == second
+    assert first[:-1] == [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (5, "e")] and first[-1].doc_id == 6
