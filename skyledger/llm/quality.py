@@ -32,9 +32,7 @@ PENALTY = 0.03
 
 _PUNCTUATION = string.punctuation.encode()
 # A word's shape is what is left without its small letters, with "A" for a capital and "9" for a digit.
-_SHAPES = bytes.maketrans(
-    (string.ascii_uppercase + string.digits + string.whitespace).encode(), b"A" * 26 + b"9" * 10 + b" " * 6
-)
+_SHAPES = bytes.maketrans((string.ascii_uppercase + string.digits).encode(), b"A" * 26 + b"9" * 10)
 _SHAPELESS = string.ascii_lowercase.encode() + bytes(range(128, 256))
 # The leading bytes that stand for a word's stem, so that rare forms of it learn from each other.
 _STEM_BYTES = (5, 7)
@@ -51,9 +49,10 @@ def hashed_features(content: bytes) -> tuple[np.ndarray, np.ndarray]:
 
     They are its distinct words and stems, the share of each word shape, and those of repeated words and pairs.
     A stem counts more with each further form of it, as one form may be chance but several are a subject.
+    The white space between the words makes no difference.
     """
     words = content.lower().translate(None, _PUNCTUATION).split()
-    shapes = Counter(content.translate(_SHAPES, _SHAPELESS).split(b" "))
+    shapes = Counter(b" ".join(content.split()).translate(_SHAPES, _SHAPELESS).split(b" "))
     pairs, shaped = max(len(words) - 1, 0), shapes.total() + _PRIOR_WORDS
     shares = {b"shape " + shape: count / shaped for shape, count in shapes.items()}
     shares[b"no words"] = not words

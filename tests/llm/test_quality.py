@@ -3,7 +3,7 @@ import pytest
 
 from skyledger.llm import queries, recipe
 from skyledger.llm.ordinal import SparseRows, fit_cumulative_link
-from skyledger.llm.quality import QualityModel
+from skyledger.llm.quality import QualityModel, hashed_features
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import ODD_ROWS, documents, prose
 
@@ -19,6 +19,11 @@ def test_the_fit_recovers_shared_weights_and_ordered_thresholds():
     assert np.concatenate(fitted) == pytest.approx([*weights, *thresholds], abs=0.06)
 
 
+def test_white_space_changes_no_feature():
+    plain, respaced = hashed_features(b"One two, 3 four"), hashed_features(b" One  two,\r\n\r\n3\tfour\n")
+    assert np.array_equal(plain, respaced)
+
+
 def test_held_out_documents_get_their_grades(spark, sample_dir):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     docs = recipe.read_corpus_table(spark, data_dir, "documents")
