@@ -37,23 +37,24 @@ def smallest_reachable(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -
 
     In each pass a task merges a bounded range of the links by union-find. A node that several tasks saw has
     several roots; the links between those roots are the next, much smaller graph. A large star is cut into
-    several ranges, so no task has to hold a whole component.
+    several ranges, so no task has to hold a whole component. The result is a written table, so a join with it
+    is planned from its true size.
     """
     passes = []
     links = materialize(links.select("a", "b"))
     while (count := links.count()) or not passes:
-        ranges = links.repartitionByRange(max(1, math.ceil(count / links_per_task)), "a", "b")
+        ranges = links.repartitionByRange(max(1, math.ceil(count / links_per_task)), *links.columns)
         seen = ranges.mapInArrow(_local_roots, "node bigint, root bigint")
         roots = seen.groupBy("node").agg(F.min("root").alias("component"), F.collect_set("root").alias("roots"))
         merged = materialize(roots)
         passes.append(merged.select("node", "component"))
-        links = merged.select(F.col("component").alias("a"), F.explode("roots").alias("b"))
-        links = materialize(links.where("a != b").distinct())
+        # Many nodes can give the same link. Each stays beside it, so that the repeats are cut into ranges too.
+        links = merged.select(F.col("component").alias("a"), F.explode("roots").alias("b"), "node").where("a != b")
 
     labels = passes.pop()
     for earlier in reversed(passes):
         followed = salted_join(earlier, labels.toDF("component", "final"), ["component"], "left", ["node"])
-        labels = followed.select("node", F.coalesce("final", "component").alias("component"))
+        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels
 
 

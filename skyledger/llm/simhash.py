@@ -69,11 +69,15 @@ def link_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, range
     if not 0 <= max_distance < 32:
         raise ValueError(f"max_distance must be from 0 to 31, not {max_distance}")
     prints = materialize(prints.select("doc_id", "fingerprint").dropna())
-    distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
+    equal = prints.groupBy("fingerprint")
+    distinct = materialize(equal.agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")))
     labelled = distinct.join(smallest_reachable(_links(distinct, max_distance, range_rows)), "node", "left")
-    classes = labelled.select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return salted_join(prints, classes, ["fingerprint"], spread_by=["doc_id"]).select(
-        "doc_id", "fingerprint", "component_id", F.expr("doc_id = component_id").alias("kept")
+    # Most documents name their own group, and only the fingerprints of the others are looked up.
+    shared = labelled.where("copies > 1 OR component < node")
+    classes = materialize(shared.select("fingerprint", F.coalesce("component", "node").alias("component")))
+    component_id = F.coalesce("component", "doc_id")
+    return salted_join(prints, classes, ["fingerprint"], "left", ["doc_id"]).select(
+        "doc_id", "fingerprint", component_id.alias("component_id"), (F.col("doc_id") == component_id).alias("kept")
     )
 
 

@@ -10,6 +10,7 @@ GRAPHS = {
     "none": [],
     "chain in random order": list(zip(SHUFFLED, SHUFFLED[1:])),
     "star around the largest node": [(node, 1000) for node in range(400)],
+    "two stars around the same nodes": [(centre, node) for centre in (-2, -1) for node in range(400)],
     "loops, repeats and many groups": [(5, 5), (1, 2), (2, 1), (1, 2), *zip(SHUFFLED[:250], sorted(SHUFFLED))],
 }
 
