@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.operators.runs import run_number
-from skyledger.session import shuffle_partitions
+from skyledger.operators.skew import salted_join
+from skyledger.session import fits_broadcast, shuffle_partitions
 
 _BLOCK_DAYS = 64
 
@@ -26,6 +27,20 @@ def date_mask(condition: Column | None = None) -> Column:
     return F.zeroifnull(F.bit_or(bit if condition is None else F.when(condition, bit)))
 
 
+def date_set(rows: DataFrame, series: Sequence[str]) -> DataFrame:
+    """The dates that each series has a row for, as a ``mask`` per ``series_block``."""
+    return rows.groupBy(_series_block(series)).agg(date_mask().alias("mask"))
+
+
+def with_membership(rows: DataFrame, dates: DataFrame, series: Sequence[str], name: str) -> DataFrame:
+    """Add column ``name``: whether the row's series and date are in a ``date_set``. Null equals null."""
+    # A hash join of the masks spares the far larger side a sort.
+    masks = dates if fits_broadcast(dates) else dates.hint("shuffle_hash")
+    matched = salted_join(rows.select("*", _series_block(series)), masks, ["series_block"], "left")
+    member = F.coalesce(F.getbit("mask", _place_in_block()) == 1, F.col("mask").isNotNull())
+    return matched.select(*rows.columns, member.alias(name))
+
+
 def date_runs(blocks: DataFrame, series: Sequence[str]) -> DataFrame:
     """``start_date`` and ``end_date`` of each maximal run of dates, from one ``mask`` per series and block."""
     mask = F.col("mask")
@@ -54,5 +69,9 @@ def days_spanned() -> Column:
     return F.datediff("end_date", "start_date") + 1
 
 
+def _series_block(series: Sequence[str]) -> Column:
+    return F.struct(*series, date_block()).alias("series_block")
+
+
 def _place_in_block() -> Column:
     return F.pmod(F.unix_date("obs_date"), F.lit(_BLOCK_DAYS))

@@ -1,5 +1,6 @@
 """Small reshaping steps that many jobs share."""
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -7,7 +8,10 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import record
 from skyledger.functions.numbers import present
-from skyledger.session import fills_all_cores
+from skyledger.session import fills_all_cores, shuffle_partitions
+
+# Sorting this many rows of a dozen numbers and names takes a task about 150 MB.
+ROWS_PER_TASK = 1_000_000
 
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -76,6 +80,17 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], sorts: int = 1) -> DataFrame:
+    """The rows dealt out by ``key`` to so many tasks that each can hold its share in memory ``sorts`` times.
+
+    Spark sizes tasks by compressed bytes and never adds any to a shuffle, so its sorts grow with the table.
+    Aggregates and windows whose keys include ``key`` need no further shuffle. All rows of a key meet in one
+    task, so choose a fine one. The rows are counted now, and left alone if one task could hold them all.
+    """
+    tasks = math.ceil(rows.count() * sorts / ROWS_PER_TASK)
+    return rows if tasks <= 1 else rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *key)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A small file scan dealt out evenly over all cores; a large one is left alone.
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.names import slug_of
-from skyledger.operators.rows import last_per_key, top_per_key
+from skyledger.operators.date_sets import date_set, with_membership
+from skyledger.operators.rows import last_per_key, top_per_key, without_nan
 from skyledger.operators.skew import salted_join
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, CURRENT_SOURCE, DAY_KEY, HISTORY_COLUMNS, MEASURES, TABLES
 from skyledger.sources.history_csv import export_lines, history_lines, parse_lines
@@ -57,15 +58,20 @@ def merge_days(incoming: DataFrame, store: Table) -> DataFrame:
     """Merge rows of ``combine_feeds`` into the store, each replacing all stored rows of its city and day.
 
     Returns the store after the merge, with the ``action`` behind each row: inserted, updated or kept.
+    Stored and incoming days meet as sets of dates, so the stored rows are shuffled once at most.
     """
-    key = list(DAY_KEY)
+    key, series = list(DAY_KEY), ["city_slug"]
     with store.exclusive():
-        before = store.read().select(*key)
+        before = stored_history(store)
         newest = last_per_key(incoming.withColumn("city_slug", slug_of("city")), key, LOAD_ORDER)
-        keys = store.upsert(newest, key).select(*key)
-        occupied = salted_join(before, keys, key, "left_semi").distinct()
-        actions = keys.join(occupied.withColumn("action", F.lit("updated")), key, "left").fillna({"action": "inserted"})
-        return salted_join(stored_history(store), materialize(actions), key, "left").fillna({"action": "kept"})
+        written = without_nan(store.upsert(newest, key))
+        arrived = materialize(date_set(written, series))
+        occupied = materialize(date_set(before, series).join(arrived, "series_block", "left_semi"))
+        kept = with_membership(before, arrived, series, "replaced").where(~F.col("replaced")).drop("replaced")
+        keyless = F.col("city_slug").isNull() | F.col("obs_date").isNull()
+        action = F.when(keyless, "kept").when(F.col("occupied"), "updated").otherwise("inserted")
+        merged = with_membership(written, occupied, series, "occupied").withColumn("action", action).drop("occupied")
+        return kept.withColumn("action", F.lit("kept")).unionByName(merged)
 
 
 def compact(store: Table, discards: Table) -> DataFrame:

@@ -1,25 +1,25 @@
 """Decoded values of archive loads, which overlap and revise each other."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import day_of
-from skyledger.operators.rows import last_per_key, without_nan
+from skyledger.operators.rows import in_bounded_tasks, last_per_key, without_nan
 from skyledger.schemas import ARCHIVE_SOURCE, COORDINATES, HOURLY_MEASURES, MEASURES
 
 LOAD_ORDER = ("fetched_at", "load_id")
 
+_CITY_DAY = ("city", "obs_date")
+
 
 def newest_hours(hourly: DataFrame) -> DataFrame:
     """The row of the latest load for each city and hour, even if its values are missing."""
-    return _newest(hourly, ("city", "obs_ts"))
+    return _newest_dated_hours(hourly).drop("obs_date")
 
 
 def newest_days(daily: DataFrame) -> DataFrame:
     """The row of the latest load for each city and day, even if its values are missing."""
-    return _newest(daily, ("city", "obs_date"))
+    return _newest(daily)
 
 
 def hourly_means() -> list[Column]:
@@ -29,7 +29,7 @@ def hourly_means() -> list[Column]:
 
 def daily_means(hourly: DataFrame) -> DataFrame:
     """Mean humidity, pressure and wind per city and UTC day, from however few ``hours`` there are."""
-    days = newest_hours(hourly).groupBy("city", day_of("obs_ts").alias("obs_date"))
+    days = _newest_dated_hours(hourly).groupBy(*_CITY_DAY)
     return days.agg(F.count("*").alias("hours"), *hourly_means())
 
 
@@ -40,5 +40,11 @@ def combine_feeds(daily: DataFrame, hourly: DataFrame) -> DataFrame:
     return days.select("city", "obs_date", "load_id", "fetched_at", *MEASURES, source, *COORDINATES)
 
 
-def _newest(readings: DataFrame, key: Sequence[str]) -> DataFrame:
-    return without_nan(last_per_key(readings, key, LOAD_ORDER))
+def _newest_dated_hours(hourly: DataFrame) -> DataFrame:
+    return _newest(hourly.withColumn("obs_date", day_of("obs_ts")), "obs_ts")
+
+
+def _newest(readings: DataFrame, *within_day: str) -> DataFrame:
+    # With a day's rows in one task, one shuffle serves both the choice of versions and the day's means.
+    by_day = in_bounded_tasks(readings, _CITY_DAY)
+    return without_nan(last_per_key(by_day, (*_CITY_DAY, *within_day), LOAD_ORDER))

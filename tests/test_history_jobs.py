@@ -7,11 +7,13 @@ import pytest
 
 from skyledger import commands
 from skyledger.plans import ingest, maintenance
-from skyledger.sources.readings import combine_feeds
+from skyledger.session import changed_settings
+from skyledger.sources.readings import combine_feeds, daily_means
 from skyledger.sources.responses import reject_table
-from skyledger.sources.tables import history_of, history_store
+from skyledger.sources.tables import history_of, history_store, stored_history
 from tests.building import NAN, NOON, archive_call, city, day, frame, hour, load, poll, stored
 from tests.comparing import assert_same_rows, plan_of
+from tests.measuring import measured
 from tests.stopping import stopped_at_every_commit
 
 CURRENT = {"source": "openweather"}
@@ -121,6 +123,32 @@ def test_merging_again_changes_no_value(spark, store):
     assert store.read().count() == 6
 
 
+def test_a_merge_too_large_to_broadcast_shuffles_the_store_once(spark, tmp_path):
+    rows = [stored(f"c{place}", day(number), 0.0) for place in range(20) for number in range(1, 501)]
+    rows += [stored("c0", None, 0.0), stored("c0", day(1), NAN), stored("c0", day(500), 0.0)]
+    store = history_store(spark, str(tmp_path / "large"))
+    store.append(frame(spark, "city_history", rows))
+    daily = [city("C0") | {"load_id": 1, "fetched_at": NOON, "obs_date": day(n)} for n in range(302, 602, 2)]
+    incoming = combine_feeds(frame(spark, "daily_readings", daily), frame(spark, "hourly_readings", []))
+    with changed_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}), measured(spark) as activity:
+        merged = maintenance.merge_days(incoming, store).collect()
+    assert activity.rows_shuffled < 1.2 * len(rows)
+    assert_same_rows([row[:-1] for row in merged], stored_history(store))
+    actions = [row.action for row in merged]
+    assert [actions.count(action) for action in ("updated", "inserted", "kept")] == [100, 50, len(rows) - 101]
+
+
+def test_many_hours_are_averaged_in_one_shuffle_to_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 1000)
+    times = [datetime(2020, 1, 1) + timedelta(hours=number) for number in range(24 * 400)]
+    hourly = [hour("A", at, load_id, humidity=float(load_id * at.hour)) for load_id in (2, 1) for at in times]
+    with measured(spark) as activity:
+        means = daily_means(frame(spark, "hourly_readings", hourly)).collect()
+    assert_same_rows(means, [("A", day(number), 24, 23.0, None, None) for number in range(1, 401)])
+    assert activity.most_rows_shuffled_to_a_task < 2000
+    assert activity.rows_shuffled < 1.01 * len(hourly)
+
+
 def test_compaction_accounts_for_every_row(spark, store, tmp_path):
     extra = [stored("a", day(2), None), stored("b", day(1), -1.0), stored("b", day(1), 5.0, humidity=50.0)]
     store.append(frame(spark, "city_history", extra))
