@@ -15,6 +15,7 @@ from skyledger.analytics.series import days, month_number, monthly_means
 from skyledger.analytics.trends import seasonal_kendall
 from skyledger.functions.geo import valid_coordinates
 from skyledger.functions.times import year_and_month
+from skyledger.operators.rows import in_bounded_tasks
 from skyledger.operators.runs import run_number
 from skyledger.operators.spatial import nearest_in_groups
 from skyledger.quality.history import plausible_temp
@@ -46,9 +47,9 @@ def homogenized_months(cities: DataFrame, history: DataFrame) -> DataFrame:
     counts the city's comparisons. A city is ``examined`` if it has two, or one that spans a recorded change;
     otherwise no break can be blamed on it, and its series is left as it is. Implausible days are left out.
     """
-    trusted = days(history).withColumn("temp", plausible_temp())
+    trusted = days(in_bounded_tasks(history, ["city_slug"])).withColumn("temp", plausible_temp())
     months = materialize(_with_recorded_changes(monthly_means(trusted).withColumn("period", month_number()), history))
-    differences = materialize(_differences(months, _neighbours(cities, months)))
+    differences = materialize(_differences(months, materialize(_neighbours(cities, months))))
     spans = differences.groupBy(*_PAIR).agg(
         F.min("period").alias("first"),
         F.max("period").alias("last"),
@@ -129,7 +130,8 @@ def _differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
     here, there = (F.col(name) != F.lag(name).over(in_order) for name in ("changes", "their_changes"))
     around = in_order.rowsBetween(-MIN_SEGMENT_MONTHS, MIN_SEGMENT_MONTHS - 1)
     has_room = F.count("*").over(around) == 2 * MIN_SEGMENT_MONTHS
-    common = own.join(pairs, "city_slug").join(theirs, ["neighbour", "period"])
+    # The joins multiply each pair by its months, and the windows hold the result in several orders at once.
+    common = in_bounded_tasks(own.join(pairs, "city_slug").join(theirs, ["neighbour", "period"]), _PAIR, sorts=4)
     # The seasons are measured between recorded changes, or they would absorb part of each jump.
     swings = common.withColumn("swing", raw - F.avg(raw).over(Window.partitionBy(*_PAIR, "changes", "their_changes")))
     return swings.select(

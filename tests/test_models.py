@@ -221,6 +221,22 @@ def test_one_neighbour_is_enough_at_a_recorded_move_even_behind_closer_ones_with
     assert {row.city_slug: row.examined for row in months if row.neighbours == 1} == {"moved": True, "witness": False}
 
 
+def test_the_months_of_many_pairs_are_compared_in_bounded_tasks(spark, monkeypatch):
+    months = spark.range(40 * 60).selectExpr(
+        "string(id % 40) AS city_slug",
+        "id DIV 40 AS period",
+        "id DIV 40 % 12 AS month",
+        "sin(id) AS temp",
+        "id % 97 = 0 AS recorded",
+    )
+    pairs = spark.range(40 * 6).selectExpr("string(id DIV 6) AS city_slug", "string(id % 40) AS neighbour")
+    expected = homogenization._differences(months, pairs).collect()
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 4000)
+    found = homogenization._differences(months, pairs).withColumn("task", F.spark_partition_id()).collect()
+    assert_same_rows([row[:-1] for row in found], expected)
+    assert len(found) == 40 * 6 * 60 and np.bincount([row.task for row in found]).max() < 2000
+
+
 def test_jumps_planted_in_the_sample_are_found_with_few_false_alarms(spark, sample_dir, tmp_path):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     before = queries.homogenize_series(spark, data_dir).toPandas()
