@@ -14,8 +14,9 @@ from skyledger.models.forecasts import HOLDOUT_START
 from skyledger.models.regression import fit_linear, fit_logistic
 from skyledger.schemas import MEASURES
 from skyledger.sources.tables import read_history, read_table, table_path
-from tests.building import city, day, frame, stored
+from tests.building import city, day, frame, stored, write_tables
 from tests.comparing import assert_same_rows, run_sql
+from tests.measuring import measured
 
 
 def table(name: str, data_dir: str) -> pd.DataFrame:
@@ -237,6 +238,17 @@ def test_the_months_of_many_pairs_are_compared_in_bounded_tasks(spark, monkeypat
     assert len(found) == 40 * 6 * 60 and np.bincount([row.task for row in found]).max() < 2000
 
 
+def test_the_trends_of_a_long_history_come_from_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 2000)
+    registry = [city(f"c{n}", 45.0, 8.0 * n - 170) for n in range(40)]
+    rows = [stored(f"c{n}", day(number), day(number).year - 2020.0) for n in range(40) for number in range(1, 1097)]
+    data_dir = write_tables(tmp_path, cities=registry, city_history=rows)
+    with measured(spark) as activity:
+        trends = queries.homogenized_trend(spark, data_dir).select("raw_slope", "adjusted_slope").collect()
+    assert_same_rows(trends, [(1.0, 1.0)] * len(registry))
+    assert activity.most_rows_shuffled_to_a_task < len(rows) / 5
+
+
 def test_jumps_planted_in_the_sample_are_found_with_few_false_alarms(spark, sample_dir, tmp_path):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     before = queries.homogenize_series(spark, data_dir).toPandas()
