@@ -1,8 +1,10 @@
 """Spark sessions with the settings that suit these jobs. The jobs give the same results on any other."""
 
+import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SETTINGS = {
@@ -75,6 +77,22 @@ def changed_settings(spark: SparkSession, settings: dict[str, object]) -> Iterat
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def in_own_session(rows: DataFrame, settings: dict[str, object]) -> Iterator[DataFrame]:
+    """The same rows under some changed settings, which no job that runs beside them sees or can reset."""
+    spark, own, view = rows.sparkSession, rows.sparkSession.newSession(), f"rows_{uuid.uuid4().hex}"
+    for name, value in spark.conf.getAll.items() - own.conf.getAll.items():
+        # What belongs to the whole application cannot be set for a session, and need not be.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
+    rows.createGlobalTempView(view)
+    try:
+        with changed_settings(own, settings):
+            yield own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

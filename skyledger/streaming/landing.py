@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from skyledger.session import in_own_session
 from skyledger.storage.files import Location
 from skyledger.storage.scratch import scratch_path
 from skyledger.streaming.sinks import Progress
@@ -42,9 +43,12 @@ def replay(
     first, last, size = (number or 0 for number in rows.agg(F.min(arrival), F.max(arrival), F.count("*")).first())
     deliveries = deliveries or max(MIN_DELIVERIES, math.ceil(size / (cores * ROWS_PER_CORE_AND_DELIVERY)))
     period = F.least(F.floor((arrival - first) / (last - first + 1) * deliveries), F.lit(deliveries - 1))
-    # With about one file per core, even a small delivery is read in parallel.
-    writer = rows.withColumn("delivery", period).write.option("maxRecordsPerFile", size // (deliveries * cores) + 1)
-    writer.partitionBy("delivery").parquet(str(waiting))
+    # Unless a task may keep more files open than there are deliveries, it sorts all its rows before it writes.
+    unsorted = {"spark.sql.maxConcurrentOutputFileWriters": deliveries + 1}
+    with in_own_session(rows.withColumn("delivery", period), unsorted) as scheduled:
+        # With about one file per core, even a small delivery is read in parallel.
+        writer = scheduled.write.option("maxRecordsPerFile", size // (deliveries * cores) + 1)
+        writer.partitionBy("delivery").parquet(str(waiting))
 
     landed.make_folder()
     stream, progress = landed_stream(spark, str(landed), rows.schema), Progress(str(root / "progress"))

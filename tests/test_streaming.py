@@ -135,6 +135,19 @@ def test_only_a_newer_version_changes_an_hour(spark, tmp_path, feed):
     assert untouched and untouched < set(result.read().inputFiles())
 
 
+def test_a_replay_lands_its_rows_without_holding_them_in_memory(spark, tmp_path):
+    rows = [hour("A", later(60 * n), load_id, later(load_id), humidity=load_id) for n in (0, 1) for load_id in range(3)]
+    result = daily.hourly_means_table(spark, str(tmp_path / "result"))
+    job = partial(daily.follow_hourly_means, result=result)
+    with measured(spark) as activity:
+        replay(frame(spark, "hourly_readings", rows).coalesce(1), micros("fetched_at"), job)
+    tasks = (task for stage in activity.tasks.values() for task in stage)
+    [landing] = (task for task in tasks if task["Output Metrics"]["Records Written"] == len(rows))
+    assert landing["Peak Execution Memory"] == 0
+    assert result.version().number == 3
+    assert_same_rows(result.read(), [("A", NOON.date(), 2, 2.0, None, None)])
+
+
 def test_a_repeated_poll_counts_once_in_its_day(spark, tmp_path, feed):
     result = daily.polled_days_table(spark, str(tmp_path / "result"))
     deliver = feed("current_responses", daily.follow_polled_days, result=result)
