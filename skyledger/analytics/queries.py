@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.analytics import comparisons, dashboard, exploration, extremes, geography, hourly, normals, trends
 from skyledger.analytics.series import covered_months
+from skyledger.operators.rows import bounded_splits, in_bounded_tasks
 from skyledger.sources.tables import read_history, read_table
-from skyledger.storage.scratch import scratch_path
+from skyledger.storage.scratch import materialize, scratch_path
 
 
 def city_heat(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,10 @@ def climate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trend_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     """A robust, season-free estimate of each city's warming, and how far it stands out from chance."""
-    return trends.seasonal_kendall(covered_months(read_history(spark, data_dir)))
+    history = read_history(spark, data_dir)
+    with bounded_splits(history):
+        months = materialize(covered_months(in_bounded_tasks(history, ["city_slug"], sorts=2)))
+    return trends.seasonal_kendall(months)
 
 
 def latitude_band_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

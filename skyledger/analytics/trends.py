@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from skyledger.analytics.geography import latitude_bands
 from skyledger.analytics.series import covered_months, facts
 from skyledger.functions.numbers import denoised, exact_mean
+from skyledger.operators.rows import in_bounded_tasks
 
 
 def yearly_warming(history: DataFrame) -> DataFrame:
@@ -33,10 +34,13 @@ def seasonal_kendall(months: DataFrame) -> DataFrame:
 
     Each month is compared with the same month of that city's earlier years, so the comparisons per city
     are bounded by the calendar. ``score`` is rises minus falls; a ``z_score`` beyond 2 is unlikely by chance.
+    The months are read once now, to give the comparisons enough tasks.
     """
+    count, years = months.agg(F.count("*"), F.count_distinct("year")).first()
+    by_city = in_bounded_tasks(months, ["city_slug"], sorts=2, size=count * (years + 1) // 2)
     season = Window.partitionBy("city_slug", "month").orderBy("year")
     earlier = F.collect_list(F.struct("year", "temp")).over(season.rowsBetween(Window.unboundedPreceding, -1))
-    compared = months.withColumn("earlier", earlier).select(
+    compared = by_city.withColumn("earlier", earlier).select(
         "city_slug", "year", "temp", F.array_size("earlier").alias("predecessors"), F.explode("earlier").alias("then")
     )
     change = denoised(F.col("temp") - F.col("then.temp"))

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.analytics.geography import slug_places
-from skyledger.analytics.series import days, month_number, monthly_means
+from skyledger.analytics.series import DAYS_IN_COVERED_MONTH, days, month_number, monthly_means
 from skyledger.analytics.trends import seasonal_kendall
+from skyledger.functions.arrays import record
 from skyledger.functions.geo import valid_coordinates
 from skyledger.functions.times import year_and_month
-from skyledger.operators.rows import in_bounded_tasks
+from skyledger.operators.rows import bounded_splits, in_bounded_tasks
 from skyledger.operators.runs import run_number
 from skyledger.operators.spatial import nearest_in_groups
 from skyledger.quality.history import plausible_temp
@@ -35,6 +36,7 @@ MIN_RECORDED_T_SCORE = 3.5
 TIMING_TOLERANCE_MONTHS = 2
 
 _PAIR = ("city_slug", "neighbour")
+_CITY_MONTH = ("city_slug", "year", "month")
 # A recorded date wins against a month beside it, unless that one explains this many times more.
 _RECORDED_LEAD = 1.25
 
@@ -47,22 +49,21 @@ def homogenized_months(cities: DataFrame, history: DataFrame) -> DataFrame:
     counts the city's comparisons. A city is ``examined`` if it has two, or one that spans a recorded change;
     otherwise no break can be blamed on it, and its series is left as it is. Implausible days are left out.
     """
-    trusted = days(in_bounded_tasks(history, ["city_slug"])).withColumn("temp", plausible_temp())
-    months = materialize(_with_recorded_changes(monthly_means(trusted).withColumn("period", month_number()), history))
+    trusted = days(in_bounded_tasks(history, ["city_slug"], sorts=2)).withColumn("temp", plausible_temp())
+    described = _with_recorded_changes(monthly_means(trusted).withColumn("period", month_number()), history)
+    with bounded_splits(history):
+        months = materialize(described)
     differences = materialize(_differences(months, materialize(_neighbours(cities, months))))
-    spans = differences.groupBy(*_PAIR).agg(
-        F.min("period").alias("first"),
-        F.max("period").alias("last"),
-        F.bool_or("recorded").alias("spans_change"),
-        F.collect_list(F.when(F.col("excused"), F.col("period"))).alias("excuses"),
-    )
+    spans = materialize(_spans(differences))
     breaks = _confirmed(_jumps(differences), spans)
     examined = (F.count("*") >= 2) | F.bool_or("spans_change")
     compared = spans.groupBy("city_slug").agg(F.count("*").alias("neighbours"), examined.alias("examined"))
 
     later = Window.partitionBy("city_slug").orderBy(F.desc("period")).rowsBetween(Window.unboundedPreceding, -1)
+    size, key = months.count(), ["city_slug", "period"]
+    marked = in_bounded_tasks(months, key, size=size).join(breaks, key, "left")
     return (
-        months.join(breaks, ["city_slug", "period"], "left")
+        in_bounded_tasks(marked, ["city_slug"], sorts=2, size=size)
         .join(compared, "city_slug", "left")
         .withColumn("adjustment", F.zeroifnull(F.sum("jump").over(later)))
         .select(
@@ -98,15 +99,24 @@ def trends_before_and_after(homogenized: DataFrame) -> DataFrame:
 
 def _with_recorded_changes(months: DataFrame, history: DataFrame) -> DataFrame:
     """Add ``recorded``: most of the month's rows have another source or place than those of the month before."""
-    source = F.when(F.col("source").isin(*KNOWN_SOURCES), F.col("source"))
-    settings = {"source": source, "place": F.when(valid_coordinates(), F.xxhash64(*COORDINATES))}
-    usual = history.groupBy("city_slug", *year_and_month()).agg(
-        *(F.mode(value, deterministic=True).alias(name) for name, value in settings.items())
-    )
     earlier = Window.partitionBy("city_slug").orderBy("period").rowsBetween(Window.unboundedPreceding, -1)
     moved, switched = (F.col(name) != F.last(name, ignorenulls=True).over(earlier) for name in ("place", "source"))
-    described = months.join(usual, ["city_slug", "year", "month"])
-    return described.select(*months.columns, (moved | switched).eqNullSafe(True).alias("recorded"))
+    described = months.join(_usual_settings(history).hint("merge"), list(_CITY_MONTH))
+    by_city = in_bounded_tasks(described, ["city_slug"], size=history.count() // DAYS_IN_COVERED_MONTH)
+    return by_city.select(*months.columns, (moved | switched).eqNullSafe(True).alias("recorded"))
+
+
+def _usual_settings(history: DataFrame) -> DataFrame:
+    """The most frequent known ``source`` and ``place`` in each month of a city. Ties go to the lowest."""
+    source = F.when(F.col("source").isin(*KNOWN_SOURCES), F.col("source"))
+    settings = {"source": source, "place": F.when(valid_coordinates(), F.xxhash64(*COORDINATES))}
+    rows = history.withColumns(settings).select("city_slug", *year_and_month(), *settings)
+    # Counting keeps one entry per setting, where ``mode`` would sort every stored row of a task.
+    counted = in_bounded_tasks(rows.groupBy(*rows.columns).count(), _CITY_MONTH, size=history.count())
+    for name in settings:
+        rank = -F.sum("count").over(Window.partitionBy(*_CITY_MONTH, name))
+        counted = counted.withColumn(name, F.when(F.col(name).isNotNull(), record(rank=rank, value=F.col(name))))
+    return counted.groupBy(*_CITY_MONTH).agg(*(F.min(name)["value"].alias(name) for name in settings))
 
 
 def _neighbours(cities: DataFrame, months: DataFrame) -> DataFrame:
@@ -124,14 +134,18 @@ def _differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
     ``excused`` marks the first after a change in the neighbour, whose word then counts neither way.
     """
     changes = F.count_if("recorded").over(Window.partitionBy("city_slug").orderBy("period"))
-    own = months.withColumn("changes", changes)
+    own = in_bounded_tasks(months, ["city_slug"]).withColumn("changes", changes)
     theirs = own.selectExpr("city_slug AS neighbour", "period", "temp AS their_temp", "changes AS their_changes")
     raw, in_order = F.col("temp") - F.col("their_temp"), Window.partitionBy(*_PAIR).orderBy("period")
     here, there = (F.col(name) != F.lag(name).over(in_order) for name in ("changes", "their_changes"))
     around = in_order.rowsBetween(-MIN_SEGMENT_MONTHS, MIN_SEGMENT_MONTHS - 1)
     has_room = F.count("*").over(around) == 2 * MIN_SEGMENT_MONTHS
     # The joins multiply each pair by its months, and the windows hold the result in several orders at once.
-    common = in_bounded_tasks(own.join(pairs, "city_slug").join(theirs, ["neighbour", "period"]), _PAIR, sorts=4)
+    expanded, key = own.join(pairs.hint("merge"), "city_slug"), ["neighbour", "period"]
+    size = months.groupBy("city_slug").count().join(pairs, "city_slug").agg(F.zeroifnull(F.sum("count"))).first()[0]
+    # Months and pairs take far more memory than their files suggest, so the hints rule out a broadcast.
+    matched = in_bounded_tasks(expanded, key, size=size).join(theirs.hint("merge"), key)
+    common = in_bounded_tasks(matched, _PAIR, sorts=4, size=size)
     # The seasons are measured between recorded changes, or they would absorb part of each jump.
     swings = common.withColumn("swing", raw - F.avg(raw).over(Window.partitionBy(*_PAIR, "changes", "their_changes")))
     return swings.select(
@@ -143,12 +157,22 @@ def _differences(months: DataFrame, pairs: DataFrame) -> DataFrame:
     )
 
 
+def _spans(differences: DataFrame) -> DataFrame:
+    """Each pair's ``first`` and ``last`` period, whether it ``spans_change``, and the periods of its ``excuses``."""
+    return in_bounded_tasks(differences, _PAIR).groupBy(*_PAIR).agg(
+        F.min("period").alias("first"),
+        F.max("period").alias("last"),
+        F.bool_or("recorded").alias("spans_change"),
+        F.collect_list(F.when(F.col("excused"), F.col("period"))).alias("excuses"),
+    )
+
+
 def _jumps(differences: DataFrame) -> DataFrame:
     """The ``period`` and size of each ``jump``, by splitting segments in two until none has a clear step."""
     flat = []
     segments = differences.withColumn("segment", F.lit(0))
     while True:
-        tested = materialize(_with_best_split(segments))
+        tested = materialize(_with_best_split(in_bounded_tasks(segments, _PAIR)))
         flat.append(tested.where(F.col("split").isNull()))
         segments = tested.where(F.col("split").isNotNull())
         if segments.isEmpty():

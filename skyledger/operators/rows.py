@@ -2,17 +2,20 @@
 
 import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.arrays import record
 from skyledger.functions.numbers import present
-from skyledger.session import fills_all_cores, shuffle_partitions
+from skyledger.session import changed_settings, fills_all_cores, shuffle_partitions
 
 # Sorting this many rows of a dozen numbers and names takes a task about 150 MB.
 ROWS_PER_TASK = 1_000_000
 
+_MIN_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The whole row that sorts first for each key. Ties go by the other columns, so no retry changes it."""
@@ -80,17 +83,29 @@ def in_ranges(rows: DataFrame, order: Sequence[str], count: int | None = None) -
     return traced.repartitionByRange(*sizing, *order, "_origin").drop("_origin")
 
 
-def in_bounded_tasks(rows: DataFrame, key: Sequence[str], sorts: int = 1) -> DataFrame:
+def in_bounded_tasks(rows: DataFrame, key: Sequence[str], sorts: int = 1, size: int | None = None) -> DataFrame:
     """The rows dealt out by ``key`` to so many tasks that each can hold its share in memory ``sorts`` times.
 
     Spark sizes tasks by compressed bytes and never adds any to a shuffle, so its sorts grow with the table.
     Aggregates and windows whose keys include ``key`` need no further shuffle. All rows of a key meet in one
     task, so choose a fine one. The rows are counted now, and left alone if one task could hold them all.
+    If they are costly to count, or the tasks will multiply them, give an upper bound as ``size``.
     """
-    tasks = math.ceil(rows.count() * sorts / ROWS_PER_TASK)
+    tasks = math.ceil((rows.count() if size is None else size) * sorts / ROWS_PER_TASK)
     return rows if tasks <= 1 else rows.repartition(max(tasks, shuffle_partitions(rows.sparkSession)), *key)
 
 
+def bounded_splits(scan: DataFrame) -> AbstractContextManager[None]:
+    """For a block, read files in so many splits that a task can hold its share of the rows of ``scan``.
+
+    Spark cuts files by compressed bytes, and a task that shuffles to over 200 others keeps its whole split in
+    memory first. The rows are counted now, and the session is left alone if it has enough splits anyway.
+    """
+    spark, splits = scan.sparkSession, math.ceil(scan.count() / ROWS_PER_TASK)
+    usual = int(spark.conf.get(_MIN_SPLITS, None) or spark.sparkContext.defaultParallelism)
+    return changed_settings(spark, {_MIN_SPLITS: splits} if splits > usual else {})
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """A small file scan dealt out evenly over all cores; a large one is left alone.
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyledger import sql
+from skyledger.analytics.queries import trend_significance
 from skyledger.models import clusters, components, forecasts, homogenization, imputation, queries
 from skyledger.models.forecasts import HOLDOUT_START
 from skyledger.models.regression import fit_linear, fit_logistic
@@ -249,6 +250,81 @@ def test_the_trends_of_a_long_history_come_from_bounded_tasks(spark, tmp_path, m
     assert activity.most_rows_shuffled_to_a_task < len(rows) / 5
 
 
+def test_the_years_of_many_cities_are_compared_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 6000)
+    months = spark.range(200 * 120).selectExpr(
+        "string(id DIV 120) AS city_slug",
+        "2000 + id % 120 DIV 12 AS year",
+        "1 + id % 12 AS month",
+        "0 AS neighbours",
+        "false AS examined",
+        "double(id % 120 DIV 12) AS temp",
+        "double(NULL) AS jump",
+        "double(id % 120 DIV 12) / 2 AS adjusted_temp",
+    )
+    with measured(spark) as activity:
+        trends = homogenization.trends_before_and_after(months).select("raw_slope", "adjusted_slope").collect()
+    assert_same_rows(trends, [(1.0, 0.5)] * 200)
+    assert activity.most_rows_shuffled_to_a_task < 6000
+
+
+def test_the_significance_of_a_long_history_comes_from_bounded_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 2000)
+    rows = [stored(f"c{n}", day(number), day(number).year - 2020.0) for n in range(40) for number in range(1, 1097)]
+    data_dir = write_tables(tmp_path, city_history=rows)
+    with measured(spark) as activity:
+        trends = trend_significance(spark, data_dir).select("pairs", "slope", "score").collect()
+    assert_same_rows(trends, [(36, 1.0, 36)] * 40)
+    assert activity.most_rows_shuffled_to_a_task < len(rows) / 5
+
+
+def test_a_long_history_is_read_in_bounded_splits(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 2000)
+    rows = [stored(f"c{n}", day(number), 0.0) for n in range(40) for number in range(1, 732)]
+    frame(spark, "city_history", rows).repartition(30).write.parquet(table_path(str(tmp_path), "city_history"))
+    tables = frame(spark, "cities", [city("c0", 45.0)]), read_history(spark, str(tmp_path))
+    with measured(spark) as activity:
+        assert homogenization.homogenized_months(*tables).count() == 40 * 24
+    tasks = [task for of_stage in activity.tasks.values() for task in of_stage]
+    assert max(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks) < 4000
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_the_differences_of_many_pairs_are_split_in_bounded_tasks(spark, monkeypatch):
+    monkeypatch.setattr("skyledger.operators.rows.ROWS_PER_TASK", 1000)
+    differences = spark.range(300 * 60).selectExpr(
+        "string(id DIV 360) AS city_slug",
+        "string(id DIV 60 % 6) AS neighbour",
+        "id % 60 AS period",
+        "false AS recorded",
+        "if(id % 60 < 24, 0D, 2D) AS difference",
+    )
+    with measured(spark) as activity:
+        jumps = homogenization._jumps(differences).select("period", "jump").collect()
+    assert_same_rows(jumps, [(24, 2.0)] * 300)
+    assert activity.most_rows_shuffled_to_a_task < 2000
+
+
+def test_a_month_has_the_source_and_place_of_most_of_its_rows(spark):
+    archive, current = "open-meteo", "openweather"
+    settings = [
+        [(archive, 45.0)],
+        [(archive, 45.0), (current, 45.0)],
+        [(archive, 45.0), (archive, 45.0), (current, 45.0), (current, 46.0), (current, 47.0)],
+        [(None, None), ("unknown", 99.0)],
+        [(None, None), (None, None), (current, 46.0)],
+        [(archive, 45.0), (current, 46.0), (current, 46.0)],
+    ]
+    rows = [
+        stored("c", date(2020, month, 1), 0.0) | {"source": source, "latitude": latitude}
+        for month, of_month in enumerate(settings, 1)
+        for source, latitude in of_month
+    ]
+    months = spark.range(1, 7).selectExpr("'c' AS city_slug", "2020 AS year", "int(id) AS month", "id AS period")
+    described = homogenization._with_recorded_changes(months, frame(spark, "city_history", rows))
+    assert [row.recorded for row in described.orderBy("month").collect()] == [False, False, True, False, True, False]
+
+
 def test_jumps_planted_in_the_sample_are_found_with_few_false_alarms(spark, sample_dir, tmp_path):
     data_dir = sample_dir.replace("sf0.01", "sf0.1")
     before = queries.homogenize_series(spark, data_dir).toPandas()
